@@ -1,0 +1,143 @@
+"""Random forests and gradient boosting. MLlib grows them on every segment of more than one block."""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from math import ceil
+from typing import Self
+
+import numpy as np
+
+from storeloss.defaults import SEED
+from storeloss.models.growing import TreeGrower
+from storeloss.models.mllib import MAX_DEPTH, fit_with_mllib
+from storeloss.models.training import Block, BlockLearner, Fit, TrainingSet
+from storeloss.models.trees import Trees
+from storeloss.session import concurrently
+
+# Trees without limits have a leaf for every few rows, so their size would grow with the table. On
+# a large segment the leaves are made big enough to keep a forest within this many.
+MAX_FOREST_LEAVES = 500_000
+
+# Trees of one block grow together while their rows fit the processor's cache.
+_ROWS_AT_ONCE = 40_000
+
+
+@dataclass(frozen=True)
+class Forest(BlockLearner):
+    """The mean of trees on bootstrap samples. A limit of 0 means no limit.
+
+    ``max_features`` are tried per split; 0 stands for a third of all.
+    """
+
+    trees: int = 10
+    max_features: int = 0
+    max_depth: int = 8
+    min_leaf_rows: int = 20
+    max_leaves: int = 0
+    seed: int = SEED
+
+    def fit_block(self, block: Block) -> Trees:
+        rng, rows = np.random.default_rng(self.seed), len(block)
+        grower = TreeGrower(block.features, rng)
+        limits = (self._tried(block.features.shape[1]), self.max_depth, self.min_leaf_rows)
+        together = ceil(_ROWS_AT_ONCE / rows)
+        parts = []
+        for done in range(0, self.trees, together):
+            draws = rng.integers(rows, size=(min(together, self.trees - done), rows))
+            bootstrap = np.stack([np.bincount(drawn, minlength=rows) for drawn in draws])
+            parts.append(self._cut_back(grower.grow(block.target, bootstrap, *limits)))
+        return Trees.added(parts, 1 / self.trees)
+
+    @classmethod
+    def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Trees]:
+        def grow(fit: Fit) -> Trees:
+            forest, rows = fit.learner, data.target_moments(fit).count
+            depth = min(forest.max_depth or MAX_DEPTH, MAX_DEPTH)
+            leaf_rows = forest.min_leaf_rows
+            if forest.trees * 2**depth > MAX_FOREST_LEAVES:
+                leaf_rows = max(leaf_rows, ceil(rows * forest.trees / MAX_FOREST_LEAVES))
+            grown = fit_with_mllib(
+                data.rows_of(fit),
+                "RandomForestRegressor",
+                numTrees=forest.trees,
+                featureSubsetStrategy=str(forest._tried(len(data.space.names))),
+                maxDepth=depth,
+                minInstancesPerNode=leaf_rows,
+                seed=forest.seed,
+            )
+            return forest._cut_back(Trees.added([grown], 1 / forest.trees))
+
+        return dict(zip(fits, concurrently(data.spark, [partial(grow, fit) for fit in fits])))
+
+    @classmethod
+    def share_fits(cls, learners: Sequence[Self]) -> dict[Self, list[Self]]:
+        """A forest with fewer, shallower or smaller trees is part of the largest of its kind."""
+        kinds = defaultdict(list)
+        for forest in learners:
+            kinds[replace(forest, trees=0, max_depth=0, max_leaves=0)].append(forest)
+
+        def largest(kind: Self, members: list[Self]) -> Self:
+            depths = [member.max_depth for member in members]
+            trees = max(member.trees for member in members)
+            return replace(kind, trees=trees, max_depth=max(depths) if all(depths) else 0)
+
+        return {largest(kind, members): members for kind, members in kinds.items()}
+
+    def predict_variants(
+        self, model: Trees, variants: Sequence[Self], features: np.ndarray
+    ) -> list[np.ndarray]:
+        leaves, predictions = model.leaves(features), {}
+        for limits in {(variant.max_depth, variant.max_leaves) for variant in variants}:
+            by_tree = model.values_under(model.splits_within(*limits))[leaves]
+            for trees in {variant.trees for variant in variants}:
+                predictions[trees, *limits] = by_tree[:trees].mean(axis=0)
+        return [predictions[v.trees, v.max_depth, v.max_leaves] for v in variants]
+
+    def _tried(self, width: int) -> int:
+        return min(self.max_features or ceil(width / 3), width)
+
+    def _cut_back(self, trees: Trees) -> Trees:
+        return trees.cut_back(trees.splits_within(0, self.max_leaves)) if self.max_leaves else trees
+
+
+@dataclass(frozen=True)
+class Boosting(BlockLearner):
+    """Shallow trees, each fitted to what the earlier ones left and added at ``learning_rate``.
+
+    Every split tries a random third of the features.
+    """
+
+    trees: int = 20
+    max_depth: int = 3
+    learning_rate: float = 0.2
+    min_leaf_rows: int = 20
+    seed: int = SEED
+
+    def fit_block(self, block: Block) -> Trees:
+        grower = TreeGrower(block.features, np.random.default_rng(self.seed))
+        limits = (ceil(block.features.shape[1] / 3), self.max_depth, self.min_leaf_rows)
+        mean, all_rows = block.target.mean(), np.ones((1, len(block)), np.int8)
+        residual, parts = block.target - mean, []
+        for _ in range(self.trees):
+            parts.append(grower.grow(residual, all_rows, *limits))
+            residual = residual - self.learning_rate * parts[-1].predict(block.features)
+        return Trees.added(parts, self.learning_rate, float(mean))
+
+    @classmethod
+    def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Trees]:
+        def grow(fit: Fit) -> Trees:
+            return fit_with_mllib(
+                data.rows_of(fit),
+                "GBTRegressor",
+                maxIter=fit.learner.trees,
+                # MLlib fits each tree to twice the residual.
+                stepSize=fit.learner.learning_rate / 2,
+                featureSubsetStrategy="onethird",
+                maxDepth=fit.learner.max_depth,
+                minInstancesPerNode=fit.learner.min_leaf_rows,
+                seed=fit.learner.seed,
+            )
+
+        return dict(zip(fits, concurrently(data.spark, [partial(grow, fit) for fit in fits])))
