@@ -10,13 +10,15 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storeloss.functions.literals import quoted
+
 DAY_SECONDS = 86_400
 
 _YEAR_FIRST = r"\A\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?)?\z"
-_MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(\d{4})((?: \d\d?:\d\d:\d\d)?)\z"
+_MONTH_FIRST = r"\A(\d\d?)/(\d\d?)/(\d{4})(?=(?: \d\d?:\d\d:\d\d)?\z)"
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(column: str) -> Column:
     """Read a date text to the whole second; null if it is junk or an impossible date.
 
     Accepted are ``2017-10-01`` and ``10/1/2017`` (month first), each with an optional time of day.
@@ -25,10 +27,13 @@ def parse_timestamp(text: Column) -> Column:
     Both forms are rewritten for a single cast, because a chain of ``try_to_timestamp`` formats
     raises and catches an exception for every format that does not match.
     """
-    year_first = F.when(text.rlike(_YEAR_FIRST), F.substring(text, 1, 19)).when(
-        text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")
-    )
-    return year_first.try_cast("timestamp_ntz")
+    text = quoted(column)
+    # A text that keeps its early slash, because it fits neither form, fails the cast.
+    year_first = f"""CASE
+        WHEN instr({text}, '/') IN (2, 3) THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
+        WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN left({text}, 19)
+    END"""
+    return F.expr(f"try_cast({year_first} AS timestamp_ntz)")
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -36,19 +41,19 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'")
 
 
-def epoch_seconds(moment: Column) -> Column:
+def epoch_seconds(column: str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00."""
-    return (moment - timestamp_literal(datetime(1970, 1, 1))).cast("long")
+    return F.expr(f"bigint({quoted(column)} - TIMESTAMP_NTZ '1970-01-01')")
 
 
-def epoch_week(moment: Column) -> Column:
-    """Number of the seven-day span since 1970 in which ``moment`` lies."""
-    return F.floor(F.unix_date(moment.cast("date")) / 7)
+def epoch_week(column: str) -> Column:
+    """Number of the seven-day span since 1970 in which the moment lies."""
+    return F.expr(f"floor(unix_date(date({quoted(column)})) / 7)")
 
 
-def elapsed_days(start: Column, end: Column) -> Column:
+def elapsed_days(start: str, end: str) -> Column:
     """Whole 24-hour spans from ``start`` to ``end``, floored: an hour backwards is -1."""
-    return F.floor((end - start).cast("long") / DAY_SECONDS)
+    return F.expr(f"floor(bigint({quoted(end)} - {quoted(start)}) / {DAY_SECONDS})")
 
 
 def add_days(moment: Column, days: Column) -> Column:

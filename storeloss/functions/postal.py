@@ -3,16 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from storeloss.functions.literals import quoted
+
 HIGHEST_ZIP = 99_999
 
 
-def zip_to_int(postal_code: Column) -> Column:
-    """The first five characters as an integer; null unless all of them are digits."""
-    head = F.substring(postal_code, 1, 5)
-    return F.when(F.ltrim(head, F.lit("0123456789")) == "", head.try_cast("int"))
+def zip_to_int(postal_code: str) -> Column:
+    """The column's first five characters as an integer; null unless all of them are digits."""
+    head = f"left({quoted(postal_code)}, 5)"
+    return F.expr(rf"if({head} RLIKE r'\A\d+\z', try_cast({head} AS int), NULL)")
 
 
-def zip_to_string(zip_code: Column) -> Column:
-    """Pad with zeros to five characters. A longer code is kept whole."""
-    text = zip_code.cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(5)), "0")
+def zip_to_string(zip_code: str) -> Column:
+    """The column padded with zeros to five characters. A longer code is kept whole."""
+    text = f"string({quoted(zip_code)})"
+    return F.expr(f"lpad({text}, greatest(length({text}), 5), '0')")

@@ -3,8 +3,8 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from math import ceil
+from operator import attrgetter
 from typing import Self
 
 import numpy as np
@@ -14,14 +14,13 @@ from storeloss.models.growing import TreeGrower
 from storeloss.models.mllib import MAX_DEPTH, fit_with_mllib
 from storeloss.models.training import Block, BlockLearner, Fit, TrainingSet
 from storeloss.models.trees import Trees
-from storeloss.session import concurrently
 
 # Trees without limits have a leaf for every few rows, so their size would grow with the table. On
 # a large segment the leaves are made big enough to keep a forest within this many.
 MAX_FOREST_LEAVES = 500_000
 
 # Trees of one block grow together while their rows fit the processor's cache.
-_ROWS_AT_ONCE = 40_000
+_ROWS_AT_ONCE = 80_000
 
 
 @dataclass(frozen=True)
@@ -52,24 +51,12 @@ class Forest(BlockLearner):
 
     @classmethod
     def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Trees]:
-        def grow(fit: Fit) -> Trees:
-            forest, rows = fit.learner, data.target_moments(fit).count
-            depth = min(forest.max_depth or MAX_DEPTH, MAX_DEPTH)
-            leaf_rows = forest.min_leaf_rows
-            if forest.trees * 2**depth > MAX_FOREST_LEAVES:
-                leaf_rows = max(leaf_rows, ceil(rows * forest.trees / MAX_FOREST_LEAVES))
-            grown = fit_with_mllib(
-                data.rows_of(fit),
-                "RandomForestRegressor",
-                numTrees=forest.trees,
-                featureSubsetStrategy=str(forest._tried(len(data.space.names))),
-                maxDepth=depth,
-                minInstancesPerNode=leaf_rows,
-                seed=forest.seed,
-            )
-            return forest._cut_back(Trees.added([grown], 1 / forest.trees))
-
-        return dict(zip(fits, concurrently(data.spark, [partial(grow, fit) for fit in fits])))
+        width = len(data.space.names)
+        settings = {f: f.learner._for_mllib(data.target_moments(f).count, width) for f in fits}
+        return {
+            fit: fit.learner._cut_back(Trees.added([grown], 1 / len(grown)))
+            for fit, grown in fit_with_mllib(data, "RandomForestRegressor", settings).items()
+        }
 
     @classmethod
     def share_fits(cls, learners: Sequence[Self]) -> dict[Self, list[Self]]:
@@ -95,6 +82,18 @@ class Forest(BlockLearner):
                 predictions[trees, *limits] = by_tree[:trees].mean(axis=0)
         return [predictions[v.trees, v.max_depth, v.max_leaves] for v in variants]
 
+    def _for_mllib(self, rows: int, width: int) -> dict:
+        depth, leaf_rows = min(self.max_depth or MAX_DEPTH, MAX_DEPTH), self.min_leaf_rows
+        if self.trees * 2**depth > MAX_FOREST_LEAVES:
+            leaf_rows = max(leaf_rows, ceil(rows * self.trees / MAX_FOREST_LEAVES))
+        return {
+            "numTrees": self.trees,
+            "featureSubsetStrategy": str(self._tried(width)),
+            "maxDepth": depth,
+            "minInstancesPerNode": leaf_rows,
+            "seed": self.seed,
+        }
+
     def _tried(self, width: int) -> int:
         return min(self.max_features or ceil(width / 3), width)
 
@@ -127,17 +126,29 @@ class Boosting(BlockLearner):
 
     @classmethod
     def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Trees]:
-        def grow(fit: Fit) -> Trees:
-            return fit_with_mllib(
-                data.rows_of(fit),
-                "GBTRegressor",
-                maxIter=fit.learner.trees,
-                # MLlib fits each tree to twice the residual.
-                stepSize=fit.learner.learning_rate / 2,
-                featureSubsetStrategy="onethird",
-                maxDepth=fit.learner.max_depth,
-                minInstancesPerNode=fit.learner.min_leaf_rows,
-                seed=fit.learner.seed,
-            )
-
-        return dict(zip(fits, concurrently(data.spark, [partial(grow, fit) for fit in fits])))
+        return fit_with_mllib(data, "GBTRegressor", {fit: fit.learner._for_mllib() for fit in fits})
+
+    @classmethod
+    def share_fits(cls, learners: Sequence[Self]) -> dict[Self, list[Self]]:
+        """A model with fewer trees is the beginning of the longest of its kind."""
+        kinds = defaultdict(list)
+        for boosting in learners:
+            kinds[replace(boosting, trees=0)].append(boosting)
+        return {max(members, key=attrgetter("trees")): members for members in kinds.values()}
+
+    def predict_variants(
+        self, model: Trees, variants: Sequence[Self], features: np.ndarray
+    ) -> list[np.ndarray]:
+        steps = model.tree_weights[:, None] * model.value[model.leaves(features)]
+        return [model.offset + steps[: variant.trees].sum(axis=0) for variant in variants]
+
+    def _for_mllib(self) -> dict:
+        return {
+            "maxIter": self.trees,
+            # MLlib fits each tree to twice the residual.
+            "stepSize": self.learning_rate / 2,
+            "featureSubsetStrategy": "onethird",
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "seed": self.seed,
+        }

@@ -4,32 +4,50 @@ An MLlib model can only transform a DataFrame. As arrays, its trees can also run
 that feeds predictions back in, and be cut back to a number of leaves.
 """
 
+from collections.abc import Mapping
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from storeloss.models.training import Fit, TrainingSet
 from storeloss.models.trees import LEAF, Trees
+from storeloss.session import concurrently
 from storeloss.sources import folders
 
 # The deepest tree that MLlib grows.
 MAX_DEPTH = 30
 
-_BINS = 128
+_BINS = 64
 
 
-def fit_with_mllib(rows: DataFrame, estimator: str, **settings) -> Trees:
-    """Fit the named tree ensemble of ``pyspark.ml.regression`` on ``features`` and ``target``."""
+def fit_with_mllib(
+    data: TrainingSet, estimator: str, settings: Mapping[Fit, dict]
+) -> dict[Fit, Trees]:
+    """Run the fits side by side with the named tree ensemble of ``pyspark.ml.regression``."""
     # Imported here because Python workers load this module too and have no use for MLlib.
     from pyspark.ml import regression
     from pyspark.ml.functions import array_to_vector
 
-    spark = rows.sparkSession
+    spark = data.spark
+    vectors = data.cached(
+        "vectors",
+        lambda: data.rows.drop("draw").withColumn("features", array_to_vector("features")),
+    )
+    # Boosting cuts its growing lineage in the checkpoint folder.
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folders.shared_root(spark))
-    vectors = rows.select(array_to_vector("features").alias("features"), "target")
-    model = getattr(regression, estimator)(labelCol="target", maxBins=_BINS, **settings).fit(vectors)
-    saved = f"{folders.scratch_folder(spark)}/model"
-    model.save(saved)
-    return _read_trees(spark, saved, np.array(model.treeWeights))
+
+    def grow(fit: Fit) -> Trees:
+        rows = vectors.where(f"segment = {fit.segment}")
+        if fit.held_out is not None:
+            rows = rows.where(f"fold != {fit.held_out}")
+        learner = getattr(regression, estimator)(labelCol="target", maxBins=_BINS, **settings[fit])
+        model, saved = learner.fit(rows), f"{folders.scratch_folder(spark)}/model"
+        model.save(saved)
+        return _read_trees(spark, saved, np.array(model.treeWeights))
+
+    return dict(zip(settings, concurrently(spark, [partial(grow, fit) for fit in settings])))
 
 
 def _read_trees(spark: SparkSession, saved: str, tree_weights: np.ndarray) -> Trees:

@@ -5,8 +5,9 @@ every block improves them by mini-batch Adam (Kingma and Ba, 2015), and the resu
 row count. A tenth of each block only checks progress, and training stops when that levels off.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 from math import ceil
 
@@ -27,6 +28,8 @@ _ACTIVATIONS = {
 _BATCH_ROWS = 200
 _CHECK_EVERY_STEPS = 10
 _CHECKED_SHARE = 0.1
+# In explained variance per check.
+_WORTHWHILE_GAIN = 0.003
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,41 +42,48 @@ class Network:
     target_mean: float
     target_deviation: float
 
-    def layers(self, flat: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Views of an array shaped like the weights, as a matrix and a bias per layer."""
-        start = 0
+    @cached_property
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's matrix and bias, as views of the weights."""
+        layers, start = [], 0
         for inputs, outputs in pairwise(self.widths.tolist()):
-            layer = flat[start : start + (inputs + 1) * outputs].reshape(inputs + 1, outputs)
-            yield layer[:-1], layer[-1]
+            layer = self.weights[start : start + (inputs + 1) * outputs].reshape(-1, outputs)
+            layers.append((layer[:-1], layer[-1]))
             start += layer.size
+        return layers
 
     def signals(self, features: np.ndarray) -> list[np.ndarray]:
         """The input, then the output of every layer."""
         activate, _ = _ACTIVATIONS[self.activation]
         signals = [features]
-        for matrix, bias in self.layers(self.weights):
+        for matrix, bias in self.layers:
             summed = signals[-1] @ matrix
             summed += bias
-            signals.append(summed if len(signals) == len(self.widths) - 1 else activate(summed))
+            signals.append(summed if len(signals) == len(self.layers) else activate(summed))
         return signals
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        return self.signals(features)[-1][:, 0] * np.float64(self.target_deviation) + self.target_mean
+        scores = self.signals(features)[-1][:, 0].astype(np.float64)
+        return scores * self.target_deviation + self.target_mean
+
+    def z_scores(self, target: np.ndarray) -> np.ndarray:
+        """The target as the last layer should give it."""
+        return (target - self.target_mean) / (self.target_deviation or 1.0)
 
     def gradient(self, features: np.ndarray, scores: np.ndarray, alpha: float) -> np.ndarray:
         """Of (squared errors + ``alpha`` times squared matrix weights), over twice the rows."""
         _, slope = _ACTIVATIONS[self.activation]
         *inputs, output = self.signals(features)
-        error = (output - scores[:, None]) / len(scores)
-        gradient = self.weights * (alpha / len(scores))
-        layers = list(zip(inputs, self.layers(self.weights), self.layers(gradient)))
+        error, ones = (output - scores[:, None]) / len(scores), np.ones_like(scores)
+        gradient = replace(self, weights=self.weights * (alpha / len(scores)))
+        layers = list(zip(inputs, self.layers, gradient.layers))
         for signal, (matrix, _), (of_matrix, of_bias) in reversed(layers):
             of_matrix += signal.T @ error
-            error.sum(axis=0, out=of_bias)
+            np.dot(ones, error, out=of_bias)
             if signal is not features:
                 error = np.dot(error, matrix.T)
                 error *= slope(signal)
-        return gradient
+        return gradient.weights
 
 
 @dataclass(frozen=True)
@@ -96,11 +106,11 @@ class Perceptron(BlockLearner):
     def fit_block(self, block: Block) -> Network:
         checked, trained = _set_aside(block)
         start = self.untrained(block.features.shape[1], Moments.of(block.target[:, None]))
-        descent, progress = _Adam(self, start, self.seed), _Progress(patience=4)
+        descent, progress = _Adam(self, start, self.seed), _Progress(patience=3)
         stride = ceil(_CHECK_EVERY_STEPS / ceil(len(trained) / _BATCH_ROWS))
         for done in range(0, self.max_passes, stride):
             network = descent.run(trained, min(stride, self.max_passes - done))
-            if progress.has_levelled(_squared_error(network, checked), network):
+            if progress.has_levelled(_squared_error(network, checked) / len(checked), network):
                 break
         return progress.best
 
@@ -125,7 +135,7 @@ class Perceptron(BlockLearner):
         deviation = np.sqrt(target.scatter.item() / target.count)
         network = Network(widths, weights, self.activation, target.mean.item(), float(deviation))
         rng = np.random.default_rng(self.seed)
-        for matrix, _ in list(network.layers(weights))[:-1]:
+        for matrix, _ in network.layers[:-1]:
             reach = np.sqrt(6 / sum(matrix.shape))
             matrix[:] = rng.uniform(-reach, reach, matrix.shape)
         return network
@@ -143,15 +153,17 @@ def _averaging_pass(
             network = shared.value[fit]
             checked, trained = _set_aside(block)
             weights = _Adam(fit.learner, network, [fit.learner.seed, number]).run(trained, 1).weights
-            rows = np.float64(len(trained))
-            yield fit, np.concatenate([[_squared_error(network, checked), rows], weights * rows])
+            sums = np.array([_squared_error(network, checked), len(checked), len(trained)])
+            yield fit, np.concatenate([sums, weights * sums[2]])
 
     totals = data.map_blocks(list(networks), improve)
     shared.destroy()
-    return {
-        fit: (total[0], replace(networks[fit], weights=(total[2:] / total[1]).astype(np.float32)))
-        for fit, total in totals.items()
-    }
+    outcomes = {}
+    for fit, total in totals.items():
+        (error, checked_rows, trained_rows), weights = total[:3], total[3:]
+        averaged = replace(networks[fit], weights=(weights / trained_rows).astype(np.float32))
+        outcomes[fit] = (error / checked_rows, averaged)
+    return outcomes
 
 
 class _Adam:
@@ -167,8 +179,7 @@ class _Adam:
     def run(self, block: Block, passes: int) -> Network:
         """Go over the block in shuffled batches and return the network as it then is."""
         network = self.network
-        centred = block.target - network.target_mean
-        scores = (centred / (network.target_deviation or 1.0)).astype(np.float32)
+        scores = network.z_scores(block.target).astype(np.float32)
         batches = ceil(len(block) / _BATCH_ROWS)
         for _ in range(passes):
             for rows in np.array_split(self.rng.permutation(len(block)), batches):
@@ -185,7 +196,7 @@ class _Adam:
 
 
 class _Progress:
-    """Keeps the best network so far, and notices when checks stop gaining a thousandth."""
+    """Keeps the best network so far, and notices when ``patience`` checks in a row gain little."""
 
     def __init__(self, patience: int):
         self.patience = patience
@@ -194,7 +205,7 @@ class _Progress:
         self.idle_checks = 0
 
     def has_levelled(self, error: float, network: Network) -> bool:
-        self.idle_checks = 0 if error < 0.999 * self.lowest else self.idle_checks + 1
+        self.idle_checks = 0 if error < self.lowest - _WORTHWHILE_GAIN else self.idle_checks + 1
         if self.best is None or error < self.lowest:
             self.best, self.lowest = network, error
         return self.idle_checks >= self.patience
@@ -207,4 +218,5 @@ def _set_aside(block: Block) -> tuple[Block, Block]:
 
 
 def _squared_error(network: Network, block: Block) -> float:
-    return float(np.square(network.predict(block.features) - block.target).sum())
+    errors = network.signals(block.features)[-1][:, 0] - network.z_scores(block.target)
+    return float(errors @ errors)

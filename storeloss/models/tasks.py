@@ -1,6 +1,6 @@
 """The two things that are predicted, and from what."""
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -20,10 +20,9 @@ from storeloss.columns import (
     VALUE_RATE,
     VISIT,
 )
-from storeloss.functions.dates import epoch_seconds
 from storeloss.models.features import FeatureSpace
 from storeloss.models.segmented import SegmentModels, fit_per_segment
-from storeloss.models.training import Learner, TrainingSet
+from storeloss.models.training import Learner, TrainingSet, take_census
 from storeloss.models.tuning import Search, grid_search
 from storeloss.operators.splits import with_folds
 from storeloss.session import concurrently
@@ -49,7 +48,7 @@ class Task:
         self, rows: DataFrame, segment: str, learners: Learner | Mapping[Hashable, Learner]
     ) -> SegmentModels:
         """Learn scaling and levels from all the stored ``rows``, and a model from each segment's."""
-        with TrainingSet(rows, self._space(rows), self.target, segment, self.keys) as data:
+        with self._training_set(rows, segment, lambda: rows) as data:
             return fit_per_segment(data, learners)
 
     def tune(self, rows: DataFrame, segment: str, learners: Sequence[Learner]) -> Search:
@@ -61,20 +60,27 @@ class Task:
         self, rows: DataFrame, segment: str | None, folds: int = TUNING_FOLDS, min_fold_rows: int = 2
     ) -> TrainingSet:
         """The stored ``rows`` in consecutive folds by key; R squared needs two rows per fold."""
-        order = [epoch_seconds(F.col(key)) if key == VISIT else F.col(key) for key in self.keys]
-        space, in_folds = concurrently(
-            rows.sparkSession,
-            [lambda: self._space(rows), lambda: with_folds(rows, folds, order, segment, min_fold_rows)],
+        return self._training_set(
+            rows, segment, lambda: with_folds(rows, folds, self.keys, segment, min_fold_rows)
         )
-        return TrainingSet(in_folds, space, self.target, segment, self.keys)
 
     def score(self, rows: DataFrame, models: SegmentModels) -> DataFrame:
         """Add ``actual``, ``naive`` and ``predicted``."""
         named = rows.withColumns({"actual": F.col(self.target), "naive": F.col(self.naive)})
         return models.transform(named)
 
-    def _space(self, rows: DataFrame) -> FeatureSpace:
-        return FeatureSpace.fit(rows, self.measures, self.categoricals)
+    def _training_set(
+        self, rows: DataFrame, segment: str | None, arrange: Callable[[], DataFrame]
+    ) -> TrainingSet:
+        def arrange_and_count():
+            arranged = arrange()
+            return arranged, take_census(arranged, self.target, segment)
+
+        space, (arranged, census) = concurrently(
+            rows.sparkSession,
+            [lambda: FeatureSpace.fit(rows, self.measures, self.categoricals), arrange_and_count],
+        )
+        return TrainingSet(arranged, space, self.target, segment, self.keys, census)
 
 
 # Units of one item lost per day, before the rep counts it.

@@ -32,11 +32,15 @@ from storeloss.operators.moments import Moments
 from storeloss.session import ship_package, shuffle_width, task_slots
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
 
-# About 17 MB at 40 features.
-BLOCK_ROWS = 100_000
+# A task holds one block at a time: about 17 MB at 40 features.
+BLOCK_ROWS_SETTING = "spark.storeloss.blockRows"
+_BLOCK_ROWS = 100_000
 
 _MAX_FOLDS = 100
 
+# The moments of the target, by segment label and fold.
+Census = dict[Hashable, dict[int, Moments]]
+
 
 class Model(Protocol):
     """A fitted regressor: a dataclass of arrays and plain values."""
@@ -112,8 +116,9 @@ class BlockLearner(Learner):
 class TrainingSet:
     """Encoded rows by segment and, if they have a ``fold`` column, by fold. A context manager.
 
-    ``rows`` should be a stored table in which ``keys`` identify a row. Rows with a null segment are
-    left out; with no ``segment`` column at all, the rows form a single one.
+    ``rows`` should be a stored table in which ``keys`` identify a row, and ``census`` is what
+    :func:`take_census` found in it. Rows with a null segment are left out; with no ``segment``
+    column at all, the rows form a single one.
     """
 
     def __init__(
@@ -123,49 +128,41 @@ class TrainingSet:
         target: str,
         segment: str | None,
         keys: Sequence[str],
-        block_rows: int = BLOCK_ROWS,
+        census: Census,
     ):
         self.spark, self.space, self.segment = rows.sparkSession, space, segment
-        label = F.col(segment) if segment else F.lit(0)
-        fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-        rows = rows.where(label.isNotNull())
-
-        counts = rows.groupBy(label.alias("label"), fold.alias("fold"))
-        counts = counts.agg(F.count("*"), F.avg(target), F.var_pop(target))
-        counts = collect_bounded(counts, MAX_SEGMENTS * _MAX_FOLDS, "segments and folds")
-        self.labels: list[Hashable] = sorted({row.label for row in counts})
-        self.targets: list[dict[int, Moments]] = [{} for _ in self.labels]
-        for name, number, count, mean, variance in sorted(counts):
-            moments = Moments(count, np.array([mean]), np.array([[variance * count]]))
-            self.targets[self.labels.index(name)][number] = moments
-
+        self.labels, self.targets = list(census), list(census.values())
         self.sizes = [sum(part.count for part in folds.values()) for folds in self.targets]
+        block_rows = int(self.spark.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
         self.block_counts = [ceil(size / block_rows) for size in self.sizes]
-        self.rows = rows.select(
+
+        label, fold = _label_and_fold(rows, segment)
+        self.rows = rows.where(label.isNotNull()).select(
             index_in(self.labels, label).alias("segment"),
             fold.alias("fold"),
             random_draw(SEED, F.lit("block"), *keys).alias("draw"),
             space.vector().alias("features"),
             F.col(target).cast("double").alias("target"),
         )
-        self._blocks: DataFrame | None = None
+        self._cached: dict[str, DataFrame] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        if self._blocks is not None:
-            self._blocks.unpersist()
+        for frame in self._cached.values():
+            frame.unpersist()
+
+    def cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A form of the rows that many fits read. It keeps its lineage, so lost parts are rebuilt."""
+        if name not in self._cached:
+            self._cached[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._cached[name]
 
     def trains_in_task(self, fit: Fit) -> bool:
         """Whether the fit goes to :meth:`BlockLearner.fit_block`."""
         return isinstance(fit.learner, BlockLearner) and self.block_counts[fit.segment] == 1
 
-    def rows_of(self, fit: Fit) -> DataFrame:
-        """The fit's training rows."""
-        own = self.rows.where(f"segment = {fit.segment}")
-        return own if fit.held_out is None else own.where(f"fold != {fit.held_out}")
-
     def target_moments(self, fit: Fit) -> Moments:
         """Count, mean and scatter of the target over the fit's training rows."""
         return reduce(add, (m for f, m in self.targets[fit.segment].items() if f != fit.held_out))
@@ -187,12 +184,13 @@ class TrainingSet:
 
     def scan(self, work: Callable[[int, int, Block], Summaries]) -> dict:
         """Call ``work(segment, fold, rows)`` on the rows where they lie, and add up its results."""
+        folds = 1 + max(map(max, self.targets))
 
         def by_segment_and_fold(batch):
             block = Block.of(batch)
-            parts = batch["segment"].to_numpy() * _MAX_FOLDS + block.fold
+            parts = batch["segment"].to_numpy() * folds + block.fold
             for part in np.unique(parts).tolist():
-                yield from work(*divmod(part, _MAX_FOLDS), block[parts == part])
+                yield from work(*divmod(part, folds), block[parts == part])
 
         return summarise(self.rows.drop("draw"), by_segment_and_fold)
 
@@ -231,7 +229,7 @@ class TrainingSet:
 
     def _in_lanes(self, lanes: list[int]) -> DataFrame:
         numbers = _by_segment([list(range(count)) for count in lanes], "array<int>")
-        copies = self._packed_blocks().withColumn("lane", F.explode(numbers))
+        copies = self.cached("blocks", self._packed_blocks).withColumn("lane", F.explode(numbers))
         if max(lanes) == 1:
             return copies
         tasks = [blocks * count for blocks, count in zip(self.block_counts, lanes)]
@@ -239,18 +237,11 @@ class TrainingSet:
         return self._dealt(copies, first_task + F.col("block") * _by_segment(lanes) + F.col("lane"), sum(tasks))
 
     def _packed_blocks(self) -> DataFrame:
-        """One row per block. The cache keeps its lineage, so a lost block is packed again."""
-        if self._blocks is None:
-            ship_package(self.spark)
-            rows = self.rows.withColumn("block", F.pmod("draw", _by_segment(self.block_counts)))
-            number = _by_segment([0, *accumulate(self.block_counts)]) + F.col("block")
-            self._blocks = (
-                self._dealt(rows, number, sum(self.block_counts))
-                .groupBy("task", "segment", "block")
-                .applyInArrow(_pack, "segment int, block long, rows binary")
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-        return self._blocks
+        ship_package(self.spark)
+        rows = self.rows.withColumn("block", F.pmod("draw", _by_segment(self.block_counts)))
+        number = _by_segment([0, *accumulate(self.block_counts)]) + F.col("block")
+        blocks = self._dealt(rows, number, sum(self.block_counts)).groupBy("task", "segment", "block")
+        return blocks.applyInArrow(_pack, "segment int, block long, rows binary")
 
     def _dealt(self, frame: DataFrame, number: Column, count: int) -> DataFrame:
         """Deal ``count`` numbered pieces of work evenly over tasks; a hash would leave some idle."""
@@ -258,6 +249,24 @@ class TrainingSet:
         return frame.withColumn("task", (number % tasks).cast("int")).repartitionById(tasks, "task")
 
 
+def take_census(rows: DataFrame, target: str, segment: str | None) -> Census:
+    """Count the rows, and describe their target, per segment and fold."""
+    label, fold = _label_and_fold(rows, segment)
+    parts = rows.where(label.isNotNull()).groupBy(label.alias("label"), fold.alias("fold"))
+    parts = parts.agg(F.count("*"), F.avg(target), F.var_pop(target))
+    census = defaultdict(dict)
+    for name, number, count, mean, variance in sorted(
+        collect_bounded(parts, MAX_SEGMENTS * _MAX_FOLDS, "segments and folds")
+    ):
+        census[name][number] = Moments(count, np.array([mean]), np.array([[variance * count]]))
+    return dict(census)
+
+
+def _label_and_fold(rows: DataFrame, segment: str | None) -> tuple[Column, Column]:
+    only_one = F.lit(0)
+    return F.col(segment) if segment else only_one, F.col("fold") if "fold" in rows.columns else only_one
+
+
 def _by_segment(values: Sequence, data_type: str = "long") -> Column:
     return F.get(array_literal(values, data_type), "segment")
 

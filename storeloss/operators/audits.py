@@ -13,7 +13,7 @@ from storeloss.functions.dates import parse_timestamp
 from storeloss.functions.literals import array_literal
 from storeloss.functions.numbers import all_present
 from storeloss.functions.postal import zip_to_string
-from storeloss.operators.cleaning import nan_to_null, with_cleaning_verdict
+from storeloss.operators.cleaning import judge_lines, nan_to_null
 from storeloss.operators.enrichment import join_by_city, join_by_zip, missing_figure_reason
 from storeloss.operators.history import top_rows
 from storeloss.operators.inputs import LAG_PERIODS
@@ -23,9 +23,9 @@ from storeloss.sources.storage import stage
 
 def rejected_lines(raw: DataFrame, figures: DataFrame) -> DataFrame:
     """The raw lines that cleaning or enrichment drops, unchanged, with the first ``reason``."""
-    judged = join_by_zip(with_cleaning_verdict(raw), figures)
+    judged = join_by_zip(judge_lines(raw), figures)
     reason = F.coalesce("reason", missing_figure_reason())
-    return judged.select(*raw.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return judged.select("raw.*", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def profile_columns(frame: DataFrame) -> DataFrame:
 
 def redundancy_assumptions() -> dict[str, Column]:
     """What must be true of a raw line for each redundant column to hold nothing new."""
-    ahead = F.col("pog_version_timestamp") - parse_timestamp(F.col(VISIT))
+    ahead = F.col("pog_version_timestamp") - parse_timestamp(VISIT)
     return {
         "address3": F.col("address3") == F.col("address2"),
         "duration": F.col("duration") == 0,
@@ -136,7 +136,7 @@ def audit_store_keys(lines: DataFrame, directory: DataFrame) -> DataFrame:
     """
     counted = {"visits": VISIT, "items": ITEM, "outlets": "ship_id", "accounts": ACCOUNT, "zips": ZIP}
     place = {name: number for number, name in enumerate(counted)}
-    values = lines.withColumns({ZIP: zip_to_string(F.col(ZIP)), VISIT: F.expr(f"string({VISIT}_int)")})
+    values = lines.withColumns({ZIP: zip_to_string(ZIP), VISIT: F.expr(f"string({VISIT}_int)")})
     seen = values.select(STORE, F.posexplode(F.array(*counted.values())), F.lit(False).alias("listed"))
     listed = directory.select(STORE, F.lit(place["zips"]), ZIP, F.lit(True))
     distinct = (
@@ -159,10 +159,12 @@ def count_attrition(raw: DataFrame, figures: DataFrame, city_crime: DataFrame) -
     Lagging loses exactly the first two visits of each store and category, so those are looked up
     and no lag is computed.
     """
-    judged = join_by_city(join_by_zip(with_cleaning_verdict(raw), figures), city_crime)
+    described = (f"raw.{name}" for name in (ACCOUNT, STORE, CATEGORY, "state", "city"))
+    judged = judge_lines(raw).select(*described, VISIT, ZIP, "reason")
+    judged = join_by_city(join_by_zip(judged, figures), city_crime)
     clean = F.isnull("reason")
     enriched = clean & all_present(judged, AREA_FIGURES)
-    visit = [STORE, CATEGORY, "visit_time"]
+    visit = [STORE, CATEGORY, VISIT]
     account = F.coalesce(F.col(ACCOUNT).cast("string"), F.lit("unknown"))
     counts = stage(
         judged.groupBy(account.alias(ACCOUNT), *visit).agg(
@@ -173,7 +175,7 @@ def count_attrition(raw: DataFrame, figures: DataFrame, city_crime: DataFrame) -
         )
     )
     clean_visits = counts.where("clean_rows > 0").select(*visit).distinct()
-    unlagged = top_rows(clean_visits, [STORE, CATEGORY], ["visit_time"], LAG_PERIODS, "early")
+    unlagged = top_rows(clean_visits, [STORE, CATEGORY], [VISIT], LAG_PERIODS, "early")
     report = counts.join(unlagged, visit, "left").groupBy(ACCOUNT).agg(
         *(F.sum(name).alias(name) for name in counts.drop(ACCOUNT, *visit).columns),
         F.expr("sum(if(early IS NULL, enriched_rows, 0)) AS item_model_rows"),

@@ -30,36 +30,34 @@ def clean_lines(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """
     lines = drop_columns(raw, REDUNDANT)
     lines = nan_to_null(lines) if keep_incomplete else drop_incomplete(lines)
-    lines = _with_parsed(lines).drop(*DATES, "postal_code").select("*", "parsed.*").drop("parsed")
-    lines = lines.withColumn(GAP, elapsed_days(F.col("prev_visit_date"), F.col(VISIT)))
+    lines = lines.select(*lines.drop(*DATES, "postal_code").columns, _parsed_columns())
+    lines = lines.withColumn(GAP, elapsed_days("prev_visit_date", VISIT))
     if not keep_incomplete:
         lines = drop_incomplete(lines, [*DATES, ZIP]).where(f"{GAP} != 0")
     rates = {rate: per_day(F.col(source), F.col(GAP)) for rate, source in RATE_SOURCES.items()}
-    seconds = {name: epoch_seconds(F.col(date)) for name, date in zip(TIME_FEATURES, DATES)}
+    seconds = {name: epoch_seconds(date) for name, date in zip(TIME_FEATURES, DATES)}
     return cast_identifiers(lines).withColumns(rates | seconds)
 
 
-def with_cleaning_verdict(raw: DataFrame) -> DataFrame:
-    """The raw lines, unchanged, with the ``reason`` for which :func:`clean_lines` drops them.
+def judge_lines(raw: DataFrame) -> DataFrame:
+    """Per raw line, the ``reason`` for which :func:`clean_lines` drops it; null if it keeps it.
 
-    The reason is null for a line that it keeps. Also added are the integer ``zip_code`` and the
-    parsed visit date as ``visit_time``.
+    The line itself is in the struct ``raw``, beside its parsed dates and integer ``zip_code``.
     """
-    unreadable = F.expr(" OR ".join(f"parsed.{date} IS NULL" for date in DATES))
-    gap = elapsed_days(F.col("parsed.prev_visit_date"), F.col(f"parsed.{VISIT}"))
+    complete = all_present(raw.drop(*REDUNDANT)).alias("complete")
+    lines = raw.select(F.struct("*").alias("raw"), complete, _parsed_columns())
     reason = (
-        F.when(~all_present(raw.drop(*REDUNDANT)), "missing_value")
-        .when(unreadable, "bad_date")
-        .when(F.isnull(f"parsed.{ZIP}"), "bad_postal_code")
-        .when(gap == 0, "zero_gap")
+        F.when(~F.col("complete"), "missing_value")
+        .when(~all_present(lines, DATES), "bad_date")
+        .when(F.isnull(ZIP), "bad_postal_code")
+        .when(elapsed_days("prev_visit_date", VISIT) == 0, "zero_gap")
     )
-    verdict = {"reason": reason, ZIP: F.col(f"parsed.{ZIP}"), "visit_time": F.col(f"parsed.{VISIT}")}
-    return _with_parsed(raw).withColumns(verdict).drop("parsed")
+    return lines.withColumn("reason", reason).drop("complete")
 
 
 def parse_planned_lines(planned: DataFrame) -> DataFrame:
     """Type the lines of upcoming visits by the rules for counted lines, dropping none."""
-    parsed = {VISIT: parse_timestamp(F.col(VISIT)), ZIP: zip_to_int(F.col("postal_code"))}
+    parsed = {VISIT: parse_timestamp(VISIT), ZIP: zip_to_int("postal_code")}
     return cast_identifiers(nan_to_null(planned)).withColumns(parsed).drop("postal_code")
 
 
@@ -89,14 +87,11 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite_or_null(name) for name in floating})
 
 
-def _with_parsed(raw: DataFrame) -> DataFrame:
-    """Add the struct ``parsed`` with the five dates and the zip code."""
-    fields = [parse_timestamp(F.col(date)).alias(date) for date in DATES]
-    fields.append(zip_to_int(F.col("postal_code")).alias(ZIP))
-    return raw.withColumn("parsed", _evaluated_once(F.struct(*fields)))
+def _parsed_columns() -> Column:
+    """The five dates and the zip code, as a generator of one row.
 
-
-def _evaluated_once(value: Column) -> Column:
-    # Catalyst copies a projected expression into every filter that uses it, which would parse each
-    # date several times. It does not look through a generator.
-    return F.explode(F.array(value))
+    Catalyst copies a projected expression into every filter that uses it, which would parse each
+    date several times. It does not look through a generator.
+    """
+    dates = (parse_timestamp(date).alias(date) for date in DATES)
+    return F.inline(F.array(F.struct(*dates, zip_to_int("postal_code").alias(ZIP))))

@@ -76,7 +76,7 @@ def enrich_lines(
     added = [name for name in enriched.columns if name not in own]
     if not keep_incomplete:
         enriched = drop_incomplete(enriched, added)
-    return enriched.select(*own, *added).withColumn(ZIP, zip_to_string(F.col(ZIP)))
+    return enriched.select(*own, *added).withColumn(ZIP, zip_to_string(ZIP))
 
 
 def missing_figure_reason() -> Column:
@@ -113,7 +113,7 @@ def impute_figures(
     sources = ("own", "prefix", "overall")
     source = F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("none"))
     return candidates.select(
-        zip_to_string(F.col(ZIP)).alias(ZIP),
+        zip_to_string(ZIP).alias(ZIP),
         "figure",
         F.coalesce(*sources).alias("value"),
         source.alias("source"),

@@ -31,24 +31,22 @@ def with_previous_visits(
     if periods < 1:
         raise ValueError("periods must be at least 1.")
     week = Window.partitionBy(*keys, "_week").orderBy(date)
-    week_edges = Window.partitionBy(*keys).orderBy(date)
-
-    def lags(window):
-        return {
-            lag_name(value, period, suffix): F.lag(value, period).over(window)
-            for value in values
-            for period in range(1, periods + 1)
-        }
-
-    marked = visits.withColumn("_week", epoch_week(F.col(date))).withColumns(
-        {
-            "_opens": F.lag(date, periods).over(week).isNull(),
-            "_closes": F.lead(date, periods).over(week).isNull(),
-            **lags(week),
-        }
-    )
-    opening = marked.where("_opens OR _closes").withColumns(lags(week_edges)).where("_opens")
-    return marked.where("NOT _opens").unionByName(opening).drop("_week", "_opens", "_closes")
+    lags = {
+        lag_name(value, period, suffix): F.lag(value, period).over(week)
+        for value in values
+        for period in range(1, periods + 1)
+    }
+    edges = {
+        "_opens": F.isnull(F.lag(date, periods).over(week)),
+        "_closes": F.isnull(F.lead(date, periods).over(week)),
+    }
+    marked = visits.withColumn("_week", epoch_week(date)).withColumns(lags | edges)
+
+    # Visits inside a week stay apart; those at its edges come together under a null.
+    regrouped = marked.withColumn("_week", F.expr("if(_opens OR _closes, NULL, _week)"))
+    opens = F.col("_opens")
+    completed = {name: F.when(opens, lag).otherwise(F.col(name)) for name, lag in lags.items()}
+    return regrouped.withColumns(completed).drop("_week", "_opens", "_closes")
 
 
 def visit_as_of(
@@ -73,7 +71,7 @@ def visit_as_of(
     asked = probes.select(*keys, F.col(moment).alias("_at"), F.struct(*probe_fields).alias("_probe"))
     known = visits.select(*keys, F.col(date).alias("_at"), F.struct(*visit_fields).alias("found"))
     timeline = asked.unionByName(known, allowMissingColumns=True).withColumn(
-        "_week", epoch_week(F.col("_at"))
+        "_week", epoch_week("_at")
     )
 
     latest = F.last("found", ignorenulls=True)
@@ -101,7 +99,7 @@ def with_visit_number(
     visits: DataFrame, keys: Sequence[str], name: str = "visit_number", date: str = VISIT
 ) -> DataFrame:
     """Number each key's visits from 1, oldest first, and add their count as ``visits``."""
-    visits = visits.withColumn("_week", epoch_week(F.col(date)))
+    visits = visits.withColumn("_week", epoch_week(date))
     history = Window.partitionBy(*keys)
     weeks = (
         visits.groupBy(*keys, "_week")

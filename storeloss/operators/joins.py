@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeloss.functions.numbers import all_present
-from storeloss.session import shuffle_width
+from storeloss.session import estimated_bytes, shuffle_width
 from storeloss.sources.storage import stage
 
 # A key is split once it would fill more than this fraction of an average shuffle partition.
@@ -30,7 +30,7 @@ def attach(
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner sizes ``frame`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
 
 
 def _salted_join(

@@ -1,18 +1,26 @@
 """Exact positions in a sort order, without a window over a whole group.
 
-``row_number`` over a segment or a very large store sorts all its rows in one task. A range
-partitioning on the full sort key cuts every group, however large, into slices of even size.
+``row_number`` or ``ntile`` over a segment or a very large store would sort all its rows in one task.
 """
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloss.functions.literals import array_literal
+from storeloss.functions.literals import array_literal, index_in
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
 from storeloss.sources.storage import stage
 
+PartSizes = Mapping[Hashable, Sequence[int]]
+
+# Each pass of a search narrows a key range to one of 2**10 cells.
+_CELL_BITS = 10
+
 # monotonically_increasing_id counts rows in its lower 33 bits and holds the partition above them.
 _SLICE_SHIFT = 33
 
@@ -20,8 +28,9 @@ _SLICE_SHIFT = 33
 def with_index(frame: DataFrame, order: Sequence[str | Column], name: str = "index") -> DataFrame:
     """Number the rows from 0 in the given order, which must not leave ties.
 
-    The sorted slices are stored before their rows are counted, so the numbers hold when tasks are
-    retried. Range partitioning samples its input first: pass a stored table.
+    Range partitioning on the full sort key cuts every group, however large, into even slices. It
+    samples its input first, so pass a stored table. The slices are stored before their rows are
+    counted, and so the numbers hold when tasks are retried.
     """
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = stage(ordered.withColumn(name, F.monotonically_increasing_id()))
@@ -35,41 +44,83 @@ def with_index(frame: DataFrame, order: Sequence[str | Column], name: str = "ind
     return sliced.withColumn(name, F.col(name) + F.get(array_literal(shifts, "long"), slice_id))
 
 
+class _Cell(NamedTuple):
+    """The rows of one group whose keys lie in a range."""
+
+    group: Hashable
+    lowest: int
+    highest: int
+    rows: int
+
+    def key_at(self, rank: int) -> int | None:
+        """The key of the row at this rank, from 0, if the cell's bounds give it away."""
+        if rank == 0 or self.highest - self.lowest + 1 == self.rows:
+            return self.lowest + rank
+        if self.lowest == self.highest:
+            raise ValueError(f"Cannot cut between rows that share the key {self.lowest}.")
+        return None
+
+
 def cut_groups(
     frame: DataFrame,
     group: Column,
-    order: Sequence[Column],
-    part_sizes: Callable[[Mapping[Hashable, int]], Mapping[Hashable, Sequence[int]]],
-) -> tuple[Column, Mapping[Hashable, Sequence[int]]]:
-    """Cut each group, in the given order, into consecutive parts of exact sizes.
+    key: Column,
+    part_sizes: Callable[[Mapping[Hashable, int]], PartSizes],
+) -> tuple[Column, PartSizes]:
+    """Cut each group, ordered by a unique integer ``key``, into consecutive parts of exact sizes.
 
     ``part_sizes`` is told the number of rows per group and answers with the sizes of each group's
     parts. Returned are a column with the row's part, from 0, and that answer. The part is null in
     a null group and in a group that the answer leaves out.
 
-    Only the sort keys, integers or texts without nulls or ties, are shuffled. The column compares
-    a row's key with the first key of each part, so the full rows stay where they are.
+    No row is sorted or shuffled. The first key of each part is found by histograms, each over the
+    one cell of the last that holds it; a million rows take two scans of ``frame`` and a trillion
+    about five. The column then only compares a row's key with those few.
     """
-    key_names = [f"key{place}" for place in range(len(order))]
-    key_fields = [column.alias(name) for column, name in zip(order, key_names)]
-    keys = frame.select(group.alias("group"), *key_fields).where("`group` IS NOT NULL")
-    keys = with_index(keys, ["group", *key_names])
-
-    spans = keys.groupBy("group").agg(F.min("index").alias("first"), F.count("*").alias("size"))
-    spans = {row.group: row for row in collect_bounded(spans, MAX_SEGMENTS, "groups")}
-    plan = part_sizes({label: span.size for label, span in spans.items()})
-
-    starts = {
-        label: [spans[label].first + sum(sizes[:part]) for part in range(1, len(sizes))
-                if sum(sizes[part:])]
+    keys = frame.select(group.alias("label"), key.cast("long").alias("key")).dropna()
+    cells = _histogram(keys.withColumn("shift", F.lit(64 - _CELL_BITS)))
+    plan = part_sizes({label: sum(cell.rows for cell in own) for label, own in cells.items()})
+
+    sought = [
+        _locate(cells[label], rank)
         for label, sizes in plan.items()
-    }
-    wanted = array_literal([index for indexes in starts.values() for index in indexes], "long")
-    openers = {row["index"]: row for row in keys.where(F.array_contains(wanted, F.col("index"))).collect()}
-
-    key = F.struct(*key_fields)
-    part = F.when(F.lit(False), 0)
-    for label, indexes in starts.items():
-        bounds = [F.struct(*(F.lit(openers[i][n]).alias(n) for n in key_names)) for i in indexes]
-        part = part.when(group == label, sum(((key >= b).cast("int") for b in bounds), F.lit(0)))
-    return part, plan
+        for rank in accumulate(sizes)
+        if rank < sum(sizes)
+    ]
+    while unclear := {cell for cell, rank in sought if cell.key_at(rank) is None}:
+        cells = _histogram(_within(keys, unclear))
+        for place, (cell, rank) in enumerate(sought):
+            if cell in unclear:
+                inside = [c for c in cells[cell.group] if cell.lowest <= c.lowest <= cell.highest]
+                sought[place] = _locate(inside, rank)
+
+    openers = [[cell.key_at(rank) for cell, rank in sought if cell.group == label] for label in plan]
+    own = F.get(array_literal(openers, "array<long>"), index_in(list(plan), group))
+    return F.array_size(F.filter(own, lambda opener: key >= opener)), plan
+
+
+def _histogram(keys: DataFrame) -> dict[Hashable, list[_Cell]]:
+    """Per group, its occupied cells of ``2**shift`` keys, in order."""
+    counts = keys.groupBy("label", "shift", F.expr("shiftright(key, shift) AS cell"))
+    counts = counts.agg(F.min("key"), F.max("key"), F.count("*")).drop("shift", "cell")
+    cells = defaultdict(list)
+    for row in sorted(collect_bounded(counts, MAX_SEGMENTS << _CELL_BITS, "histogram cells")):
+        cells[row.label].append(_Cell(*row))
+    return cells
+
+
+def _within(keys: DataFrame, cells: Iterable[_Cell]) -> DataFrame:
+    """The keys inside the cells, each with the ``shift`` that divides its cell further."""
+    shift = F.when(F.lit(False), 0)
+    for cell in cells:
+        inside = F.expr(f"key BETWEEN {cell.lowest} AND {cell.highest}")
+        width = (cell.highest - cell.lowest).bit_length()
+        shift = shift.when(inside & (F.col("label") == cell.group), max(width - _CELL_BITS, 0))
+    return keys.withColumn("shift", shift).dropna()
+
+
+def _locate(cells: Sequence[_Cell], rank: int) -> tuple[_Cell, int]:
+    """The cell that holds the row at this rank, and the row's rank in it."""
+    before = [0, *accumulate(cell.rows for cell in cells)]
+    place = bisect_right(before, rank) - 1
+    return cells[place], rank - before[place]

@@ -8,7 +8,7 @@ from datetime import datetime
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeloss.columns import ROW_ID, VISIT
@@ -16,7 +16,7 @@ from storeloss.defaults import SEED
 from storeloss.functions.dates import timestamp_literal
 from storeloss.functions.literals import array_literal, index_in
 from storeloss.functions.numbers import random_draw
-from storeloss.operators.ordering import cut_groups
+from storeloss.operators.ordering import cut_groups, with_index
 
 
 def split_by_time(frame: DataFrame, split_date: datetime, date: str = VISIT) -> DataFrame:
@@ -38,8 +38,7 @@ def split_stratified(
         quotas = apportion(share_of(sum(sizes.values()), test_share), sizes)
         return {label: (quota, sizes[label] - quota) for label, quota in quotas.items()}
 
-    order = [random_draw(seed, key), F.col(key)]
-    part, plan = cut_groups(frame, F.col(stratum), order, test_then_train)
+    part, plan = cut_groups(frame, F.col(stratum), random_draw(seed, key), test_then_train)
     quotas = array_literal([test_rows for test_rows, _ in plan.values()], "long")
     return frame.withColumns(
         {
@@ -71,7 +70,7 @@ def features_and_target(
 def with_folds(
     frame: DataFrame,
     folds: int,
-    order: Sequence[Column],
+    order: Sequence[str],
     segment: str | None = None,
     min_fold_rows: int = 1,
 ) -> DataFrame:
@@ -90,8 +89,11 @@ def with_folds(
             if size >= folds * min_fold_rows
         }
 
-    fold, _ = cut_groups(frame, F.col(segment) if segment else F.lit(0), order, even_parts)
-    return frame.withColumn("fold", fold).where("fold IS NOT NULL")
+    key, *further_keys = order
+    if further_keys or dict(frame.dtypes)[key] not in ("int", "bigint"):
+        frame, key = with_index(frame, order, "_place"), "_place"
+    fold, _ = cut_groups(frame, F.col(segment) if segment else F.lit(0), F.col(key), even_parts)
+    return frame.withColumn("fold", fold).where("fold IS NOT NULL").drop("_place")
 
 
 def mark_sample(frame: DataFrame, key: str, share: float, seed: int = SEED) -> DataFrame:
@@ -100,7 +102,7 @@ def mark_sample(frame: DataFrame, key: str, share: float, seed: int = SEED) -> D
     def chosen_then_rest(sizes):
         return {label: (share_of(n, share), n - share_of(n, share)) for label, n in sizes.items()}
 
-    part, _ = cut_groups(frame, F.lit(0), [random_draw(seed, key), F.col(key)], chosen_then_rest)
+    part, _ = cut_groups(frame, F.lit(0), random_draw(seed, key), chosen_then_rest)
     return frame.withColumn("sampled", part == 0)
 
 

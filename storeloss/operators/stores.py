@@ -70,7 +70,7 @@ def profile_stores(visits: DataFrame) -> DataFrame:
     ``mean_gap_days`` divides them by the number of gaps.
     """
     line_means = (f"sum({m} * line_count) / sum(line_count) AS {m}" for m in VISIT_MEASURES)
-    span = elapsed_days(F.col("first_visit"), F.col("last_visit"))
+    span = elapsed_days("first_visit", "last_visit")
     return (
         visits.where("line_count > 0")
         .groupBy(STORE)

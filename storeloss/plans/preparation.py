@@ -47,7 +47,7 @@ def enrich_visits_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the surroundings of every listed store, visited or not, by all public figures."""
     stages = Stages(spark, data_dir)
-    listed = nan_to_null(stages.directory).withColumn(ZIP, zip_to_int(F.col(ZIP)))
+    listed = nan_to_null(stages.directory).withColumn(ZIP, zip_to_int(ZIP))
     return _with_all_sources(stages, listed)
 
 

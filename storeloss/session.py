@@ -9,7 +9,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from storeloss.sources import folders
 
@@ -39,6 +39,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size by which the planner judges ``frame``; for a stored table, that of its files."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], threads: int = 10
 ) -> list[T]:
