@@ -1,7 +1,7 @@
-"""Fitted values as parts of a query plan."""
+"""Building blocks for expressions: names, fitted values, and lookups in them."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,12 @@ def index_in(values: Sequence[str | int], column: Column) -> Column:
     listed = array_literal(values, "string" if isinstance(values[0], str) else "long")
     places = array_literal([None, *range(len(values))], "int")
     return F.get(places, F.array_position(listed, column).cast("int"))
+
+
+def evaluated_once(columns: Mapping[str, Column]) -> Column:
+    """The named columns as a generator of one row, for use in ``select``.
+
+    Catalyst copies a projected expression into every later filter that uses it, but does not look
+    through a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

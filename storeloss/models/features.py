@@ -8,7 +8,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloss.functions.literals import double_sql
 from storeloss.operators.indicators import Levels, OneHotEncoder
 from storeloss.operators.scaling import Standardizer
 from storeloss.session import concurrently
@@ -22,11 +21,16 @@ class FeatureSpace:
     levels: tuple[Levels, ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, measures: Sequence[str], categoricals: Sequence[str] = ()) -> Self:
+    def fit(
+        cls, rows: DataFrame, measures: Sequence[str], categoricals: Sequence[str] = ()
+    ) -> Self:
         """Learn scaling and levels from all the rows, whatever their segment."""
         scaler, encoder = concurrently(
             rows.sparkSession,
-            [lambda: Standardizer.fit(rows, measures), lambda: OneHotEncoder.fit(rows, categoricals)],
+            [
+                lambda: Standardizer.fit(rows, measures),
+                lambda: OneHotEncoder.fit(rows, categoricals),
+            ],
         )
         return cls(scaler, encoder.levels)
 
@@ -39,13 +43,16 @@ class FeatureSpace:
         """A row's features as an array of doubles."""
         return F.concat(self.scaler.vector(), *(levels.vector() for levels in self.levels))
 
-    def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The features times ``weights``, added up, without building the vector."""
-        left = iter(map(float, weights))
-        terms = [f"{self.scaler.z_score_sql(m)} * {double_sql(next(left))}" for m in self.scaler.measures]
-        total = F.expr(" + ".join(terms))
+    def weighted_sum(self, weights: str) -> Column:
+        """The features times the entries of an array column, added up without building the vector."""
+        measures = self.scaler.measures
+        terms = (
+            f"{self.scaler.z_score_sql(m)} * get({weights}, {n})" for n, m in enumerate(measures)
+        )
+        total, first = F.expr(" + ".join(terms)), len(measures)
         for levels in self.levels:
-            total += levels.weighted_sum([next(left) for _ in levels.values])
+            total += levels.weighted_sum(F.col(weights), first)
+            first += len(levels.values)
         return total
 
     def to_json(self) -> str:

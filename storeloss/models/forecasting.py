@@ -1,8 +1,9 @@
 """Forecasting store loss several visits ahead, feeding each prediction back in as a lag.
 
 A window cannot read its own output, so the recursion runs on one row per store that holds the
-features of its few steps. A whole batch of stores advances together, one model call per step.
-Lags are kept in dollars and scaled anew at each step.
+features of its few steps. Linear models fold over those steps inside the JVM. For other models, a
+whole Arrow batch of stores advances together, with one model call per step. Lags are kept in
+dollars and scaled anew at each step.
 """
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from storeloss.columns import FORECAST_LAGS, STORE, VALUE_RATE, VISIT
 from storeloss.defaults import BACKTEST_HORIZONS, FORECAST_PERIODS
 from storeloss.functions.dates import add_days
+from storeloss.functions.literals import evaluated_once
 from storeloss.models.segmented import SegmentModels, predict_by_segment
 from storeloss.operators.batches import to_matrix
 from storeloss.operators.history import top_rows
@@ -82,7 +84,9 @@ def backtest(
     )
     lag1, lag2 = F.expr(f"steps[0].{LAG1}"), F.expr(f"steps[0].{LAG2}")
     predicted = _roll_forward(stores, models, F.col("steps.features"), lag1, lag2)
-    replayed = stores.withColumn("series", F.concat(F.array(lag2, lag1), predicted))
+    replayed = stores.select(
+        "*", evaluated_once({"series": F.concat(F.array(lag2, lag1), predicted)})
+    )
     return replayed.select(STORE, models.segment, "series", F.inline("steps")).selectExpr(
         STORE,
         "horizon",
@@ -100,6 +104,8 @@ def _roll_forward(
     stores: DataFrame, models: SegmentModels, steps: Column, lag1: Column, lag2: Column
 ) -> Column:
     """One prediction per feature vector in ``steps``, starting from the given lags."""
+    if models.are_linear:
+        return _fold_linear(models, steps, lag1, lag2)
     shared, scaler = models.broadcast(stores.sparkSession), models.space.scaler
     places = [models.space.names.index(lag) for lag in FORECAST_LAGS]
     means = np.array([scaler.means[lag] for lag in FORECAST_LAGS])
@@ -121,3 +127,17 @@ def _roll_forward(
         return pa.ListArray.from_arrays(starts, pa.array(estimates, mask=np.isnan(estimates)))
 
     return roll.asNondeterministic()(models.model_number(), steps, F.array(lag1, lag2))
+
+
+def _fold_linear(models: SegmentModels, steps: Column, lag1: Column, lag2: Column) -> Column:
+    names, scaler, weights = models.space.names, models.space.scaler, models.linear_weights()
+
+    def advance(series: Column, features: Column) -> Column:
+        terms = F.zip_with(F.array_append(features, 1.0), weights, lambda x, weight: x * weight)
+        estimate = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        for back, lag in enumerate(FORECAST_LAGS, 1):
+            fed_back = (F.element_at(series, -back) - scaler.means[lag]) * scaler.factor(lag)
+            estimate += weights[names.index(lag)] * (fed_back - features[names.index(lag)])
+        return F.array_append(series, estimate)
+
+    return F.slice(F.aggregate(steps, F.array(lag2, lag1), advance), 3, F.size(steps))

@@ -86,6 +86,8 @@ class Lasso(LinearLearner):
                 pull = unexplained[j] + variances[j] * coefficients[j]
                 coefficients[j] = np.sign(pull) * max(abs(pull) - self.alpha, 0.0) / variances[j]
                 unexplained -= covariance[j] * (coefficients[j] - before[j])
-            if np.abs(coefficients - before).sum() <= _CONVERGED_WITHIN * np.abs(coefficients).sum():
+            if np.abs(
+                coefficients - before
+            ).sum() <= _CONVERGED_WITHIN * np.abs(coefficients).sum():
                 break
         return coefficients

@@ -71,4 +71,6 @@ def _read_trees(spark: SparkSession, saved: str, tree_weights: np.ndarray) -> Tr
     while len(levels[-1]):
         levels.append(children[levels[-1][column["feature"][levels[-1]] != LEAF]].ravel())
     order = np.concatenate(levels)
-    return Trees(*(column[n][order] for n in ("feature", "threshold", "value", "gain")), tree_weights)
+    return Trees(
+        *(column[n][order] for n in ("feature", "threshold", "value", "gain")), tree_weights
+    )

@@ -28,8 +28,6 @@ _ACTIVATIONS = {
 _BATCH_ROWS = 200
 _CHECK_EVERY_STEPS = 10
 _CHECKED_SHARE = 0.1
-# In explained variance per check.
-_WORTHWHILE_GAIN = 0.003
 
 
 @dataclass(frozen=True, eq=False)
@@ -106,7 +104,7 @@ class Perceptron(BlockLearner):
     def fit_block(self, block: Block) -> Network:
         checked, trained = _set_aside(block)
         start = self.untrained(block.features.shape[1], Moments.of(block.target[:, None]))
-        descent, progress = _Adam(self, start, self.seed), _Progress(patience=3)
+        descent, progress = _Adam(self, start, self.seed), _Progress(patience=3, worthwhile=0.003)
         stride = ceil(_CHECK_EVERY_STEPS / ceil(len(trained) / _BATCH_ROWS))
         for done in range(0, self.max_passes, stride):
             network = descent.run(trained, min(stride, self.max_passes - done))
@@ -118,7 +116,8 @@ class Perceptron(BlockLearner):
     def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Network]:
         width = len(data.space.names)
         training = {fit: fit.learner.untrained(width, data.target_moments(fit)) for fit in fits}
-        progress = {fit: _Progress(patience=2) for fit in fits}
+        # A pass over a large segment costs more, and so has to gain more.
+        progress = {fit: _Progress(patience=2, worthwhile=0.01) for fit in fits}
         passes = 0
         while training:
             for fit, (error, averaged) in _averaging_pass(data, training, passes).items():
@@ -152,7 +151,9 @@ def _averaging_pass(
         if len(block):
             network = shared.value[fit]
             checked, trained = _set_aside(block)
-            weights = _Adam(fit.learner, network, [fit.learner.seed, number]).run(trained, 1).weights
+            weights = (
+                _Adam(fit.learner, network, [fit.learner.seed, number]).run(trained, 1).weights
+            )
             sums = np.array([_squared_error(network, checked), len(checked), len(trained)])
             yield fit, np.concatenate([sums, weights * sums[2]])
 
@@ -196,16 +197,21 @@ class _Adam:
 
 
 class _Progress:
-    """Keeps the best network so far, and notices when ``patience`` checks in a row gain little."""
+    """Keeps the best network so far.
 
-    def __init__(self, patience: int):
+    Training has levelled off once ``patience`` checks in a row have each explained less than the
+    ``worthwhile`` share of the target's variance on top of the best.
+    """
+
+    def __init__(self, patience: int, worthwhile: float):
         self.patience = patience
+        self.worthwhile = worthwhile
         self.best: Network | None = None
         self.lowest = np.inf
         self.idle_checks = 0
 
     def has_levelled(self, error: float, network: Network) -> bool:
-        self.idle_checks = 0 if error < self.lowest - _WORTHWHILE_GAIN else self.idle_checks + 1
+        self.idle_checks = 0 if error < self.lowest - self.worthwhile else self.idle_checks + 1
         if self.best is None or error < self.lowest:
             self.best, self.lowest = network, error
         return self.idle_checks >= self.patience

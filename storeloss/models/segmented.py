@@ -3,27 +3,31 @@
 import io
 import json
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, fields
+from functools import partial, reduce
 from itertools import batched
-from typing import Self
+from operator import or_
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloss.functions.literals import index_in
+from storeloss.functions.literals import array_literal, evaluated_once, index_in
 from storeloss.models.features import FeatureSpace
 from storeloss.models.linear import LinearModel
 from storeloss.models.perceptron import Network
-from storeloss.models.training import Fit, Learner, Model, TrainingSet
+from storeloss.models.training import Block, Fit, Learner, Model, TrainingSet
 from storeloss.models.trees import Trees
 from storeloss.operators.batches import to_matrix
-from storeloss.session import ship_package
+from storeloss.session import concurrently, ship_package
 from storeloss.sources import folders
 from storeloss.sources.local import local_table
 
+T = TypeVar("T")
+
 # The kinds of model that can be loaded, by class name. Add a custom learner's model class here.
 MODEL_KINDS: dict[str, type] = {kind.__name__: kind for kind in (LinearModel, Network, Trees)}
 
@@ -36,14 +40,18 @@ class SegmentModels:
     space: FeatureSpace
     models: dict[Hashable, Model]
 
+    @property
+    def are_linear(self) -> bool:
+        return all(isinstance(model, LinearModel) for model in self.models.values())
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, null for a row that lacks a measure or whose segment has no model.
 
         This is a projection: no row is shuffled, and it applies to a stream as well. Linear models
         become plain arithmetic inside the JVM.
         """
-        if all(isinstance(model, LinearModel) for model in self.models.values()):
-            return rows.withColumn("predicted", self._linear_prediction())
+        if self.are_linear:
+            return self._transform_linear(rows)
         shared = self.broadcast(rows.sparkSession)
 
         @F.arrow_udf("double")
@@ -64,12 +72,18 @@ class SegmentModels:
         ship_package(spark)
         return spark.sparkContext.broadcast(list(self.models.values()))
 
-    def _linear_prediction(self) -> Column:
-        prediction = F.when(F.lit(False), 0.0)
-        for label, model in self.models.items():
-            estimate = self.space.weighted_sum(model.coefficients) + model.intercept
-            prediction = prediction.when(F.col(self.segment) == label, estimate)
-        return prediction
+    def linear_weights(self) -> Column:
+        """The coefficients and, last, the intercept of the row's linear model; null if it has none.
+
+        Looking them up keeps the generated code short, however many segments there are.
+        """
+        table = [[*model.coefficients.tolist(), model.intercept] for model in self.models.values()]
+        return F.get(array_literal(table, "array<double>"), self.model_number())
+
+    def _transform_linear(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_weights", self.linear_weights())
+        estimate = self.space.weighted_sum("_weights") + F.get("_weights", len(self.space.names))
+        return rows.select("*", evaluated_once({"predicted": estimate})).drop("_weights")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write a table with one row per model, and the feature space beside it. No code is saved."""
@@ -83,7 +97,9 @@ class SegmentModels:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` wrote."""
         manifest = json.loads(folders.read_bytes(spark, f"{path}/features.json"))
-        table = spark.read.schema("label string, kind string, parameters binary").parquet(f"{path}/models")
+        table = spark.read.schema(
+            "label string, kind string, parameters binary"
+        ).parquet(f"{path}/models")
         models = {
             json.loads(label): _from_bytes(MODEL_KINDS[kind], parameters)
             for label, kind, parameters in table.collect()
@@ -92,7 +108,9 @@ class SegmentModels:
         return cls(manifest["segment"], space, dict(sorted(models.items())))
 
 
-def fit_per_segment(data: TrainingSet, learners: Learner | Mapping[Hashable, Learner]) -> SegmentModels:
+def fit_per_segment(
+    data: TrainingSet, learners: Learner | Mapping[Hashable, Learner]
+) -> SegmentModels:
     """Fit every segment on all its rows, with one learner for all or a learner per label."""
     if isinstance(learners, Learner):
         learners = dict.fromkeys(data.labels, learners)
@@ -100,24 +118,42 @@ def fit_per_segment(data: TrainingSet, learners: Learner | Mapping[Hashable, Lea
         raise ValueError(f"No learner is given for segments {unserved}.")
     fits = [Fit(learners[label], number) for number, label in enumerate(data.labels)]
 
-    small = [fit for fit in fits if data.trains_in_task(fit)]
-    models = data.map_blocks(small, lambda fit, block: [(fit, fit.learner.fit_block(block))])
-    for fitted in fit_in_turns(data, [fit for fit in fits if fit not in models]):
-        models |= fitted
-    return SegmentModels(data.segment, data.space, {data.labels[f.segment]: models[f] for f in fits})
+    models = run_fits(data, fits, of_small=lambda fit, model, block: model, of_large=dict)
+    return SegmentModels(
+        data.segment, data.space, {data.labels[f.segment]: models[f] for f in fits}
+    )
 
 
-def fit_in_turns(data: TrainingSet, fits: Sequence[Fit]) -> Iterator[dict[Fit, Model]]:
-    """Run distributed fits, as many at a time as their kind of learner can hold."""
-    by_kind = defaultdict(list)
+def run_fits(
+    data: TrainingSet,
+    fits: Sequence[Fit],
+    of_small: Callable[[Fit, Model, Block], T],
+    of_large: Callable[[dict[Fit, Model]], dict[Fit, T]],
+) -> dict[Fit, T]:
+    """Train all the fits, and return what the two functions make of their models.
+
+    ``of_small`` runs in the task that trained a model, with all the rows of its segment at hand.
+    ``of_large`` gets the distributed fits' models, as many at a time as their learner can hold.
+    """
+    small, large = [], defaultdict(list)
     for fit in fits:
-        by_kind[type(fit.learner)].append(fit)
-    for kind, waiting in by_kind.items():
-        for turn in batched(waiting, kind.fits_at_once):
-            yield kind.fit_distributed(data, turn)
+        (small if data.trains_in_task(fit) else large[type(fit.learner)]).append(fit)
+
+    def train_block(fit: Fit, block: Block):
+        yield fit, of_small(fit, fit.learner.fit_block(block.without(fit.held_out)), block)
+
+    def train_in_turns(kind: type[Learner]) -> dict[Fit, T]:
+        turns = batched(large[kind], kind.fits_at_once)
+        return reduce(or_, (of_large(kind.fit_distributed(data, turn)) for turn in turns))
+
+    work = [partial(data.map_blocks, small, train_block)]
+    work += [partial(train_in_turns, kind) for kind in large]
+    return reduce(or_, concurrently(data.spark, work))
 
 
-def predict_by_segment(models: Sequence[Model], numbers: np.ndarray, features: np.ndarray) -> np.ndarray:
+def predict_by_segment(
+    models: Sequence[Model], numbers: np.ndarray, features: np.ndarray
+) -> np.ndarray:
     """Score each row with the model of its number; NaN without a model or with a missing feature."""
     estimates = np.full(len(numbers), np.nan)
     numbers = np.where(np.isfinite(features).all(axis=1), numbers, -1)

@@ -57,7 +57,11 @@ class Task:
             return grid_search(data, learners)
 
     def folded(
-        self, rows: DataFrame, segment: str | None, folds: int = TUNING_FOLDS, min_fold_rows: int = 2
+        self,
+        rows: DataFrame,
+        segment: str | None,
+        folds: int = TUNING_FOLDS,
+        min_fold_rows: int = 2,
     ) -> TrainingSet:
         """The stored ``rows`` in consecutive folds by key; R squared needs two rows per fold."""
         return self._training_set(
@@ -87,4 +91,6 @@ class Task:
 ITEM_LOSS = Task(UNIT_RATE, ITEM_LAGS[0], ITEM_MEASURES, ITEM_CATEGORICALS, (ROW_ID,))
 
 # Dollars lost per day on a store's average item, from what is known months ahead.
-STORE_LOSS = Task(VALUE_RATE, FORECAST_LAGS[0], FORECAST_MEASURES, (ACCOUNT_SHARES,), (STORE, VISIT))
+STORE_LOSS = Task(
+    VALUE_RATE, FORECAST_LAGS[0], FORECAST_MEASURES, (ACCOUNT_SHARES,), (STORE, VISIT)
+)

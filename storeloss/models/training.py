@@ -15,6 +15,7 @@ from functools import cached_property, reduce
 from itertools import accumulate
 from math import ceil
 from operator import add
+from threading import Lock
 from typing import ClassVar, Protocol, Self
 
 import numpy as np
@@ -28,7 +29,7 @@ from storeloss.functions.literals import array_literal, index_in
 from storeloss.functions.numbers import random_draw
 from storeloss.models.features import FeatureSpace
 from storeloss.operators.batches import Summaries, summarise, to_matrix
-from storeloss.operators.moments import Moments
+from storeloss.operators.moments import Moments, grouped_moments
 from storeloss.session import ship_package, shuffle_width, task_slots
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
 
@@ -145,6 +146,7 @@ class TrainingSet:
             F.col(target).cast("double").alias("target"),
         )
         self._cached: dict[str, DataFrame] = {}
+        self._caching = Lock()
 
     def __enter__(self) -> Self:
         return self
@@ -155,8 +157,9 @@ class TrainingSet:
 
     def cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A form of the rows that many fits read. It keeps its lineage, so lost parts are rebuilt."""
-        if name not in self._cached:
-            self._cached[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
+        with self._caching:
+            if name not in self._cached:
+                self._cached[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
         return self._cached[name]
 
     def trains_in_task(self, fit: Fit) -> bool:
@@ -170,17 +173,15 @@ class TrainingSet:
     def moments(self, fit: Fit) -> Moments:
         """Moments of the features and, last, the target over the fit's training rows.
 
-        One pass, without a shuffle, serves every segment and fold.
+        One aggregate serves every segment and fold.
         """
         folds = (fold for fold in self.targets[fit.segment] if fold != fit.held_out)
         return reduce(add, (self._fold_moments[fit.segment, fold] for fold in folds))
 
     @cached_property
     def _fold_moments(self) -> dict[tuple[int, int], Moments]:
-        def measure(segment, fold, block):
-            yield (segment, fold), Moments.of(np.column_stack([block.features, block.target]))
-
-        return self.scan(measure)
+        values = F.array_append("features", F.col("target"))
+        return grouped_moments(self.rows, values, len(self.space.names) + 1, ["segment", "fold"])
 
     def scan(self, work: Callable[[int, int, Block], Summaries]) -> dict:
         """Call ``work(segment, fold, rows)`` on the rows where they lie, and add up its results."""
@@ -234,13 +235,17 @@ class TrainingSet:
             return copies
         tasks = [blocks * count for blocks, count in zip(self.block_counts, lanes)]
         first_task = _by_segment([0, *accumulate(tasks)])
-        return self._dealt(copies, first_task + F.col("block") * _by_segment(lanes) + F.col("lane"), sum(tasks))
+        return self._dealt(
+            copies, first_task + F.col("block") * _by_segment(lanes) + F.col("lane"), sum(tasks)
+        )
 
     def _packed_blocks(self) -> DataFrame:
         ship_package(self.spark)
         rows = self.rows.withColumn("block", F.pmod("draw", _by_segment(self.block_counts)))
         number = _by_segment([0, *accumulate(self.block_counts)]) + F.col("block")
-        blocks = self._dealt(rows, number, sum(self.block_counts)).groupBy("task", "segment", "block")
+        blocks = self._dealt(rows, number, sum(self.block_counts)).groupBy(
+            "task", "segment", "block"
+        )
         return blocks.applyInArrow(_pack, "segment int, block long, rows binary")
 
     def _dealt(self, frame: DataFrame, number: Column, count: int) -> DataFrame:
@@ -264,7 +269,10 @@ def take_census(rows: DataFrame, target: str, segment: str | None) -> Census:
 
 def _label_and_fold(rows: DataFrame, segment: str | None) -> tuple[Column, Column]:
     only_one = F.lit(0)
-    return F.col(segment) if segment else only_one, F.col("fold") if "fold" in rows.columns else only_one
+    return (
+        F.col(segment) if segment else only_one,
+        F.col("fold") if "fold" in rows.columns else only_one,
+    )
 
 
 def _by_segment(values: Sequence, data_type: str = "long") -> Column:
@@ -273,4 +281,6 @@ def _by_segment(values: Sequence, data_type: str = "long") -> Column:
 
 def _pack(rows: pa.Table) -> pa.Table:
     block = Block.of(rows, np.float32)[np.argsort(rows["draw"].to_numpy())]
-    return rows.select(["segment", "block"]).slice(0, 1).append_column("rows", [[pickle.dumps(block)]])
+    return (
+        rows.select(["segment", "block"]).slice(0, 1).append_column("rows", [[pickle.dumps(block)]])
+    )

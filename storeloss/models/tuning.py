@@ -12,7 +12,7 @@ from itertools import product
 
 import numpy as np
 
-from storeloss.models.segmented import SegmentModels, fit_in_turns, fit_per_segment
+from storeloss.models.segmented import SegmentModels, fit_per_segment, run_fits
 from storeloss.models.training import Block, Fit, Learner, Model, TrainingSet
 from storeloss.operators.scaling import CONSTANT_BELOW
 
@@ -90,13 +90,12 @@ def cross_validate(
         for fold in folds
     ]
 
-    def fit_and_score(fit: Fit, block: Block):
-        model = fit.learner.fit_block(block.without(fit.held_out))
-        yield fit, _error_sums(fit, model, variants, block[block.fold == fit.held_out])
+    def score_in_task(fit: Fit, model: Model, block: Block) -> np.ndarray:
+        return _error_sums(fit, model, variants, block[block.fold == fit.held_out])
 
-    errors = data.map_blocks([fit for fit in fits if data.trains_in_task(fit)], fit_and_score)
-    for models in fit_in_turns(data, [fit for fit in fits if fit not in errors]):
-        errors |= _score_held_out(data, models, variants)
+    errors = run_fits(
+        data, fits, score_in_task, lambda models: _score_held_out(data, models, variants)
+    )
 
     scores = {label: {learner: [] for learner in learners} for label in data.labels}
     for fit in fits:

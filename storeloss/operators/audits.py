@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloss.columns import ACCOUNT, AREA_FIGURES, CATEGORY, ITEM, STORE, VISIT, ZIP
+from storeloss.columns import ACCOUNT, AREA_FIGURES, CATEGORY, DATES, ITEM, STORE, VISIT, ZIP
 from storeloss.functions.dates import parse_timestamp
 from storeloss.functions.literals import array_literal
 from storeloss.functions.numbers import all_present
@@ -25,7 +25,8 @@ def rejected_lines(raw: DataFrame, figures: DataFrame) -> DataFrame:
     """The raw lines that cleaning or enrichment drops, unchanged, with the first ``reason``."""
     judged = join_by_zip(judge_lines(raw), figures)
     reason = F.coalesce("reason", missing_figure_reason())
-    return judged.select("raw.*", reason.alias("reason")).where("reason IS NOT NULL")
+    judged = judged.drop(*DATES).withColumnsRenamed({f"{date}_text": date for date in DATES})
+    return judged.select(*raw.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
@@ -134,10 +135,18 @@ def audit_store_keys(lines: DataFrame, directory: DataFrame) -> DataFrame:
     The directory's zip rides along as one more value of the address, so that it meets the lines'
     zips in the aggregate that counts them.
     """
-    counted = {"visits": VISIT, "items": ITEM, "outlets": "ship_id", "accounts": ACCOUNT, "zips": ZIP}
+    counted = {
+        "visits": VISIT,
+        "items": ITEM,
+        "outlets": "ship_id",
+        "accounts": ACCOUNT,
+        "zips": ZIP,
+    }
     place = {name: number for number, name in enumerate(counted)}
     values = lines.withColumns({ZIP: zip_to_string(ZIP), VISIT: F.expr(f"string({VISIT}_int)")})
-    seen = values.select(STORE, F.posexplode(F.array(*counted.values())), F.lit(False).alias("listed"))
+    seen = values.select(
+        STORE, F.posexplode(F.array(*counted.values())), F.lit(False).alias("listed")
+    )
     listed = directory.select(STORE, F.lit(place["zips"]), ZIP, F.lit(True))
     distinct = (
         seen.union(listed)
@@ -159,9 +168,7 @@ def count_attrition(raw: DataFrame, figures: DataFrame, city_crime: DataFrame) -
     Lagging loses exactly the first two visits of each store and category, so those are looked up
     and no lag is computed.
     """
-    described = (f"raw.{name}" for name in (ACCOUNT, STORE, CATEGORY, "state", "city"))
-    judged = judge_lines(raw).select(*described, VISIT, ZIP, "reason")
-    judged = join_by_city(join_by_zip(judged, figures), city_crime)
+    judged = join_by_city(join_by_zip(judge_lines(raw), figures), city_crime)
     clean = F.isnull("reason")
     enriched = clean & all_present(judged, AREA_FIGURES)
     visit = [STORE, CATEGORY, VISIT]

@@ -30,7 +30,9 @@ def summarise(frame: DataFrame, partial: Callable[[pa.RecordBatch], Summaries])
         return _encoded(pair for batch in batches if batch.num_rows for pair in partial(batch))
 
     def of_summaries(batches):
-        return _encoded(pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"])
+        return _encoded(
+            pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"]
+        )
 
     summaries = frame.mapInArrow(of_rows, "summary binary")
     tasks = summaries.rdd.getNumPartitions()

@@ -1,6 +1,6 @@
 """From raw count lines to typed lines with daily loss rates."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,13 @@ from storeloss.columns import (
     ZIP,
 )
 from storeloss.functions.dates import elapsed_days, epoch_seconds, parse_timestamp
-from storeloss.functions.literals import quoted
+from storeloss.functions.literals import evaluated_once, quoted
 from storeloss.functions.numbers import all_present, finite_or_null, per_day
 from storeloss.functions.postal import zip_to_int
 
+# Dates that are parsed only on the few lines where their text differs from another date's.
+_USUALLY_REPEATS = {"prev_item_move_date": "prev_visit_date", "last_edit_date": "creation_date"}
+
 
 def clean_lines(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """Type the raw lines and add ``zip_code``, ``gap_days``, both loss rates and epoch seconds.
@@ -30,7 +33,7 @@ def clean_lines(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """
     lines = drop_columns(raw, REDUNDANT)
     lines = nan_to_null(lines) if keep_incomplete else drop_incomplete(lines)
-    lines = lines.select(*lines.drop(*DATES, "postal_code").columns, _parsed_columns())
+    lines = _parsed(lines, keep=lines.drop(*DATES, "postal_code").columns)
     lines = lines.withColumn(GAP, elapsed_days("prev_visit_date", VISIT))
     if not keep_incomplete:
         lines = drop_incomplete(lines, [*DATES, ZIP]).where(f"{GAP} != 0")
@@ -42,17 +45,18 @@ def clean_lines(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
 def judge_lines(raw: DataFrame) -> DataFrame:
     """Per raw line, the ``reason`` for which :func:`clean_lines` drops it; null if it keeps it.
 
-    The line itself is in the struct ``raw``, beside its parsed dates and integer ``zip_code``.
+    The dates come parsed, with their texts as ``DATE_text``, and the integer ``zip_code`` is added.
     """
-    complete = all_present(raw.drop(*REDUNDANT)).alias("complete")
-    lines = raw.select(F.struct("*").alias("raw"), complete, _parsed_columns())
+    lines = raw.select("*", evaluated_once({"complete": all_present(raw.drop(*REDUNDANT))}))
+    texts = (F.expr(f"{date} AS {date}_text") for date in DATES)
+    lines = _parsed(lines, keep=[*lines.drop(*DATES).columns, *texts])
     reason = (
         F.when(~F.col("complete"), "missing_value")
         .when(~all_present(lines, DATES), "bad_date")
         .when(F.isnull(ZIP), "bad_postal_code")
         .when(elapsed_days("prev_visit_date", VISIT) == 0, "zero_gap")
     )
-    return lines.withColumn("reason", reason).drop("complete")
+    return lines.select("*", evaluated_once({"reason": reason})).drop("complete")
 
 
 def parse_planned_lines(planned: DataFrame) -> DataFrame:
@@ -87,11 +91,13 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite_or_null(name) for name in floating})
 
 
-def _parsed_columns() -> Column:
-    """The five dates and the zip code, as a generator of one row.
-
-    Catalyst copies a projected expression into every filter that uses it, which would parse each
-    date several times. It does not look through a generator.
-    """
-    dates = (parse_timestamp(date).alias(date) for date in DATES)
-    return F.inline(F.array(F.struct(*dates, zip_to_int("postal_code").alias(ZIP))))
+def _parsed(raw: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """The kept columns, the five dates and the zip code."""
+    fields = {date: parse_timestamp(date) for date in DATES} | {ZIP: zip_to_int("postal_code")}
+    copies = {}
+    for date, original in _USUALLY_REPEATS.items():
+        fields[f"_own_{date}"] = own = F.expr(f"NOT {date} <=> {original}")
+        fields[date] = F.when(own, fields[date])
+        copies[date] = F.expr(f"if(_own_{date}, {date}, {original})")
+    parsed = raw.select(*keep, evaluated_once(fields))
+    return parsed.withColumns(copies).drop(*(f"_own_{date}" for date in copies))

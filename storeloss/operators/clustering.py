@@ -87,7 +87,9 @@ class KMeans:
             .withColumn("lane", F.explode(array_literal(range(lanes), "int")))
             .repartitionById(lanes, "lane")
             .groupBy("lane")
-            .applyInArrow(run_lane, "k long, error double, restart long, centres array<array<double>>")
+            .applyInArrow(
+                run_lane, "k long, error double, restart long, centres array<array<double>>"
+            )
         )
         worst_first = sorted(results.collect(), reverse=True)
         return {result.k: np.array(result.centres) for result in worst_first}
@@ -132,7 +134,9 @@ def _settle(points, weights, centres) -> tuple[float, np.ndarray]:
     """Lloyd's iterations until no centre moves; the squared error and the centres."""
     for _ in range(_MAX_PASSES):
         distances = _squared_distances(points, centres)
-        moved = _means(_sums_and_sizes(points, weights, distances.argmin(axis=1), len(centres)), centres)
+        moved = _means(
+            _sums_and_sizes(points, weights, distances.argmin(axis=1), len(centres)), centres
+        )
         if np.array_equal(moved, centres):
             break
         centres = moved

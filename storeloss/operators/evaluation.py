@@ -74,7 +74,9 @@ def _rmse(kind: str) -> Column:
 def _with_decrease(errors: DataFrame, metric: str) -> DataFrame:
     decrease = f"naive_{metric} - model_{metric}"
     return errors.selectExpr(
-        "*", f"{decrease} AS decrease", f"try_divide({decrease}, naive_{metric}) AS relative_decrease"
+        "*",
+        f"{decrease} AS decrease",
+        f"try_divide({decrease}, naive_{metric}) AS relative_decrease",
     )
 
 

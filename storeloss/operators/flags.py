@@ -95,7 +95,10 @@ def compare_flags(
     """Flag the stores by each value, and add the ``outcome``: hit, false_alarm, miss or quiet."""
     warned, real = (rule.applies(F.col(v), F.col(f"lowest_{v}")) for v in (forecast, actual))
     outcome = (
-        F.when(warned & real, "hit").when(warned, "false_alarm").when(real, "miss").otherwise("quiet")
+        F.when(warned & real, "hit")
+        .when(warned, "false_alarm")
+        .when(real, "miss")
+        .otherwise("quiet")
     )
     compared = with_area_lowest(stores, [forecast, actual], area)
     return compared.select(*stores.columns, outcome.alias("outcome"))

@@ -68,7 +68,9 @@ def visit_as_of(
     """
     probe_fields = [name for name in probes.columns if name not in keys]
     visit_fields = [date, *(name for name in visits.columns if name not in (*keys, date))]
-    asked = probes.select(*keys, F.col(moment).alias("_at"), F.struct(*probe_fields).alias("_probe"))
+    asked = probes.select(
+        *keys, F.col(moment).alias("_at"), F.struct(*probe_fields).alias("_probe")
+    )
     known = visits.select(*keys, F.col(date).alias("_at"), F.struct(*visit_fields).alias("found"))
     timeline = asked.unionByName(known, allowMissingColumns=True).withColumn(
         "_week", epoch_week("_at")

@@ -47,13 +47,12 @@ class Levels:
         single_one = array_literal([0.0] * count + [1.0] + [0.0] * count, "double")
         return F.slice(single_one, F.coalesce(count + 1 - self.index(), F.lit(1)), count)
 
-    def weighted_sum(self, weights: Sequence[float]) -> Column:
-        """The indicators times ``weights``, added up."""
-        listed = array_literal(weights, "double")
+    def weighted_sum(self, weights: Column, first: int) -> Column:
+        """The indicators times the entries of an array from index ``first`` on, added up."""
         if self.mixed:
-            terms = F.zip_with(self.vector(), listed, lambda share, weight: share * weight)
+            terms = F.transform(self.vector(), lambda share, place: share * weights[place + first])
             return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        return F.coalesce(F.get(listed, self.index()), F.lit(0.0))
+        return F.coalesce(F.get(weights, self.index() + first), F.lit(0.0))
 
 
 @dataclass(frozen=True)

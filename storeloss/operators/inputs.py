@@ -22,7 +22,7 @@ from storeloss.operators.cleaning import drop_incomplete, parse_planned_lines
 from storeloss.operators.enrichment import enrich_lines
 from storeloss.operators.history import with_previous_visits
 from storeloss.operators.joins import attach
-from storeloss.operators.lags import lag_by_visit, lag_from_history, lag_history
+from storeloss.operators.lags import lag_by_visit, lag_from_history, visit_means
 from storeloss.operators.stores import all_lines_name
 
 LAG_PERIODS = 2
@@ -57,7 +57,7 @@ def forecast_rows(visits: DataFrame, stores: DataFrame) -> DataFrame:
 
 def category_history(lines: DataFrame) -> DataFrame:
     """What :func:`planned_rows` needs to know about past visits."""
-    return lag_history(lines, _CATEGORY_KEYS, RATES, LAG_PERIODS, BY_CATEGORY)
+    return visit_means(lines, _CATEGORY_KEYS, RATES)
 
 
 def planned_rows(
@@ -69,7 +69,9 @@ def planned_rows(
     if stores is not None:
         rows = attach(rows, stores, [STORE], spread_by=PLAN_ID)
         added = stores.drop(STORE).columns
-    rows = lag_from_history(rows, history, _CATEGORY_KEYS)
+    rows = lag_from_history(
+        rows, history, _CATEGORY_KEYS, RATES, LAG_PERIODS, BY_CATEGORY, row_id=PLAN_ID
+    )
     return rows.select(
         *(PLAN_ID, STORE, VISIT, ITEM, CATEGORY, ACCOUNT, ZIP, *added, *ITEM_MEASURES),
         all_present(rows, ITEM_MEASURES).alias("scorable"),

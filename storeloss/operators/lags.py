@@ -7,14 +7,15 @@ a single visit holds very many lines, adaptive execution splits its partition of
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeloss.columns import ROW_ID, VISIT, lag_name, lag_names
 from storeloss.functions.literals import array_literal
 from storeloss.operators.cleaning import drop_incomplete
-from storeloss.operators.history import visit_as_of, with_previous_visits
+from storeloss.operators.history import top_rows, visit_as_of, with_previous_visits
 from storeloss.operators.joins import attach
 from storeloss.operators.ordering import with_index
 from storeloss.sources.storage import stage
@@ -124,7 +125,9 @@ def lag_positional(
     lines = with_index(lines, [*keys, F.desc(date), row_id], "_line")
     visits = stage(
         lines.groupBy(*keys, date).agg(
-            F.avg(value).alias("_mean"), F.min("_line").alias("_start"), F.max("_line").alias("_end")
+            F.avg(value).alias("_mean"),
+            F.min("_line").alias("_start"),
+            F.max("_line").alias("_end"),
         )
     )
     reach = visits.groupBy(*keys).agg((F.min("_start") + F.count("*") - 1).alias("_reach"))
@@ -137,47 +140,49 @@ def lag_positional(
         filled, own_visit = source <= F.col("_reach"), source <= F.col("_end")
         mean = F.when(own_visit, F.col("_mean"))
         for back in range(1, period + 1):
-            mean = mean.when(source <= F.col(lag_name("_end", back)), F.col(lag_name("_mean", back)))
+            mean = mean.when(
+                source <= F.col(lag_name("_end", back)), F.col(lag_name("_mean", back))
+            )
         lags.append(F.when(filled, mean).alias(f"lag{period}"))
         leaks.append(filled & own_visit)
     own_columns = lines.drop("_line").columns
     return lines.join(visits, [*keys, date]).select(
-        *own_columns, *lags, reduce(Column.__or__, leaks).alias("leaks")
+        *own_columns, *lags, reduce(or_, leaks).alias("leaks")
     )
 
 
-def lag_history(
+def lag_from_history(
     lines: DataFrame,
+    history: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
     periods: int = 2,
     suffix: str = "",
     date: str = VISIT,
+    row_id: str = ROW_ID,
 ) -> DataFrame:
-    """Per key and visit, the lags that a line counted just after that visit would have."""
-    visits = visit_means(lines, keys, values, date)
-    if periods > 1:
-        visits = with_previous_visits(visits, keys, values, periods - 1, date=date)
-    shifted = [
-        F.col(lag_name(value, period - 1) if period > 1 else value).alias(
-            lag_name(value, period, suffix)
-        )
-        for value in values
-        for period in range(1, periods + 1)
-    ]
-    return visits.select(*keys, date, *shifted)
+    """Add the lags of :func:`lag_by_visit` to lines that are not yet counted.
 
+    ``history`` is a stored table of :func:`visit_means`, and only its visits strictly before a
+    line's date count. A line without a key or date gets null lags.
 
-def lag_from_history(
-    lines: DataFrame, history: DataFrame, keys: Sequence[str], date: str = VISIT
-) -> DataFrame:
-    """Add lags to lines that are not yet counted, from a stored :func:`lag_history`.
-
-    Only visits strictly before a line's date count. A line without a key or date gets null lags.
+    As a rule every line lies after its key's last visit, and then each key's latest visits are all
+    that is needed. Only if a line is dated earlier are whole histories searched.
     """
+    steps = [(value, period) for value in values for period in range(1, periods + 1)]
+    names = lag_names(values, periods, suffix)
+    recent = top_rows(history, keys, [F.desc(date)], periods, "_age").groupBy(*keys)
+    means = (F.max(F.when(F.col("_age") == period, F.col(value))) for value, period in steps)
+    recent = recent.agg(F.max(date).alias("_last"), *(m.alias(n) for m, n in zip(means, names)))
+    joined = attach(lines, stage(recent), keys, spread_by=row_id)
+    if joined.where(F.col(date) <= F.col("_last")).isEmpty():
+        lags = (F.when(F.isnotnull(date), F.col(name)).alias(name) for name in names)
+        return joined.select(*lines.columns, *lags)
+
+    visits = with_previous_visits(history, keys, values, periods, date=date)
     probes = drop_incomplete(lines.select(*keys, date)).distinct()
-    names = [name for name in history.columns if name not in (*keys, date)]
-    lags = visit_as_of(probes, history, keys, date, inclusive=False, date=date).select(
-        *keys, date, *(f"found.{name}" for name in names)
+    fields = (lag_name(value, period - 1) if period > 1 else value for value, period in steps)
+    lags = visit_as_of(probes, stage(visits), keys, date, inclusive=False, date=date).select(
+        *keys, date, *(F.col("found")[field].alias(name) for field, name in zip(fields, names))
     )
     return lines.join(lags, [*keys, date], "left").select(*lines.columns, *names)

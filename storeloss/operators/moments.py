@@ -1,5 +1,6 @@
 """Means and co-moments of many columns in one pass, and what follows from them alone."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -9,18 +10,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloss.functions.literals import double_sql
-from storeloss.operators.batches import summarise, to_matrix
+from storeloss.functions.literals import double_sql, evaluated_once
 from storeloss.operators.scaling import CONSTANT_BELOW
 from storeloss.sources.local import local_table
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Row count, column means, and the sums of products of deviations from those means.
-
-    Keeping the sums centred avoids the cancellation that raw sums of squares suffer over many rows.
-    """
+    """Row count, column means, and the sums of products of deviations from those means."""
 
     count: int
     mean: np.ndarray
@@ -39,10 +36,40 @@ class Moments:
         return Moments(count, mean, self.scatter + other.scatter + between)
 
 
-def vector_moments(frame: DataFrame, vector: Column) -> Moments | None:
+def grouped_moments(
+    frame: DataFrame, vector: Column, width: int, keys: Sequence[str] = ()
+) -> dict[tuple, Moments]:
+    """The moments of an array column of ``width`` entries, for each of a few values of the keys.
+
+    A row adds to one line of the matrix of products for each entry that is not zero, so indicators
+    cost little, and each task sends on at most one matrix per key. The sums are not centred: as
+    with z-scores, an entry's mean should not dwarf its spread, unless it is constant.
+    """
+    padded = frame.select(*keys, evaluated_once({"row": F.array_append(vector, 1.0)}))
+    entries = padded.select("*", F.posexplode("row").alias("line", "entry")).where("entry != 0")
+    products = ", ".join(f"sum(entry * get(row, {place}))" for place in range(width + 1))
+    lines = entries.groupBy(*keys, "line").agg(
+        F.expr(f"array({products})"), F.count("*"), F.min("entry"), F.max("entry")
+    )
+    found = defaultdict(dict)
+    for row in lines.collect():
+        found[row[: len(keys)]][row.line] = row[-4:]
+    return {key: _from_products(own, width) for key, own in found.items()}
+
+
+def _from_products(lines: dict[int, tuple], width: int) -> Moments:
+    sums, count, _, _ = lines.pop(width)
+    mean = np.array(sums[:-1]) / count
+    scatter, varies = np.zeros((width, width)), np.zeros(width, bool)
+    for line, (products, nonzero, lowest, highest) in lines.items():
+        scatter[line] = products[:-1] - sums[line] * mean
+        varies[line] = nonzero < count or highest - lowest >= CONSTANT_BELOW
+    return Moments(count, mean, scatter * np.outer(varies, varies))
+
+
+def vector_moments(frame: DataFrame, vector: Column, width: int) -> Moments | None:
     """The moments of an array column over all rows; None without rows."""
-    vectors = frame.select(vector.alias("vector"))
-    return summarise(vectors, lambda batch: [("all", Moments.of(to_matrix(batch[0])))]).get("all")
+    return grouped_moments(frame, vector, width).get(())
 
 
 def column_distances(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,7 +78,7 @@ def column_distances(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     A distance that is undefined, for an all-zero or a constant column, is null.
     """
     names = sorted(columns)
-    moments = vector_moments(frame, F.array(*names).cast("array<double>"))
+    moments = vector_moments(frame, F.array(*names).cast("array<double>"), len(names))
     pairs = combinations(range(len(names)), 2) if moments else ()
     return local_table(
         frame.sparkSession,
@@ -74,12 +101,14 @@ def _distances(moments: Moments, a: int, b: int) -> tuple[float | None, float, f
     )
 
 
-def with_principal_components(frame: DataFrame, point: str, count: int = 2) -> DataFrame:
+def with_principal_components(
+    frame: DataFrame, point: str, width: int, count: int = 2
+) -> DataFrame:
     """Add ``pcN``, the point's coordinate along the N-th component, and ``pcN_variance_share``.
 
     Each direction is signed so that its largest entry, the first on a tie, is positive.
     """
-    moments = vector_moments(frame, F.col(point)) or Moments.of(np.zeros((1, count)))
+    moments = vector_moments(frame, F.col(point), width) or Moments.of(np.zeros((1, width)))
     variances, directions = np.linalg.eigh(moments.scatter)
     total = np.trace(moments.scatter)
 

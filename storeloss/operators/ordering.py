@@ -94,7 +94,9 @@ def cut_groups(
                 inside = [c for c in cells[cell.group] if cell.lowest <= c.lowest <= cell.highest]
                 sought[place] = _locate(inside, rank)
 
-    openers = [[cell.key_at(rank) for cell, rank in sought if cell.group == label] for label in plan]
+    openers = [
+        [cell.key_at(rank) for cell, rank in sought if cell.group == label] for label in plan
+    ]
     own = F.get(array_literal(openers, "array<long>"), index_in(list(plan), group))
     return F.array_size(F.filter(own, lambda opener: key >= opener)), plan
 

@@ -47,7 +47,9 @@ class StoreSpace:
     not among them, so a label means much the same from run to run.
     """
 
-    def __init__(self, stores: DataFrame, measures: Sequence[str] = STORE_MEASURES, seed: int = SEED):
+    def __init__(
+        self, stores: DataFrame, measures: Sequence[str] = STORE_MEASURES, seed: int = SEED
+    ):
         self.seed = seed
         self.points = stores.withColumn("point", Standardizer.fit(stores, measures).vector())
         self.kmeans = KMeans(self.points, STORE, seed)

@@ -48,7 +48,9 @@ class Silhouette:
         self.size = sum(size for grouping, _, size in self._groups if grouping == 0)
 
         names = [f"{grouping} {label}" for grouping, label, _ in self._groups]
-        numbers = (index_in(names, F.concat(F.lit(f"{n} "), label)) for n, label in enumerate(labels))
+        numbers = (
+            index_in(names, F.concat(F.lit(f"{n} "), label)) for n, label in enumerate(labels)
+        )
         self._members = points.select(key, "point", F.array(*numbers).alias("groups"))
 
     def exact(self) -> DataFrame:
@@ -137,14 +139,22 @@ class Silhouette:
 
         schema = f"{key} {dict(probes.dtypes)[key]}, groups array<int>, sums array<double>"
         asked = into_tiles(probes, probe_blocks, member_blocks, member_blocks, 1)
-        members = into_tiles(self._members.toDF(*self._members.columns), member_blocks, 1, probe_blocks, member_blocks)
+        members = into_tiles(
+            self._members.toDF(*self._members.columns),
+            member_blocks,
+            1,
+            probe_blocks,
+            member_blocks,
+        )
         return asked.cogroup(members).applyInArrow(sum_tile, schema)
 
     def _of_group(self, number: Column, field: int, data_type: str) -> Column:
         return F.get(array_literal([group[field] for group in self._groups], data_type), number)
 
 
-def _summed_distances(probes: np.ndarray, members: np.ndarray, membership: np.ndarray) -> np.ndarray:
+def _summed_distances(
+    probes: np.ndarray, members: np.ndarray, membership: np.ndarray
+) -> np.ndarray:
     # Differences, not expanded squares, so that equal points are exactly 0 apart.
     axes = np.ascontiguousarray(members.T)
     pieces = np.array_split(probes, ceil(len(probes) * len(members) / _DISTANCES_AT_ONCE))

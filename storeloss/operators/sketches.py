@@ -44,7 +44,10 @@ def estimate_percentiles(
     accuracy = round(1 / rank_error)
     sketched = frame.groupBy(group).agg(
         F.count("*").alias("row_count"),
-        *(F.percentile_approx(F.col(m).cast("double"), fractions, accuracy).alias(m) for m in measures),
+        *(
+            F.percentile_approx(F.col(m).cast("double"), fractions, accuracy).alias(m)
+            for m in measures
+        ),
     )
     values = sketched.unpivot([group, "row_count"], list(measures), "measure", "values")
     return values.select("*", F.posexplode("values").alias("pos", "value")).select(

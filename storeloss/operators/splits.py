@@ -22,7 +22,9 @@ from storeloss.operators.ordering import cut_groups, with_index
 def split_by_time(frame: DataFrame, split_date: datetime, date: str = VISIT) -> DataFrame:
     """Add ``split``: 'train' before ``split_date`` and 'test' from that moment on."""
     moment, boundary = F.col(date), timestamp_literal(split_date)
-    return frame.withColumn("split", F.when(moment < boundary, "train").when(moment >= boundary, "test"))
+    return frame.withColumn(
+        "split", F.when(moment < boundary, "train").when(moment >= boundary, "test")
+    )
 
 
 def split_stratified(

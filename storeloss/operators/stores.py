@@ -53,7 +53,9 @@ def roll_up_visits(lines: DataFrame, figures: DataFrame, account_shares: bool =
         *(f"{name} / _lines AS {name}" for name in map(all_lines_name, RATES)),
     ]
     if account_shares:
-        counted = F.expr(f"collect_list(struct({ACCOUNT}, line_count)) FILTER (WHERE line_count > 0)")
+        counted = F.expr(
+            f"collect_list(struct({ACCOUNT}, line_count)) FILTER (WHERE line_count > 0)"
+        )
         totals = totals.groupBy(STORE, VISIT).agg(
             *(F.expr(f"sum({name}) AS {name}") for name in sums),
             F.map_from_entries(counted).alias("_accounts"),
@@ -113,9 +115,12 @@ def cadence_stats(stores: DataFrame, region: str) -> DataFrame:
 
 
 def profile_segments(stores: DataFrame, segment: str, measures: Sequence[str]) -> DataFrame:
-    """Per segment: its number of stores, its share of all stores, and each measure's mean."""
+    """Per segment: its stores, its share of all stores and of all lines, and each measure's mean."""
+    lines = F.expr("sum(visits * avg_upc_per_visit)")
+    all_stores, all_lines = stores.agg(F.count("*"), lines).first()
     return stores.groupBy(segment).agg(
         F.count("*").alias("stores"),
-        (F.count("*") / stores.count()).alias("store_share"),
+        (F.count("*") / all_stores).alias("store_share"),
+        (lines / F.lit(all_lines)).alias("line_share"),
         *(F.avg(name).alias(name) for name in measures),
     )

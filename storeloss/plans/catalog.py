@@ -12,12 +12,24 @@ from storeloss.plans import (
     lagging,
     preparation,
     quality,
+    retraining,
     segmentation,
     selection,
     streams,
 )
 
-_MODULES = (preparation, quality, lagging, features, segmentation, items, selection, forecasts, streams)
+_MODULES = (
+    preparation,
+    quality,
+    lagging,
+    features,
+    segmentation,
+    items,
+    selection,
+    forecasts,
+    retraining,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storeloss.columns import (
     CATEGORY,
+    CLUSTER,
     FORECAST_MEASURES,
     ITEM_CATEGORICALS,
     ITEM_MEASURES,
@@ -32,10 +33,12 @@ from storeloss.session import concurrently
 from storeloss.sources.folders import output_folder
 from storeloss.sources.storage import load_or_compute, stage, write_table
 
+_ITEM_FEATURES = (*ITEM_MEASURES, *ITEM_CATEGORICALS)
+
 
 def item_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that item models learn from: enriched, and with two lags of their category."""
-    return Stages(spark, data_dir, "line").item_rows()
+    return Stages(spark, data_dir).item_rows()
 
 
 def planned_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def planned_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the enriched lines of each visit, and number every store's visits by date."""
-    visits = Stages(spark, data_dir, "visit").visits.where("line_count > 0")
+    visits = Stages(spark, data_dir, keep_visits=True).visits.where("line_count > 0")
     numbered = with_visit_number(visits, [STORE])
     return numbered.select(STORE, VISIT, "visit_number", "visits", "line_count", *VISIT_MEASURES)
 
@@ -66,7 +69,7 @@ def forecast_input(
     """
 
     def compute() -> DataFrame:
-        stages = Stages(spark, data_dir, "visit")
+        stages = Stages(spark, data_dir, keep_visits=True)
         rows = stages.forecast_rows(stages.stores, split_date=split_date)
         return rows.select(STORE, VISIT, "split", VALUE_RATE, *FORECAST_MEASURES)
 
@@ -104,7 +107,7 @@ def encode_indicators(
     Writes ``levels``, so that later lines get the same columns, and ``encoded_lines`` with one 0/1
     column per level. Returned is which indicator each line sets for either column.
     """
-    lines = Stages(spark, data_dir).stored_lines(*ITEM_CATEGORICALS)
+    lines = Stages(spark, data_dir).lines
     training = splits.training_rows(splits.split_by_time(lines, split_date))
     encoder = OneHotEncoder.fit(training, ITEM_CATEGORICALS)
 
@@ -131,7 +134,7 @@ def split_stratified(
 
     Features and target go to ``train`` and ``test``. Returned is each row's side.
     """
-    stages = Stages(spark, data_dir, "line")
+    stages = Stages(spark, data_dir)
     rows = stages.item_rows(stages.site_types)
     rows = stage(rows.withColumn("stratum", F.coalesce(SITE_TYPE, F.lit("unknown"))))
     rows = splits.split_stratified(rows, "stratum", test_share, seed)
@@ -139,15 +142,27 @@ def split_stratified(
     folder = output_folder(spark, output_dir, "split_stratified")
 
     def write_side(side: str) -> None:
-        features = [*ITEM_MEASURES, *ITEM_CATEGORICALS]
         chosen = rows.where(F.col("split") == side)
-        chosen = splits.features_and_target(chosen, features, UNIT_RATE, [ROW_ID, "stratum"])
+        chosen = splits.features_and_target(chosen, _ITEM_FEATURES, UNIT_RATE, [ROW_ID, "stratum"])
         write_table(chosen, f"{folder}/{side}")
 
     concurrently(spark, [partial(write_side, side) for side in ("train", "test")])
     return rows.select(ROW_ID, "stratum", CATEGORY, VISIT, "stratum_test_rows", "split")
 
 
+def split_dataset(
+    spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = SEED
+) -> DataFrame:
+    """Give each item row its store's cluster and a side of a split that keeps the clusters' shares.
+
+    Only the features and the target come with it, ready for a model from outside this package.
+    """
+    stages = Stages(spark, data_dir, keep_lines=True)
+    rows = stage(stages.item_rows(stages.clustered_stores().select(STORE, CLUSTER)))
+    rows = splits.split_stratified(rows, CLUSTER, test_share, seed)
+    return splits.features_and_target(rows, _ITEM_FEATURES, UNIT_RATE, [ROW_ID, CLUSTER, "split"])
+
+
 def feature_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far apart each pair of item measures is over all lines, to spot redundant ones."""
     return column_distances(item_model_input(spark, data_dir), ITEM_MEASURES)

@@ -13,13 +13,14 @@ from storeloss.columns import CLUSTER, FORECAST_CONTEXT, SITE_TYPE, STORE, VISIT
 from storeloss.defaults import BACKTEST_HORIZONS, FORECAST_PERIODS, SPLIT_DATE
 from storeloss.functions.dates import add_days
 from storeloss.models import forecasting
-from storeloss.models.grids import PRESET_NETWORKS, SHORT_GRIDS
+from storeloss.models.grids import PRESET_NETWORKS
 from storeloss.models.linear import Ridge
 from storeloss.models.perceptron import Perceptron
 from storeloss.models.segmented import SegmentModels
 from storeloss.models.tasks import STORE_LOSS
 from storeloss.operators import evaluation, flags
 from storeloss.operators.splits import held_out_rows, training_rows
+from storeloss.operators.stores import with_directory
 from storeloss.plans.stages import Stages
 from storeloss.sources.folders import output_folder
 from storeloss.sources.storage import stage, write_table
@@ -29,7 +30,7 @@ _HELD_OUT_MONTH = flags.DateRange(datetime(2018, 2, 1), datetime(2018, 2, 28))
 
 
 @dataclass(frozen=True)
-class _Forecaster:
+class Forecaster:
     """Stored store profiles and visit rows, and the models fitted on the training visits."""
 
     stores: DataFrame
@@ -40,8 +41,8 @@ class _Forecaster:
         return forecasting.forecast_stores(self.stores, self.rows, self.models, periods)
 
     def publish_forecast(self, folder: str, periods: int) -> DataFrame:
-        """Write the store table with its forecast columns, and return a row per store and period."""
-        forecast = stage(self.forecast(periods))
+        """Write the stores with their forecasts, nested and wide; return a row per store and period."""
+        forecast = write_table(self.forecast(periods), f"{folder}/store_outlook")
         write_table(forecasting.outlook_as_columns(forecast, periods), f"{folder}/store_forecast")
         rows = forecasting.outlook_as_rows(forecast)
         return rows.select(STORE, "period", self.models.segment, "pred_date", "forecast")
@@ -68,7 +69,7 @@ class _Forecaster:
 
 def latest_visit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each store's newest visit as the state from which its forecast starts."""
-    stages = Stages(spark, data_dir, "visit")
+    stages = Stages(spark, data_dir, keep_visits=True)
     return forecasting.latest_state(stages.forecast_rows(stages.stores)).select(
         STORE,
         VISIT,
@@ -145,10 +146,12 @@ def forecast_store_loss(
     ``forecast_models``.
     """
     stores, rows = _cluster_rows(spark, data_dir, split_date, hide_held_out=False)
-    models = STORE_LOSS.fit(training_rows(rows), CLUSTER, PRESET_NETWORKS if presets else Perceptron())
+    models = STORE_LOSS.fit(
+        training_rows(rows), CLUSTER, PRESET_NETWORKS if presets else Perceptron()
+    )
     folder = output_folder(spark, output_dir, "forecast_store_loss")
     models.save(spark, f"{folder}/forecast_models")
-    return _Forecaster(stores, rows, models).publish_forecast(folder, periods)
+    return Forecaster(stores, rows, models).publish_forecast(folder, periods)
 
 
 def backtest_store_forecast(
@@ -167,30 +170,7 @@ def backtest_store_forecast(
     stores, rows = _cluster_rows(spark, data_dir, split_date, hide_held_out=True)
     models = STORE_LOSS.fit(training_rows(rows), CLUSTER, Perceptron())
     folder = output_folder(spark, output_dir, "backtest_store_forecast")
-    return _Forecaster(stores, rows, models).publish_backtest(folder, horizons)
-
-
-def tune_store_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    periods: int = FORECAST_PERIODS,
-    split_date: datetime = SPLIT_DATE,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Retrain the forecast end to end: cluster, tune each cluster's network, test it, and forecast.
-
-    Writes all that ``forecast_store_loss`` and ``backtest_store_forecast`` do, and ``one_step_errors``.
-    """
-    stores, rows = _cluster_rows(spark, data_dir, split_date, hide_held_out=False)
-    models = STORE_LOSS.tune(training_rows(rows), CLUSTER, SHORT_GRIDS["perceptron"]).models
-    folder = output_folder(spark, output_dir, "tune_store_forecast")
-    models.save(spark, f"{folder}/forecast_models")
-
-    forecaster = _Forecaster(stores, rows, models)
-    write_table(forecaster.one_step_errors(), f"{folder}/one_step_errors")
-    forecaster.publish_backtest(folder, BACKTEST_HORIZONS)
-    return forecaster.publish_forecast(folder, periods)
+    return Forecaster(stores, rows, models).publish_backtest(folder, horizons)
 
 
 def window_value(
@@ -199,14 +179,21 @@ def window_value(
     *,
     start: datetime = _PLANNING_MONTH.start,
     end: datetime = _PLANNING_MONTH.end,
-    split_date: datetime = SPLIT_DATE,
+    forecast_dir: str | None = None,
 ) -> DataFrame:
-    """Put a dollar value on each store's linear forecast between two dates.
+    """Put a dollar value on each store's forecast between two dates.
 
     ``item_value`` is for its average item and ``store_value`` for as many items as a visit counts.
-    Both are null if no forecast visit falls in the range.
+    Both are null if no forecast visit falls in the range. ``forecast_dir`` is the output folder of
+    any earlier forecast job; without one, the linear models per site type are fitted.
     """
-    outlook = forecasting.outlook_as_rows(_site_type_ridge(spark, data_dir, split_date).forecast())
+    if forecast_dir is None:
+        stores = _site_type_ridge(spark, data_dir, SPLIT_DATE).forecast()
+    else:
+        saved = spark.read.parquet(f"{forecast_dir}/store_outlook")
+        saved = saved.select(STORE, "avg_upc_per_visit", "outlook")
+        stores = with_directory(saved, Stages(spark, data_dir).directory)
+    outlook = forecasting.outlook_as_rows(stores)
     total = flags.DateRange(start, end).total("forecast", "pred_date")
     return outlook.groupBy(STORE, "state", "city", ZIP).agg(
         total.alias("item_value"), (total * F.max("avg_upc_per_visit")).alias("store_value")
@@ -222,7 +209,7 @@ def flag_stores(
     times: float = flags.FlagRule.times,
     amount: float = flags.FlagRule.amount,
     combine: str = flags.FlagRule.combine,
-    split_date: datetime = SPLIT_DATE,
+    forecast_dir: str | None = None,
 ) -> DataFrame:
     """Find the stores that are set to lose far more than the best store in their zip.
 
@@ -230,7 +217,7 @@ def flag_stores(
     loss and (with ``combine``: or) ``amount`` dollars above it.
     """
     rule = flags.FlagRule(times, amount, combine)
-    values = stage(window_value(spark, data_dir, start=start, end=end, split_date=split_date))
+    values = stage(window_value(spark, data_dir, start=start, end=end, forecast_dir=forecast_dir))
     return flags.flag_outliers(values, "item_value", rule)
 
 
@@ -240,10 +227,10 @@ def region_forecast(
     *,
     start: datetime = _PLANNING_MONTH.start,
     end: datetime = _PLANNING_MONTH.end,
-    split_date: datetime = SPLIT_DATE,
+    forecast_dir: str | None = None,
 ) -> DataFrame:
     """Total the stores' forecast loss between two dates per city, per state and overall."""
-    values = window_value(spark, data_dir, start=start, end=end, split_date=split_date)
+    values = window_value(spark, data_dir, start=start, end=end, forecast_dir=forecast_dir)
     return flags.total_by_region(values, ["state", "city"], ["item_value", "store_value"])
 
 
@@ -271,16 +258,16 @@ def flag_backtest(
     return flags.compare_flags(stage(placed), "forecast_value", "actual_value", flags.FlagRule())
 
 
-def _site_type_ridge(spark: SparkSession, data_dir: str, split_date: datetime) -> _Forecaster:
-    stages = Stages(spark, data_dir, "visit")
+def _site_type_ridge(spark: SparkSession, data_dir: str, split_date: datetime) -> Forecaster:
+    stages = Stages(spark, data_dir, keep_visits=True)
     rows = stage(stages.forecast_rows(stages.listed_stores, SITE_TYPE, split_date=split_date))
     models = STORE_LOSS.measures_only().fit(training_rows(rows), SITE_TYPE, Ridge())
-    return _Forecaster(stages.listed_stores, rows, models)
+    return Forecaster(stages.listed_stores, rows, models)
 
 
 def _cluster_rows(
     spark: SparkSession, data_dir: str, split_date: datetime, hide_held_out: bool
 ) -> tuple[DataFrame, DataFrame]:
-    stages = Stages(spark, data_dir, "visit", account_shares=True)
+    stages = Stages(spark, data_dir, keep_visits=True, account_shares=True)
     stores = stages.clustered_stores(before=split_date if hide_held_out else None)
     return stores, stage(stages.forecast_rows(stores, CLUSTER, split_date=split_date))

@@ -9,7 +9,6 @@ from storeloss.columns import CATEGORY, CLUSTER, ITEM, PLAN_ID, ROW_ID, SITE_TYP
 from storeloss.defaults import SPLIT_DATE
 from storeloss.models.ensembles import Boosting, Forest
 from storeloss.models.explaining import coefficient_table, top_features
-from storeloss.models.grids import SHORT_GRIDS
 from storeloss.models.linear import Ridge
 from storeloss.models.perceptron import Perceptron
 from storeloss.models.segmented import SegmentModels
@@ -36,7 +35,7 @@ def item_ridge_coefficients(
 
     The models and their scaling go to ``item_models``.
     """
-    rows, models = fit_site_type_ridge(Stages(spark, data_dir, "line"), split_date)
+    rows, models = fit_site_type_ridge(Stages(spark, data_dir), split_date)
     models.save(spark, f"{output_folder(spark, output_dir, 'item_ridge_coefficients')}/item_models")
     return coefficient_table(models, training_rows(rows))
 
@@ -45,7 +44,7 @@ def item_ridge_predictions(
     spark: SparkSession, data_dir: str, *, split_date: datetime = SPLIT_DATE
 ) -> DataFrame:
     """Score each held-out line with its site type's linear model; a line without one stays."""
-    rows, models = fit_site_type_ridge(Stages(spark, data_dir, "line"), split_date)
+    rows, models = fit_site_type_ridge(Stages(spark, data_dir), split_date)
     return _held_out_predictions(rows, models)
 
 
@@ -60,18 +59,22 @@ def planned_visit_top_items(
     spark: SparkSession, data_dir: str, *, items: int = 3, split_date: datetime = SPLIT_DATE
 ) -> DataFrame:
     """Brief the rep for each planned visit on the items expected to be losing the most money."""
-    stages = Stages(spark, data_dir, "line")
+    stages = Stages(spark, data_dir)
     history = category_history(stages.lines)
     (_, models), history = concurrently(
         spark, [lambda: fit_site_type_ridge(stages, split_date), lambda: stage(history)]
     )
-    planned = planned_rows(stages.table("planned_items"), history, stages.figures, stages.site_types)
+    planned = planned_rows(
+        stages.table("planned_items"), history, stages.figures, stages.site_types
+    )
     return costliest_items(models.transform(planned), items).select(
         STORE, VISIT, "place", PLAN_ID, ITEM, CATEGORY, "predicted", "predicted_value"
     )
 
 
-def predict_item_loss(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def predict_item_loss(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Fit a network per store cluster on a random 80% of the lines, and score the other 20%.
 
     ``store_clusters`` and ``item_models`` are saved for ``score_planned_items``.
@@ -93,24 +96,12 @@ def predict_item_loss_boosted(
     return _predict_by_cluster(spark, data_dir, Boosting(), output_dir)
 
 
-def tune_item_models(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Retrain the item models end to end, tuning each cluster's network, and report their errors.
-
-    Saves what ``predict_item_loss`` saves.
-    """
-    folder = output_folder(spark, output_dir, "tune_item_models")
-    rows = _split_by_cluster(Stages(spark, data_dir, "line"), folder)
-    models = ITEM_LOSS.tune(training_rows(rows), CLUSTER, SHORT_GRIDS["perceptron"]).models
-    models.save(spark, f"{folder}/item_models")
-    return error_report(_held_out_predictions(rows, models), CLUSTER)
-
-
 def forest_top_features(
     spark: SparkSession, data_dir: str, *, features: int = 6, output_dir: str | None = None
 ) -> DataFrame:
     """List the features that matter most to each cluster's item forest."""
     folder = output_folder(spark, output_dir, "forest_top_features")
-    _, models = _fit_by_cluster(Stages(spark, data_dir, "line"), Forest(), folder)
+    _, models = _fit_by_cluster(Stages(spark, data_dir, keep_lines=True), Forest(), folder)
     return top_features(spark, models, features)
 
 
@@ -126,12 +117,12 @@ def score_planned_items(
     ``model_dir`` is the output folder of an earlier training job; without one, the networks of
     ``predict_item_loss`` are trained and saved first. All lines, scored or not, go to ``predictions``.
     """
-    stages = Stages(spark, data_dir, "line")
+    stages = Stages(spark, data_dir, keep_lines=True)
     folder = output_folder(spark, output_dir, "score_planned_items")
-    history = category_history(stages.lines)
+    history = category_history(stages.clean if model_dir else stages.lines)
     if model_dir is None:
         _fit_by_cluster(stages, Perceptron(), folder)
-    clusters = spark.read.parquet(f"{model_dir or folder}/store_clusters")
+    clusters = spark.read.parquet(f"{model_dir or folder}/store_clusters").select(STORE, CLUSTER)
     models = SegmentModels.load(spark, f"{model_dir or folder}/item_models")
 
     planned = planned_rows(stages.table("planned_items"), stage(history), stages.figures, clusters)
@@ -151,21 +142,23 @@ def _predict_by_cluster(
     spark: SparkSession, data_dir: str, learner: Learner, output_dir: str | None
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, "predict_item_loss")
-    return _held_out_predictions(*_fit_by_cluster(Stages(spark, data_dir, "line"), learner, folder))
+    return _held_out_predictions(
+        *_fit_by_cluster(Stages(spark, data_dir, keep_lines=True), learner, folder)
+    )
 
 
-def _fit_by_cluster(stages: Stages, learner: Learner, folder: str) -> tuple[DataFrame, SegmentModels]:
-    rows = _split_by_cluster(stages, folder)
+def _fit_by_cluster(
+    stages: Stages, learner: Learner, folder: str
+) -> tuple[DataFrame, SegmentModels]:
+    clusters = write_table(
+        stages.clustered_stores().select(STORE, CLUSTER), f"{folder}/store_clusters"
+    )
+    rows = split_stratified(stage(stages.item_rows(clusters)), CLUSTER)
     models = ITEM_LOSS.fit(training_rows(rows), CLUSTER, learner)
     models.save(stages.spark, f"{folder}/item_models")
     return rows, models
 
 
-def _split_by_cluster(stages: Stages, folder: str) -> DataFrame:
-    clusters = write_table(stages.clustered_stores().select(STORE, CLUSTER), f"{folder}/store_clusters")
-    return split_stratified(stage(stages.item_rows(clusters)), CLUSTER)
-
-
 def _held_out_predictions(rows: DataFrame, models: SegmentModels) -> DataFrame:
     scored = ITEM_LOSS.score(held_out_rows(rows), models)
     return scored.select(ROW_ID, STORE, models.segment, "actual", "naive", "predicted")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloss.columns import ROW_ID, STORE, VISIT, ZIP
+from storeloss.columns import AREA_FIGURES, ROW_ID, STORE, VISIT, ZIP
 from storeloss.defaults import SEED
 from storeloss.functions.postal import zip_to_int
 from storeloss.operators.audits import rejected_lines
@@ -57,6 +57,14 @@ def impute_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_figures(stages.clean, stages.figures)
 
 
+def enrich_visits_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the clean lines from imputed figures, so that no store is lost to a gap in a source."""
+    stages = Stages(spark, data_dir)
+    zips = stages.raw.select(zip_to_int("postal_code").alias(ZIP))
+    filled = impute_figures(zips, stages.figures).groupBy(ZIP).pivot("figure", list(AREA_FIGURES))
+    return enrich_lines(stages.clean, filled.max("value"))
+
+
 def rejected_visit_rows(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

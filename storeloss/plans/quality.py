@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloss.columns import AREA_FIGURES, CATEGORY, GAP, ITEM, RATES, STORE, VALUE_RATE, VISIT, ZIP
+from storeloss.columns import (
+    AREA_FIGURES,
+    CATEGORY,
+    GAP,
+    ITEM,
+    RATES,
+    STORE,
+    VALUE_RATE,
+    VISIT,
+    ZIP,
+)
 from storeloss.operators import audits, sketches
 from storeloss.plans import preparation
 from storeloss.plans.stages import Stages
@@ -31,7 +41,9 @@ def redundant_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each lookup's columns, types and keys, and count the clean lines that it can serve."""
     stages = Stages(spark, data_dir)
-    lookups = {name: audits.Lookup(stages.table(name), *keys) for name, keys in _LOOKUP_KEYS.items()}
+    lookups = {
+        name: audits.Lookup(stages.table(name), *keys) for name, keys in _LOOKUP_KEYS.items()
+    }
     return audits.audit_lookup_keys(stages.clean, lookups)
 
 
@@ -55,7 +67,12 @@ def covariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each category's stores, zips, visits and item histories, to choose a level for lags."""
-    keys = {"stores": [STORE], "zips": [ZIP], "visits": [STORE, VISIT], "store_items": [STORE, ITEM]}
+    keys = {
+        "stores": [STORE],
+        "zips": [ZIP],
+        "visits": [STORE, VISIT],
+        "store_items": [STORE, ITEM],
+    }
     return sketches.estimate_distinct(Stages(spark, data_dir).clean, CATEGORY, "category", keys)
 
 

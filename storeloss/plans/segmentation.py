@@ -97,7 +97,8 @@ def store_principal_components(
 ) -> DataFrame:
     """Place every store in two dimensions, with its cluster, to show how the clusters lie."""
     stores = StoreSpace(Stages(spark, data_dir).stores).segment(clusters)
-    return with_principal_components(stores.select(STORE, CLUSTER, "point"), "point").drop("point")
+    points = stores.select(STORE, CLUSTER, "point")
+    return with_principal_components(points, "point", len(STORE_MEASURES)).drop("point")
 
 
 def lasso_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,9 @@ def lasso_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for alpha, found in _lasso_path(Stages(spark, data_dir).stores, _LASSO_ALPHAS).items()
         for feature, coefficient in found.items()
     ]
-    return local_table(spark, rows, "alpha double, feature string, coefficient double, selected boolean")
+    return local_table(
+        spark, rows, "alpha double, feature string, coefficient double, selected boolean"
+    )
 
 
 def segment_on_selected_features(
@@ -125,7 +128,9 @@ def segment_on_selected_features(
     else:
         labels = sweep.labels.where(F.col("k") == sweep.best)
     silhouette = F.lit(sweep.silhouettes.get(sweep.best)).cast("double").alias("silhouette")
-    return labels.select(STORE, F.lit(",".join(features)).alias("features"), "k", CLUSTER, silhouette)
+    return labels.select(
+        STORE, F.lit(",".join(features)).alias("features"), "k", CLUSTER, silhouette
+    )
 
 
 def _silhouette_by_site_type(stages: Stages) -> Silhouette:
@@ -135,13 +140,16 @@ def _silhouette_by_site_type(stages: Stages) -> Silhouette:
 def _lasso_path(stores: DataFrame, alphas: Sequence[float]) -> dict[float, dict[str, float]]:
     """Per penalty, the coefficient of each z-scored store feature; a negligible one is 0."""
     features = Standardizer.fit(stores, FORECAST_CONTEXT).vector()
-    moments = vector_moments(stores, F.array_append(features, F.col(VALUE_RATE)))
+    values = F.array_append(features, F.col(VALUE_RATE))
+    moments = vector_moments(stores, values, len(FORECAST_CONTEXT) + 1)
     if moments is None:
         return {alpha: dict.fromkeys(FORECAST_CONTEXT, 0.0) for alpha in alphas}
     return {
         alpha: {
             name: weight if abs(weight) >= _SELECTED_FROM else 0.0
-            for name, weight in zip(FORECAST_CONTEXT, Lasso(alpha).solve(moments).coefficients.tolist())
+            for name, weight in zip(
+                FORECAST_CONTEXT, Lasso(alpha).solve(moments).coefficients.tolist()
+            )
         }
         for alpha in alphas
     }

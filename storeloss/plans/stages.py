@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from functools import cached_property
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,22 +34,25 @@ from storeloss.sources.tables import read_table
 class Stages:
     """The tables of one job run. Each is built when first asked for, and at most once.
 
-    ``grain`` is the finest table that the job reads besides the store profiles: 'line', 'visit' or
-    just 'store'. That table is stored and the coarser ones are built from the copy, so the raw
-    lines are cleaned only once. With ``account_shares`` the visits also say which accounts their
-    lines belong to.
+    A job that reads the lines or the visits as well as what is built from them says so with
+    ``keep_lines`` or ``keep_visits``. That table is then stored and the coarser ones come from the
+    copy, so the raw lines are cleaned only once. With ``account_shares`` the visits also say which
+    accounts their lines belong to.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         data_dir: str,
-        grain: Literal["line", "visit", "store"] = "store",
+        *,
+        keep_lines: bool = False,
+        keep_visits: bool = False,
         account_shares: bool = False,
     ):
         self.spark = spark
         self.data_dir = data_dir
-        self.grain = grain
+        self.keep_lines = keep_lines
+        self.keep_visits = keep_visits
         self.account_shares = account_shares
 
     def table(self, name: str) -> DataFrame:
@@ -95,9 +97,9 @@ class Stages:
     @cached_property
     def visits(self) -> DataFrame:
         """One row per store and visit."""
-        lines = self.lines if self.grain == "line" else self.clean
+        lines = self.lines if self.keep_lines else self.clean
         visits = roll_up_visits(lines, self.figures, self.account_shares)
-        return stage(visits) if self.grain == "visit" else visits
+        return stage(visits) if self.keep_visits else visits
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -109,7 +111,9 @@ class Stages:
         """The profiles with their directory entries, stored."""
         return stage(with_directory(profile_stores(self.visits), self.directory))
 
-    def clustered_stores(self, clusters: int = CLUSTERS, before: datetime | None = None) -> DataFrame:
+    def clustered_stores(
+        self, clusters: int = CLUSTERS, before: datetime | None = None
+    ) -> DataFrame:
         """The profiles with their ``cluster``.
 
         With ``before``, only earlier visits decide the clusters, and a later store has none.

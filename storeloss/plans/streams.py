@@ -54,11 +54,13 @@ def stream_score_planned(
     """
     folder = folders.output_folder(spark, output_dir, "stream_score_planned")
     if not folders.exists(spark, f"{folder}/scorer"):
-        stages = Stages(spark, data_dir, "line")
+        stages = Stages(spark, data_dir)
         _, models = fit_site_type_ridge(stages, split_date)
         history = category_history(stages.lines)
         with written_whole(spark, f"{folder}/scorer") as pending:
-            PlannedLineScorer(history, stages.figures, stages.site_types, models).save(spark, pending)
+            PlannedLineScorer(
+                history, stages.figures, stages.site_types, models
+            ).save(spark, pending)
 
     scorer = PlannedLineScorer.load(spark, f"{folder}/scorer")
     planned = stream_table(spark, data_dir, "planned_items", files_per_batch)

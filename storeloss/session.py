@@ -1,6 +1,7 @@
 """Starting a session, and the few things that jobs ask of one."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -58,7 +59,8 @@ def ship_package(spark: SparkSession) -> None:
     context = spark.sparkContext
     with _shipping:
         if context.applicationId not in _shipped_to:
-            archive = f"{folders.scratch_folder(spark)}/{__package__}-code.zip"
+            folder = folders.scratch_folder(spark, scoped=False)
+            archive = f"{folder}/{__package__}-{uuid.uuid4().hex}.zip"
             folders.write_bytes(spark, archive, _zipped_sources())
             context.addPyFile(archive)
             _shipped_to.add(context.applicationId)

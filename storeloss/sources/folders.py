@@ -5,9 +5,14 @@ Paths go through Hadoop's file system API, so they may be local, HDFS or an obje
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+_made_in_scope: ContextVar[list] = ContextVar("scratch_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -24,15 +29,37 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder for intermediate data. It goes away when the application ends."""
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
+    """A new, empty folder for intermediate data.
+
+    It goes away when the application ends or, if ``scoped``, with the :func:`scratch_scope` around.
+    """
     folder = f"{shared_root(spark)}/storeloss-scratch-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if scoped:
+        _made_in_scope.get([]).append((file_system, path))
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside.
+
+    For applications that do not end, such as streams. DataFrames on those folders become invalid.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """Where a job keeps what it writes: the chosen folder, or a new one named after the job."""
     return chosen.rstrip("/") if chosen else f"{shared_root(spark)}/{job}-{uuid.uuid4().hex}"

@@ -19,7 +19,9 @@ def collect_bounded(frame: DataFrame, bound: int, what: str) -> list[Row]:
     return rows
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A small DataFrame that lives in the query plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -32,7 +32,9 @@ class PlannedLineScorer:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the tables and the models to a new folder."""
         writers = [getattr(self, name).write for name in _TABLES]
-        writes = [lambda w=w, name=name: w.parquet(f"{path}/{name}") for w, name in zip(writers, _TABLES)]
+        writes = [
+            lambda w=w, name=name: w.parquet(f"{path}/{name}") for w, name in zip(writers, _TABLES)
+        ]
         concurrently(spark, [*writes, lambda: self.models.save(spark, f"{path}/item_models")])
 
     @classmethod

@@ -30,7 +30,8 @@ def publish_batches(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if not folders.exists(spark, version_path(table, number)):
-            publish(transform(batch, number), table, number)
+            with folders.scratch_scope():
+                publish(transform(batch, number), table, number)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     timing = {"processingTime": interval} if interval else {"availableNow": True}

@@ -36,9 +36,13 @@ class StoreStateTable:
     path: str
     compact_every: int = 16
 
-    def maintain(self, raw_lines: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def maintain(
+        self, raw_lines: DataFrame, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
         """Start upserting from a stream of raw count lines."""
-        return publish_batches(clean_lines(raw_lines), self._upserts, self.path, checkpoint, interval)
+        return publish_batches(
+            clean_lines(raw_lines), self._upserts, self.path, checkpoint, interval
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Per store, its ``row_count``, its two latest visits and their mean losses."""

@@ -25,7 +25,9 @@ def z_scores(rows, by, measures):
 def ridge(features, target):
     """Least squares with one extra row per coefficient that pulls it to zero."""
     width = features.shape[1]
-    design = np.block([[np.ones((len(target), 1)), features.to_numpy(float)], [np.eye(width, width + 1, 1)]])
+    design = np.block(
+        [[np.ones((len(target), 1)), features.to_numpy(float)], [np.eye(width, width + 1, 1)]]
+    )
     solution = np.linalg.lstsq(design, np.append(target, np.zeros(width)))[0]
     return pd.Series(solution, ["intercept", *features.columns])
 
@@ -51,12 +53,16 @@ def apply_linear(model, features):
 
 
 def r_squared(predicted, actual):
-    return 1 - ((predicted - actual) ** 2).mean() / actual.var(ddof=0) if actual.nunique() > 1 else 0
+    return (
+        1 - ((predicted - actual) ** 2).mean() / actual.var(ddof=0) if actual.nunique() > 1 else 0
+    )
 
 
 def consecutive_folds(rows, count):
     """Pairs of training and held-out index."""
-    return [(rows.index.difference(fold), fold) for fold in np.array_split(rows.index.values, count)]
+    return [
+        (rows.index.difference(fold), fold) for fold in np.array_split(rows.index.values, count)
+    ]
 
 
 def with_site_type(data_dir, name):
@@ -117,20 +123,31 @@ class StoreRidge:
                 seconds = (2 * period * span + store.visits) // (2 * store.visits)
                 date = store.last_visit + pd.Timedelta(seconds=seconds)
                 result.append((store.address1, period, store.site_type, date, lag1))
-        return pd.DataFrame(result, columns=["address1", "period", "site_type", "pred_date", "forecast"])
+        return pd.DataFrame(
+            result, columns=["address1", "period", "site_type", "pred_date", "forecast"]
+        )
 
     def backtest(self):
         result = []
-        for _, visits in self.held_out[self.held_out.site_type.isin(self.models)].groupby("address1"):
+        for _, visits in self.held_out[
+            self.held_out.site_type.isin(self.models)
+        ].groupby("address1"):
             rows = visits.head(12).to_dict("records")
             naive, lag1, lag2 = rows[0][LAG1], rows[0][LAG1], rows[0][LAG2]
             for horizon, row in enumerate(rows, 1):
                 lag1, lag2 = self.predict(row | {LAG1: lag1, LAG2: lag2}), lag1
                 result.append(
                     {name: row[name] for name in ("address1", "site_type", "visit_date")}
-                    | {"horizon": horizon, "actual": row[VALUE_RATE], "naive": naive, "predicted": lag1}
+                    | {
+                        "horizon": horizon,
+                        "actual": row[VALUE_RATE],
+                        "naive": naive,
+                        "predicted": lag1,
+                    }
                 )
-        return pd.DataFrame(result).eval("model_error = abs(predicted - actual)\nnaive_error = abs(naive - actual)")
+        return pd.DataFrame(result).eval(
+            "model_error = abs(predicted - actual)\nnaive_error = abs(naive - actual)"
+        )
 
 
 def rms(errors):
@@ -140,7 +157,12 @@ def rms(errors):
 def error_report(scored, segment="site_type"):
     scored = scored.dropna(subset="predicted")
     report = pd.DataFrame(
-        {"level": "segment", segment: str(label), "test_rows": len(own), "weight": len(own) / len(scored)}
+        {
+            "level": "segment",
+            segment: str(label),
+            "test_rows": len(own),
+            "weight": len(own) / len(scored),
+        }
         | {"model_rmse": rms(own.predicted - own.actual), "naive_rmse": rms(own.naive - own.actual)}
         for label, own in scored.groupby(segment)
     ).eval("decrease = naive_rmse - model_rmse\nrelative_decrease = decrease / naive_rmse")

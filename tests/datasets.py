@@ -56,7 +56,12 @@ def line(store="1 ELM ST", visit=datetime(2017, 6, 11), gap=10, loss=10.0, **cha
 def area_tables():
     """Figures for the zips, with each kind of gap; zip 88888 is in no source."""
     food = [
-        {"zip_code": z, "pop2010": 900.0 + z % 977, "lapop1_10": z % 89 + 1.0, "fd_ratio": z % 7 / 9}
+        {
+            "zip_code": z,
+            "pop2010": 900.0 + z % 977,
+            "lapop1_10": z % 89 + 1.0,
+            "fd_ratio": z % 7 / 9,
+        }
         for z in ZIPS[:-1]
     ]
     food[3]["lapop1_10"] = nan

@@ -14,8 +14,14 @@ from storeloss.sources.tables import SCHEMAS
 def frame(spark, **columns):
     """A DataFrame from lists; datetimes become zone-less timestamps."""
     table = pa.table(columns)
-    kinds = {"int64": "bigint", "timestamp[us]": "timestamp_ntz", "list<item: double>": "array<double>"}
-    schema = ", ".join(f"{field.name} {kinds.get(str(field.type), field.type)}" for field in table.schema)
+    kinds = {
+        "int64": "bigint",
+        "timestamp[us]": "timestamp_ntz",
+        "list<item: double>": "array<double>",
+    }
+    schema = ", ".join(
+        f"{field.name} {kinds.get(str(field.type), field.type)}" for field in table.schema
+    )
     return spark.createDataFrame(table, schema)
 
 

@@ -57,7 +57,9 @@ def test_elapsed_days_are_floored_spans_and_not_calendar_days(spark):
 
 def test_fractional_days_are_added_to_the_nearest_second_with_halves_up(spark):
     days = [7.5, 15.0, 0.0, 3 * (7 / 6400)]
-    later = evaluate(spark, add_days(F.col("at"), F.col("days")), at=[datetime(2018, 2, 28)] * 4, days=days)
+    later = evaluate(
+        spark, add_days(F.col("at"), F.col("days")), at=[datetime(2018, 2, 28)] * 4, days=days
+    )
     assert later == [
         datetime(2018, 3, 7, 12),
         datetime(2018, 3, 15),
@@ -67,18 +69,33 @@ def test_fractional_days_are_added_to_the_nearest_second_with_halves_up(spark):
 
 
 def test_zip_is_the_first_five_characters_if_they_are_digits(spark):
-    codes = ["02134-1234", "021341234", "707", "K1A 0B1", "12-34", "-1234", "+1234", " 707", "", None]
+    codes = [
+        "02134-1234",
+        "021341234",
+        "707",
+        "K1A 0B1",
+        "12-34",
+        "-1234",
+        "+1234",
+        " 707",
+        "",
+        None,
+    ]
     assert evaluate(spark, zip_to_int("code"), code=codes) == [2134, 2134, 707] + [None] * 7
 
 
 def test_zip_is_padded_but_never_cut(spark):
-    assert evaluate(spark, zip_to_string("zip"), zip=[2134, 0, 1234567]) == ["02134", "00000", "1234567"]
+    assert evaluate(
+        spark, zip_to_string("zip"), zip=[2134, 0, 1234567]
+    ) == ["02134", "00000", "1234567"]
 
 
 def test_literals_keep_every_digit_and_character(spark):
     number, texts = -1.2345678901234567e-300, ["it's", 'a "b" \\', "É", "e"]
     assert evaluate(spark, F.expr(double_sql(number)), one=[1]) == [number]
-    assert evaluate(spark, index_in(texts, F.col("text")), text=[*texts, "E", None]) == [0, 1, 2, 3, None, None]
+    assert evaluate(
+        spark, index_in(texts, F.col("text")), text=[*texts, "E", None]
+    ) == [0, 1, 2, 3, None, None]
 
 
 def test_rates_divide_by_the_gap_and_only_a_zero_gap_is_dropped(spark):
@@ -89,14 +106,24 @@ def test_rates_divide_by_the_gap_and_only_a_zero_gap_is_dropped(spark):
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    faults = [{"qty_d": nan}, {"creation_date": "n/a"}, {"postal_code": "?"}, {"gap": 0}, {"address3": None}]
-    lines = [datasets.line(**{k: v for fault in faults[n:] for k, v in fault.items()}) for n in range(5)]
-    reasons = values(judge_lines(raw_lines(spark, *lines, datasets.line())).select("raw.row_id", "reason"), "reason")
+    faults = [
+        {"qty_d": nan},
+        {"creation_date": "n/a"},
+        {"postal_code": "?"},
+        {"gap": 0},
+        {"address3": None},
+    ]
+    lines = [
+        datasets.line(**{k: v for fault in faults[n:] for k, v in fault.items()}) for n in range(5)
+    ]
+    reasons = values(judge_lines(raw_lines(spark, *lines, datasets.line())), "reason")
     assert reasons == ["missing_value", "bad_date", "bad_postal_code", "zero_gap", None, None]
 
 
 def test_incomplete_means_null_nan_or_infinite_but_not_empty(spark):
-    rows = frame(spark, row_id=[0, 1, 2, 3, 4], x=[1.0, nan, -inf, None, 2.0], text=["", "a", "a", "a", None])
+    rows = frame(
+        spark, row_id=[0, 1, 2, 3, 4], x=[1.0, nan, -inf, None, 2.0], text=["", "a", "a", "a", None]
+    )
     assert values(drop_incomplete(rows), "row_id") == [0]
     assert values(drop_incomplete(rows, ["x"]), "row_id") == [0, 4]
 
@@ -109,7 +136,9 @@ def test_dropping_an_absent_column_is_an_error_only_when_strict(spark):
 
 
 def test_income_is_the_mean_of_a_real_zips_different_values(spark):
-    source = frame(spark, **datasets.table("zip_income", datasets.area_tables()["zip_income"]).to_pydict())
+    source = frame(
+        spark, **datasets.table("zip_income", datasets.area_tables()["zip_income"]).to_pydict()
+    )
     assert dict(income_by_zip(source).collect()) == {707: 55_000, 2134: 60_000, 30301: 50_000}
 
 

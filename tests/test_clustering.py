@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from storeloss.operators.batches import FAN_IN, summarise
 from storeloss.operators.clustering import KMeans, nearest_centre
-from storeloss.operators.moments import Moments, column_distances
+from storeloss.operators.moments import Moments, column_distances, grouped_moments
 from storeloss.operators.segments import StoreSpace
 from storeloss.operators.silhouette import Silhouette
 from tests import brute_force
@@ -34,7 +34,9 @@ def test_centres_seeded_on_a_sample_settle_on_all_the_points(blobs):
 def test_clusters_do_not_depend_on_row_order(blobs):
     *_, rows = blobs
     shuffled = rows.repartition(5).sortWithinPartitions(F.desc("row_id"))
-    np.testing.assert_allclose(*(KMeans(source, "row_id").fit([7])[7] for source in (rows, shuffled)))
+    np.testing.assert_allclose(
+        *(KMeans(source, "row_id").fit([7])[7] for source in (rows, shuffled))
+    )
 
 
 def test_sweep_stops_at_the_number_of_different_points(spark):
@@ -42,7 +44,9 @@ def test_sweep_stops_at_the_number_of_different_points(spark):
     sweep = StoreSpace(stores, ["x"]).sweep(range(1, 13))
     in_original_units = {k: error * 26 for k, error in sweep.squared_errors.items()}
     assert in_original_units == pytest.approx({1: 104, 2: 4, 3: 2, 4: 0})
-    assert (sweep.best, sweep.silhouettes[2], sweep.silhouettes[4]) == (2, pytest.approx(0.797980), 0)
+    assert (
+        sweep.best, sweep.silhouettes[2], sweep.silhouettes[4]
+    ) == (2, pytest.approx(0.797980), 0)
 
 
 def test_exact_silhouette_counts_every_pair(blobs):
@@ -60,7 +64,9 @@ def test_points_in_one_place_have_a_silhouette_of_zero(spark):
 
 def test_sampled_silhouettes_are_close_and_repeatable(blobs):
     points, labels, rows = blobs
-    exact, silhouette = brute_force.silhouettes(points, labels), Silhouette(rows, "row_id", ["blob"])
+    exact, silhouette = brute_force.silhouettes(points, labels), Silhouette(
+        rows, "row_id", ["blob"]
+    )
     overall = silhouette.estimate_means(probes=1000)["blob"]
     assert 0 < abs(overall - exact.mean()) < 0.02
     moved = Silhouette(rows.repartition(3), "row_id", ["blob"])
@@ -79,6 +85,19 @@ def test_column_distances(spark):
     np.testing.assert_allclose(found.loc["c", "zero"], [np.nan, 2, np.nan])
 
 
+def test_grouped_moments_cover_sparse_constant_and_all_zero_entries(spark):
+    rng = np.random.default_rng(0)
+    matrix = np.column_stack(
+        [rng.normal(size=90), rng.random(90) < 0.2, np.full(90, 50_000.1), np.zeros(90)]
+    )
+    rows = frame(spark, part=np.arange(90) % 2, vector=matrix.tolist())
+    for (part,), found in grouped_moments(rows, F.col("vector"), 4, ["part"]).items():
+        expected = Moments.of(matrix[part::2])
+        assert found.count == 45 and not found.scatter[2:].any()
+        np.testing.assert_allclose(found.mean, expected.mean)
+        np.testing.assert_allclose(found.scatter, expected.scatter, atol=1e-12)
+
+
 def test_merged_moments_stay_precise_far_from_zero():
     matrix = 1e9 + np.random.default_rng(0).normal(size=(900, 2))
     merged = Moments.of(matrix[:1]) + Moments.of(matrix[1:300]) + Moments.of(matrix[300:])

@@ -12,7 +12,12 @@ def test_help_lists_every_job():
 def test_a_jobs_settings_become_typed_options():
     options = "--start 2018-04-01 --times 2.5 --combine or".split()
     parsed = build_parser().parse_args(["flag_stores", "tables", *options])
-    assert (parsed.start, parsed.times, parsed.amount, parsed.combine) == (datetime(2018, 4, 1), 2.5, 100, "or")
+    assert (parsed.start, parsed.times, parsed.amount, parsed.combine) == (
+        datetime(2018, 4, 1),
+        2.5,
+        100,
+        "or",
+    )
 
 
 def test_the_result_is_written_where_asked(spark, awkward, tmp_path, monkeypatch):

@@ -42,10 +42,13 @@ def test_unseen_and_null_values_set_no_indicator(spark):
 
 
 def test_vector_and_weighted_sum_agree_on_measures_levels_and_shares(spark):
-    rows = frame(spark, x=[1.0, 3.0], kind=["a", "b"]).withColumn("mix", F.expr("map(kind, 0.75D, 'c', 0.25D)"))
+    rows = frame(spark, x=[1.0, 3.0], kind=["a", "b"]).withColumn(
+        "mix", F.expr("map(kind, 0.75D, 'c', 0.25D)")
+    )
     space = FeatureSpace.from_json(FeatureSpace.fit(rows, ["x"], ["kind", "mix"]).to_json())
     assert space.names == ["x", "kind_a", "kind_b", "mix_a", "mix_b", "mix_c"]
-    assert rows.select(space.vector(), space.weighted_sum([1, 10, 20, 100, 200, 400])).collect() == [
+    rows = rows.withColumn("weights", F.lit([1, 10, 20, 100, 200, 400]))
+    assert rows.select(space.vector(), space.weighted_sum("weights")).collect() == [
         ([-1, 1, 0, 0.75, 0, 0.25], 184),
         ([1, 0, 1, 0, 0.75, 0.25], 271),
     ]

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from storeloss.columns import VALUE_RATE
-from storeloss.plans import forecasts
+from storeloss.plans import forecasts, items, retraining
 from tests import brute_force, datasets
 from tests.brute_force import LAG1, LAG2, rms
 from tests.support import assert_same, stated, to_pandas
@@ -17,7 +17,9 @@ def ridge(data_dir):
 
 
 def errors_by_horizon(replayed, segment):
-    errors = replayed.assign(model=replayed.predicted - replayed.actual, naive=replayed.naive - replayed.actual)
+    errors = replayed.assign(
+        model=replayed.predicted - replayed.actual, naive=replayed.naive - replayed.actual
+    )
     errors[["model", "naive"]] = errors[["model", "naive"]].abs()
     return errors.groupby(["horizon", segment], as_index=False).agg(
         stores=("model", "size"),
@@ -36,18 +38,24 @@ def is_flagged(stores, value):
 
 def may_values(ridge):
     dated = ridge.forecast().query("'2018-05-01' <= pred_date <= '2018-05-31'")
-    stores = ridge.stores.join(30 * dated.groupby("address1").forecast.mean().rename("item_value"), on="address1")
+    stores = ridge.stores.join(
+        30 * dated.groupby("address1").forecast.mean().rename("item_value"), on="address1"
+    )
     stores["store_value"] = stores.item_value * stores.avg_upc_per_visit
     return stores[["address1", "state", "city", "zip_code", "item_value", "store_value"]]
 
 
-def test_forecast_feeds_predictions_back_and_writes_the_wide_table(spark, data_dir, ridge, tmp_path):
+def test_forecast_feeds_predictions_back_and_writes_the_wide_table(
+    spark, data_dir, ridge, tmp_path
+):
     expected = ridge.forecast()
     assert expected.forecast.isna().any()
     assert_same(forecasts.store_ridge_forecast(spark, data_dir, output_dir=str(tmp_path)), expected)
 
     third = spark.read.parquet(f"{tmp_path}/store_forecast").selectExpr(
-        "address1", "period3_pred_date AS pred_date", f"period3_forc_{VALUE_RATE}_per_item AS forecast"
+        "address1",
+        "period3_pred_date AS pred_date",
+        f"period3_forc_{VALUE_RATE}_per_item AS forecast",
     )
     assert_same(third, expected[expected.period == 3][third.columns])
 
@@ -72,12 +80,16 @@ def test_errors_per_horizon(spark, data_dir, ridge):
 
 def test_improvement_weighs_site_types_by_all_their_held_out_visits(spark, data_dir, ridge):
     errors = errors_by_horizon(ridge.backtest(), "site_type")
-    errors = errors.eval("decrease = naive_mae - model_mae\nrelative_decrease = decrease / naive_mae")
+    errors = errors.eval(
+        "decrease = naive_mae - model_mae\nrelative_decrease = decrease / naive_mae"
+    )
     weights = ridge.held_out.site_type.value_counts()
 
     def weighted_mean(rows, name):
         weight = rows.site_type.map(weights)
-        return (rows[name] * weight).groupby(rows.horizon).sum() / weight.groupby(rows.horizon).sum()
+        return (rows[name] * weight).groupby(rows.horizon).sum() / weight.groupby(
+            rows.horizon
+        ).sum()
 
     means = {name: weighted_mean(errors, name) for name in ("model_mae", "naive_mae", "decrease")}
     means["relative_decrease"] = weighted_mean(errors[errors.naive_mae > 0], "relative_decrease")
@@ -115,11 +127,19 @@ def test_region_totals_add_up_at_every_level(spark, data_dir, ridge):
 
 
 def test_flag_backtest_compares_forecast_flags_with_real_ones(spark, data_dir, ridge):
-    february = ridge.backtest().query("'2018-02-01' <= visit_date <= '2018-02-28'").groupby("address1")
-    totals = 27 * february.agg(forecast_value=("predicted", "mean"), actual_value=("actual", "mean"))
-    stores = ridge.stores[["address1", "zip_code"]].dropna().join(totals, on="address1", how="inner")
+    february = (
+        ridge.backtest().query("'2018-02-01' <= visit_date <= '2018-02-28'").groupby("address1")
+    )
+    totals = 27 * february.agg(
+        forecast_value=("predicted", "mean"), actual_value=("actual", "mean")
+    )
+    stores = (
+        ridge.stores[["address1", "zip_code"]].dropna().join(totals, on="address1", how="inner")
+    )
     warned, real = is_flagged(stores, "forecast_value"), is_flagged(stores, "actual_value")
-    stores["outcome"] = np.select([warned & real, warned, real], ["hit", "false_alarm", "miss"], "quiet")
+    stores["outcome"] = np.select(
+        [warned & real, warned, real], ["hit", "false_alarm", "miss"], "quiet"
+    )
     assert stores.outcome.nunique() > 1
     assert_same(forecasts.flag_backtest(spark, data_dir), stores)
 
@@ -144,7 +164,9 @@ def test_cluster_backtest_chains_its_predictions_and_writes_their_errors(spark,
     assert (result.cluster.isna() == result.address1.isin(newcomers)).all()
     scored = result.dropna(subset="predicted")
     assert rms(scored.predicted - scored.actual) <= 1.1 * rms(scored.naive - scored.actual)
-    assert_same(spark.read.parquet(f"{tmp_path}/horizon_errors"), errors_by_horizon(scored, "cluster"))
+    assert_same(
+        spark.read.parquet(f"{tmp_path}/horizon_errors"), errors_by_horizon(scored, "cluster")
+    )
     assert spark.read.parquet(f"{tmp_path}/horizon_improvement").count() == 12
 
 
@@ -169,7 +191,7 @@ def test_held_out_losses_change_no_cluster_and_no_backtest_prediction(spark, awk
     [
         (forecasts.forecast_store_loss, {}),
         (forecasts.forecast_store_loss, {"presets": True}),
-        (forecasts.tune_store_forecast, {"split_date": datetime(2018, 1, 1)}),
+        (retraining.tune_store_forecast, {"split_date": datetime(2018, 1, 1)}),
     ],
 )
 def test_network_forecasts_cover_every_store_with_a_state(spark, supplied, job, settings):
@@ -181,3 +203,20 @@ def test_network_forecasts_cover_every_store_with_a_state(spark, supplied, job,
     assert (np.isfinite(result.forecast) == has_state).all()
     both = result.merge(linear, on=dates).query("period == 1")
     assert both.forecast_x.corr(both.forecast_y) > 0.7
+
+
+def test_a_saved_forecast_is_valued_without_fitting_again(spark, awkward, tmp_path):
+    forecasts.store_ridge_forecast(spark, awkward, output_dir=str(tmp_path))
+    values = forecasts.window_value(spark, awkward, forecast_dir=str(tmp_path))
+    assert_same(values, may_values(brute_force.StoreRidge(awkward)))
+
+
+def test_the_whole_study_leaves_what_the_other_jobs_need(spark, awkward, tmp_path):
+    folder = str(tmp_path)
+    flagged = retraining.loss_study(spark, awkward, clusters=2, family="forest", output_dir=folder)
+    assert flagged.count() > 0
+    assert_same(flagged, forecasts.flag_stores(spark, awkward, forecast_dir=folder))
+    for report in ("segment_profile", "item_errors", "one_step_errors", "horizon_improvement"):
+        assert spark.read.parquet(f"{folder}/{report}").count() >= 2
+    scored = to_pandas(items.score_planned_items(spark, awkward, model_dir=folder))
+    assert set(scored.dropna().cluster) == {0, 1}

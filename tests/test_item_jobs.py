@@ -5,7 +5,7 @@ import pytest
 from storeloss.columns import ITEM_LAGS, ITEM_MEASURES, UNIT_RATE
 from storeloss.models.segmented import SegmentModels
 from storeloss.models.tasks import Task
-from storeloss.plans import features, items, streams
+from storeloss.plans import features, items, retraining, streams
 from tests import brute_force
 from tests.support import assert_same, stated, to_pandas
 
@@ -17,11 +17,15 @@ def ridge(data_dir):
 
 def held_out_predictions(ridge):
     rows = ridge.held_out
-    scored = rows.assign(actual=rows[UNIT_RATE], naive=rows[ITEM_LAGS[0]], predicted=ridge.predict(rows))
+    scored = rows.assign(
+        actual=rows[UNIT_RATE], naive=rows[ITEM_LAGS[0]], predicted=ridge.predict(rows)
+    )
     return scored[["row_id", "address1", "site_type", "actual", "naive", "predicted"]]
 
 
-def test_coefficients_solve_the_ridge_problem_and_the_saved_models_score(spark, data_dir, ridge, tmp_path):
+def test_coefficients_solve_the_ridge_problem_and_the_saved_models_score(
+    spark, data_dir, ridge, tmp_path
+):
     sizes = ridge.training.site_type.value_counts()
     expected = pd.DataFrame(
         {"site_type": site_type, "term": term, "coefficient": value, "train_rows": sizes[site_type]}
@@ -71,7 +75,8 @@ def test_streamed_planned_lines_get_the_batch_predictions(spark, data_dir, ridge
 
 
 @pytest.mark.parametrize(
-    "job", [items.predict_item_loss, items.predict_item_loss_forest, items.predict_item_loss_boosted]
+    "job",
+    [items.predict_item_loss, items.predict_item_loss_forest, items.predict_item_loss_boosted],
 )
 def test_cluster_models_beat_the_naive_and_the_mean_forecast(spark, supplied, job):
     scored = to_pandas(job(spark, supplied))
@@ -83,7 +88,7 @@ def test_cluster_models_beat_the_naive_and_the_mean_forecast(spark, supplied, jo
 
 
 def test_tuned_item_models_beat_the_naive_forecast(spark, supplied):
-    report = to_pandas(items.tune_item_models(spark, supplied)).set_index("cluster")
+    report = to_pandas(retraining.tune_item_models(spark, supplied)).set_index("cluster")
     assert sorted(report.index) == ["0", "1", "2", "3", "all"]
     assert report.relative_decrease["all"] > 0.1
 
@@ -95,7 +100,9 @@ def test_forests_rank_a_lag_highly_and_never_see_the_visit_itself(spark, data_di
         assert ranked.place.tolist() == [1, 2, 3, 4, 5, 6]
         assert own.feature.is_unique
         assert own.importance.min() >= 0 and own.importance.sum() <= 1 + 1e-9
-    assert (top.feature.isin(ITEM_MEASURES) | top.feature.str.match("item_category_|customer_id_")).all()
+    assert (
+        top.feature.isin(ITEM_MEASURES) | top.feature.str.match("item_category_|customer_id_")
+    ).all()
     assert top[top.place <= 3].feature.isin(ITEM_LAGS).any()
 
 
@@ -131,4 +138,16 @@ def test_stratified_split_meets_each_quota_and_writes_both_sets(spark, data_dir,
     for side in ("train", "test"):
         written = spark.read.parquet(f"{tmp_path}/{side}")
         assert {*ITEM_MEASURES, UNIT_RATE} < set(written.columns)
-        assert_same(written, rows[rows.row_id.isin(result.row_id[result.split == side])][written.columns])
+        assert_same(
+            written, rows[rows.row_id.isin(result.row_id[result.split == side])][written.columns]
+        )
+
+
+def test_the_exported_dataset_keeps_each_clusters_share_and_leaks_nothing(spark, awkward):
+    result = to_pandas(features.split_dataset(spark, awkward))
+    described = ["row_id", *sorted([*ITEM_MEASURES, "customer_id", "item_category"]), UNIT_RATE]
+    assert_same(
+        result.drop(columns=["cluster", "split"]), stated(awkward, "item_model_input")[described]
+    )
+    for _, own in result.groupby("cluster"):
+        assert abs((own.split == "test").sum() - len(own) / 5) < 2

@@ -14,7 +14,9 @@ START = datetime(2017, 1, 5)
 # Hours from the start of a week: crowded within weeks, on their edges, and far apart.
 HOURS = [0, 1, 2, 3, 4, 5, 6, 7, 100, 167, 168, 169, 336, 672, 673, 5000]
 histories = st.lists(
-    st.tuples(st.sampled_from("aab"), st.sampled_from(HOURS), st.integers(-9, 9)), min_size=20, max_size=60
+    st.tuples(st.sampled_from("aab"), st.sampled_from(HOURS), st.integers(-9, 9)),
+    min_size=20,
+    max_size=60,
 )
 few_examples = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 
@@ -71,7 +73,9 @@ def test_lags_need_at_least_one_period(three_visits):
 @few_examples
 @given(histories)
 def test_lags_cross_week_boundaries(spark, history):
-    rows = sorted(lags.lag_by_visit(as_lines(spark, history), ["key"], ["loss"], periods=3).collect())
+    rows = sorted(
+        lags.lag_by_visit(as_lines(spark, history), ["key"], ["loss"], periods=3).collect()
+    )
     for period in (1, 2, 3):
         expected = [mean_before(history, key, hour, period) for key, hour, _ in history]
         assert [row[f"loss_lag{period}"] for row in rows] == pytest.approx(expected)
@@ -85,18 +89,21 @@ def test_a_calendar_lag_counts_a_visit_at_exactly_that_distance(spark, history):
     assert values(lagged, "lag_7d") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("hours", [(9000,), (-1, 2000, 9000, *HOURS)])
 @few_examples
 @given(histories)
-def test_planned_lines_see_only_strictly_earlier_visits(spark, history):
-    asked = [(key, hour, 0) for key in "abc" for hour in (-1, 2000, 9000, *HOURS)]
-    known = lags.lag_history(as_lines(spark, history), ["key"], ["loss"])
-    rows = sorted(lags.lag_from_history(as_lines(spark, asked), known, ["key"]).collect())
+def test_planned_lines_see_only_strictly_earlier_visits(spark, hours, history):
+    asked = [(key, hour, 0) for key in "abc" for hour in hours]
+    known = lags.visit_means(as_lines(spark, history), ["key"], ["loss"])
+    rows = sorted(lags.lag_from_history(as_lines(spark, asked), known, ["key"], ["loss"]).collect())
     for period in (1, 2):
         expected = [mean_before(history, key, hour, period) for key, hour, _ in asked]
         assert [row[f"loss_lag{period}"] for row in rows] == pytest.approx(expected)
 
 
 def test_visits_are_numbered_across_weeks(spark):
-    numbered = with_visit_number(as_lines(spark, [("a", hour, 0) for hour in HOURS] + [("b", 3, 0)]), ["key"])
+    numbered = with_visit_number(
+        as_lines(spark, [("a", hour, 0) for hour in HOURS] + [("b", 3, 0)]), ["key"]
+    )
     assert values(numbered, "visit_number") == [*range(1, len(HOURS) + 1), 1]
     assert values(numbered, "visits") == [len(HOURS)] * len(HOURS) + [1]

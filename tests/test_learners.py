@@ -25,50 +25,75 @@ def block():
 
 def grown_by_trying_every_cut(block, weights, max_depth, min_leaf_rows, max_leaves):
     def error(rows):
-        return weights[rows] @ (block.target[rows] - np.average(block.target[rows], weights=weights[rows])) ** 2
+        return (
+            weights[rows]
+            @ (block.target[rows] - np.average(block.target[rows], weights=weights[rows])) ** 2
+        )
 
     def best_cut(rows, depth):
-        halves = [(rows[column <= at], rows[column > at]) for column in block.features[rows].T for at in set(column)]
-        halves = [pair for pair in halves if min(map(len, pair)) >= min_leaf_rows and depth < max_depth]
+        halves = [
+            (rows[column <= at], rows[column > at])
+            for column in block.features[rows].T
+            for at in set(column)
+        ]
+        halves = [
+            pair for pair in halves if min(map(len, pair)) >= min_leaf_rows and depth < max_depth
+        ]
         cuts = ((error(rows) - error(left) - error(right), left, right) for left, right in halves)
         return (*max(cuts, key=lambda cut: cut[0], default=(0, None, None)), rows, depth)
 
     leaves = [best_cut(np.flatnonzero(weights), 0)]
     while len(leaves) < max_leaves and leaves[-1][0] > 0:
         _, left, right, _, depth = leaves.pop()
-        leaves = sorted([*leaves, best_cut(left, depth + 1), best_cut(right, depth + 1)], key=lambda leaf: leaf[0])
+        leaves = sorted(
+            [*leaves, best_cut(left, depth + 1), best_cut(right, depth + 1)],
+            key=lambda leaf: leaf[0],
+        )
     fitted = np.zeros(len(block))
     for *_, rows, _ in leaves:
         fitted[rows] = np.average(block.target[rows], weights=weights[rows])
     return fitted
 
 
-@pytest.mark.parametrize(("depth", "leaf_rows", "leaves"), [(0, 1, 0), (4, 1, 0), (0, 10, 0), (0, 5, 9), (3, 5, 6)])
+@pytest.mark.parametrize(
+    ("depth", "leaf_rows", "leaves"), [(0, 1, 0), (4, 1, 0), (0, 10, 0), (0, 5, 9), (3, 5, 6)]
+)
 def test_trees_match_a_search_of_every_cut(block, depth, leaf_rows, leaves):
     rng = np.random.default_rng(0)
     weights = rng.poisson(1, (2, len(block)))
     trees = TreeGrower(block.features, rng).grow(block.target, weights, 3, 0, leaf_rows)
     trees = trees.cut_back(trees.splits_within(depth, leaves))
     for found, own in zip(trees.value[trees.leaves(block.features)], weights):
-        expected = grown_by_trying_every_cut(block, own, depth or np.inf, leaf_rows, leaves or np.inf)
+        expected = grown_by_trying_every_cut(
+            block, own, depth or np.inf, leaf_rows, leaves or np.inf
+        )
         np.testing.assert_allclose(found[own > 0], expected[own > 0])
 
 
 def test_a_node_that_draws_only_constant_features_still_splits(block):
     padded = np.column_stack([np.zeros((len(block), 20)), block.features[:, :1]])
-    forest = Forest(trees=20, max_features=1, max_depth=1).fit_block(replace(block, features=padded))
+    forest = Forest(trees=20, max_features=1, max_depth=1).fit_block(
+        replace(block, features=padded)
+    )
     assert set(forest.feature[:20]) == {20}
     assert forest.importances(21).tolist() == [0] * 20 + [1]
 
 
 def test_one_large_forest_predicts_for_its_smaller_variants(block):
-    variants = [Forest(trees, 2, depth, 2, leaves) for trees in (2, 6) for depth in (0, 3) for leaves in (0, 5)]
+    variants = [
+        Forest(trees, 2, depth, 2, leaves)
+        for trees in (2, 6)
+        for depth in (0, 3)
+        for leaves in (0, 5)
+    ]
     ((largest, members),) = Forest.share_fits(variants).items()
     assert (largest, members) == (Forest(6, 2, 0, 2, 0), variants)
     model = largest.fit_block(block)
     for variant, found in zip(variants, largest.predict_variants(model, variants, block.features)):
         cut = model.cut_back(model.splits_within(variant.max_depth, variant.max_leaves))
-        np.testing.assert_allclose(found, cut.value[cut.leaves(block.features)][: variant.trees].mean(axis=0))
+        np.testing.assert_allclose(
+            found, cut.value[cut.leaves(block.features)][: variant.trees].mean(axis=0)
+        )
     assert (variants[-1].fit_block(block).feature == LEAF).sum() == 6 * 5
 
 
@@ -76,14 +101,19 @@ def test_a_long_boosting_run_predicts_for_the_shorter_ones(block):
     variants = [Boosting(trees=3), Boosting(trees=9)]
     ((longest, _),) = Boosting.share_fits(variants).items()
     found = longest.predict_variants(longest.fit_block(block), variants, block.features)
-    np.testing.assert_allclose(found, [v.fit_block(block).predict(block.features) for v in variants])
+    np.testing.assert_allclose(
+        found, [v.fit_block(block).predict(block.features) for v in variants]
+    )
 
 
 def test_an_unlimited_forest_stays_bounded_on_a_huge_segment():
     rows = 10**12
     settings = Forest(trees=300, max_depth=0, min_leaf_rows=1)._for_mllib(rows, 30)
     assert 300 * rows / settings["minInstancesPerNode"] <= MAX_FOREST_LEAVES
-    assert Forest(trees=300, max_depth=10, min_leaf_rows=1)._for_mllib(rows, 30)["minInstancesPerNode"] == 1
+    assert (
+        Forest(trees=300, max_depth=10, min_leaf_rows=1)._for_mllib(rows, 30)["minInstancesPerNode"]
+        == 1
+    )
 
 
 def test_full_grids_have_all_their_points_and_forests_share_fifteen_fits():
@@ -104,7 +134,9 @@ def test_network_gradient_matches_finite_differences(activation):
         return (((moved.signals(features)[-1][:, 0] - scores) ** 2).sum() + penalty) / 14
 
     nudges = 1e-6 * np.eye(len(network.weights))
-    slopes = [(loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-6 for nudge in nudges]
+    slopes = [
+        (loss(network.weights + nudge) - loss(network.weights - nudge)) / 2e-6 for nudge in nudges
+    ]
     np.testing.assert_allclose(network.gradient(features, scores, 0.3), slopes, atol=1e-6)
 
 

@@ -30,7 +30,9 @@ def largest_task_share(result):
 
 @pytest.mark.parametrize("how", ["left", "left_semi"])
 def test_a_hot_key_and_null_keys_are_spread_over_the_join(spark, configured, how):
-    facts = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    facts = spark.range(30_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
     lookup = spark.range(15_000).selectExpr("id AS key", "-id AS value")
     with configured(NO_BROADCAST):
         joined = attach(facts, lookup, ["key"], "id", how)
@@ -39,13 +41,17 @@ def test_a_hot_key_and_null_keys_are_spread_over_the_join(spark, configured, how
 
 
 def test_a_small_lookup_is_broadcast_and_the_facts_stay_put(spark):
-    joined = attach(spark.range(100).withColumn("key", F.lit(1)), spark.range(5).toDF("key"), ["key"], "id")
+    joined = attach(
+        spark.range(100).withColumn("key", F.lit(1)), spark.range(5).toDF("key"), ["key"], "id"
+    )
     assert "BroadcastExchange" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
 
 
 def test_a_long_history_is_spread_over_the_lag_windows(spark, configured):
     visits = spark.range(30_000).selectExpr(
-        "'one chain' AS key", "TIMESTAMP_NTZ '2017-01-01' + id * INTERVAL 30 MINUTES AS visit_date", "id"
+        "'one chain' AS key",
+        "TIMESTAMP_NTZ '2017-01-01' + id * INTERVAL 30 MINUTES AS visit_date",
+        "id",
     )
     with configured(NO_BROADCAST):
         lagged = with_previous_visits(visits, ["key"], ["id"], 2)
@@ -70,7 +76,9 @@ def test_a_visit_with_very_many_lines_is_split_when_lags_are_joined_back(spark,
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark):
-    plan = plan_of(top_rows(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], 12, "n"))
+    plan = plan_of(
+        top_rows(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], 12, "n")
+    )
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*12, Partial", plan)
 
 
@@ -88,7 +96,9 @@ def test_linear_models_score_in_the_jvm_without_a_shuffle(spark, awkward):
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
-@pytest.mark.parametrize("name", ["forecast_input", "lag_positional", "planned_item_features", "stream_store_state"])
+@pytest.mark.parametrize(
+    "name", ["forecast_input", "lag_positional", "planned_item_features", "stream_store_state"]
+)
 def test_results_hold_without_broadcasts_or_ansi_mode(spark, awkward, configured, name):
     with configured(NO_BROADCAST | {"spark.sql.ansi.enabled": "false"}):
         assert_same(all_jobs()[name](spark, awkward), stated(awkward, name))

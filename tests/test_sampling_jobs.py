@@ -14,13 +14,19 @@ def test_a_tenth_of_the_stores_is_written_whole(spark, data_dir, tmp_path):
 
     raw, written = (spark.read.parquet(f"{d}/visit_items.parquet") for d in (data_dir, tmp_path))
     assert written.schema == raw.schema
-    assert_same(written, raw.where(F.col("address1").isin(*stores.address1[stores.sampled])), ["row_id"])
+    assert_same(
+        written, raw.where(F.col("address1").isin(*stores.address1[stores.sampled])), ["row_id"]
+    )
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
     lines = stated(data_dir, "clean_visits")
-    levels = pd.concat([lines.assign(level="category"), lines.assign(level="all", item_category="all")])
-    result = to_pandas(quality.approx_distinct_counts(spark, data_dir)).set_index(["level", "item_category"])
+    levels = pd.concat(
+        [lines.assign(level="category"), lines.assign(level="all", item_category="all")]
+    )
+    result = to_pandas(
+        quality.approx_distinct_counts(spark, data_dir)
+    ).set_index(["level", "item_category"])
     keys = {
         "stores": ["address1"],
         "zips": ["zip_code"],
@@ -39,7 +45,8 @@ def test_repeating_or_moving_rows_changes_no_large_estimate(spark):
     rows = spark.range(200_000, numPartitions=1).selectExpr("string(id % 2) AS kind", "id")
     repeated = rows.union(rows.where("id % 3 = 0")).repartition(7)
     once, again = (
-        to_pandas(estimate_distinct(frame, "kind", "kind", {"ids": ["id"]})) for frame in (rows, repeated)
+        to_pandas(estimate_distinct(frame, "kind", "kind", {"ids": ["id"]}))
+        for frame in (rows, repeated)
     )
     assert_same(once.drop(columns="row_count"), again.drop(columns="row_count"), tolerance=0)
     assert (once.ids / once.row_count).between(0.95, 1.05).all()

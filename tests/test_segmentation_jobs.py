@@ -41,8 +41,11 @@ def test_saved_store_table_is_reused_or_replaced_on_request(spark, awkward, tmp_
 def test_segment_profile_holds_the_clusters_means(spark, data_dir, clustered):
     result = segmentation.segment_profile(spark, data_dir)
     groups = clustered.groupby("cluster")
+    line_share = (
+        stated(data_dir, "enrich_visits").address1.map(clustered.cluster).value_counts(True)
+    )
     expected = groups.mean(numeric_only=True).assign(
-        stores=groups.size(), store_share=groups.size() / len(clustered)
+        stores=groups.size(), store_share=groups.size() / len(clustered), line_share=line_share
     )
     assert_same(result, expected.reset_index()[result.columns])
 
@@ -64,7 +67,9 @@ def test_sweep_reports_what_its_written_labels_give(spark, data_dir, tmp_path):
 def test_silhouette_estimate_is_near_the_exact_means(spark, data_dir):
     exact = stated(data_dir, "site_type_silhouette")
     levels = pd.concat([exact.assign(level="segment"), exact.assign(level="all", site_type="all")])
-    expected = levels.groupby(["level", "site_type"]).silhouette.agg(stores="size", silhouette="mean")
+    expected = levels.groupby(["level", "site_type"]).silhouette.agg(
+        stores="size", silhouette="mean"
+    )
     assert_same(segmentation.approx_silhouette(spark, data_dir), expected.reset_index())
 
 

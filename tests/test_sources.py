@@ -16,7 +16,11 @@ def test_absent_and_mistyped_columns_are_named(spark):
 
 def test_narrower_numbers_are_widened_and_extra_columns_kept(spark):
     source = spark.range(1).selectExpr("int(id) AS zip", "id AS unemp_rate", "'x' AS note")
-    assert conform(source, "unemployment").dtypes == [("zip", "bigint"), ("unemp_rate", "double"), ("note", "string")]
+    assert conform(source, "unemployment").dtypes == [
+        ("zip", "bigint"),
+        ("unemp_rate", "double"),
+        ("note", "string"),
+    ]
 
 
 def test_stages_lie_in_the_shared_folder(spark):
@@ -24,6 +28,15 @@ def test_stages_lie_in_the_shared_folder(spark):
     assert files and all(folders.shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = folders.scratch_folder(spark)
+    with folders.scratch_scope():
+        inside, lasting = folders.scratch_folder(spark), folders.scratch_folder(spark, scoped=False)
+    assert [
+        folders.exists(spark, made) for made in (before, inside, lasting)
+    ] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
@@ -47,10 +60,14 @@ def test_a_failed_write_leaves_the_last_version_in_place(spark, tmp_path):
     table = str(tmp_path)
     storage.publish(spark.range(1), table)
     with pytest.raises(Exception, match="broken"):
-        storage.publish(spark.range(5).selectExpr("if(id = 4, raise_error('broken'), id) AS id"), table)
+        storage.publish(
+            spark.range(5).selectExpr("if(id = 4, raise_error('broken'), id) AS id"), table
+        )
     assert storage.read_latest(spark, table).count() == 1
     storage.publish(spark.range(3), table)
-    assert (storage.versions(spark, table), storage.read_latest(spark, table).count()) == ([0, 1], 3)
+    assert (
+        storage.versions(spark, table), storage.read_latest(spark, table).count()
+    ) == ([0, 1], 3)
 
 
 def test_only_a_missing_table_is_computed_anew(spark, tmp_path):

@@ -11,7 +11,9 @@ from tests.support import frame, to_pandas, values
 
 def test_a_row_on_the_split_date_is_held_out(spark):
     dates = [datetime(2017, 11, 30, 23, 59, 59), datetime(2017, 12, 1), None]
-    rows = splits.split_by_time(frame(spark, row_id=[0, 1, 2], visit_date=dates), datetime(2017, 12, 1))
+    rows = splits.split_by_time(
+        frame(spark, row_id=[0, 1, 2], visit_date=dates), datetime(2017, 12, 1)
+    )
     assert values(rows, "split") == ["train", "test", None]
 
 
@@ -33,7 +35,9 @@ def test_stratified_split_follows_the_seed_and_not_the_row_order(spark):
     )
 
     def held_out(source, seed):
-        return set(splits.held_out_rows(splits.split_stratified(source, "kind", seed=seed)).collect())
+        return set(
+            splits.held_out_rows(splits.split_stratified(source, "kind", seed=seed)).collect()
+        )
 
     chosen = held_out(rows, 1)
     assert np.bincount([row.kind for row in chosen]).tolist() == [1000, 1000]
@@ -72,7 +76,9 @@ def test_rows_are_numbered_across_slices(spark, configured):
     rows = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, id) AS hot")
     with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = to_pandas(with_index(rows, ["hot", F.desc("id")]))
-    assert numbered.sort_values(["hot", "id"], ascending=[True, False])["index"].tolist() == list(range(5000))
+    assert numbered.sort_values(
+        ["hot", "id"], ascending=[True, False]
+    )["index"].tolist() == list(range(5000))
 
 
 def test_the_target_cannot_be_a_feature(spark):

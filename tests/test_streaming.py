@@ -40,11 +40,15 @@ def fail_at(monkeypatch, batch, after_writing):
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
-def test_store_state_survives_late_rows_and_a_failure(spark, awkward, tmp_path, monkeypatch, after_writing):
+def test_store_state_survives_late_rows_and_a_failure(
+    spark, awkward, tmp_path, monkeypatch, after_writing
+):
     arrivals = Arrivals(awkward, tmp_path / "in", "visit_items")
 
     def run():
-        return streams.stream_store_state(spark, arrivals.data_dir, files_per_batch=1, output_dir=f"{tmp_path}/out")
+        return streams.stream_store_state(
+            spark, arrivals.data_dir, files_per_batch=1, output_dir=f"{tmp_path}/out"
+        )
 
     arrivals.deliver(600)
     arrivals.deliver(600)
@@ -63,14 +67,18 @@ def test_a_batch_writes_only_changed_stores_until_the_table_is_compacted(spark,
         lines = stream_table(spark, arrivals.data_dir, "visit_items")
         table.maintain(lines, f"{tmp_path}/checkpoint").awaitTermination()
 
-    sizes = [spark.read.parquet(version_path(table.path, n)).count() for n in versions(spark, table.path)]
+    sizes = [
+        spark.read.parquet(version_path(table.path, n)).count() for n in versions(spark, table.path)
+    ]
     assert sizes[1] <= 2 and sizes[3] >= sizes[0] > 30
     assert_same(table.read(spark), stated(awkward, "stream_store_state"))
     with pytest.raises(ValueError, match="another checkpoint"):
         table.maintain(lines, f"{tmp_path}/other_checkpoint")
 
 
-def test_scoring_resumes_from_saved_models_without_doubling_a_row(spark, awkward, tmp_path, monkeypatch):
+def test_scoring_resumes_from_saved_models_without_doubling_a_row(
+    spark, awkward, tmp_path, monkeypatch
+):
     arrivals = Arrivals(awkward, tmp_path / "in", "planned_items")
 
     def run():
