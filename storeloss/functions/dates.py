@@ -30,8 +30,10 @@ def parse_timestamp(column: str) -> Column:
     text = quoted(column)
     # A text that keeps its early slash, because it fits neither form, fails the cast.
     year_first = f"""CASE
-        WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN if(octet_length({text}) > 19, left({text}, 19), {text})
-        WHEN contains(left({text}, 3), '/') THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
+        WHEN {text} RLIKE r'{_YEAR_FIRST}'
+            THEN if(octet_length({text}) > 19, left({text}, 19), {text})
+        WHEN contains(left({text}, 3), '/')
+            THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
     END"""
     return F.expr(f"try_cast({year_first} AS timestamp_ntz)")
 

@@ -44,7 +44,7 @@ class FeatureSpace:
         return F.concat(self.scaler.vector(), *(levels.vector() for levels in self.levels))
 
     def weighted_sum(self, weights: str) -> Column:
-        """The features times the entries of an array column, added up without building the vector."""
+        """The features times the entries of an array column, summed without building a vector."""
         measures = self.scaler.measures
         terms = (
             f"{self.scaler.z_score_sql(m)} * get({weights}, {n})" for n, m in enumerate(measures)

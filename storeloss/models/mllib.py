@@ -15,9 +15,6 @@ from storeloss.models.trees import LEAF, Trees
 from storeloss.session import concurrently
 from storeloss.sources import folders
 
-# The deepest tree that MLlib grows.
-MAX_DEPTH = 30
-
 _BINS = 64
 
 
@@ -39,11 +36,9 @@ def fit_with_mllib(
         spark.sparkContext.setCheckpointDir(folders.shared_root(spark))
 
     def grow(fit: Fit) -> Trees:
-        rows = vectors.where(f"segment = {fit.segment}")
-        if fit.held_out is not None:
-            rows = rows.where(f"fold != {fit.held_out}")
-        learner = getattr(regression, estimator)(labelCol="target", maxBins=_BINS, **settings[fit])
-        model, saved = learner.fit(rows), f"{folders.scratch_folder(spark)}/model"
+        learner = getattr(regression, estimator)(labelCol="target", maxBins=_BINS)
+        model = learner.setParams(**settings[fit]).fit(fit.select(vectors))
+        saved = f"{folders.scratch_folder(spark)}/model"
         model.save(saved)
         return _read_trees(spark, saved, np.array(model.treeWeights))
 

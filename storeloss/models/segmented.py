@@ -86,7 +86,7 @@ class SegmentModels:
         return rows.select("*", evaluated_once({"predicted": estimate})).drop("_weights")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write a table with one row per model, and the feature space beside it. No code is saved."""
+        """Write a table with one row of plain arrays per model, and the feature space."""
         rows = [(json.dumps(k), type(m).__name__, _to_bytes(m)) for k, m in self.models.items()]
         table = local_table(spark, rows, "label string, kind string, parameters binary")
         table.write.parquet(f"{path}/models")
@@ -118,7 +118,7 @@ def fit_per_segment(
         raise ValueError(f"No learner is given for segments {unserved}.")
     fits = [Fit(learners[label], number) for number, label in enumerate(data.labels)]
 
-    models = run_fits(data, fits, of_small=lambda fit, model, block: model, of_large=dict)
+    models = run_fits(data, fits, lambda fit, block: fit.learner.fit_block(block), dict)
     return SegmentModels(
         data.segment, data.space, {data.labels[f.segment]: models[f] for f in fits}
     )
@@ -127,26 +127,23 @@ def fit_per_segment(
 def run_fits(
     data: TrainingSet,
     fits: Sequence[Fit],
-    of_small: Callable[[Fit, Model, Block], T],
-    of_large: Callable[[dict[Fit, Model]], dict[Fit, T]],
+    in_task: Callable[[Fit, Block], T],
+    of_models: Callable[[dict[Fit, Model]], dict[Fit, T]],
 ) -> dict[Fit, T]:
-    """Train all the fits, and return what the two functions make of their models.
+    """Run all the fits side by side, each in the way that suits it, and return their outcomes.
 
-    ``of_small`` runs in the task that trained a model, with all the rows of its segment at hand.
-    ``of_large`` gets the distributed fits' models, as many at a time as their learner can hold.
+    ``in_task`` does a fit that runs on a block. ``of_models`` gets the models of the distributed
+    fits, as many at a time as their kind of learner can hold.
     """
     small, large = [], defaultdict(list)
     for fit in fits:
         (small if data.trains_in_task(fit) else large[type(fit.learner)]).append(fit)
 
-    def train_block(fit: Fit, block: Block):
-        yield fit, of_small(fit, fit.learner.fit_block(block.without(fit.held_out)), block)
-
     def train_in_turns(kind: type[Learner]) -> dict[Fit, T]:
         turns = batched(large[kind], kind.fits_at_once)
-        return reduce(or_, (of_large(kind.fit_distributed(data, turn)) for turn in turns))
+        return reduce(or_, (of_models(kind.fit_distributed(data, turn)) for turn in turns))
 
-    work = [partial(data.map_blocks, small, train_block)]
+    work = [partial(data.map_blocks, small, lambda fit, block: [(fit, in_task(fit, block))])]
     work += [partial(train_in_turns, kind) for kind in large]
     return reduce(or_, concurrently(data.spark, work))
 
@@ -154,7 +151,7 @@ def run_fits(
 def predict_by_segment(
     models: Sequence[Model], numbers: np.ndarray, features: np.ndarray
 ) -> np.ndarray:
-    """Score each row with the model of its number; NaN without a model or with a missing feature."""
+    """Score each row with the model of its number; NaN if it lacks a model or a feature."""
     estimates = np.full(len(numbers), np.nan)
     numbers = np.where(np.isfinite(features).all(axis=1), numbers, -1)
     for number in np.unique(numbers[numbers >= 0]):

@@ -47,7 +47,7 @@ class Task:
     def fit(
         self, rows: DataFrame, segment: str, learners: Learner | Mapping[Hashable, Learner]
     ) -> SegmentModels:
-        """Learn scaling and levels from all the stored ``rows``, and a model from each segment's."""
+        """Learn scaling and levels from all the stored ``rows``, and a model per segment."""
         with self._training_set(rows, segment, lambda: rows) as data:
             return fit_per_segment(data, learners)
 

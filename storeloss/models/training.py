@@ -10,7 +10,7 @@ import pickle
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import accumulate
 from math import ceil
@@ -52,11 +52,12 @@ class Model(Protocol):
 
 @dataclass(frozen=True, eq=False)
 class Block:
-    """Some rows of one segment."""
+    """Some rows of one segment. ``number`` tells a segment's packed blocks apart."""
 
     features: np.ndarray
     target: np.ndarray
     fold: np.ndarray
+    number: int = 0
 
     @classmethod
     def of(cls, rows: pa.Table | pa.RecordBatch, precision: type = np.float64) -> Self:
@@ -67,7 +68,7 @@ class Block:
         return len(self.target)
 
     def __getitem__(self, rows) -> Self:
-        return Block(self.features[rows], self.target[rows], self.fold[rows])
+        return Block(self.features[rows], self.target[rows], self.fold[rows], self.number)
 
     def without(self, fold: int | None) -> Self:
         """The rows outside a fold."""
@@ -82,6 +83,11 @@ class Fit:
     segment: int
     held_out: int | None = None
 
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The training rows of this fit."""
+        own = rows.where(f"segment = {self.segment}")
+        return own if self.held_out is None else own.where(f"fold != {self.held_out}")
+
 
 class Learner(ABC):
     """The settings of a regression method, as a frozen dataclass, and how to fit it."""
@@ -113,6 +119,17 @@ class BlockLearner(Learner):
     def fit_block(self, block: Block) -> Model:
         """Train on the rows of one block, which come in random order."""
 
+    def try_variants(
+        self, block: Block, variants: Sequence[Self], features: np.ndarray
+    ) -> list[np.ndarray]:
+        """:meth:`predict_variants` with a model of the block that is not needed afterwards."""
+        return self.predict_variants(self.fit_block(block), variants, features)
+
+    @property
+    def validates_per_block(self) -> bool:
+        """Whether cross-validation treats each block of a large segment on its own."""
+        return False
+
 
 class TrainingSet:
     """Encoded rows by segment and, if they have a ``fold`` column, by fold. A context manager.
@@ -156,15 +173,18 @@ class TrainingSet:
             frame.unpersist()
 
     def cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A form of the rows that many fits read. It keeps its lineage, so lost parts are rebuilt."""
+        """A form of the rows that many fits read. Lost parts are rebuilt from its lineage."""
         with self._caching:
             if name not in self._cached:
                 self._cached[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
         return self._cached[name]
 
     def trains_in_task(self, fit: Fit) -> bool:
-        """Whether the fit goes to :meth:`BlockLearner.fit_block`."""
-        return isinstance(fit.learner, BlockLearner) and self.block_counts[fit.segment] == 1
+        """Whether the fit runs on a block at a time, and not by ``fit_distributed``."""
+        if not isinstance(fit.learner, BlockLearner):
+            return False
+        by_block = fit.held_out is not None and fit.learner.validates_per_block
+        return by_block or self.block_counts[fit.segment] == 1
 
     def target_moments(self, fit: Fit) -> Moments:
         """Count, mean and scatter of the target over the fit's training rows."""
@@ -235,21 +255,19 @@ class TrainingSet:
             return copies
         tasks = [blocks * count for blocks, count in zip(self.block_counts, lanes)]
         first_task = _by_segment([0, *accumulate(tasks)])
-        return self._dealt(
-            copies, first_task + F.col("block") * _by_segment(lanes) + F.col("lane"), sum(tasks)
-        )
+        number = first_task + F.col("block") * _by_segment(lanes) + F.col("lane")
+        return self._dealt(copies, number, sum(tasks))
 
     def _packed_blocks(self) -> DataFrame:
         ship_package(self.spark)
         rows = self.rows.withColumn("block", F.pmod("draw", _by_segment(self.block_counts)))
         number = _by_segment([0, *accumulate(self.block_counts)]) + F.col("block")
-        blocks = self._dealt(rows, number, sum(self.block_counts)).groupBy(
-            "task", "segment", "block"
-        )
+        dealt = self._dealt(rows, number, sum(self.block_counts))
+        blocks = dealt.groupBy("task", "segment", "block")
         return blocks.applyInArrow(_pack, "segment int, block long, rows binary")
 
     def _dealt(self, frame: DataFrame, number: Column, count: int) -> DataFrame:
-        """Deal ``count`` numbered pieces of work evenly over tasks; a hash would leave some idle."""
+        """Deal ``count`` numbered pieces of work evenly over tasks, as a hash would not."""
         tasks = min(count, max(shuffle_width(self.spark), 8 * task_slots(self.spark)))
         return frame.withColumn("task", (number % tasks).cast("int")).repartitionById(tasks, "task")
 
@@ -268,11 +286,8 @@ def take_census(rows: DataFrame, target: str, segment: str | None) -> Census:
 
 
 def _label_and_fold(rows: DataFrame, segment: str | None) -> tuple[Column, Column]:
-    only_one = F.lit(0)
-    return (
-        F.col(segment) if segment else only_one,
-        F.col("fold") if "fold" in rows.columns else only_one,
-    )
+    label = F.col(segment) if segment else F.lit(0)
+    return label, F.col("fold") if "fold" in rows.columns else F.lit(0)
 
 
 def _by_segment(values: Sequence, data_type: str = "long") -> Column:
@@ -281,6 +296,6 @@ def _by_segment(values: Sequence, data_type: str = "long") -> Column:
 
 def _pack(rows: pa.Table) -> pa.Table:
     block = Block.of(rows, np.float32)[np.argsort(rows["draw"].to_numpy())]
-    return (
-        rows.select(["segment", "block"]).slice(0, 1).append_column("rows", [[pickle.dumps(block)]])
-    )
+    key = rows.select(["segment", "block"]).slice(0, 1)
+    block = replace(block, number=key["block"][0].as_py())
+    return key.append_column("rows", [[pickle.dumps(block)]])

@@ -6,15 +6,19 @@ add up.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
+from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from storeloss.models.segmented import SegmentModels, fit_per_segment, run_fits
 from storeloss.models.training import Block, Fit, Learner, Model, TrainingSet
 from storeloss.operators.scaling import CONSTANT_BELOW
+from storeloss.sources.local import local_table
 
 
 @dataclass(frozen=True)
@@ -28,7 +32,7 @@ class FoldScore:
 
 @dataclass(frozen=True)
 class Search:
-    """Per segment: its rows, each setting's mean R squared, the best setting, and that one refitted.
+    """Per segment: its rows, each setting's mean R squared, and the best setting, refitted.
 
     A score is None if training diverged.
     """
@@ -38,11 +42,32 @@ class Search:
     best: dict[Hashable, Learner]
     models: SegmentModels
 
-    def results(self) -> Iterable[tuple[Hashable, Learner, float | None, bool]]:
-        """Segment, setting, score and whether it is the segment's best, for every pair."""
-        for label, scores in self.scores.items():
-            for learner, score in scores.items():
-                yield label, learner, score, learner == self.best[label]
+    def report(
+        self, spark: SparkSession, columns: str, describe: Callable[[Learner], Sequence]
+    ) -> DataFrame:
+        """One row per segment and setting, ending in ``train_rows``, ``mean_r2`` and ``best``.
+
+        ``columns`` declares the first ones: the segment, and what ``describe`` says of a setting.
+        """
+        rows = [
+            (label, *describe(learner), self.sizes[label], score, learner == self.best[label])
+            for label, scores in self.scores.items()
+            for learner, score in scores.items()
+        ]
+        return local_table(
+            spark, rows, f"{columns}, train_rows bigint, mean_r2 double, best boolean"
+        )
+
+
+class FamilyBest(NamedTuple):
+    """A family's best setting for a segment, whose ``weight`` is its share of the rows."""
+
+    segment: Hashable
+    family: str
+    settings: str
+    train_rows: int
+    weight: float
+    mean_r2: float | None
 
 
 def grid(base: Learner, **choices: Sequence) -> list[Learner]:
@@ -62,6 +87,26 @@ def grid_search(data: TrainingSet, learners: Sequence[Learner]) -> Search:
     return Search(dict(zip(data.labels, data.sizes)), scores, best, fit_per_segment(data, best))
 
 
+def best_of_families(data: TrainingSet, grids: Mapping[str, Sequence[Learner]]) -> list[FamilyBest]:
+    """Cross-validate all the families' settings together, and keep each one's best per segment."""
+    validated = cross_validate(data, list(chain(*grids.values())))
+    results = []
+    for (label, by_learner), size in zip(validated.items(), data.sizes):
+        weight = size / sum(data.sizes)
+        for family, learners in grids.items():
+            scores = {learner: mean_r2(by_learner[learner]) for learner in learners}
+            best = highest_scoring(scores)
+            results.append(FamilyBest(label, family, repr(best), size, weight, scores[best]))
+    return results
+
+
+def family_score(results: Sequence[FamilyBest], family: str) -> float | None:
+    """The weighted mean of a family's best scores; None if it has none, or lacks one."""
+    scores = [result.mean_r2 for result in results if result.family == family]
+    weights = [result.weight for result in results if result.family == family]
+    return fmean(scores, weights) if scores and None not in scores else None
+
+
 def mean_r2(folds: Sequence[FoldScore]) -> float | None:
     """The plain mean of the folds' R squared; None if it is not finite."""
     mean = float(np.mean([fold.r2 for fold in folds]))
@@ -90,8 +135,10 @@ def cross_validate(
         for fold in folds
     ]
 
-    def score_in_task(fit: Fit, model: Model, block: Block) -> np.ndarray:
-        return _error_sums(fit, model, variants, block[block.fold == fit.held_out])
+    def score_in_task(fit: Fit, block: Block) -> np.ndarray:
+        seen, unseen = block.without(fit.held_out), block[block.fold == fit.held_out]
+        predictions = fit.learner.try_variants(seen, variants[fit.learner], unseen.features)
+        return _error_sums(predictions, unseen.target)
 
     errors = run_fits(
         data, fits, score_in_task, lambda models: _score_held_out(data, models, variants)
@@ -117,15 +164,15 @@ def _score_held_out(data: TrainingSet, models: dict[Fit, Model], variants: dict)
 
     def score(segment: int, fold: int, block: Block):
         for fit, model in shared.value.get((segment, fold), {}).items():
-            yield fit, _error_sums(fit, model, variants, block)
+            predictions = fit.learner.predict_variants(model, variants[fit.learner], block.features)
+            yield fit, _error_sums(predictions, block.target)
 
     errors = data.scan(score)
     shared.destroy()
     return errors
 
 
-def _error_sums(fit: Fit, model: Model, variants: dict, block: Block) -> np.ndarray:
-    """The sums of absolute and of squared errors, with one row per variant of the fit."""
-    predictions = fit.learner.predict_variants(model, variants[fit.learner], block.features)
-    errors = np.array(predictions) - block.target
+def _error_sums(predictions: Sequence[np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The sums of absolute and of squared errors, with one row per set of predictions."""
+    errors = np.array(predictions) - target
     return np.column_stack([np.abs(errors).sum(axis=1), np.square(errors).sum(axis=1)])

@@ -183,7 +183,8 @@ def count_attrition(raw: DataFrame, figures: DataFrame, city_crime: DataFrame) -
     )
     clean_visits = counts.where("clean_rows > 0").select(*visit).distinct()
     unlagged = top_rows(clean_visits, [STORE, CATEGORY], [VISIT], LAG_PERIODS, "early")
-    report = counts.join(unlagged, visit, "left").groupBy(ACCOUNT).agg(
+    marked = counts.join(unlagged, visit, "left")
+    report = marked.groupBy(ACCOUNT).agg(
         *(F.sum(name).alias(name) for name in counts.drop(ACCOUNT, *visit).columns),
         F.expr("sum(if(early IS NULL, enriched_rows, 0)) AS item_model_rows"),
     )
@@ -191,7 +192,7 @@ def count_attrition(raw: DataFrame, figures: DataFrame, city_crime: DataFrame) -
 
 
 def screen_covariates(lines: DataFrame, covariates: Sequence[str], target: str) -> DataFrame:
-    """Per covariate: the lines and stores that have it, and its correlation with the target there."""
+    """Per covariate: the lines and stores that have it, and its correlation with the target."""
     pairs = lines.select(STORE, F.posexplode(F.array(*covariates)).alias("pos", "x"), target)
     pairs = pairs.withColumn("y", F.when(F.isnotnull("x"), F.col(target)))
     varied = "min(x) < max(x) AND min(y) < max(y)"

@@ -8,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storeloss.session import ship_package
 
@@ -38,7 +39,9 @@ def summarise(frame: DataFrame, partial: Callable[[pa.RecordBatch], Summaries])
     tasks = summaries.rdd.getNumPartitions()
     while tasks > FAN_IN:
         tasks = ceil(tasks / FAN_IN)
-        summaries = summaries.repartition(tasks).mapInArrow(of_summaries, "summary binary")
+        # By source task and not round robin, so that a retried task sends its rows the same way.
+        routed = summaries.withColumn("to", F.expr(f"int(spark_partition_id() DIV {FAN_IN})"))
+        summaries = routed.repartitionById(tasks, "to").mapInArrow(of_summaries, "summary binary")
     return _added_by_key(pickle.loads(row.summary) for row in summaries.collect())
 
 

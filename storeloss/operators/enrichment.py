@@ -55,7 +55,7 @@ def join_by_city(lines: DataFrame, city_crime: DataFrame) -> DataFrame:
     Nothing bounds the number of cities, so the planner broadcasts them only after its size check.
     """
     rates = city_crime.select("state", "city", finite_or_null("crime_rate").alias("crime_rate"))
-    return lines.join(rates, ["state", "city"], "left")
+    return lines.join(rates.distinct(), ["state", "city"], "left")
 
 
 def enrich_lines(
@@ -113,8 +113,14 @@ def impute_figures(
     sources = ("own", "prefix", "overall")
     source = F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("none"))
     return candidates.select(
-        zip_to_string(ZIP).alias(ZIP),
+        ZIP,
         "figure",
         F.coalesce(*sources).alias("value"),
         source.alias("source"),
     )
+
+
+def filled_figures(lines: DataFrame, figures: DataFrame) -> DataFrame:
+    """:func:`area_figures` for the zips of ``lines``, with the gaps imputed."""
+    by_zip = impute_figures(lines, figures).groupBy(ZIP)
+    return by_zip.pivot("figure", list(AREA_FIGURES)).max("value")

@@ -24,6 +24,7 @@ from storeloss.operators.history import with_previous_visits
 from storeloss.operators.joins import attach
 from storeloss.operators.lags import lag_by_visit, lag_from_history, visit_means
 from storeloss.operators.stores import all_lines_name
+from storeloss.sources.storage import stage
 
 LAG_PERIODS = 2
 _CATEGORY_KEYS = (STORE, CATEGORY)
@@ -64,14 +65,13 @@ def planned_rows(
     planned: DataFrame, history: DataFrame, figures: DataFrame, stores: DataFrame | None = None
 ) -> DataFrame:
     """Every raw planned line with the item measures; it is ``scorable`` if it has them all."""
-    rows = enrich_lines(parse_planned_lines(planned), figures, keep_incomplete=True)
-    added = []
+    rows, added = parse_planned_lines(planned), []
     if stores is not None:
-        rows = attach(rows, stores, [STORE], spread_by=PLAN_ID)
-        added = stores.drop(STORE).columns
+        rows, added = attach(rows, stores, [STORE], spread_by=PLAN_ID), stores.drop(STORE).columns
     rows = lag_from_history(
-        rows, history, _CATEGORY_KEYS, RATES, LAG_PERIODS, BY_CATEGORY, row_id=PLAN_ID
+        stage(rows), history, _CATEGORY_KEYS, RATES, LAG_PERIODS, BY_CATEGORY, row_id=PLAN_ID
     )
+    rows = enrich_lines(rows, figures, keep_incomplete=True)
     return rows.select(
         *(PLAN_ID, STORE, VISIT, ITEM, CATEGORY, ACCOUNT, ZIP, *added, *ITEM_MEASURES),
         all_present(rows, ITEM_MEASURES).alias("scorable"),

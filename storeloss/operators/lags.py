@@ -90,7 +90,7 @@ def lag_with_fallback(
 def lag_by_calendar(
     lines: DataFrame, keys: Sequence[str], value: str, days: Sequence[int], date: str = VISIT
 ) -> DataFrame:
-    """Add ``lag_date_Dd`` and ``lag_Dd``: the key's latest visit at least D days back, and its mean."""
+    """Add ``lag_date_Dd`` and ``lag_Dd``: date and mean of the last visit D or more days back."""
     visits = stage(visit_means(lines, keys, [value], date))
     probes = visits.select(*keys, date, F.explode(array_literal(days, "int")).alias("_days"))
     probes = probes.withColumn("_moment", F.col(date) - F.make_dt_interval("_days"))
@@ -140,9 +140,8 @@ def lag_positional(
         filled, own_visit = source <= F.col("_reach"), source <= F.col("_end")
         mean = F.when(own_visit, F.col("_mean"))
         for back in range(1, period + 1):
-            mean = mean.when(
-                source <= F.col(lag_name("_end", back)), F.col(lag_name("_mean", back))
-            )
+            end, earlier_mean = (F.col(lag_name(name, back)) for name in ("_end", "_mean"))
+            mean = mean.when(source <= end, earlier_mean)
         lags.append(F.when(filled, mean).alias(f"lag{period}"))
         leaks.append(filled & own_visit)
     own_columns = lines.drop("_line").columns

@@ -1,6 +1,6 @@
 """Exact positions in a sort order, without a window over a whole group.
 
-``row_number`` or ``ntile`` over a segment or a very large store would sort all its rows in one task.
+``row_number`` or ``ntile`` over a segment or a very large store would sort it all in one task.
 """
 
 from bisect import bisect_right

@@ -44,7 +44,8 @@ class Standardizer:
 
     def z_score_sql(self, name: str) -> str:
         """The measure's z-score as SQL text."""
-        return f"({quoted(name)} - {double_sql(self.means[name])}) * {double_sql(self.factor(name))}"
+        mean, factor = double_sql(self.means[name]), double_sql(self.factor(name))
+        return f"({quoted(name)} - {mean}) * {factor}"
 
     def vector(self, measures: Sequence[str] | None = None) -> Column:
         """The z-scores of the measures, by default of all, as an array."""
@@ -85,7 +86,7 @@ class SharedRange:
 
 @dataclass(frozen=True)
 class FeatureScaler:
-    """Z-scores for the measures and a shared range for the time features; either may be left out."""
+    """Z-scores for the measures and a shared range for the time features; either is optional."""
 
     steps: tuple[Standardizer | SharedRange, ...]
 

@@ -8,7 +8,8 @@ The estimates measure a random set of points of bounded size against all points,
 """
 
 from collections.abc import Sequence
-from math import ceil, isqrt
+from math import ceil, isqrt, prod
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,12 @@ _BLOCK_POINTS = 8_192
 _DISTANCES_AT_ONCE = 1 << 16
 
 
+class _Group(NamedTuple):
+    grouping: int
+    label: str
+    size: int
+
+
 class Silhouette:
     """Silhouettes of the ``point`` arrays of a stored table, under each of its ``groupings``.
 
@@ -43,11 +50,13 @@ class Silhouette:
         labels = [F.col(name).cast("string") for name in groupings]
         points = points.dropna(subset=self.groupings)
         sizes = points.select(F.posexplode(F.array(*labels))).groupBy("pos", "col").count()
-        # (grouping, label, size); a group's number is its place in this list.
-        self._groups = sorted(map(tuple, collect_bounded(sizes, MAX_SEGMENTS, "groups")))
-        self.size = sum(size for grouping, _, size in self._groups if grouping == 0)
+        # A group's number is its place in this list.
+        self._groups = sorted(
+            _Group(*row) for row in collect_bounded(sizes, MAX_SEGMENTS, "groups")
+        )
+        self.size = sum(group.size for group in self._groups if group.grouping == 0)
 
-        names = [f"{grouping} {label}" for grouping, label, _ in self._groups]
+        names = [f"{group.grouping} {group.label}" for group in self._groups]
         numbers = (
             index_in(names, F.concat(F.lit(f"{n} "), label)) for n, label in enumerate(labels)
         )
@@ -72,9 +81,9 @@ class Silhouette:
 
         Each group is sampled on its own, so a small one is as well covered as a large one.
         """
-        name, size = self.groupings[0], self._of_group(F.col("groups")[0], 2, "long")
+        name, size = self.groupings[0], self._group(F.col("groups")[0])["size"]
         chosen = self._members.where(random_fraction(seed, self.key) * size < probes)
-        expected = sum(min(probes, size) for grouping, _, size in self._groups if grouping == 0)
+        expected = sum(min(probes, group.size) for group in self._groups if group.grouping == 0)
         means = (
             self._measure(chosen, expected)
             .where(F.col("grouping") == name)
@@ -89,24 +98,24 @@ class Silhouette:
 
     def _measure(self, probes: DataFrame, probe_count: int) -> DataFrame:
         sums = self._distance_sums(probes, probe_count)
-        grouping = self._of_group(F.col("pos"), 0, "int")
+        measured = self._group(F.col("pos"))
         totals = (
             sums.select(self.key, "groups", F.posexplode("sums"))
-            .groupBy(self.key, "pos", F.get("groups", grouping).alias("own"))
+            .groupBy(self.key, "pos", F.get("groups", measured["grouping"]).alias("own"))
             .agg(F.sum("col").alias("total"))
-            .withColumn("size", self._of_group(F.col("pos"), 2, "long"))
+            .withColumn("size", measured["size"])
         )
         distances = totals.groupBy(self.key, "own").agg(
             F.expr("max(if(pos = own, try_divide(total, size - 1), NULL)) AS own_distance"),
             F.expr("min(if(pos = own, NULL, total / size)) AS other_distance"),
         )
-        own = F.col("own")
+        own = self._group(F.col("own"))
         ratio = "try_divide(other_distance - own_distance, greatest(other_distance, own_distance))"
         return distances.select(
             self.key,
-            F.get(F.lit(self.groupings), self._of_group(own, 0, "int")).alias("grouping"),
-            self._of_group(own, 1, "string").alias("label"),
-            self._of_group(own, 2, "long").alias("group_size"),
+            F.get(F.lit(self.groupings), own["grouping"]).alias("grouping"),
+            own["label"].alias("label"),
+            own["size"].alias("group_size"),
             "own_distance",
             "other_distance",
             F.expr(f"coalesce({ratio}, 0) AS silhouette"),
@@ -117,15 +126,21 @@ class Silhouette:
         spark, key, group_count = probes.sparkSession, self.key, len(self._groups)
         ship_package(spark)
         least = isqrt(task_slots(spark))
-        probe_blocks = max(ceil(probe_count / _BLOCK_POINTS), task_slots(spark) // least)
-        member_blocks = max(ceil(self.size / _BLOCK_POINTS), least)
-        tasks = min(probe_blocks * member_blocks, max(shuffle_width(spark), task_slots(spark)))
-
-        def into_tiles(frame: DataFrame, blocks: int, step: int, copies: int, stride: int):
-            first = F.pmod(F.xxhash64(key), F.lit(blocks)) * step
-            tiles = F.explode(F.sequence(first, first + (copies - 1) * stride, F.lit(stride)))
-            tiled = frame.withColumn("tile", tiles).selectExpr("*", f"int(tile % {tasks}) AS task")
-            return tiled.repartitionById(tasks, "task").groupBy("task", "tile")
+        blocks = {
+            "probe_block": max(ceil(probe_count / _BLOCK_POINTS), task_slots(spark) // least),
+            "member_block": max(ceil(self.size / _BLOCK_POINTS), least),
+        }
+        tasks = min(prod(blocks.values()), max(shuffle_width(spark), task_slots(spark)))
+
+        def into_tiles(points: DataFrame, along: str, across: str):
+            """Each point has one block along its own side, and goes to all blocks across."""
+            block = F.pmod(F.xxhash64(key), F.lit(blocks[along])).alias(along)
+            tiled = points.select(
+                "*", block, F.expr(f"explode(sequence(0L, {blocks[across] - 1})) AS {across}")
+            )
+            task = F.expr(f"int((probe_block * {blocks['member_block']} + member_block) % {tasks})")
+            dealt = tiled.withColumn("task", task).repartitionById(tasks, "task")
+            return dealt.groupBy("task", *blocks)
 
         def sum_tile(asked: pa.Table, members: pa.Table) -> pa.Table:
             sums = np.zeros((len(asked), group_count))
@@ -138,18 +153,15 @@ class Silhouette:
             return asked.select([key, "groups"]).append_column("sums", to_vectors(sums))
 
         schema = f"{key} {dict(probes.dtypes)[key]}, groups array<int>, sums array<double>"
-        asked = into_tiles(probes, probe_blocks, member_blocks, member_blocks, 1)
-        members = into_tiles(
-            self._members.toDF(*self._members.columns),
-            member_blocks,
-            1,
-            probe_blocks,
-            member_blocks,
-        )
+        asked = into_tiles(probes, "probe_block", "member_block")
+        members = into_tiles(self._members, "member_block", "probe_block")
         return asked.cogroup(members).applyInArrow(sum_tile, schema)
 
-    def _of_group(self, number: Column, field: int, data_type: str) -> Column:
-        return F.get(array_literal([group[field] for group in self._groups], data_type), number)
+    def _group(self, number: Column) -> Column:
+        groups = [group._asdict() for group in self._groups]
+        return F.get(
+            array_literal(groups, "struct<grouping: int, label: string, size: long>"), number
+        )
 
 
 def _summed_distances(

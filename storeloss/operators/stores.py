@@ -115,7 +115,7 @@ def cadence_stats(stores: DataFrame, region: str) -> DataFrame:
 
 
 def profile_segments(stores: DataFrame, segment: str, measures: Sequence[str]) -> DataFrame:
-    """Per segment: its stores, its share of all stores and of all lines, and each measure's mean."""
+    """Per segment: its stores, its share of all stores and lines, and each measure's mean."""
     lines = F.expr("sum(visits * avg_upc_per_visit)")
     all_stores, all_lines = stores.agg(F.count("*"), lines).first()
     return stores.groupBy(segment).agg(

@@ -150,19 +150,16 @@ def split_stratified(
     return rows.select(ROW_ID, "stratum", CATEGORY, VISIT, "stratum_test_rows", "split")
 
 
-def split_dataset(
-    spark: SparkSession, data_dir: str, *, test_share: float = 0.2, seed: int = SEED
-) -> DataFrame:
+def split_dataset(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """Give each item row its store's cluster and a side of a split that keeps the clusters' shares.
 
     Only the features and the target come with it, ready for a model from outside this package.
     """
     stages = Stages(spark, data_dir, keep_lines=True)
-    rows = stage(stages.item_rows(stages.clustered_stores().select(STORE, CLUSTER)))
-    rows = splits.split_stratified(rows, CLUSTER, test_share, seed)
+    rows = stages.item_rows_by_cluster(stages.clustered_stores(), seed)
     return splits.features_and_target(rows, _ITEM_FEATURES, UNIT_RATE, [ROW_ID, CLUSTER, "split"])
 
 
 def feature_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far apart each pair of item measures is over all lines, to spot redundant ones."""
+    """Measure the distance between each pair of item measures, to spot redundant ones."""
     return column_distances(item_model_input(spark, data_dir), ITEM_MEASURES)

@@ -41,7 +41,7 @@ class Forecaster:
         return forecasting.forecast_stores(self.stores, self.rows, self.models, periods)
 
     def publish_forecast(self, folder: str, periods: int) -> DataFrame:
-        """Write the stores with their forecasts, nested and wide; return a row per store and period."""
+        """Write the stores' forecasts, nested and wide, and return a row per store and period."""
         forecast = write_table(self.forecast(periods), f"{folder}/store_outlook")
         write_table(forecasting.outlook_as_columns(forecast, periods), f"{folder}/store_forecast")
         rows = forecasting.outlook_as_rows(forecast)
@@ -126,7 +126,7 @@ def horizon_errors(
 def horizon_improvement(
     spark: SparkSession, data_dir: str, *, split_date: datetime = SPLIT_DATE
 ) -> DataFrame:
-    """State the gain over the naive forecast at each horizon, and its monthly worth across stores."""
+    """State the gain over the naive forecast at each horizon, and its worth per month."""
     forecaster = _site_type_ridge(spark, data_dir, split_date)
     return forecaster.improvement(evaluation.errors_by_horizon(forecaster.backtest(), SITE_TYPE))
 

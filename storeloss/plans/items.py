@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from storeloss.columns import CATEGORY, CLUSTER, ITEM, PLAN_ID, ROW_ID, SITE_TYPE, STORE, VISIT
 from storeloss.defaults import SPLIT_DATE
-from storeloss.models.ensembles import Boosting, Forest
+from storeloss.models.boosting import Boosting
 from storeloss.models.explaining import coefficient_table, top_features
+from storeloss.models.forest import Forest
 from storeloss.models.linear import Ridge
 from storeloss.models.perceptron import Perceptron
 from storeloss.models.segmented import SegmentModels
@@ -17,7 +18,7 @@ from storeloss.models.training import Learner
 from storeloss.operators.evaluation import error_report
 from storeloss.operators.flags import costliest_items
 from storeloss.operators.inputs import category_history, planned_rows
-from storeloss.operators.splits import held_out_rows, split_by_time, split_stratified, training_rows
+from storeloss.operators.splits import held_out_rows, split_by_time, training_rows
 from storeloss.plans.stages import Stages
 from storeloss.session import concurrently
 from storeloss.sources.folders import output_folder
@@ -51,7 +52,7 @@ def item_ridge_predictions(
 def item_error_report(
     spark: SparkSession, data_dir: str, *, split_date: datetime = SPLIT_DATE
 ) -> DataFrame:
-    """Compare the linear item models with repeating the last visit's loss, per site type and overall."""
+    """Compare the linear item models with repeating the last loss, per site type and overall."""
     return error_report(item_ridge_predictions(spark, data_dir, split_date=split_date), SITE_TYPE)
 
 
@@ -85,14 +86,14 @@ def predict_item_loss(
 def predict_item_loss_forest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """As ``predict_item_loss``, with a random forest per cluster."""
+    """Fit a random forest per store cluster on 80% of the lines, and score the other 20%."""
     return _predict_by_cluster(spark, data_dir, Forest(), output_dir)
 
 
 def predict_item_loss_boosted(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """As ``predict_item_loss``, with gradient-boosted trees per cluster."""
+    """Fit boosted trees per store cluster on 80% of the lines, and score the other 20%."""
     return _predict_by_cluster(spark, data_dir, Boosting(), output_dir)
 
 
@@ -115,7 +116,8 @@ def score_planned_items(
     """Predict the daily unit loss of every planned line from saved clusters and models.
 
     ``model_dir`` is the output folder of an earlier training job; without one, the networks of
-    ``predict_item_loss`` are trained and saved first. All lines, scored or not, go to ``predictions``.
+    ``predict_item_loss`` are trained and saved first. All lines, scored or not, are written to
+    ``predictions``.
     """
     stages = Stages(spark, data_dir, keep_lines=True)
     folder = output_folder(spark, output_dir, "score_planned_items")
@@ -142,18 +144,15 @@ def _predict_by_cluster(
     spark: SparkSession, data_dir: str, learner: Learner, output_dir: str | None
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, "predict_item_loss")
-    return _held_out_predictions(
-        *_fit_by_cluster(Stages(spark, data_dir, keep_lines=True), learner, folder)
-    )
+    rows, models = _fit_by_cluster(Stages(spark, data_dir, keep_lines=True), learner, folder)
+    return _held_out_predictions(rows, models)
 
 
 def _fit_by_cluster(
     stages: Stages, learner: Learner, folder: str
 ) -> tuple[DataFrame, SegmentModels]:
-    clusters = write_table(
-        stages.clustered_stores().select(STORE, CLUSTER), f"{folder}/store_clusters"
-    )
-    rows = split_stratified(stage(stages.item_rows(clusters)), CLUSTER)
+    stores = write_table(stages.clustered_stores(), f"{folder}/store_clusters")
+    rows = stages.item_rows_by_cluster(stores)
     models = ITEM_LOSS.fit(training_rows(rows), CLUSTER, learner)
     models.save(stages.spark, f"{folder}/item_models")
     return rows, models

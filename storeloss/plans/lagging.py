@@ -40,13 +40,13 @@ def lag_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each line its category's loss as last counted at least four and thirteen weeks earlier."""
+    """Give each line its category's loss as last counted four and thirteen weeks earlier."""
     lines = Stages(spark, data_dir).stored_lines(CATEGORY, VALUE_RATE)
     return lags.lag_by_calendar(lines, _LEVELS["category"], VALUE_RATE, [28, 91]).drop(VALUE_RATE)
 
 
 def lag_positional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce the legacy lag, which steps by lines, and mark where it leaks a line's own visit."""
+    """Reproduce the legacy lag, which steps by lines, and mark where a line sees itself."""
     lines = Stages(spark, data_dir).stored_lines(CATEGORY, VALUE_RATE)
     return lags.lag_positional(lines, _LEVELS["category"], VALUE_RATE).drop(VALUE_RATE)
 

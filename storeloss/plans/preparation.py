@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeloss.columns import AREA_FIGURES, ROW_ID, STORE, VISIT, ZIP
+from storeloss.columns import ROW_ID, STORE, VISIT, ZIP
 from storeloss.defaults import SEED
-from storeloss.functions.postal import zip_to_int
+from storeloss.functions.postal import zip_to_int, zip_to_string
 from storeloss.operators.audits import rejected_lines
 from storeloss.operators.cleaning import clean_lines, nan_to_null
-from storeloss.operators.enrichment import area_figures, enrich_lines, impute_figures, income_by_zip
+from storeloss.operators.enrichment import (
+    area_figures,
+    enrich_lines,
+    filled_figures,
+    impute_figures,
+    income_by_zip,
+)
 from storeloss.operators.joins import attach
 from storeloss.operators.splits import mark_sample
 from storeloss.plans.stages import Stages
@@ -17,7 +23,7 @@ from storeloss.sources.storage import stage, write_table
 
 
 def parse_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type every raw line and derive its daily loss rates, with nulls where that is not possible."""
+    """Type every raw line and derive its daily loss rates, with nulls where that fails."""
     return clean_lines(Stages(spark, data_dir).raw, keep_incomplete=True)
 
 
@@ -54,15 +60,14 @@ def store_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in the visited zips' figures with medians of the zips around them."""
     stages = Stages(spark, data_dir)
-    return impute_figures(stages.clean, stages.figures)
+    return impute_figures(stages.clean, stages.figures).withColumn(ZIP, zip_to_string(ZIP))
 
 
 def enrich_visits_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the clean lines from imputed figures, so that no store is lost to a gap in a source."""
+    """Enrich the clean lines from imputed figures, so that a gap in a source costs no store."""
     stages = Stages(spark, data_dir)
     zips = stages.raw.select(zip_to_int("postal_code").alias(ZIP))
-    filled = impute_figures(zips, stages.figures).groupBy(ZIP).pivot("figure", list(AREA_FIGURES))
-    return enrich_lines(stages.clean, filled.max("value"))
+    return enrich_lines(stages.clean, filled_figures(zips, stages.figures))
 
 
 def rejected_visit_rows(
@@ -88,7 +93,7 @@ def sample_stores(
 ) -> DataFrame:
     """Draw a share of the stores for trial runs, taking each one whole so that its lags stay right.
 
-    Their raw lines go to ``visit_items.parquet``. Returned is every store, marked ``sampled`` or not.
+    Their raw lines go to ``visit_items.parquet``. Every store is returned, ``sampled`` or not.
     """
     raw = Stages(spark, data_dir).raw
     sizes = raw.where(F.isnotnull(STORE)).groupBy(STORE).agg(F.count("*").alias("row_count"))

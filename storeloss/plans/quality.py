@@ -60,13 +60,13 @@ def row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each public figure's correlation with loss against the share of lines that it covers."""
+    """Weigh each public figure's correlation with loss against the share of lines it covers."""
     lines = preparation.enrich_visits_all_sources(spark, data_dir)
     return audits.screen_covariates(lines, [*AREA_FIGURES, "avg_income", "crime_rate"], VALUE_RATE)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each category's stores, zips, visits and item histories, to choose a level for lags."""
+    """Estimate each category's stores, zips, visits and item histories, to pick a lag level."""
     keys = {
         "stores": [STORE],
         "zips": [ZIP],

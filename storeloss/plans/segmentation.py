@@ -32,12 +32,12 @@ _MOST_CLUSTERS = 12
 
 
 def store_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per store: its mean loss and area figures, its visit cadence and its directory entry."""
+    """One row per store: its mean loss, area figures, visit cadence and directory entry."""
     return Stages(spark, data_dir).listed_stores
 
 
 def visit_cadence_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how often stores are visited, per state and overall: the length of a forecast period."""
+    """Report how often stores are visited, per state and overall: one forecast period."""
     return cadence_stats(store_profiles(spark, data_dir), "state")
 
 
@@ -88,7 +88,7 @@ def site_type_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Estimate each site type's mean silhouette, at a cost that grows only linearly with the stores."""
+    """Estimate each site type's mean silhouette, at a cost linear in the number of stores."""
     return _silhouette_by_site_type(Stages(spark, data_dir)).estimate_by_group(seed)
 
 

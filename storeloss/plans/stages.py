@@ -19,13 +19,13 @@ from storeloss.columns import (
     VISIT,
     ZIP,
 )
-from storeloss.defaults import CLUSTERS, SPLIT_DATE
+from storeloss.defaults import CLUSTERS, SEED, SPLIT_DATE
 from storeloss.functions.dates import timestamp_literal
 from storeloss.operators.cleaning import clean_lines
 from storeloss.operators.enrichment import area_figures
 from storeloss.operators.inputs import forecast_rows, item_rows
 from storeloss.operators.segments import StoreSpace
-from storeloss.operators.splits import split_by_time
+from storeloss.operators.splits import split_by_time, split_stratified
 from storeloss.operators.stores import profile_stores, roll_up_visits, with_directory
 from storeloss.sources.storage import stage
 from storeloss.sources.tables import read_table
@@ -128,6 +128,11 @@ class Stages:
         """The item models' rows, with the columns of ``segments`` by store; not stored."""
         return item_rows(self.lines, self.figures, segments)
 
+    def item_rows_by_cluster(self, stores: DataFrame, seed: int = SEED) -> DataFrame:
+        """The item rows with the cluster of ``stores``, stored, and split 80/20 within clusters."""
+        rows = stage(self.item_rows(stores.select(STORE, CLUSTER)))
+        return split_stratified(rows, CLUSTER, seed=seed)
+
     def forecast_rows(
         self, stores: DataFrame, *segment: str, split_date: datetime = SPLIT_DATE
     ) -> DataFrame:

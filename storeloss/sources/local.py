@@ -1,4 +1,4 @@
-"""The only two ways in which rows pass between Spark and the application: both are for summaries."""
+"""Small summaries on their way from Spark to the application, and back."""
 
 from collections.abc import Iterable, Sequence
 

@@ -1,6 +1,7 @@
 """Scoring the lines of upcoming visits as they are scheduled."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from storeloss.models.segmented import SegmentModels
 from storeloss.operators.inputs import planned_rows
 from storeloss.operators.joins import attach
 from storeloss.session import concurrently
-from storeloss.sources.storage import stage
+from storeloss.sources.storage import stage, write_table
 from storeloss.streaming.sink import publish_batches
 
 _TABLES = ("history", "figures", "segments")
@@ -31,11 +32,8 @@ class PlannedLineScorer:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the tables and the models to a new folder."""
-        writers = [getattr(self, name).write for name in _TABLES]
-        writes = [
-            lambda w=w, name=name: w.parquet(f"{path}/{name}") for w, name in zip(writers, _TABLES)
-        ]
-        concurrently(spark, [*writes, lambda: self.models.save(spark, f"{path}/item_models")])
+        writes = [partial(write_table, getattr(self, name), f"{path}/{name}") for name in _TABLES]
+        concurrently(spark, [*writes, partial(self.models.save, spark, f"{path}/item_models")])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -189,7 +189,7 @@ def silhouettes(points, labels):
 
 
 def assert_settled(points, labels, count):
-    """All ``count`` labels occur and every point is nearest its own cluster's mean; gives the SSE."""
+    """Check that all labels occur and each point is nearest its own mean; return the SSE."""
     points, labels = np.asarray(points), np.asarray(labels)
     assert sorted(set(labels)) == list(range(count))
     means = np.array([points[labels == label].mean(axis=0) for label in range(count)])

@@ -151,8 +151,8 @@ def test_imputation_widens_from_the_zip_to_its_hundred_to_all(spark):
     lines = frame(spark, zip_code=[100, 100, 150, 200])
     filled = impute_figures(lines, figures, ["unemp_rate", "dens_sq_mile"]).collect()
     assert sorted((r.zip_code, r.value, r.source) for r in filled if r.figure == "unemp_rate") == [
-        ("00100", 2, "own"),
-        ("00150", 3.5, "prefix"),
-        ("00200", 5, "overall"),
+        (100, 2, "own"),
+        (150, 3.5, "prefix"),
+        (200, 5, "overall"),
     ]
     assert {(r.value, r.source) for r in filled if r.figure == "dens_sq_mile"} == {(None, "none")}

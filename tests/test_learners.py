@@ -5,7 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from storeloss.models.ensembles import MAX_FOREST_LEAVES, Boosting, Forest
+from storeloss.models.boosting import Boosting
+from storeloss.models.forest import MAX_KEPT_LEAVES, Forest
 from storeloss.models.grids import FOREST_GRID, PERCEPTRON_GRID
 from storeloss.models.growing import TreeGrower
 from storeloss.models.linear import Lasso
@@ -106,14 +107,12 @@ def test_a_long_boosting_run_predicts_for_the_shorter_ones(block):
     )
 
 
-def test_an_unlimited_forest_stays_bounded_on_a_huge_segment():
-    rows = 10**12
-    settings = Forest(trees=300, max_depth=0, min_leaf_rows=1)._for_mllib(rows, 30)
-    assert 300 * rows / settings["minInstancesPerNode"] <= MAX_FOREST_LEAVES
-    assert (
-        Forest(trees=300, max_depth=10, min_leaf_rows=1)._for_mllib(rows, 30)["minInstancesPerNode"]
-        == 1
-    )
+def test_only_a_forest_that_could_outgrow_the_limit_gets_larger_leaves():
+    unlimited = Forest(trees=300, max_depth=0, min_leaf_rows=1)
+    assert 300 * 63_200 / unlimited.kept_small(100_000).min_leaf_rows <= MAX_KEPT_LEAVES
+    assert unlimited.kept_small(10_000) == unlimited
+    for limited in (replace(unlimited, max_depth=10), replace(unlimited, max_leaves=100)):
+        assert limited.kept_small(100_000) == limited
 
 
 def test_full_grids_have_all_their_points_and_forests_share_fifteen_fits():
