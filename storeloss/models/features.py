@@ -2,13 +2,15 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeloss.operators.indicators import Levels, OneHotEncoder
+from storeloss.operators.moments import Moments, grouped_moments
 from storeloss.operators.scaling import Standardizer
 from storeloss.session import concurrently
 
@@ -55,6 +57,29 @@ class FeatureSpace:
             first += len(levels.values)
         return total
 
+    def moments(self, rows: DataFrame, target: str, keys: Sequence[str]) -> dict[tuple, Moments]:
+        """The moments of the features and, last, the target, for each value of the keys.
+
+        Rows are grouped by their levels too. Indicators are constant in such a group, so only the
+        few other entries are multiplied with each other.
+        """
+        plain = [levels for levels in self.levels if not levels.mixed]
+        rest = replace(self, levels=tuple(levels for levels in self.levels if levels.mixed))
+        values = F.array_append(rest.vector(), F.col(target).cast("double"))
+        groups = [*keys, *(levels.column for levels in plain)]
+
+        place = {name: number for number, name in enumerate(self.names)}
+        width, varying = len(place) + 1, [*(place[name] for name in rest.names), len(place)]
+        totals = {}
+        for group, found in grouped_moments(rows, values, len(varying), groups).items():
+            key, set_levels = group[: len(keys)], zip(plain, group[len(keys) :])
+            mean, scatter = np.zeros(width), np.zeros((width, width))
+            mean[[place[f"{v.column}_{own}"] for v, own in set_levels if own in v.values]] = 1
+            mean[varying], scatter[np.ix_(varying, varying)] = found.mean, found.scatter
+            whole = Moments(found.count, mean, scatter)
+            totals[key] = totals[key] + whole if key in totals else whole
+        return totals
+
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 

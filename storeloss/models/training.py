@@ -29,7 +29,7 @@ from storeloss.functions.literals import array_literal, index_in
 from storeloss.functions.numbers import random_draw
 from storeloss.models.features import FeatureSpace
 from storeloss.operators.batches import Summaries, summarise, to_matrix
-from storeloss.operators.moments import Moments, grouped_moments
+from storeloss.operators.moments import Moments
 from storeloss.session import ship_package, shuffle_width, task_slots
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
 
@@ -126,8 +126,8 @@ class BlockLearner(Learner):
         return self.predict_variants(self.fit_block(block), variants, features)
 
     @property
-    def validates_per_block(self) -> bool:
-        """Whether cross-validation treats each block of a large segment on its own."""
+    def works_by_block(self) -> bool:
+        """Whether to validate on each block alone, and leave final fits to ``fit_distributed``."""
         return False
 
 
@@ -155,9 +155,10 @@ class TrainingSet:
         self.block_counts = [ceil(size / block_rows) for size in self.sizes]
 
         label, fold = _label_and_fold(rows, segment)
-        self.rows = rows.where(label.isNotNull()).select(
-            index_in(self.labels, label).alias("segment"),
-            fold.alias("fold"),
+        numbers = {"segment": index_in(self.labels, label), "fold": fold}
+        self._numbered, self._target = rows.where(label.isNotNull()).withColumns(numbers), target
+        self.rows = self._numbered.select(
+            *numbers,
             random_draw(SEED, F.lit("block"), *keys).alias("draw"),
             space.vector().alias("features"),
             F.col(target).cast("double").alias("target"),
@@ -183,8 +184,9 @@ class TrainingSet:
         """Whether the fit runs on a block at a time, and not by ``fit_distributed``."""
         if not isinstance(fit.learner, BlockLearner):
             return False
-        by_block = fit.held_out is not None and fit.learner.validates_per_block
-        return by_block or self.block_counts[fit.segment] == 1
+        if fit.learner.works_by_block:
+            return fit.held_out is not None
+        return self.block_counts[fit.segment] == 1
 
     def target_moments(self, fit: Fit) -> Moments:
         """Count, mean and scatter of the target over the fit's training rows."""
@@ -200,8 +202,7 @@ class TrainingSet:
 
     @cached_property
     def _fold_moments(self) -> dict[tuple[int, int], Moments]:
-        values = F.array_append("features", F.col("target"))
-        return grouped_moments(self.rows, values, len(self.space.names) + 1, ["segment", "fold"])
+        return self.space.moments(self._numbered, self._target, ["segment", "fold"])
 
     def scan(self, work: Callable[[int, int, Block], Summaries]) -> dict:
         """Call ``work(segment, fold, rows)`` on the rows where they lie, and add up its results."""

@@ -1,18 +1,19 @@
 """Means and co-moments of many columns in one pass, and what follows from them alone."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloss.functions.literals import double_sql, evaluated_once
-from storeloss.operators.scaling import CONSTANT_BELOW
-from storeloss.sources.local import local_table
+from storeloss.functions.literals import double_sql
+from storeloss.operators.scaling import CONSTANT_BELOW, Standardizer
+from storeloss.sources.local import collect_bounded, local_table
+
+_MAX_GROUPS = 200_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,32 +40,24 @@ class Moments:
 def grouped_moments(
     frame: DataFrame, vector: Column, width: int, keys: Sequence[str] = ()
 ) -> dict[tuple, Moments]:
-    """The moments of an array column of ``width`` entries, for each of a few values of the keys.
+    """The moments of an array column of ``width`` entries, for each value of the keys.
 
-    A row adds to one line of the matrix of products for each entry that is not zero, so indicators
-    cost little, and each task sends on at most one matrix per key. The sums are not centred: as
-    with z-scores, an entry's mean should not dwarf its spread, unless it is constant.
+    It is one aggregate of sums of products. These are not centred, so pass z-scores or other values
+    whose mean does not dwarf their spread.
     """
-    padded = frame.select(*keys, evaluated_once({"row": F.array_append(vector, 1.0)}))
-    entries = padded.select("*", F.posexplode("row").alias("line", "entry")).where("entry != 0")
-    products = ", ".join(f"sum(entry * get(row, {place}))" for place in range(width + 1))
-    lines = entries.groupBy(*keys, "line").agg(
-        F.expr(f"array({products})"), F.count("*"), F.min("entry"), F.max("entry")
-    )
-    found = defaultdict(dict)
-    for row in lines.collect():
-        found[row[: len(keys)]][row.line] = row[-4:]
-    return {key: _from_products(own, width) for key, own in found.items()}
-
+    entries = [f"x{place}" for place in range(width)]
+    flat = frame.select(*keys, vector.alias("x"))
+    flat = flat.selectExpr(*keys, *(f"x[{place}] AS x{place}" for place in range(width)))
+    terms = [*entries, *map(" * ".join, combinations_with_replacement(entries, 2))]
+    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums")
+    groups = flat.groupBy(*keys).agg(F.count("*").alias("rows"), sums).where("rows > 0")
 
-def _from_products(lines: dict[int, tuple], width: int) -> Moments:
-    sums, count, _, _ = lines.pop(width)
-    mean = np.array(sums[:-1]) / count
-    scatter, varies = np.zeros((width, width)), np.zeros(width, bool)
-    for line, (products, nonzero, lowest, highest) in lines.items():
-        scatter[line] = products[:-1] - sums[line] * mean
-        varies[line] = nonzero < count or highest - lowest >= CONSTANT_BELOW
-    return Moments(count, mean, scatter * np.outer(varies, varies))
+    found, (first, second) = {}, np.triu_indices(width)
+    for *key, count, totals in collect_bounded(groups, _MAX_GROUPS, "groups of moments"):
+        mean, products = np.array(totals[:width]) / count, np.empty((width, width))
+        products[first, second] = products[second, first] = totals[width:]
+        found[tuple(key)] = Moments(count, mean, products - count * np.outer(mean, mean))
+    return found
 
 
 def vector_moments(frame: DataFrame, vector: Column, width: int) -> Moments | None:
@@ -75,14 +68,21 @@ def vector_moments(frame: DataFrame, vector: Column, width: int) -> Moments | No
 def column_distances(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cosine, Euclidean and correlation distance of every pair of columns, taken as vectors.
 
-    A distance that is undefined, for an all-zero or a constant column, is null.
+    ``frame`` is read twice. A distance that is undefined, for an all-zero or a constant column, is
+    null.
     """
     names = sorted(columns)
-    moments = vector_moments(frame, F.array(*names).cast("array<double>"), len(names))
-    pairs = combinations(range(len(names)), 2) if moments else ()
+    scaler = Standardizer.fit(frame, names)
+    scores = vector_moments(frame, scaler.vector(), len(names))
+    rows = []
+    if scores:
+        mean, deviation = np.array([*scaler.means.values()]), [*scaler.deviations.values()]
+        moments = Moments(scores.count, mean, scores.scatter * np.outer(deviation, deviation))
+        pairs = combinations(range(len(names)), 2)
+        rows = [(names[a], names[b], *_distances(moments, a, b)) for a, b in pairs]
     return local_table(
         frame.sparkSession,
-        [(names[a], names[b], *_distances(moments, a, b)) for a, b in pairs],
+        rows,
         "feature_a string, feature_b string, "
         "cosine_distance double, euclidean_distance double, correlation_distance double",
     )

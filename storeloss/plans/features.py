@@ -162,4 +162,5 @@ def split_dataset(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> Da
 
 def feature_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the distance between each pair of item measures, to spot redundant ones."""
-    return column_distances(item_model_input(spark, data_dir), ITEM_MEASURES)
+    measures = stage(item_model_input(spark, data_dir).select(*ITEM_MEASURES))
+    return column_distances(measures, ITEM_MEASURES)

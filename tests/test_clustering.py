@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from storeloss.operators.batches import FAN_IN, summarise
 from storeloss.operators.clustering import KMeans, nearest_centre
-from storeloss.operators.moments import Moments, column_distances, grouped_moments
+from storeloss.operators.moments import Moments, column_distances
 from storeloss.operators.segments import StoreSpace
 from storeloss.operators.silhouette import Silhouette
 from tests import brute_force
@@ -85,17 +85,18 @@ def test_column_distances(spark):
     np.testing.assert_allclose(found.loc["c", "zero"], [np.nan, 2, np.nan])
 
 
-def test_grouped_moments_cover_sparse_constant_and_all_zero_entries(spark):
-    rng = np.random.default_rng(0)
-    matrix = np.column_stack(
-        [rng.normal(size=90), rng.random(90) < 0.2, np.full(90, 50_000.1), np.zeros(90)]
+def test_a_large_constant_column_has_no_correlation_but_a_nearly_constant_one_has(spark):
+    rows = spark.range(5000).selectExpr(
+        "id % 2 AS a", "50000.1D AS flat", "5e4 + id % 2 / 1e3 AS near"
     )
-    rows = frame(spark, part=np.arange(90) % 2, vector=matrix.tolist())
-    for (part,), found in grouped_moments(rows, F.col("vector"), 4, ["part"]).items():
-        expected = Moments.of(matrix[part::2])
-        assert found.count == 45 and not found.scatter[2:].any()
-        np.testing.assert_allclose(found.mean, expected.mean)
-        np.testing.assert_allclose(found.scatter, expected.scatter, atol=1e-12)
+    found = {
+        row[:2]: row.correlation_distance for row in column_distances(rows, rows.columns).collect()
+    }
+    assert found == {
+        ("a", "flat"): None,
+        ("a", "near"): pytest.approx(0, abs=1e-9),
+        ("flat", "near"): None,
+    }
 
 
 def test_merged_moments_stay_precise_far_from_zero():

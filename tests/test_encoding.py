@@ -1,8 +1,10 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from storeloss.models.features import FeatureSpace
 from storeloss.operators.indicators import OneHotEncoder
+from storeloss.operators.moments import Moments
 from storeloss.operators.scaling import FeatureScaler, SharedRange, Standardizer
 from storeloss.plans import features
 from tests.support import frame, to_pandas, values
@@ -54,6 +56,23 @@ def test_vector_and_weighted_sum_agree_on_measures_levels_and_shares(spark):
     ]
 
 
+def test_moments_by_level_groups_equal_those_of_the_full_vectors(spark):
+    rows = spark.range(60).selectExpr(
+        "id % 2 AS part",
+        "sin(id) AS x",
+        "cos(id) AS y",
+        "nullif(string(id % 5), '4') AS kind",
+        "map('p', id / 60, 'q', 1 - id / 60) AS mix",
+    )
+    space = FeatureSpace.fit(rows.where("kind != '3'"), ["x"], ["kind", "mix"])
+    vectors = to_pandas(rows.select("part", F.array_append(space.vector(), F.col("y")).alias("v")))
+    found = space.moments(rows, "y", ["part"])
+    for part, own in vectors.groupby("part"):
+        expected = Moments.of(np.stack(own.v))
+        np.testing.assert_allclose(found[part,].mean, expected.mean, atol=1e-12)
+        np.testing.assert_allclose(found[part,].scatter, expected.scatter, atol=1e-12)
+
+
 def test_job_saves_its_levels_and_writes_one_column_for_each(spark, awkward, tmp_path):
     described = to_pandas(features.encode_indicators(spark, awkward, output_dir=str(tmp_path)))
     categories, accounts = OneHotEncoder.load(spark, f"{tmp_path}/levels").levels
