@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloss.columns import AREA_FIGURES, FOOD_FIGURES, ZIP
+from storeloss.columns import AREA_FIGURES, FOOD_FIGURES, ROW_ID, ZIP
 from storeloss.functions.literals import array_literal
 from storeloss.functions.numbers import finite_or_null, sentinel_to_null
 from storeloss.functions.postal import HIGHEST_ZIP, zip_to_string
 from storeloss.operators.cleaning import drop_incomplete
+from storeloss.operators.joins import attach
 
 # The income source files its state and national totals under these made-up zips.
 _INCOME_TOTAL_ZIPS = (0, 99_999)
@@ -49,13 +50,10 @@ def join_by_zip(lines: DataFrame, figures: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(reachable), ZIP, "left")
 
 
-def join_by_city(lines: DataFrame, city_crime: DataFrame) -> DataFrame:
-    """Add ``crime_rate`` by exact state and city, keeping the lines that have none.
-
-    Nothing bounds the number of cities, so the planner broadcasts them only after its size check.
-    """
+def join_by_city(lines: DataFrame, city_crime: DataFrame, row_id: str = ROW_ID) -> DataFrame:
+    """Add ``crime_rate`` by exact state and city, keeping the lines that have none."""
     rates = city_crime.select("state", "city", finite_or_null("crime_rate").alias("crime_rate"))
-    return lines.join(rates.distinct(), ["state", "city"], "left")
+    return attach(lines, rates.distinct(), ["state", "city"], spread_by=row_id)
 
 
 def enrich_lines(
@@ -63,6 +61,7 @@ def enrich_lines(
     figures: DataFrame,
     city_crime: DataFrame | None = None,
     keep_incomplete: bool = False,
+    row_id: str = ROW_ID,
 ) -> DataFrame:
     """Add the area figures, and the crime rate if given, and write the zip as five characters.
 
@@ -71,7 +70,7 @@ def enrich_lines(
     """
     enriched = join_by_zip(lines, figures)
     if city_crime is not None:
-        enriched = join_by_city(enriched, city_crime)
+        enriched = join_by_city(enriched, city_crime, row_id)
     own = lines.columns
     added = [name for name in enriched.columns if name not in own]
     if not keep_incomplete:

@@ -38,7 +38,7 @@ def item_rows(lines: DataFrame, figures: DataFrame, stores: DataFrame | None = N
     """
     rows = enrich_lines(lines, figures)
     if stores is not None:
-        rows = attach(rows, stores, [STORE], spread_by=ROW_ID)
+        rows = attach(rows, stores, [STORE], spread_by=ROW_ID, keys_from=lines)
     return lag_by_visit(
         rows, _CATEGORY_KEYS, RATES, LAG_PERIODS, BY_CATEGORY, keep_incomplete=False, history=lines
     )

@@ -5,26 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeloss.defaults import SEED
 from storeloss.functions.numbers import all_present
 from storeloss.session import estimated_bytes, shuffle_width
-from storeloss.sources.storage import stage
+from storeloss.sources.local import collect_bounded, local_table
 
-# A key is split once it would fill more than this fraction of an average shuffle partition.
-_PARTITION_FRACTION = 0.25
+# A key is split once it outgrows a piece, which is a fraction of an average shuffle partition.
+_PIECES_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_PIECE = 200
 
 
 def attach(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup``, which has one row per key, onto ``facts``.
 
     A lookup within the session's broadcast limit is broadcast. A larger one is joined with salt:
     the facts of a frequent key are spread by the hash of ``spread_by``, and only the lookup rows
-    of such keys are copied. Finding those keys reads ``facts`` twice more, so pass a stored table.
+    of such keys are copied. The result is that of a plain join either way.
+
+    Frequent keys are found by reading ``facts`` beforehand. If that is costly, pass a stored table
+    with much the same keys as ``keys_from``.
     """
+    keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), spread_by, how)
+        return facts.join(F.broadcast(lookup), keys, how)
+    pieces = shuffle_width(facts.sparkSession) * _PIECES_PER_PARTITION
+    frequent = _frequent_keys(facts if keys_from is None else keys_from, keys, pieces)
+    if frequent is None:
+        return facts.join(lookup, keys, how)
+
+    # Facts without a key match nothing, so they may go anywhere.
+    salts = F.when(all_present(facts, keys), F.coalesce("_salts", F.lit(1))).otherwise(pieces)
+    own_salt = F.pmod(F.xxhash64(spread_by), salts)
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    spread, copies = (
+        side.join(F.broadcast(frequent), keys, "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((facts, own_salt), (lookup, every_salt))
+    )
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -33,21 +57,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str
-) -> DataFrame:
-    pieces = round(shuffle_width(facts.sparkSession) / _PARTITION_FRACTION)
-    piece_rows = max(facts.count() / pieces, 1.0)
-    # Fewer than ``pieces`` keys can each hold more than one piece, which bounds the broadcast.
-    frequent = facts.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_salts"))
-    frequent = F.broadcast(stage(frequent.where("_salts > 1")))
+def _frequent_keys(facts: DataFrame, keys: list[str], pieces: int) -> DataFrame | None:
+    """The keys that fill more than one piece, with their number of pieces; None if there are none.
 
-    # Facts without a key match nothing, so they may go anywhere.
-    salts = F.when(all_present(facts, keys), F.coalesce("_salts", F.lit(1))).otherwise(pieces)
-    spread = facts.join(frequent, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread_by), salts)
-    )
-    copies = lookup.join(frequent, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    About ``pieces`` keys at most can do so. A sample finds them, and decides only how rows spread.
+    """
+    rows, wanted = facts.count(), pieces * _SAMPLED_ROWS_PER_PIECE
+    sample = facts.select(*keys).sample(wanted / max(rows, wanted), SEED)
+    sizes = sample.groupBy(*keys).agg(
+        F.ceil(F.count("*") / _SAMPLED_ROWS_PER_PIECE).alias("_salts")
     )
-    return spread.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    found = collect_bounded(sizes.where("_salts > 1"), 2 * pieces, "frequent keys")
+    return local_table(facts.sparkSession, found, sizes.schema) if found else None

@@ -2,7 +2,8 @@
 
 Lines are first averaged per key and visit. The lags are found on that much smaller table and
 joined back by key and visit time, which spreads even the largest store over the whole cluster. If
-a single visit holds very many lines, adaptive execution splits its partition of that join.
+a single visit holds very many lines, that join is salted. Lines should be a stored table with a
+unique ``row_id``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -44,13 +45,12 @@ def lag_by_visit(
     Lines without a full set of lags are dropped if ``keep_incomplete`` is off. When ``lines`` is a
     selection from a larger table, pass that table as ``history`` to take the means from it.
     """
-    visits = visit_means(lines if history is None else history, keys, values, date)
+    history = lines if history is None else history
+    visits = visit_means(history, keys, values, date)
     lags = with_previous_visits(visits, keys, values, periods, suffix, date).drop(*values)
     names = lag_names(values, periods, suffix)
-    if keep_incomplete:
-        lagged = lines.join(lags, [*keys, date], "left")
-    else:
-        lagged = lines.join(drop_incomplete(lags, names), [*keys, date])
+    lags, how = (lags, "left") if keep_incomplete else (drop_incomplete(lags, names), "inner")
+    lagged = attach(lines, lags, [*keys, date], ROW_ID, how, keys_from=history)
     return lagged.select(*lines.columns, *names)
 
 
@@ -79,7 +79,7 @@ def lag_with_fallback(
             own = own.join(best.withColumnRenamed("_found", "_coarser"), best_keys, "left")
             own = own.withColumn("_found", F.coalesce("_found", "_coarser")).drop("_coarser")
         best, best_keys = own, [*keys, date]
-    return lines.join(best, best_keys, "left").select(
+    return attach(lines, best, best_keys, ROW_ID).select(
         *lines.columns,
         F.coalesce("_found.level", F.lit("none")).alias("level"),
         "_found.lag_date",
@@ -105,7 +105,7 @@ def lag_by_calendar(
         .groupBy(*keys, date)
         .agg(*(lag.alias(name) for name, lag in lags.items()))
     )
-    return lines.join(stage(per_visit), [*keys, date], "left").select(*lines.columns, *lags)
+    return attach(lines, per_visit, [*keys, date], ROW_ID).select(*lines.columns, *lags)
 
 
 def lag_positional(
@@ -145,7 +145,7 @@ def lag_positional(
         lags.append(F.when(filled, mean).alias(f"lag{period}"))
         leaks.append(filled & own_visit)
     own_columns = lines.drop("_line").columns
-    return lines.join(visits, [*keys, date]).select(
+    return attach(lines, visits, [*keys, date], row_id).select(
         *own_columns, *lags, reduce(or_, leaks).alias("leaks")
     )
 
@@ -184,4 +184,4 @@ def lag_from_history(
     lags = visit_as_of(probes, stage(visits), keys, date, inclusive=False, date=date).select(
         *keys, date, *(F.col("found")[field].alias(name) for field, name in zip(fields, names))
     )
-    return lines.join(lags, [*keys, date], "left").select(*lines.columns, *names)
+    return attach(lines, lags, [*keys, date], row_id).select(*lines.columns, *names)

@@ -112,7 +112,8 @@ def store_ridge_backtest(
 ) -> DataFrame:
     """Replay the linear store models into the held-out months and record each visit's error."""
     replayed = _site_type_ridge(spark, data_dir, split_date).backtest(horizons)
-    return evaluation.with_errors(replayed.where("predicted IS NOT NULL").drop("lag1", "lag2"))
+    visits = replayed.select(STORE, "horizon", SITE_TYPE, VISIT, "actual", "naive", "predicted")
+    return evaluation.with_errors(visits.where("predicted IS NOT NULL"))
 
 
 def horizon_errors(

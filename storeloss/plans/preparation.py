@@ -47,14 +47,14 @@ def enrich_visits_with_crime(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_visits_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add every public figure, income and crime included, to the clean lines, dropping none."""
     stages = Stages(spark, data_dir)
-    return _with_all_sources(stages, stages.clean)
+    return _with_all_sources(stages, stages.clean, ROW_ID)
 
 
 def store_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the surroundings of every listed store, visited or not, by all public figures."""
     stages = Stages(spark, data_dir)
     listed = nan_to_null(stages.directory).withColumn(ZIP, zip_to_int(ZIP))
-    return _with_all_sources(stages, listed)
+    return _with_all_sources(stages, listed, STORE)
 
 
 def impute_area_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,7 @@ def sample_stores(
     return stores
 
 
-def _with_all_sources(stages: Stages, rows: DataFrame) -> DataFrame:
+def _with_all_sources(stages: Stages, rows: DataFrame, row_id: str) -> DataFrame:
     figures = area_figures(*stages.zip_sources, income_by_zip(stages.table("zip_income")))
-    return enrich_lines(rows, figures, stages.table("city_crime"), keep_incomplete=True)
+    city_crime = stages.table("city_crime")
+    return enrich_lines(rows, figures, city_crime, keep_incomplete=True, row_id=row_id)

@@ -24,6 +24,7 @@ def build_session(name: str = "storeloss", **settings: str) -> SparkSession:
     """A session tuned for these jobs. Their results do not depend on any of these settings."""
     tuned = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from storeloss.plans.catalog import all_jobs
 from tests import datasets
 
 
@@ -14,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -57,3 +60,26 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session", params=["supplied", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def finished_jobs():
+    return {}
+
+
+@pytest.fixture
+def run_job(request, spark, finished_jobs):
+    """Gives a job's rows. To save time, all jobs that the test is selected for run side by side."""
+    cases = (item for item in request.session.items if item.function is request.function)
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+
+    def result(name, data_dir):
+        def run(job):
+            return all_jobs()[job](spark, data_dir).toArrow()
+
+        if (name, data_dir) not in finished_jobs:
+            with ThreadPoolExecutor(6) as pool:
+                finished_jobs.update({(job, data_dir): pool.submit(run, job) for job in names})
+        return finished_jobs[name, data_dir].result()
+
+    return result

@@ -8,7 +8,7 @@ STATED_JOBS = sorted(sql.definitions().keys() & all_jobs())
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name):
+def test_job_returns_what_its_sql_states(run_job, data_dir, name):
     expected = stated(data_dir, name)
     assert len(expected) > 0
-    assert_same(all_jobs()[name](spark, data_dir), expected)
+    assert_same(run_job(name, data_dir).to_pandas(), expected)

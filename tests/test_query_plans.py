@@ -61,18 +61,15 @@ def test_a_long_history_is_spread_over_the_lag_windows(spark, configured):
 
 def test_a_visit_with_very_many_lines_is_split_when_lags_are_joined_back(spark, configured):
     lines = spark.range(60_000, numPartitions=8).selectExpr(
-        "xxhash64(id) AS loss",
-        "if(id % 3 = 0, 0, id % 500) AS key",
+        "id AS row_id",
+        "double(id % 3) AS loss",
+        "if(id % 3 = 2, 0, id % 500) AS key",
         "TIMESTAMP_NTZ '2017-01-01' + id % 3 * INTERVAL 1 DAY AS visit_date",
     )
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(NO_BROADCAST | scaled_down):
+    with configured(NO_BROADCAST):
         lagged = lag_by_visit(lines, ["key"], ["loss"])
-        lagged.collect()
-        assert "skew=true" in plan_of(lagged)
+        assert lagged.where("loss_lag1 = loss - 1").count() == 40_000
+        assert largest_task_share(lagged) < 0.15
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark):
@@ -97,7 +94,14 @@ def test_linear_models_score_in_the_jvm_without_a_shuffle(spark, awkward):
 
 
 @pytest.mark.parametrize(
-    "name", ["forecast_input", "lag_positional", "planned_item_features", "stream_store_state"]
+    "name",
+    [
+        "forecast_input",
+        "item_model_input",
+        "lag_positional",
+        "planned_item_features",
+        "stream_store_state",
+    ],
 )
 def test_results_hold_without_broadcasts_or_ansi_mode(spark, awkward, configured, name):
     with configured(NO_BROADCAST | {"spark.sql.ansi.enabled": "false"}):
