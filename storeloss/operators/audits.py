@@ -104,9 +104,9 @@ def audit_lookup_keys(lines: DataFrame, lookups: Mapping[str, Lookup]) -> DataFr
         return F.struct(F.lit(name).alias("table_name"), key.alias("key"))
 
     referring = sorted({column for lookup in lookups.values() for column in lookup.line_keys})
-    references = F.array(*(tagged(name, lookup.line_keys) for name, lookup in lookups.items()))
+    uses = F.array(*(tagged(name, lookup.line_keys) for name, lookup in lookups.items()))
     used = lines.groupBy(*referring).count()
-    used = used.select(F.inline(references), F.lit(0).alias("listed"), F.col("count").alias("used"))
+    used = used.select(F.inline(uses), F.lit(0).alias("listed"), F.col("count").alias("used"))
     listed = (
         lookup.table.select(F.inline(F.array(tagged(name, lookup.keys))), F.lit(1), F.lit(0))
         for name, lookup in lookups.items()
