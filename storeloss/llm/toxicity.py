@@ -5,7 +5,8 @@ labelled sentence with an identity term is paired with copies that name another
 penalises any change of the logit within a pair. The evidence then has to come from other words.
 
 The model is a sparse logistic regression on the presence of words, word stems and word pairs. No
-weight is negative, so harmless padding cannot hide abuse in a long text.
+weight is negative, so harmless words cannot cancel abuse. Evidence is damped a little in long texts,
+which meet more features by chance.
 """
 
 import re
@@ -37,7 +38,7 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_LENGTHS = (3, 4, 5)
+_STEM_LENGTHS = (3, 4, 5, 7)
 _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 
 # The G statistic that chance exceeds once in a hundred times.
@@ -58,7 +59,8 @@ class ToxicityModel:
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         """:meth:`score` for texts that are already in memory."""
-        return sigmoid(_Presence.of(texts, self.features).times(self.weights) + self.bias)
+        evidence = _Presence.of(texts, self.features).times(self.weights)
+        return sigmoid(evidence * _damping(pc.binary_length(texts).to_numpy()) + self.bias)
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,8 @@ class ToxicityClassifier:
 
     ``fairness`` weighs the mean squared change of the logit over at most ``max_pairs`` swapped
     sentences of that sample; 0 gives a plain classifier. At most ``max_features`` features are
-    tried, those most clearly tied to toxic texts, and ``sparsity`` is their L1 penalty.
+    tried, those most clearly tied to toxic texts, and ``penalty`` is their L1 and L2 penalty. Each
+    step hides a ``dropout`` share of the features, so that each learns to stand without the others.
 
     Rows with a null id, a blank text or no label of 0 or 1 teach nothing, and repeated examples
     count once. Without any example, every text scores one half.
@@ -78,7 +81,8 @@ class ToxicityClassifier:
     fairness: float = 1.0
     max_pairs: int = 50_000
     max_features: int = 4_096
-    sparsity: float = 0.3
+    penalty: float = 0.4
+    dropout: float = 0.3
     steps: int = 300
     learning_rate: float = 0.3
     seed: int = SEED
@@ -92,7 +96,7 @@ class ToxicityClassifier:
         labels = labels.select(self.id_column, self.label_column).toDF("id", "label")
         sample = labelled_sample(texts, labels, self.sample, self.seed)
         features, log_odds = _screened(sample, self.max_features)
-        examples = _encoded(sample, features, "text")
+        examples = _encoded(sample.withColumn("size", F.octet_length("text")), features, "text")
         pairs = _encoded(self.counterfactuals(sample), features, "text", "swapped")
         weights, bias = self._train(examples, pairs, log_odds)
         return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
@@ -123,20 +127,22 @@ class ToxicityClassifier:
     def _train(
         self, examples: pa.Table, pairs: pa.Table, log_odds: np.ndarray
     ) -> tuple[np.ndarray, float]:
-        """Projected Adam on cross-entropy, the pairing penalty and the L1 penalty."""
+        """Projected Adam on cross-entropy, the pairing penalty and the weight penalty."""
         texts = _Presence.listed(examples["text"])
         original, swapped = _Presence.listed(pairs["text"]), _Presence.listed(pairs["swapped"])
         labels, rows = examples["label"].to_numpy(), max(examples.num_rows, 1)
         shares = examples["weight"].to_numpy() / rows
         # Features that also occur in harmless texts pay more for their weight.
-        price = self.sparsity / rows / log_odds**2
+        price = self.penalty / rows / log_odds**2
+        damping, random = _damping(examples["size"].to_numpy()), np.random.default_rng(self.seed)
         weights, bias = np.zeros(len(log_odds)), np.zeros(1)
         optimiser = Adam({"weights": weights, "bias": bias})
         for step in range(self.steps):
-            errors = (sigmoid(texts.times(weights) + bias) - labels) * shares
+            shown = texts.thinned(self.dropout, random)
+            errors = (sigmoid(shown.times(weights) * damping + bias) - labels) * shares
             gaps = original.times(weights) - swapped.times(weights)
             pull = 2 * self.fairness * gaps / max(len(gaps), 1)
-            gradient = texts.spread(errors, len(weights)) + price
+            gradient = shown.spread(errors * damping, len(weights)) + price * (1 + 2 * weights)
             gradient += original.spread(pull, len(weights)) - swapped.spread(pull, len(weights))
             rate = self.learning_rate * (1 - step / self.steps)
             optimiser.step({"weights": gradient, "bias": errors.sum(keepdims=True)}, rate)
@@ -167,6 +173,10 @@ class _Presence:
         rows = arrays.owners(lists.value_lengths().to_numpy())
         return cls(len(lists), rows, lists.flatten().to_numpy())
 
+    def thinned(self, share: float, random: np.random.Generator) -> "_Presence":
+        kept = random.random(len(self.rows)) >= share
+        return _Presence(self.size, self.rows[kept], self.columns[kept])
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.size)
 
@@ -174,6 +184,10 @@ class _Presence:
         return np.bincount(self.columns, by_row[self.rows], width)
 
 
+def _damping(text_bytes: np.ndarray) -> np.ndarray:
+    return (1 + text_bytes / 600) ** -0.25
+
+
 def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of feature: text ``rows[i]`` has the feature ``hashes[codes[i]]``."""
     words = arrays.Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[\pP\pS]+", " "))
