@@ -19,6 +19,7 @@ _OTHER = "-"
 
 _ABBREVIATION = r"(?i)\b(v|ver|no|e\.g|i\.e)\.(?=\s)"
 _COMMENT_MARK = r"(?m)^[ \t]*(?:[#*;%]+|/[/*]+|--|<!--)"
+_LIST_MARK = r"^\W*+\w{0,2}\W*+$"
 # Notices are often wrapped, so a lone line break ends a sentence only before a typical opening.
 _SENTENCE_END = (
     r"[.!?][\"')]*\s+|(?<=met|conditions):\s+|\n[ \t\r]*\n"
@@ -76,7 +77,8 @@ def _sentences(text: Column) -> Column:
         spelled = reduce(lambda so_far, change: F.regexp_replace(so_far, *change), _SPELLINGS, padded)
         return F.when(_has_keyword(sentence), spelled)
 
-    return F.transform(F.split(plain, _SENTENCE_END), normalised)
+    worded = F.filter(F.split(plain, _SENTENCE_END), lambda sentence: ~sentence.rlike(_LIST_MARK))
+    return F.transform(worded, normalised)
 
 
 def _identifier(sentence: Column) -> Column:
