@@ -17,11 +17,16 @@ ZIP = "zip_code"
 SITE_TYPE = "site_type"
 CLUSTER = "cluster"
 
+# The raw lines' loss since the previous visit: in units, in dollars and in percent of sales.
+UNIT_LOSS = "qty_shrink"
+VALUE_LOSS = "shrink_value"
+RAW_LOSSES = (UNIT_LOSS, VALUE_LOSS, "shrink_to_sales_value_pct")
+
 # Loss per day since the previous visit, in units and in dollars.
-UNIT_RATE = "qty_shrink_per_day"
-VALUE_RATE = "shrink_value_per_day"
+UNIT_RATE = f"{UNIT_LOSS}_per_day"
+VALUE_RATE = f"{VALUE_LOSS}_per_day"
 RATES = (UNIT_RATE, VALUE_RATE)
-RATE_SOURCES = {UNIT_RATE: "qty_shrink", VALUE_RATE: "shrink_value"}
+RATE_SOURCES = {UNIT_RATE: UNIT_LOSS, VALUE_RATE: VALUE_LOSS}
 GAP = "gap_days"
 
 DATES = (VISIT, "prev_visit_date", "prev_item_move_date", "last_edit_date", "creation_date")

@@ -2,17 +2,33 @@
 
 ``NAME.sql`` describes job NAME at its default settings, with no regard for scale, and the tests
 compare the two. A file may select from the input tables and from other files by their names.
+Placeholders such as ``${value_rate}`` stand for the column names that the library declares.
 """
 
 import re
 from graphlib import TopologicalSorter
 from importlib import resources
+from string import Template
+
+from storeloss.columns import UNIT_LOSS, UNIT_RATE, VALUE_LOSS, VALUE_RATE
+from storeloss.sources.tables import SCHEMAS
+
+_NAMES = {
+    "unit_loss": UNIT_LOSS,
+    "value_loss": VALUE_LOSS,
+    "unit_rate": UNIT_RATE,
+    "value_rate": VALUE_RATE,
+    "raw_measures": "|".join(n for n, kind in SCHEMAS["visit_items"].items() if kind == "double"),
+}
 
 
 def definitions() -> dict[str, str]:
     """The text of every file, by name."""
     files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
+    return {
+        file.name.removesuffix(".sql"): Template(file.read_text("utf-8")).safe_substitute(_NAMES)
+        for file in files
+    }
 
 
 def statement(name: str) -> str:

@@ -5,8 +5,8 @@ SELECT
     count(DISTINCT address1) FILTER (value IS NOT NULL) AS covered_stores,
     count(value) / count(*) AS coverage,
     CASE WHEN count(DISTINCT value) > 1
-            AND count(DISTINCT shrink_value_per_day) FILTER (value IS NOT NULL) > 1
-        THEN corr(value, shrink_value_per_day) END AS correlation
+            AND count(DISTINCT ${value_rate}) FILTER (value IS NOT NULL) > 1
+        THEN corr(value, ${value_rate}) END AS correlation
 FROM enrich_visits_all_sources UNPIVOT INCLUDE NULLS (
     value FOR covariate IN (
         pop2010, lapop1_10, fd_ratio, unemp_rate, dens_sq_mile, avg_income, crime_rate

@@ -3,8 +3,8 @@ WITH cells AS (
     SELECT row_id, feature, value
     FROM item_model_input UNPIVOT (value FOR feature IN (
         qty_pog_limit, unit_price, pop2010, lapop1_10, fd_ratio, unemp_rate, dens_sq_mile,
-        qty_shrink_per_day_lag1_by_cat, qty_shrink_per_day_lag2_by_cat,
-        shrink_value_per_day_lag1_by_cat, shrink_value_per_day_lag2_by_cat
+        ${unit_rate}_lag1_by_cat, ${unit_rate}_lag2_by_cat,
+        ${value_rate}_lag1_by_cat, ${value_rate}_lag2_by_cat
     ))
 )
 SELECT

@@ -4,4 +4,4 @@ SELECT
     pop2010, lapop1_10, fd_ratio, unemp_rate, dens_sq_mile
 FROM lag_by_category AS lagged
 JOIN enrich_visits USING (row_id)
-WHERE qty_shrink_per_day_lag2_by_cat IS NOT NULL
+WHERE ${unit_rate}_lag2_by_cat IS NOT NULL

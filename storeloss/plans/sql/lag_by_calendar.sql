@@ -1,6 +1,6 @@
 -- Each clean line's category loss as last counted at least 28 and 91 days earlier.
 WITH counts AS (
-    SELECT address1, item_category, visit_date, avg(shrink_value_per_day) AS loss
+    SELECT address1, item_category, visit_date, avg(${value_rate}) AS loss
     FROM clean_visits GROUP BY ALL
 )
 SELECT

@@ -2,16 +2,16 @@
 WITH lags AS (
     SELECT
         address1, item_category, item_id, visit_date,
-        lag(avg(qty_shrink_per_day), 1) OVER history AS qty_shrink_per_day_lag1_by_item,
-        lag(avg(qty_shrink_per_day), 2) OVER history AS qty_shrink_per_day_lag2_by_item,
-        lag(avg(qty_shrink_per_day), 3) OVER history AS qty_shrink_per_day_lag3_by_item,
-        lag(avg(shrink_value_per_day), 1) OVER history AS shrink_value_per_day_lag1_by_item,
-        lag(avg(shrink_value_per_day), 2) OVER history AS shrink_value_per_day_lag2_by_item,
-        lag(avg(shrink_value_per_day), 3) OVER history AS shrink_value_per_day_lag3_by_item
+        lag(avg(${unit_rate}), 1) OVER history AS ${unit_rate}_lag1_by_item,
+        lag(avg(${unit_rate}), 2) OVER history AS ${unit_rate}_lag2_by_item,
+        lag(avg(${unit_rate}), 3) OVER history AS ${unit_rate}_lag3_by_item,
+        lag(avg(${value_rate}), 1) OVER history AS ${value_rate}_lag1_by_item,
+        lag(avg(${value_rate}), 2) OVER history AS ${value_rate}_lag2_by_item,
+        lag(avg(${value_rate}), 3) OVER history AS ${value_rate}_lag3_by_item
     FROM clean_visits
     GROUP BY address1, item_category, item_id, visit_date
     WINDOW history AS (PARTITION BY address1, item_category, item_id ORDER BY visit_date)
 )
-SELECT row_id, qty_shrink_per_day, shrink_value_per_day, lags.*
+SELECT row_id, ${unit_rate}, ${value_rate}, lags.*
 FROM clean_visits
 JOIN lags USING (address1, item_category, item_id, visit_date)

@@ -2,7 +2,7 @@
 WITH numbered AS (
     SELECT
         row_id, address1, item_category, visit_date,
-        avg(shrink_value_per_day) OVER (PARTITION BY address1, item_category, visit_date) AS loss,
+        avg(${value_rate}) OVER (PARTITION BY address1, item_category, visit_date) AS loss,
         count(DISTINCT visit_date) OVER (PARTITION BY address1, item_category) AS dates,
         row_number() OVER (
             PARTITION BY address1, item_category ORDER BY visit_date DESC, row_id

@@ -1,14 +1,14 @@
 -- Each clean line's previous loss, from the finest level that has one.
 WITH of_item AS (
-    SELECT address1, item_category, item_id, visit_date, avg(shrink_value_per_day) AS loss
+    SELECT address1, item_category, item_id, visit_date, avg(${value_rate}) AS loss
     FROM clean_visits GROUP BY ALL
 ),
 of_category AS (
-    SELECT address1, item_category, visit_date, avg(shrink_value_per_day) AS loss
+    SELECT address1, item_category, visit_date, avg(${value_rate}) AS loss
     FROM clean_visits GROUP BY ALL
 ),
 of_store AS (
-    SELECT address1, visit_date, avg(shrink_value_per_day) AS loss FROM clean_visits GROUP BY ALL
+    SELECT address1, visit_date, avg(${value_rate}) AS loss FROM clean_visits GROUP BY ALL
 )
 SELECT
     line.row_id,

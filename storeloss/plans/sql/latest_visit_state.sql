@@ -3,8 +3,8 @@ SELECT
     address1,
     visit_date,
     visit_date + to_seconds(floor(days_between_visits * 86400 + 0.5)) AS next_visit,
-    shrink_value_per_day AS lag1,
-    shrink_value_per_day_lag1_by_store AS lag2,
+    ${value_rate} AS lag1,
+    ${value_rate}_lag1_by_store AS lag2,
     qty_pog_limit, unit_price, pop2010, lapop1_10, fd_ratio, unemp_rate, dens_sq_mile,
     avg_upc_per_visit, days_between_visits
 FROM forecast_input

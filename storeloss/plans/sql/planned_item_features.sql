@@ -17,10 +17,10 @@ WITH planned AS (
 counts AS (
     SELECT
         address1, item_category, visit_date,
-        avg(qty_shrink_per_day) AS qty_shrink_per_day_lag1_by_cat,
-        lag(avg(qty_shrink_per_day)) OVER history AS qty_shrink_per_day_lag2_by_cat,
-        avg(shrink_value_per_day) AS shrink_value_per_day_lag1_by_cat,
-        lag(avg(shrink_value_per_day)) OVER history AS shrink_value_per_day_lag2_by_cat
+        avg(${unit_rate}) AS ${unit_rate}_lag1_by_cat,
+        lag(avg(${unit_rate})) OVER history AS ${unit_rate}_lag2_by_cat,
+        avg(${value_rate}) AS ${value_rate}_lag1_by_cat,
+        lag(avg(${value_rate})) OVER history AS ${value_rate}_lag2_by_cat
     FROM clean_visits
     GROUP BY address1, item_category, visit_date
     WINDOW history AS (PARTITION BY address1, item_category ORDER BY visit_date)
@@ -30,7 +30,7 @@ SELECT
     figures.* EXCLUDE (zip_code, avg_income),
     counts.* EXCLUDE (address1, item_category, visit_date),
     qty_pog_limit + unit_price + pop2010 + lapop1_10 + fd_ratio + unemp_rate + dens_sq_mile
-        + qty_shrink_per_day_lag2_by_cat IS NOT NULL AS scorable
+        + ${unit_rate}_lag2_by_cat IS NOT NULL AS scorable
 FROM planned
 ASOF LEFT JOIN counts
     ON planned.address1 = counts.address1 AND planned.item_category = counts.item_category

@@ -4,7 +4,7 @@ WITH complete AS (
     FROM visit_items
     WHERE COLUMNS(* EXCLUDE (address3, duration, dist_customer_id, pog_version_timestamp)) IS NOT NULL
     INTERSECT
-    SELECT row_id FROM visit_items WHERE isfinite(COLUMNS('^(qty_.*|unit_price|shrink_.*)$'))
+    SELECT row_id FROM visit_items WHERE isfinite(COLUMNS('^(${raw_measures})$'))
 )
 SELECT
     row_id,

@@ -2,7 +2,7 @@
 WITH measures AS (
     SELECT address1, site_type, measure, value
     FROM store_profiles UNPIVOT (value FOR measure IN (
-        qty_shrink_per_day, shrink_value_per_day, pop2010, fd_ratio, unemp_rate, dens_sq_mile
+        ${unit_rate}, ${value_rate}, pop2010, fd_ratio, unemp_rate, dens_sq_mile
     ))
 ),
 scores AS (

@@ -2,8 +2,8 @@
 WITH stores AS (
     SELECT
         address1,
-        avg(qty_shrink_per_day) AS qty_shrink_per_day,
-        avg(shrink_value_per_day) AS shrink_value_per_day,
+        avg(${unit_rate}) AS ${unit_rate},
+        avg(${value_rate}) AS ${value_rate},
         avg(qty_pog_limit) AS qty_pog_limit,
         avg(unit_price) AS unit_price,
         avg(pop2010) AS pop2010,

@@ -4,8 +4,8 @@ SELECT
     (sum(count(*)) OVER (PARTITION BY address1))::BIGINT AS row_count,
     visit_date AS last_visit,
     lag(visit_date) OVER history AS previous_visit,
-    avg(shrink_value_per_day) AS lag1,
-    lag(avg(shrink_value_per_day)) OVER history AS lag2
+    avg(${value_rate}) AS lag1,
+    lag(avg(${value_rate})) OVER history AS lag2
 FROM clean_visits
 GROUP BY address1, visit_date
 WINDOW history AS (PARTITION BY address1 ORDER BY visit_date)

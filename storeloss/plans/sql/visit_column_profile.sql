@@ -1,9 +1,9 @@
 -- Missing, distinct and most frequent values of every raw column.
 WITH texts AS (
     SELECT
-        COLUMNS(lambda name: NOT regexp_matches(name, '^(qty_|unit_price|shrink_)'))::VARCHAR,
-        CASE WHEN isfinite(COLUMNS('^(qty_.*|unit_price|shrink_.*)$'))
-            THEN (COLUMNS('^(qty_.*|unit_price|shrink_.*)$') + 0.0)::VARCHAR END AS "\1"
+        COLUMNS(lambda name: NOT regexp_matches(name, '^(${raw_measures})$'))::VARCHAR,
+        CASE WHEN isfinite(COLUMNS('^(${raw_measures})$'))
+            THEN (COLUMNS('^(${raw_measures})$') + 0.0)::VARCHAR END AS "\1"
     FROM visit_items
 ),
 counts AS (

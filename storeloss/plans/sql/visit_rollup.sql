@@ -5,8 +5,8 @@ SELECT
     row_number() OVER (PARTITION BY address1 ORDER BY visit_date) AS visit_number,
     count(*) OVER (PARTITION BY address1) AS visits,
     count(*) AS line_count,
-    avg(qty_shrink_per_day) AS qty_shrink_per_day,
-    avg(shrink_value_per_day) AS shrink_value_per_day,
+    avg(${unit_rate}) AS ${unit_rate},
+    avg(${value_rate}) AS ${value_rate},
     avg(qty_pog_limit) AS qty_pog_limit,
     avg(unit_price) AS unit_price,
     avg(pop2010) AS pop2010,

@@ -5,6 +5,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeloss.columns import RAW_LOSSES
+
 
 def _typed(data_type: str, names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), data_type)
@@ -21,11 +23,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "pog_version_timestamp": "timestamp_ntz",
         "duration": "bigint",
         **_typed("double", "qty_pog_limit unit_price"),
-        **{
-            f"{loss}{variant}": "double"
-            for variant in ("", "_out", "_ex_del")
-            for loss in ("qty_shrink", "shrink_value", "shrink_to_sales_value_pct")
-        },
+        **{loss + variant: "double" for variant in ("", "_out", "_ex_del") for loss in RAW_LOSSES},
         **_typed("double", "qty_start_inventory qty_end_inventory qty_delivery qty_inv_out"),
         **_typed("double", "qty_out qty_f qty_n qty_o qty_d qty_ex_del"),
     },

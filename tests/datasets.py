@@ -7,6 +7,7 @@ from math import inf, nan
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from storeloss.columns import UNIT_LOSS, VALUE_LOSS
 from storeloss.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -50,7 +51,7 @@ def line(store="1 ELM ST", visit=datetime(2017, 6, 11), gap=10, loss=10.0, **cha
     row |= dict.fromkeys(["visit_date", "creation_date", "last_edit_date"], str(visit))
     row |= dict.fromkeys(["prev_visit_date", "prev_item_move_date"], str(visit - timedelta(gap)))
     row |= {"address1": store, "postal_code": "02134", "duration": 0, "dist_customer_id": -1}
-    return row | {"qty_shrink": loss, "shrink_value": loss} | changes
+    return row | {UNIT_LOSS: loss, VALUE_LOSS: loss} | changes
 
 
 def area_tables():
@@ -106,7 +107,7 @@ def awkward_tables(stores=36, seed=3):
                 own_zip = rng.choice(ZIPS) if address == HOT_STORE else zip_code
                 lines.append(
                     line(address, visit, gap, float(units), **place)
-                    | {"shrink_value": units * price, "unit_price": price}
+                    | {VALUE_LOSS: units * price, "unit_price": price}
                     | {"item_category": category, "item_id": rng.randint(1, 4)}
                     | {"customer_id": rng.randint(8, 10) if number < 2 else 8 + number % 3}
                     | {"qty_pog_limit": rng.choice([12.0, 24.0]), "ship_id": rng.randint(1, 2)}
@@ -154,7 +155,7 @@ def _odd_lines():
     changes = [
         *({name: None} for name in ("address1", "customer_id", "item_category", "qty_d")),
         *({name: None} for name in ("address3", "duration", "pog_version_timestamp", "visit_date")),
-        *({"qty_shrink": value} for value in (nan, inf, -inf, -0.0)),
+        *({UNIT_LOSS: value} for value in (nan, inf, -inf, -0.0)),
         *({"visit_date": text} for text in ("", "n/a", "2018-02-30 09:15:00", "7/1/2017")),
         *({"creation_date": text} for text in ("13/45/2017", "0000-00-00 00:00:00", "2017-07-01")),
         *({"postal_code": text} for text in ("", "12-34", "Z9Q 4X7", "707", "00000", "-1234")),

@@ -6,6 +6,7 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
+from storeloss.columns import UNIT_RATE
 from storeloss.functions.dates import add_days, elapsed_days, epoch_seconds, parse_timestamp
 from storeloss.functions.literals import double_sql, index_in
 from storeloss.functions.postal import zip_to_int, zip_to_string
@@ -100,8 +101,8 @@ def test_literals_keep_every_digit_and_character(spark):
 
 def test_rates_divide_by_the_gap_and_only_a_zero_gap_is_dropped(spark):
     raw = raw_lines(spark, *(datasets.line(loss=30.0, gap=gap) for gap in (10, 0.5, -0.5, 10)))
-    assert values(clean_lines(raw), "qty_shrink_per_day") == [3, -30, 3]
-    assert values(clean_lines(raw, keep_incomplete=True), "qty_shrink_per_day") == [3, None, -30, 3]
+    assert values(clean_lines(raw), UNIT_RATE) == [3, -30, 3]
+    assert values(clean_lines(raw, keep_incomplete=True), UNIT_RATE) == [3, None, -30, 3]
     assert values(clean_lines(raw), "item_id") == ["1", "1", "1"]
 
 
