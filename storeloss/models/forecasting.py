@@ -6,9 +6,11 @@ whole Arrow batch of stores advances together, with one model call per step. Lag
 dollars and scaled anew at each step.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.columns import FORECAST_LAGS, STORE, VALUE_RATE, VISIT
@@ -29,25 +31,25 @@ def latest_state(visits: DataFrame) -> DataFrame:
 
 
 def forecast_stores(
-    stores: DataFrame, visits: DataFrame, models: SegmentModels, periods: int = FORECAST_PERIODS
+    stores: DataFrame, state: DataFrame, models: SegmentModels, periods: int = FORECAST_PERIODS
 ) -> DataFrame:
-    """``stores`` with the array ``outlook``: a period, a date and a forecast for each coming visit.
+    """``stores`` with the array ``outlook``: period, date, lags and forecast of each coming visit.
 
     Visit N is expected N times ``days_between_visits`` after ``last_visit``. Every feature but the
-    lags stays as at the newest of ``visits``. Without such a visit or a model, forecasts are null.
+    lags stays as in the store's :func:`latest_state`. Without that or a model, forecasts are null.
     """
-    state = latest_state(visits)
     steps = F.array_repeat(models.space.vector(), periods)
     predicted = _roll_forward(state, models, steps, F.col(LAG1), F.col(LAG2))
 
     def coming_visit(period: Column) -> Column:
         date = add_days(F.col("last_visit"), period * F.col("days_between_visits"))
-        forecast = F.get("_predicted", period - 1)
-        return F.struct(period.alias("period"), date.alias("pred_date"), forecast.alias("forecast"))
+        values = {"lag1": period, "lag2": period - 1, "forecast": period + 1}
+        fields = (F.get("_series", place).alias(name) for name, place in values.items())
+        return F.struct(period.alias("period"), date.alias("pred_date"), *fields)
 
     outlook = F.transform(F.sequence(F.lit(1), F.lit(periods)), coming_visit)
-    joined = stores.join(state.select(STORE, predicted.alias("_predicted")), STORE, "left")
-    return joined.withColumn("outlook", outlook).drop("_predicted")
+    series = state.select(STORE, F.concat(F.array(LAG2, LAG1), predicted).alias("_series"))
+    return stores.join(series, STORE, "left").withColumn("outlook", outlook).drop("_series")
 
 
 def outlook_as_rows(forecast: DataFrame) -> DataFrame:
@@ -100,16 +102,30 @@ def backtest(
     )
 
 
+def next_visit_predictor(spark: SparkSession, models: SegmentModels) -> Callable[..., np.ndarray]:
+    """For use in tasks: a function of model numbers, features and lags in dollars.
+
+    It writes the scaled lags into the features that it is given.
+    """
+    shared, scaler = models.broadcast(spark), models.space.scaler
+    places = [models.space.names.index(lag) for lag in FORECAST_LAGS]
+    means = np.array([scaler.means[lag] for lag in FORECAST_LAGS])
+    factors = np.array([scaler.factor(lag) for lag in FORECAST_LAGS])
+
+    def predict(numbers: np.ndarray, features: np.ndarray, lags: np.ndarray) -> np.ndarray:
+        features[:, places] = (lags - means) * factors
+        return predict_by_segment(shared.value, numbers, features)
+
+    return predict
+
+
 def _roll_forward(
     stores: DataFrame, models: SegmentModels, steps: Column, lag1: Column, lag2: Column
 ) -> Column:
     """One prediction per feature vector in ``steps``, starting from the given lags."""
     if models.are_linear:
         return _fold_linear(models, steps, lag1, lag2)
-    shared, scaler = models.broadcast(stores.sparkSession), models.space.scaler
-    places = [models.space.names.index(lag) for lag in FORECAST_LAGS]
-    means = np.array([scaler.means[lag] for lag in FORECAST_LAGS])
-    factors = np.array([scaler.factor(lag) for lag in FORECAST_LAGS])
+    predict = next_visit_predictor(stores.sparkSession, models)
 
     @F.arrow_udf("array<double>")
     def roll(numbers: pa.Array, vectors: pa.Array, first_lags: pa.Array) -> pa.Array:
@@ -119,9 +135,7 @@ def _roll_forward(
         estimates = np.empty(len(features))
         for step in range(lengths.max()):
             going = np.flatnonzero(lengths > step)
-            inputs = features[starts[going] + step]
-            inputs[:, places] = (lags[going] - means) * factors
-            predicted = predict_by_segment(shared.value, numbers[going], inputs)
+            predicted = predict(numbers[going], features[starts[going] + step], lags[going])
             estimates[starts[going] + step] = predicted
             lags[going] = np.column_stack([predicted, lags[going, 0]])
         return pa.ListArray.from_arrays(starts, pa.array(estimates, mask=np.isnan(estimates)))

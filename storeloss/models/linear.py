@@ -14,7 +14,7 @@ from storeloss.models.training import Fit, Learner, TrainingSet
 from storeloss.operators.moments import Moments
 from storeloss.operators.scaling import CONSTANT_BELOW
 
-_MAX_SWEEPS = 100_000
+_MAX_SWEEPS = 2_000_000
 _CONVERGED_WITHIN = 1e-13
 
 
@@ -33,7 +33,7 @@ class LinearLearner(Learner):
     fits_at_once = 100_000
 
     @classmethod
-    def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, LinearModel]:
+    def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, LinearModel]:
         return {fit: fit.learner.solve(data.moments(fit)) for fit in fits}
 
     def solve(self, moments: Moments) -> LinearModel:
@@ -86,8 +86,7 @@ class Lasso(LinearLearner):
                 pull = unexplained[j] + variances[j] * coefficients[j]
                 coefficients[j] = np.sign(pull) * max(abs(pull) - self.alpha, 0.0) / variances[j]
                 unexplained -= covariance[j] * (coefficients[j] - before[j])
-            if np.abs(
-                coefficients - before
-            ).sum() <= _CONVERGED_WITHIN * np.abs(coefficients).sum():
-                break
-        return coefficients
+            moved, size = np.abs([coefficients - before, coefficients]).sum(axis=1)
+            if moved <= _CONVERGED_WITHIN * size:
+                return coefficients
+        raise RuntimeError(f"{self} did not converge in {_MAX_SWEEPS:,} sweeps.")

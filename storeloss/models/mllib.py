@@ -1,62 +1,164 @@
-"""Growing trees with MLlib and taking them over as :class:`Trees`.
+"""Fitting ``pyspark.ml`` regressors per segment.
 
-An MLlib model can only transform a DataFrame. As arrays, its trees can also run inside a forecast
-that feeds predictions back in, and be cut back to a number of leaves.
+An MLlib model can only transform a DataFrame. Trees and linear models are therefore taken over as
+arrays, which can also run inside a forecast that feeds its predictions back in.
+
+``pyspark.ml`` is imported within the functions, because Python workers load this module too and
+have no use for it.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import product
+from typing import TYPE_CHECKING, Self
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storeloss.models.training import Fit, TrainingSet
+from storeloss.models.linear import LinearModel
+from storeloss.models.metrics import Loss
+from storeloss.models.training import Fit, Learner, Model, TrainingSet, summed_losses
 from storeloss.models.trees import LEAF, Trees
-from storeloss.session import concurrently
+from storeloss.session import concurrently, shuffle_width
 from storeloss.sources import folders
 
-_BINS = 64
+if TYPE_CHECKING:
+    from pyspark.ml import Estimator, Transformer
+
+_COLUMNS = {"featuresCol": "_vector", "labelCol": "target", "predictionCol": "predicted"}
+
+
+@dataclass(frozen=True, eq=False)
+class Regressor(Learner):
+    """Any ``pyspark.ml`` regressor as a learner. Its column settings are ignored."""
+
+    estimator: "Estimator"
+
+    @classmethod
+    def grid(cls, estimator: "Estimator", **choices: Sequence) -> list[Self]:
+        """``estimator`` with every combination of values for the named parameters."""
+        parameters = [estimator.getParam(name) for name in choices]
+        return [cls(estimator.copy(dict(zip(parameters, v)))) for v in product(*choices.values())]
+
+    @classmethod
+    def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Model]:
+        return fit_with_mllib(data, {fit: fit.learner.estimator for fit in fits})
+
+    @classmethod
+    def held_out_losses(
+        cls, data: TrainingSet, fits: Sequence[Fit], variants: Mapping, loss: Loss
+    ) -> dict[Fit, np.ndarray]:
+        def predictions(number: int, fit: Fit) -> DataFrame:
+            unseen = _vectors(data, fit.segment).where(f"fold = {fit.held_out}")
+            scored = _fitted(data, fit, fit.learner.estimator).transform(unseen)
+            return scored.selectExpr(f"{number} AS fit", "array(predicted) AS predicted", "target")
+
+        scored = concurrently(data.spark, [partial(predictions, *pair) for pair in enumerate(fits)])
+        return summed_losses(reduce(DataFrame.union, scored), fits, loss)
+
+    def __repr__(self) -> str:
+        chosen = filter(self.estimator.isSet, self.estimator.params)
+        settings = ", ".join(f"{p.name}={self.estimator.getOrDefault(p)!r}" for p in chosen)
+        return f"{type(self.estimator).__name__}({settings})"
 
 
-def fit_with_mllib(
-    data: TrainingSet, estimator: str, settings: Mapping[Fit, dict]
-) -> dict[Fit, Trees]:
-    """Run the fits side by side with the named tree ensemble of ``pyspark.ml.regression``."""
-    # Imported here because Python workers load this module too and have no use for MLlib.
+@dataclass(frozen=True, eq=False)
+class FittedRegressor:
+    """A fitted MLlib model that has no form as arrays."""
+
+    model: "Transformer"
+
+    def transform(self, rows: DataFrame, features: Column) -> DataFrame:
+        """Add ``predicted`` to rows whose array of ``features`` is complete."""
+        return self.model.transform(_with_vector(rows, features)).drop("_vector")
+
+    def save(self, path: str) -> None:
+        """Write the model in MLlib's own format."""
+        from pyspark.ml import PipelineModel
+
+        PipelineModel([self.model]).save(path)
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        from pyspark.ml import PipelineModel
+
+        return cls(PipelineModel.load(path).stages[0])
+
+
+def tree_ensemble(name: str, **settings) -> "Estimator":
+    """The named tree ensemble of ``pyspark.ml.regression``."""
     from pyspark.ml import regression
-    from pyspark.ml.functions import array_to_vector
 
-    spark = data.spark
-    vectors = data.cached(
-        "vectors",
-        lambda: data.rows.drop("draw").withColumn("features", array_to_vector("features")),
-    )
+    return getattr(regression, name)(maxBins=64, **settings)
+
+
+def fit_with_mllib(data: TrainingSet, estimators: Mapping[Fit, "Estimator"]) -> dict[Fit, Model]:
+    """Run the fits side by side, each over all of its rows."""
+
+    def run(fit: Fit) -> Model:
+        return _taken_over(data.spark, _fitted(data, fit, estimators[fit]))
+
+    return dict(zip(estimators, concurrently(data.spark, [partial(run, f) for f in estimators])))
+
+
+def _fitted(data: TrainingSet, fit: Fit, estimator: "Estimator") -> "Transformer":
     # Boosting cuts its growing lineage in the checkpoint folder.
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folders.shared_root(spark))
-
-    def grow(fit: Fit) -> Trees:
-        learner = getattr(regression, estimator)(labelCol="target", maxBins=_BINS)
-        model = learner.setParams(**settings[fit]).fit(fit.select(vectors))
-        saved = f"{folders.scratch_folder(spark)}/model"
-        model.save(saved)
-        return _read_trees(spark, saved, np.array(model.treeWeights))
-
-    return dict(zip(settings, concurrently(spark, [partial(grow, fit) for fit in settings])))
-
-
-def _read_trees(spark: SparkSession, saved: str, tree_weights: np.ndarray) -> Trees:
-    nodes = spark.read.parquet(f"{saved}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        f"if(nodeData.leftChild < 0, {LEAF}, nodeData.split.featureIndex) AS feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "nodeData.prediction AS value",
-        "nodeData.gain * nodeData.impurityStats[0] AS gain",
-    )
-    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    if not data.spark.sparkContext.getCheckpointDir():
+        data.spark.sparkContext.setCheckpointDir(folders.shared_root(data.spark))
+    columns = {estimator.getParam(name): column for name, column in _COLUMNS.items()}
+    return estimator.fit(fit.select(_vectors(data, fit.segment)), columns)
+
+
+def _vectors(data: TrainingSet, segment: int) -> DataFrame:
+    """A segment's rows in a fixed order, since MLlib's random draws follow the partitioning."""
+
+    def arrange() -> DataFrame:
+        partitions = min(data.block_counts[segment], shuffle_width(data.spark))
+        rows = data.rows.where(f"segment = {segment}").repartition(partitions, "draw")
+        return _with_vector(rows.sortWithinPartitions("draw"), F.col("features")).drop("features")
+
+    return data.cached(f"vectors of {segment}", arrange)
+
+
+def _with_vector(rows: DataFrame, features: Column) -> DataFrame:
+    from pyspark.ml.functions import array_to_vector
+
+    return rows.withColumn("_vector", array_to_vector(features))
+
+
+def _taken_over(spark: SparkSession, model: "Transformer") -> Model | FittedRegressor:
+    match type(model).__name__:
+        case "LinearRegressionModel":
+            return LinearModel(model.intercept, model.coefficients.toArray())
+        case "DecisionTreeRegressionModel":
+            return _read_trees(spark, model, np.ones(1))
+        case "RandomForestRegressionModel":
+            return _read_trees(spark, model, np.array(model.treeWeights) / len(model.treeWeights))
+        case "GBTRegressionModel":
+            return _read_trees(spark, model, np.array(model.treeWeights))
+    return FittedRegressor(model)
+
+
+def _read_trees(spark: SparkSession, model: "Transformer", tree_weights: np.ndarray) -> Trees:
+    with folders.scratch_scope():
+        model.save(path := f"{folders.scratch_folder(spark)}/model")
+        saved = spark.read.parquet(f"{path}/data")
+        if "nodeData" not in saved.columns:
+            saved = saved.selectExpr("0 AS treeID", "struct(*) AS nodeData")
+        nodes = saved.selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.leftChild AS left",
+            "nodeData.rightChild AS right",
+            f"if(nodeData.leftChild < 0, {LEAF}, nodeData.split.featureIndex) AS feature",
+            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "nodeData.prediction AS value",
+            "nodeData.gain * nodeData.impurityStats[0] AS gain",
+        )
+        table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
     column = {name: table[name].to_numpy() for name in table.column_names}
 
     # MLlib numbers each tree's nodes depth first; walk them level by level instead.

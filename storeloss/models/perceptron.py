@@ -1,20 +1,21 @@
 """Multilayer perceptron regression, which MLlib lacks.
 
-A large segment is trained by model averaging (McMahan et al., 2017): the weights are broadcast,
-every block improves them by mini-batch Adam (Kingma and Ba, 2015), and the results are averaged by
-row count. A tenth of each block only checks progress, and training stops when that levels off.
+Training is data-parallel, by local Adam (Kingma and Ba, 2015) with periodic averaging (Stich, 2019).
+The weights and the optimiser's state are broadcast, every block takes some mini-batch steps, and
+both are averaged by row count. Many fits share each such scan. A tenth of each block only checks
+progress, and the network that does best there is kept.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 
 from storeloss.defaults import SEED
-from storeloss.models.training import Block, BlockLearner, Fit, TrainingSet
+from storeloss.models.training import Block, Fit, Learner, TrainingSet
 from storeloss.operators.moments import Moments
 
 # Each unit as a function that may overwrite its input, and its slope in terms of its output.
@@ -25,9 +26,11 @@ _ACTIVATIONS = {
     "relu": (lambda x: np.maximum(x, 0, out=x), lambda y: y > 0),
 }
 
-_BATCH_ROWS = 200
-_CHECK_EVERY_STEPS = 10
+_BATCH_ROWS = 100
 _CHECKED_SHARE = 0.1
+# Blocks are averaged often while the weights move fast: the steps in between double, up to a limit.
+_FIRST_STEPS = 25
+_MOST_STEPS = 400
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,47 +88,43 @@ class Network:
 
 
 @dataclass(frozen=True)
-class Perceptron(BlockLearner):
-    """A network with the given hidden layers and an L2 penalty of ``alpha``."""
+class Perceptron(Learner):
+    """A network with the given hidden layers and an L2 penalty of ``alpha``.
+
+    After ``warm_up_steps``, training stops once ``patience`` passes have not explained another
+    ``tolerance`` of the target's variance.
+    """
 
     hidden_layers: tuple[int, ...] = (100,)
     activation: str = "relu"
     alpha: float = 0.0001
     learning_rate: float = 0.001
     max_passes: int = 100
+    warm_up_steps: int = 150
+    patience: int = 10
+    tolerance: float = 1e-4
     seed: int = SEED
 
-    fits_at_once = 32
+    fits_at_once = 192
 
     def __post_init__(self):
         if self.activation not in _ACTIVATIONS:
             raise ValueError(f"activation must be one of {', '.join(_ACTIVATIONS)}.")
 
-    def fit_block(self, block: Block) -> Network:
-        checked, trained = _set_aside(block)
-        start = self.untrained(block.features.shape[1], Moments.of(block.target[:, None]))
-        descent, progress = _Adam(self, start, self.seed), _Progress(patience=3, worthwhile=0.003)
-        stride = ceil(_CHECK_EVERY_STEPS / ceil(len(trained) / _BATCH_ROWS))
-        for done in range(0, self.max_passes, stride):
-            network = descent.run(trained, min(stride, self.max_passes - done))
-            if progress.has_levelled(_squared_error(network, checked) / len(checked), network):
-                break
-        return progress.best
+    @property
+    def shape(self) -> str:
+        """The hidden layers in short: '4x50' for four of 50 units, or else as in '100-20'."""
+        widths = self.hidden_layers
+        return f"{len(widths)}x{widths[0]}" if len(set(widths)) == 1 else "-".join(map(str, widths))
 
     @classmethod
-    def fit_distributed(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Network]:
-        width = len(data.space.names)
-        training = {fit: fit.learner.untrained(width, data.target_moments(fit)) for fit in fits}
-        # A pass over a large segment costs more, and so has to gain more.
-        progress = {fit: _Progress(patience=2, worthwhile=0.01) for fit in fits}
-        passes = 0
-        while training:
-            for fit, (error, averaged) in _averaging_pass(data, training, passes).items():
-                levelled = progress[fit].has_levelled(error, training.pop(fit))
-                if not levelled and passes < fit.learner.max_passes:
-                    training[fit] = averaged
-            passes += 1
-        return {fit: progress[fit].best for fit in fits}
+    def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Network]:
+        runs = {fit: _Run(data, fit) for fit in fits}
+        while going := [(fit, run) for fit, run in runs.items() if not run.finished]:
+            orders = [(fit, run.descent, run.next_steps()) for fit, run in going]
+            for number, outcome in _train_blocks(data, orders).items():
+                going[number][1].advance(outcome)
+        return {fit: run.best for fit, run in runs.items()}
 
     def untrained(self, inputs: int, target: Moments) -> Network:
         """Random hidden layers (Glorot and Bengio, 2010) under an output that gives the mean."""
@@ -134,87 +133,113 @@ class Perceptron(BlockLearner):
         deviation = np.sqrt(target.scatter.item() / target.count)
         network = Network(widths, weights, self.activation, target.mean.item(), float(deviation))
         rng = np.random.default_rng(self.seed)
-        for matrix, _ in network.layers[:-1]:
+        for number, (matrix, bias) in enumerate(network.layers[:-1]):
             reach = np.sqrt(6 / sum(matrix.shape))
             matrix[:] = rng.uniform(-reach, reach, matrix.shape)
+            if self.activation == "logistic":
+                # These units have a slope of a quarter and rest at a half. Unless both are made up
+                # for, a deep network passes on next to no signal and starts on a long plateau.
+                matrix *= 4 if number else 2
+                bias[:] = -0.5 * matrix.sum(axis=0) if number else 0
         return network
 
 
-def _averaging_pass(
-    data: TrainingSet, networks: dict[Fit, Network], number: int
-) -> dict[Fit, tuple[float, Network]]:
-    """For each network, its error as it came in and the average of what the blocks made of it."""
-    shared = data.spark.sparkContext.broadcast(networks)
-
-    def improve(fit: Fit, block: Block):
-        block = block.without(fit.held_out)
-        if len(block):
-            network = shared.value[fit]
-            checked, trained = _set_aside(block)
-            weights = (
-                _Adam(fit.learner, network, [fit.learner.seed, number]).run(trained, 1).weights
-            )
-            sums = np.array([_squared_error(network, checked), len(checked), len(trained)])
-            yield fit, np.concatenate([sums, weights * sums[2]])
-
-    totals = data.map_blocks(list(networks), improve)
-    shared.destroy()
-    outcomes = {}
-    for fit, total in totals.items():
-        (error, checked_rows, trained_rows), weights = total[:3], total[3:]
-        averaged = replace(networks[fit], weights=(weights / trained_rows).astype(np.float32))
-        outcomes[fit] = (error / checked_rows, averaged)
-    return outcomes
-
-
-class _Adam:
-    """Mini-batch Adam on a copy of one network's weights."""
-
-    def __init__(self, learner: Perceptron, network: Network, seed: int | Sequence[int]):
-        self.learner = learner
-        self.network = replace(network, weights=network.weights.copy())
-        self.drift, self.spread = np.zeros_like(network.weights), np.zeros_like(network.weights)
-        self.steps = 0
-        self.rng = np.random.default_rng(seed)
-
-    def run(self, block: Block, passes: int) -> Network:
-        """Go over the block in shuffled batches and return the network as it then is."""
-        network = self.network
+@dataclass(frozen=True, eq=False)
+class _Descent:
+    """A network after so many ``steps`` of Adam, and the running mean of its squared gradients."""
+
+    network: Network
+    spread: np.ndarray
+    steps: int = 0
+
+    def continued(self, learner: Perceptron, block: Block, steps: int) -> np.ndarray:
+        """The weights and the spread after more steps on shuffled batches of the block."""
+        state = np.stack([self.network.weights, self.spread])
+        weights, spread = state
+        network, drift = replace(self.network, weights=weights), np.zeros_like(weights)
         scores = network.z_scores(block.target).astype(np.float32)
-        batches = ceil(len(block) / _BATCH_ROWS)
-        for _ in range(passes):
-            for rows in np.array_split(self.rng.permutation(len(block)), batches):
-                self._step(network.gradient(block.features[rows], scores[rows], self.learner.alpha))
-        return replace(network, weights=network.weights.copy())
-
-    def _step(self, gradient: np.ndarray) -> None:
-        self.steps += 1
-        self.drift += 0.1 * (gradient - self.drift)
-        self.spread += 0.001 * (gradient * gradient - self.spread)
-        unbiased = (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        step = self.learner.learning_rate * unbiased * self.drift / (np.sqrt(self.spread) + 1e-8)
-        np.subtract(self.network.weights, step, out=self.network.weights)
-
-
-class _Progress:
-    """Keeps the best network so far.
-
-    Training has levelled off once ``patience`` checks in a row have each explained less than the
-    ``worthwhile`` share of the target's variance on top of the best.
-    """
+        rng, batches = np.random.default_rng([learner.seed, block.number, self.steps]), []
+        for step in range(1, steps + 1):
+            if not batches:
+                batches = np.array_split(rng.permutation(len(block)), ceil(len(block) / _BATCH_ROWS))
+            rows = batches.pop()
+            gradient = network.gradient(block.features[rows], scores[rows], learner.alpha)
+            # Both running means are kept as plain decaying sums; ``unbiased`` rescales them.
+            drift *= 0.9
+            drift += gradient
+            spread *= 0.999
+            spread += np.square(gradient, out=gradient)
+            unbiased = (10 * (1 - 0.999 ** (self.steps + step))) ** 0.5 / (1 - 0.9**step)
+            change = np.sqrt(spread, out=gradient)
+            change += 1e-7
+            np.divide(drift, change, out=change)
+            change *= learner.learning_rate * unbiased
+            weights -= change
+        return state
+
 
-    def __init__(self, patience: int, worthwhile: float):
-        self.patience = patience
-        self.worthwhile = worthwhile
-        self.best: Network | None = None
-        self.lowest = np.inf
-        self.idle_checks = 0
-
-    def has_levelled(self, error: float, network: Network) -> bool:
-        self.idle_checks = 0 if error < self.lowest - self.worthwhile else self.idle_checks + 1
-        if self.best is None or error < self.lowest:
-            self.best, self.lowest = network, error
-        return self.idle_checks >= self.patience
+@dataclass(frozen=True, eq=False)
+class _Outcome:
+    """Sums over blocks: the error as the network came in, and the new state times its rows."""
+
+    error: float
+    checked_rows: int
+    state: np.ndarray | float
+    trained_rows: int
+
+    def __add__(self, other: "_Outcome") -> "_Outcome":
+        return _Outcome(*(own + vars(other)[name] for name, own in vars(self).items()))
+
+
+class _Run:
+    """One fit's progress, and the best network that it has seen."""
+
+    def __init__(self, data: TrainingSet, fit: Fit):
+        self.learner, target = fit.learner, data.target_moments(fit)
+        self.best = fit.learner.untrained(len(data.space.names), target)
+        self.descent = _Descent(self.best, np.zeros_like(self.best.weights))
+        block_rows = target.count * (1 - _CHECKED_SHARE) / data.block_counts[fit.segment]
+        self.steps_per_pass = ceil(block_rows / _BATCH_ROWS)
+        self.lowest, self.improved_at, self.finished = inf, 0, False
+
+    def next_steps(self) -> int:
+        """No steps are taken while the coming check may end the run, since they might be wasted."""
+        learner, done = self.learner, self.descent.steps
+        idle_passes = (done - self.improved_at) / self.steps_per_pass
+        if done >= learner.warm_up_steps and idle_passes >= learner.patience:
+            return 0
+        return min(done + _FIRST_STEPS, _MOST_STEPS, learner.max_passes * self.steps_per_pass - done)
+
+    def advance(self, outcome: _Outcome) -> None:
+        steps, descent, error = self.next_steps(), self.descent, outcome.error / outcome.checked_rows
+        if error < self.lowest - self.learner.tolerance:
+            self.improved_at = descent.steps
+        if error < self.lowest:
+            self.best, self.lowest = descent.network, error
+        self.finished = not self.next_steps()
+        if steps:
+            weights, spread = outcome.state / outcome.trained_rows
+            network = replace(descent.network, weights=weights)
+            self.descent = _Descent(network, spread, descent.steps + steps)
+
+
+def _train_blocks(data: TrainingSet, orders: list[tuple[Fit, _Descent, int]]) -> dict[int, _Outcome]:
+    """Check each fit's network on all of its blocks, and take so many steps on each."""
+    shared = data.spark.sparkContext.broadcast(orders)
+
+    def train(segment: int, block: Block):
+        folds = {fit.held_out for fit, *_ in shared.value}
+        sides = {fold: _set_aside(block.without(fold)) for fold in folds}
+        for number, (fit, descent, steps) in enumerate(shared.value):
+            checked, trained = sides[fit.held_out]
+            if fit.segment == segment and len(trained):
+                state = descent.continued(fit.learner, trained, steps) if steps else 0.0
+                error = _squared_error(descent.network, checked)
+                yield number, _Outcome(error, len(checked), state * len(trained), len(trained))
+
+    outcomes = data.map_blocks({fit.segment for fit, *_ in orders}, train)
+    shared.destroy()
+    return outcomes
 
 
 def _set_aside(block: Block) -> tuple[Block, Block]:

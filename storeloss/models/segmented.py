@@ -3,12 +3,12 @@
 import io
 import json
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from functools import partial, reduce
 from itertools import batched
 from operator import or_
-from typing import Self, TypeVar
+from typing import TYPE_CHECKING, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.functions.literals import array_literal, evaluated_once, index_in
+from storeloss.functions.numbers import all_present
 from storeloss.models.features import FeatureSpace
 from storeloss.models.linear import LinearModel
+from storeloss.models.mllib import FittedRegressor, Regressor
 from storeloss.models.perceptron import Network
-from storeloss.models.training import Block, Fit, Learner, Model, TrainingSet
+from storeloss.models.training import Fit, Learner, Model, TrainingSet
 from storeloss.models.trees import Trees
 from storeloss.operators.batches import to_matrix
 from storeloss.session import concurrently, ship_package
 from storeloss.sources import folders
-from storeloss.sources.local import local_table
+
+if TYPE_CHECKING:
+    from pyspark.ml import Estimator
 
 T = TypeVar("T")
+type Learners = Learner | Estimator | Mapping[Hashable, Learner | Estimator]
+
+_TURNS_AT_ONCE = 4
 
 # The kinds of model that can be loaded, by class name. Add a custom learner's model class here.
 MODEL_KINDS: dict[str, type] = {kind.__name__: kind for kind in (LinearModel, Network, Trees)}
@@ -38,7 +45,7 @@ class SegmentModels:
 
     segment: str
     space: FeatureSpace
-    models: dict[Hashable, Model]
+    models: dict[Hashable, Model | FittedRegressor]
 
     @property
     def are_linear(self) -> bool:
@@ -52,6 +59,8 @@ class SegmentModels:
         """
         if self.are_linear:
             return self._transform_linear(rows)
+        if self._in_mllib():
+            return self._transform_apart(rows)
         shared = self.broadcast(rows.sparkSession)
 
         @F.arrow_udf("double")
@@ -68,7 +77,9 @@ class SegmentModels:
         return F.coalesce(index_in(list(self.models), F.col(self.segment)), F.lit(-1))
 
     def broadcast(self, spark: SparkSession):
-        """Send the models to the executors. Their size follows from settings, not from the rows."""
+        """Send the models to the executors. Their settings, or a check in training, bound them."""
+        if self._in_mllib():
+            raise TypeError("Of MLlib's models, only trees and linear ones can run inside a task.")
         ship_package(spark)
         return spark.sparkContext.broadcast(list(self.models.values()))
 
@@ -85,67 +96,74 @@ class SegmentModels:
         estimate = self.space.weighted_sum("_weights") + F.get("_weights", len(self.space.names))
         return rows.select("*", evaluated_once({"predicted": estimate})).drop("_weights")
 
+    def _transform_apart(self, rows: DataFrame) -> DataFrame:
+        """MLlib models score their own rows, and the other models the rest."""
+        in_mllib, label = self._in_mllib(), F.col(self.segment)
+        complete = all_present(rows, [self.segment, *self.space.scaler.measures])
+        others = replace(self, models={k: m for k, m in self.models.items() if k not in in_mllib})
+        scored = (
+            model.transform(rows.where(complete & (label == own)), self.space.vector())
+            for own, model in in_mllib.items()
+        )
+        rest = rows.where(~(complete & label.isin(*in_mllib)))
+        return reduce(DataFrame.unionByName, scored, others.transform(rest))
+
+    def _in_mllib(self) -> dict[Hashable, FittedRegressor]:
+        return {k: model for k, model in self.models.items() if isinstance(model, FittedRegressor)}
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write a table with one row of plain arrays per model, and the feature space."""
-        rows = [(json.dumps(k), type(m).__name__, _to_bytes(m)) for k, m in self.models.items()]
-        table = local_table(spark, rows, "label string, kind string, parameters binary")
-        table.write.parquet(f"{path}/models")
-        manifest = json.dumps({"segment": self.segment, "space": self.space.to_json()})
-        folders.write_bytes(spark, f"{path}/features.json", manifest.encode())
+        """Write each model, as plain arrays or in MLlib's format, and then the feature space."""
+        for number, model in enumerate(self.models.values()):
+            if isinstance(model, FittedRegressor):
+                model.save(f"{path}/model-{number}")
+            else:
+                folders.write_bytes(spark, f"{path}/model-{number}", _to_bytes(model))
+        kinds = [(label, type(model).__name__) for label, model in self.models.items()]
+        manifest = {"segment": self.segment, "space": self.space.to_json(), "models": kinds}
+        folders.write_bytes(spark, f"{path}/features.json", json.dumps(manifest).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` wrote."""
+
+        def read(kind: str, location: str) -> Model | FittedRegressor:
+            if kind == FittedRegressor.__name__:
+                return FittedRegressor.load(location)
+            return _from_bytes(MODEL_KINDS[kind], folders.read_bytes(spark, location))
+
         manifest = json.loads(folders.read_bytes(spark, f"{path}/features.json"))
-        table = spark.read.schema(
-            "label string, kind string, parameters binary"
-        ).parquet(f"{path}/models")
-        models = {
-            json.loads(label): _from_bytes(MODEL_KINDS[kind], parameters)
-            for label, kind, parameters in table.collect()
-        }
-        space = FeatureSpace.from_json(manifest["space"])
-        return cls(manifest["segment"], space, dict(sorted(models.items())))
-
-
-def fit_per_segment(
-    data: TrainingSet, learners: Learner | Mapping[Hashable, Learner]
-) -> SegmentModels:
+        listed = enumerate(manifest["models"])
+        models = {label: read(kind, f"{path}/model-{number}") for number, (label, kind) in listed}
+        return cls(manifest["segment"], FeatureSpace.from_json(manifest["space"]), models)
+
+
+def fit_per_segment(data: TrainingSet, learners: Learners) -> SegmentModels:
     """Fit every segment on all its rows, with one learner for all or a learner per label."""
-    if isinstance(learners, Learner):
+    if not isinstance(learners, Mapping):
         learners = dict.fromkeys(data.labels, learners)
     if unserved := [label for label in data.labels if label not in learners]:
         raise ValueError(f"No learner is given for segments {unserved}.")
-    fits = [Fit(learners[label], number) for number, label in enumerate(data.labels)]
+    fits = {label: Fit(as_learner(learners[label]), n) for n, label in enumerate(data.labels)}
+    models = in_turns(data, fits.values(), lambda kind, turn: kind.fit_all(data, turn))
+    return SegmentModels(data.segment, data.space, {k: models[fit] for k, fit in fits.items()})
+
 
-    models = run_fits(data, fits, lambda fit, block: fit.learner.fit_block(block), dict)
-    return SegmentModels(
-        data.segment, data.space, {data.labels[f.segment]: models[f] for f in fits}
-    )
+def as_learner(learner: "Learner | Estimator") -> Learner:
+    """A learner as it is, or a ``pyspark.ml`` regressor as one."""
+    return learner if isinstance(learner, Learner) else Regressor(learner)
 
 
-def run_fits(
+def in_turns(
     data: TrainingSet,
-    fits: Sequence[Fit],
-    in_task: Callable[[Fit, Block], T],
-    of_models: Callable[[dict[Fit, Model]], dict[Fit, T]],
+    fits: Iterable[Fit],
+    work: Callable[[type[Learner], Sequence[Fit]], dict[Fit, T]],
 ) -> dict[Fit, T]:
-    """Run all the fits side by side, each in the way that suits it, and return their outcomes.
-
-    ``in_task`` does a fit that runs on a block. ``of_models`` gets the models of the distributed
-    fits, as many at a time as their kind of learner can hold.
-    """
-    small, large = [], defaultdict(list)
+    """Hand ``work`` as many fits at a time as their kind of learner can hold, a few turns at once."""
+    kinds = defaultdict(list)
     for fit in fits:
-        (small if data.trains_in_task(fit) else large[type(fit.learner)]).append(fit)
-
-    def train_in_turns(kind: type[Learner]) -> dict[Fit, T]:
-        turns = batched(large[kind], kind.fits_at_once)
-        return reduce(or_, (of_models(kind.fit_distributed(data, turn)) for turn in turns))
-
-    work = [partial(data.map_blocks, small, lambda fit, block: [(fit, in_task(fit, block))])]
-    work += [partial(train_in_turns, kind) for kind in large]
-    return reduce(or_, concurrently(data.spark, work))
+        kinds[type(fit.learner)].append(fit)
+    turns = [partial(work, k, turn) for k in kinds for turn in batched(kinds[k], k.fits_at_once)]
+    return reduce(or_, concurrently(data.spark, turns, _TURNS_AT_ONCE), {})
 
 
 def predict_by_segment(

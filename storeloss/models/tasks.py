@@ -1,9 +1,10 @@
 """The two things that are predicted, and from what."""
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +22,12 @@ from storeloss.columns import (
     VISIT,
 )
 from storeloss.models.features import FeatureSpace
-from storeloss.models.segmented import SegmentModels, fit_per_segment
+from storeloss.models.metrics import R_SQUARED, Metric
+from storeloss.models.segmented import Learners, SegmentModels, fit_per_segment
 from storeloss.models.training import Learner, TrainingSet, take_census
 from storeloss.models.tuning import Search, grid_search
+from storeloss.operators.batches import summarise
+from storeloss.operators.moments import Moments
 from storeloss.operators.splits import with_folds
 from storeloss.session import concurrently
 
@@ -44,17 +48,17 @@ class Task:
         """The same task without indicators."""
         return replace(self, categoricals=())
 
-    def fit(
-        self, rows: DataFrame, segment: str, learners: Learner | Mapping[Hashable, Learner]
-    ) -> SegmentModels:
+    def fit(self, rows: DataFrame, segment: str, learners: Learners) -> SegmentModels:
         """Learn scaling and levels from all the stored ``rows``, and a model per segment."""
         with self._training_set(rows, segment, lambda: rows) as data:
             return fit_per_segment(data, learners)
 
-    def tune(self, rows: DataFrame, segment: str, learners: Sequence[Learner]) -> Search:
+    def tune(
+        self, rows: DataFrame, segment: str, learners: Sequence[Learner], metric: Metric = R_SQUARED
+    ) -> Search:
         """As :meth:`fit`, with each segment's learner chosen by three-fold cross-validation."""
         with self.folded(rows, segment) as data:
-            return grid_search(data, learners)
+            return grid_search(data, learners, metric)
 
     def folded(
         self,
@@ -73,6 +77,19 @@ class Task:
         named = rows.withColumns({"actual": F.col(self.target), "naive": F.col(self.naive)})
         return models.transform(named)
 
+    def evaluate(self, rows: DataFrame, models: SegmentModels, metric: Metric) -> dict:
+        """The metric per segment, over the rows that get a prediction."""
+        scored = self.score(rows, models).where("predicted IS NOT NULL")
+        labels, loss = list(models.models), metric.loss
+
+        def by_model(batch):
+            numbers, predicted, actual = (column.to_numpy() for column in batch.columns)
+            both = np.column_stack([loss(predicted, actual), actual])
+            return ((labels[n], Moments.of(both[numbers == n])) for n in np.unique(numbers))
+
+        found = summarise(scored.select(models.model_number(), "predicted", "actual"), by_model)
+        return {k: metric.score(m.mean[0], m.scatter[1, 1] / m.count) for k, m in found.items()}
+
     def _training_set(
         self, rows: DataFrame, segment: str | None, arrange: Callable[[], DataFrame]
     ) -> TrainingSet:

@@ -1,15 +1,13 @@
 """Training rows laid out for many fits at once, and what a learner must offer to use them.
 
-Segments differ in size by orders of magnitude, so the work is spread in one of two ways. Rows are
-hashed into blocks of bounded size. A segment of many blocks is trained by passes over all of them,
-each task handling some rows of every fit. A segment that was counted to fill only one block cannot
-keep a cluster busy that way; there each task handles some of the fits.
+Every learner has one trainer, which runs as Spark jobs over all of a segment's rows, whatever their
+number. The block size decides only how those rows are spread over tasks.
 """
 
 import pickle
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import accumulate
@@ -28,14 +26,15 @@ from storeloss.defaults import SEED
 from storeloss.functions.literals import array_literal, index_in
 from storeloss.functions.numbers import random_draw
 from storeloss.models.features import FeatureSpace
+from storeloss.models.metrics import Loss
 from storeloss.operators.batches import Summaries, summarise, to_matrix
 from storeloss.operators.moments import Moments
-from storeloss.session import ship_package, shuffle_width, task_slots
+from storeloss.session import ship_package, shuffle_width
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
 
-# A task holds one block at a time: about 17 MB at 40 features.
+# A task holds one block at a time: about 3 MB at 40 features.
 BLOCK_ROWS_SETTING = "spark.storeloss.blockRows"
-_BLOCK_ROWS = 100_000
+_BLOCK_ROWS = 16_384
 
 _MAX_FOLDS = 100
 
@@ -92,14 +91,33 @@ class Fit:
 class Learner(ABC):
     """The settings of a regression method, as a frozen dataclass, and how to fit it."""
 
-    # How many fits one call of ``fit_distributed`` may hold in memory.
-    fits_at_once: ClassVar[int] = 10
+    # How many fits one call of ``fit_all`` may hold in memory.
+    fits_at_once: ClassVar[int] = 6
 
     @classmethod
     @abstractmethod
-    def fit_distributed(cls, data: "TrainingSet", fits: Sequence[Fit]) -> dict[Fit, Model]:
+    def fit_all(cls, data: "TrainingSet", fits: Sequence[Fit]) -> dict[Fit, Model]:
         """Train by Spark jobs over the rows, for segments of any size."""
 
+    @classmethod
+    def held_out_losses(
+        cls, data: "TrainingSet", fits: Sequence[Fit], variants: Mapping, loss: Loss
+    ) -> dict[Fit, np.ndarray]:
+        """Train, and sum the loss of each fit's ``variants`` on its held-out fold, in one scan."""
+        by_fold = defaultdict(dict)
+        for fit, model in cls.fit_all(data, fits).items():
+            by_fold[fit.segment, fit.held_out][fit] = model
+        shared = data.spark.sparkContext.broadcast(dict(by_fold))
+
+        def score(segment: int, fold: int, rows: Block):
+            for fit, model in shared.value.get((segment, fold), {}).items():
+                found = fit.learner.predict_variants(model, variants[fit.learner], rows.features)
+                yield fit, np.array([loss(predicted, rows.target).sum() for predicted in found])
+
+        losses = data.scan(score)
+        shared.destroy()
+        return losses
+
     @classmethod
     def share_fits(cls, learners: Sequence[Self]) -> dict[Self, list[Self]]:
         """Group settings under the one whose fitted model can also predict for the others."""
@@ -112,25 +130,6 @@ class Learner(ABC):
         return [model.predict(features)]
 
 
-class BlockLearner(Learner):
-    """A learner that needs many passes, and so trains a one-block segment within a task."""
-
-    @abstractmethod
-    def fit_block(self, block: Block) -> Model:
-        """Train on the rows of one block, which come in random order."""
-
-    def try_variants(
-        self, block: Block, variants: Sequence[Self], features: np.ndarray
-    ) -> list[np.ndarray]:
-        """:meth:`predict_variants` with a model of the block that is not needed afterwards."""
-        return self.predict_variants(self.fit_block(block), variants, features)
-
-    @property
-    def works_by_block(self) -> bool:
-        """Whether to validate on each block alone, and leave final fits to ``fit_distributed``."""
-        return False
-
-
 class TrainingSet:
     """Encoded rows by segment and, if they have a ``fold`` column, by fold. A context manager.
 
@@ -151,8 +150,8 @@ class TrainingSet:
         self.spark, self.space, self.segment = rows.sparkSession, space, segment
         self.labels, self.targets = list(census), list(census.values())
         self.sizes = [sum(part.count for part in folds.values()) for folds in self.targets]
-        block_rows = int(self.spark.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
-        self.block_counts = [ceil(size / block_rows) for size in self.sizes]
+        self.block_rows = int(self.spark.conf.get(BLOCK_ROWS_SETTING, str(_BLOCK_ROWS)))
+        self.block_counts = [max(2, ceil(size / self.block_rows)) for size in self.sizes]
 
         label, fold = _label_and_fold(rows, segment)
         numbers = {"segment": index_in(self.labels, label), "fold": fold}
@@ -180,14 +179,6 @@ class TrainingSet:
                 self._cached[name] = build().persist(StorageLevel.MEMORY_AND_DISK)
         return self._cached[name]
 
-    def trains_in_task(self, fit: Fit) -> bool:
-        """Whether the fit runs on a block at a time, and not by ``fit_distributed``."""
-        if not isinstance(fit.learner, BlockLearner):
-            return False
-        if fit.learner.works_by_block:
-            return fit.held_out is not None
-        return self.block_counts[fit.segment] == 1
-
     def target_moments(self, fit: Fit) -> Moments:
         """Count, mean and scatter of the target over the fit's training rows."""
         return reduce(add, (m for f, m in self.targets[fit.segment].items() if f != fit.held_out))
@@ -216,61 +207,40 @@ class TrainingSet:
 
         return summarise(self.rows.drop("draw"), by_segment_and_fold)
 
-    def map_blocks(self, fits: Sequence[Fit], work: Callable[[Fit, Block], Summaries]) -> dict:
-        """Call ``work`` for every fit on every block of its segment, and add up its results.
+    def map_blocks(self, segments: set[int], work: Callable[[int, Block], Summaries]) -> dict:
+        """Call ``work(segment, block)`` on every block of the segments, and add up its results.
 
-        Where blocks are too few to occupy the cluster, each is copied to several tasks, its lanes,
-        which share out the segment's fits.
+        A block's rows, and their random order, do not depend on how the input is partitioned.
         """
-        if not fits:
-            return {}
-        queues = defaultdict(list)
-        for fit in fits:
-            queues[fit.segment].append(fit)
-        lanes = self._lanes({segment: len(queue) for segment, queue in queues.items()})
-
-        def run_lanes(batch):
-            for row in batch.to_pylist():
-                block, segment = pickle.loads(row["rows"]), row["segment"]
-                for fit in queues[segment][row["lane"] :: lanes[segment]]:
-                    yield from work(fit, block)
-
-        return summarise(self._in_lanes(lanes), run_lanes)
-
-    def _lanes(self, fit_counts: dict[int, int]) -> list[int]:
-        """Lanes per block of each segment, in proportion to its work; 0 where there is none."""
-        slots = task_slots(self.spark)
-        # Many fits get several tasks per slot, which evens out their unequal cost.
-        tasks = slots * min(ceil(sum(fit_counts.values()) / (2 * slots)), 6)
-        work = sum(count * self.sizes[segment] for segment, count in fit_counts.items())
-        lanes = [0] * len(self.labels)
-        for segment, count in fit_counts.items():
-            share = count * self.sizes[segment] / work
-            lanes[segment] = min(count, ceil(tasks * share / self.block_counts[segment]))
-        return lanes
-
-    def _in_lanes(self, lanes: list[int]) -> DataFrame:
-        numbers = _by_segment([list(range(count)) for count in lanes], "array<int>")
-        copies = self.cached("blocks", self._packed_blocks).withColumn("lane", F.explode(numbers))
-        if max(lanes) == 1:
-            return copies
-        tasks = [blocks * count for blocks, count in zip(self.block_counts, lanes)]
-        first_task = _by_segment([0, *accumulate(tasks)])
-        number = first_task + F.col("block") * _by_segment(lanes) + F.col("lane")
-        return self._dealt(copies, number, sum(tasks))
+
+        def unpacked(batch):
+            for segment, rows in zip(batch["segment"].to_pylist(), batch["rows"]):
+                yield from work(segment, pickle.loads(rows.as_buffer()))
+
+        blocks = self.cached("blocks", self._packed_blocks)
+        return summarise(blocks.where(F.col("segment").isin(segments)), unpacked)
 
     def _packed_blocks(self) -> DataFrame:
         ship_package(self.spark)
+        tasks = min(sum(self.block_counts), shuffle_width(self.spark))
         rows = self.rows.withColumn("block", F.pmod("draw", _by_segment(self.block_counts)))
-        number = _by_segment([0, *accumulate(self.block_counts)]) + F.col("block")
-        dealt = self._dealt(rows, number, sum(self.block_counts))
+        # Dealt in turn, since a hash would spread a few blocks unevenly.
+        task = (_by_segment([0, *accumulate(self.block_counts)]) + F.col("block")) % tasks
+        dealt = rows.withColumn("task", task.cast("int")).repartitionById(tasks, "task")
         blocks = dealt.groupBy("task", "segment", "block")
         return blocks.applyInArrow(_pack, "segment int, block long, rows binary")
 
-    def _dealt(self, frame: DataFrame, number: Column, count: int) -> DataFrame:
-        """Deal ``count`` numbered pieces of work evenly over tasks, as a hash would not."""
-        tasks = min(count, max(shuffle_width(self.spark), 8 * task_slots(self.spark)))
-        return frame.withColumn("task", (number % tasks).cast("int")).repartitionById(tasks, "task")
+
+def summed_losses(scored: DataFrame, fits: Sequence[Fit], loss: Loss) -> dict[Fit, np.ndarray]:
+    """Add up the losses of rows with a place in ``fits``, a ``target`` and an array ``predicted``."""
+
+    def by_fit(batch):
+        numbers, target = batch["fit"].to_numpy(), batch["target"].to_numpy()
+        losses = np.array([loss(predicted, target) for predicted in to_matrix(batch["predicted"]).T])
+        return ((n, losses[:, numbers == n].sum(axis=1)) for n in np.unique(numbers).tolist())
+
+    sums = summarise(scored.select("fit", "target", "predicted"), by_fit)
+    return {fits[number]: total for number, total in sums.items()}
 
 
 def take_census(rows: DataFrame, target: str, segment: str | None) -> Census:
@@ -291,8 +261,8 @@ def _label_and_fold(rows: DataFrame, segment: str | None) -> tuple[Column, Colum
     return label, F.col("fold") if "fold" in rows.columns else F.lit(0)
 
 
-def _by_segment(values: Sequence, data_type: str = "long") -> Column:
-    return F.get(array_literal(values, data_type), "segment")
+def _by_segment(values: Sequence[int]) -> Column:
+    return F.get(array_literal(values, "long"), "segment")
 
 
 def _pack(rows: pa.Table) -> pa.Table:

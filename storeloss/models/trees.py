@@ -1,6 +1,5 @@
 """Regression trees as flat arrays, so that they can be scored, cut back and saved anywhere."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -26,14 +25,6 @@ class Trees:
     tree_weights: np.ndarray
     offset: float = 0.0
 
-    @classmethod
-    def added(cls, parts: Sequence[Self], weight: float, offset: float = 0.0) -> Self:
-        """The trees of all the parts, each with the same weight."""
-        order = np.argsort(np.concatenate([part._depth for part in parts]), kind="stable")
-        nodes = zip(*((part.feature, part.threshold, part.value, part.gain) for part in parts))
-        weights = np.full(sum(map(len, parts)), weight)
-        return cls(*(np.concatenate(column)[order] for column in nodes), weights, offset)
-
     def __len__(self) -> int:
         return len(self.tree_weights)
 

@@ -15,24 +15,22 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloss.models.segmented import SegmentModels, fit_per_segment, run_fits
-from storeloss.models.training import Block, Fit, Learner, Model, TrainingSet
-from storeloss.operators.scaling import CONSTANT_BELOW
+from storeloss.models.metrics import R_SQUARED, Metric
+from storeloss.models.segmented import SegmentModels, as_learner, fit_per_segment, in_turns
+from storeloss.models.training import Fit, Learner, TrainingSet
 from storeloss.sources.local import local_table
 
 
-@dataclass(frozen=True)
-class FoldScore:
-    """How a model did on the fold it did not see. ``r2`` is 0 where the target is constant."""
+class FoldScore(NamedTuple):
+    """How a model did on the fold that it did not see."""
 
     rows: int
-    mae: float
-    r2: float
+    score: float
 
 
 @dataclass(frozen=True)
 class Search:
-    """Per segment: its rows, each setting's mean R squared, and the best setting, refitted.
+    """Per segment: its rows, each setting's mean score, and the best setting, refitted.
 
     A score is None if training diverged.
     """
@@ -43,20 +41,23 @@ class Search:
     models: SegmentModels
 
     def report(
-        self, spark: SparkSession, columns: str, describe: Callable[[Learner], Sequence]
+        self,
+        spark: SparkSession,
+        columns: str,
+        describe: Callable[[Learner], Sequence],
+        score: str = "mean_r2",
     ) -> DataFrame:
-        """One row per segment and setting, ending in ``train_rows``, ``mean_r2`` and ``best``.
+        """One row per segment and setting, ending in ``train_rows``, the score and ``best``.
 
         ``columns`` declares the first ones: the segment, and what ``describe`` says of a setting.
         """
         rows = [
-            (label, *describe(learner), self.sizes[label], score, learner == self.best[label])
+            (label, *describe(learner), self.sizes[label], mean, learner == self.best[label])
             for label, scores in self.scores.items()
-            for learner, score in scores.items()
+            for learner, mean in scores.items()
         ]
-        return local_table(
-            spark, rows, f"{columns}, train_rows bigint, mean_r2 double, best boolean"
-        )
+        schema = f"{columns}, train_rows bigint, {score} double, best boolean"
+        return local_table(spark, rows, schema)
 
 
 class FamilyBest(NamedTuple):
@@ -75,15 +76,17 @@ def grid(base: Learner, **choices: Sequence) -> list[Learner]:
     return [replace(base, **dict(zip(choices, values))) for values in product(*choices.values())]
 
 
-def grid_search(data: TrainingSet, learners: Sequence[Learner]) -> Search:
+def grid_search(
+    data: TrainingSet, learners: Sequence[Learner], metric: Metric = R_SQUARED
+) -> Search:
     """Pick each segment's setting by cross-validation, the earlier on a tie, and refit it."""
     if not learners:
         raise ValueError("A grid search needs at least one setting.")
     scores = {
-        label: {learner: mean_r2(folds) for learner, folds in by_learner.items()}
-        for label, by_learner in cross_validate(data, learners).items()
+        label: {learner: mean_score(folds) for learner, folds in by_learner.items()}
+        for label, by_learner in cross_validate(data, learners, metric).items()
     }
-    best = {label: highest_scoring(by_learner) for label, by_learner in scores.items()}
+    best = {label: metric.best(by_learner) for label, by_learner in scores.items()}
     return Search(dict(zip(data.labels, data.sizes)), scores, best, fit_per_segment(data, best))
 
 
@@ -94,8 +97,8 @@ def best_of_families(data: TrainingSet, grids: Mapping[str, Sequence[Learner]])
     for (label, by_learner), size in zip(validated.items(), data.sizes):
         weight = size / sum(data.sizes)
         for family, learners in grids.items():
-            scores = {learner: mean_r2(by_learner[learner]) for learner in learners}
-            best = highest_scoring(scores)
+            scores = {learner: mean_score(by_learner[learner]) for learner in learners}
+            best = R_SQUARED.best(scores)
             results.append(FamilyBest(label, family, repr(best), size, weight, scores[best]))
     return results
 
@@ -107,72 +110,43 @@ def family_score(results: Sequence[FamilyBest], family: str) -> float | None:
     return fmean(scores, weights) if scores and None not in scores else None
 
 
-def mean_r2(folds: Sequence[FoldScore]) -> float | None:
-    """The plain mean of the folds' R squared; None if it is not finite."""
-    mean = float(np.mean([fold.r2 for fold in folds]))
+def mean_score(folds: Sequence[FoldScore]) -> float | None:
+    """The plain mean of the folds' scores; None if it is not finite."""
+    mean = float(np.mean([fold.score for fold in folds]))
     return mean if np.isfinite(mean) else None
 
 
-def highest_scoring(scores: dict[Hashable, float | None]) -> Hashable:
-    """The first key with the highest score."""
-    return max(scores, key=lambda key: -np.inf if scores[key] is None else scores[key])
-
-
 def cross_validate(
-    data: TrainingSet, learners: Sequence[Learner]
+    data: TrainingSet, learners: Sequence[Learner], metric: Metric = R_SQUARED
 ) -> dict[Hashable, dict[Learner, list[FoldScore]]]:
-    """Per segment and learner, the score on each fold of a model fitted on the other folds."""
+    """Per segment and learner, the score on each fold of a model fitted on the other folds.
+
+    Any ``pyspark.ml`` regressor may stand among the learners.
+    """
     if any(len(folds) < 2 for folds in data.targets):
         raise ValueError("Every segment needs rows in at least two folds; see splits.with_folds.")
-    learners = list(dict.fromkeys(learners))
-    variants = {}
-    for kind in dict.fromkeys(map(type, learners)):
-        variants |= kind.share_fits([learner for learner in learners if type(learner) is kind])
+    own = {given: as_learner(given) for given in learners}
+    variants = {
+        kind: kind.share_fits([learner for learner in own.values() if type(learner) is kind])
+        for kind in dict.fromkeys(map(type, own.values()))
+    }
     fits = [
         Fit(learner, segment, fold)
+        for learner in chain(*variants.values())
         for segment, folds in enumerate(data.targets)
-        for learner in variants
         for fold in folds
     ]
-
-    def score_in_task(fit: Fit, block: Block) -> np.ndarray:
-        seen, unseen = block.without(fit.held_out), block[block.fold == fit.held_out]
-        predictions = fit.learner.try_variants(seen, variants[fit.learner], unseen.features)
-        return _error_sums(predictions, unseen.target)
-
-    errors = run_fits(
-        data, fits, score_in_task, lambda models: _score_held_out(data, models, variants)
+    losses = in_turns(
+        data, fits, lambda kind, turn: kind.held_out_losses(data, turn, variants[kind], metric.loss)
     )
 
-    scores = {label: {learner: [] for learner in learners} for label in data.labels}
+    scores = defaultdict(list)
     for fit in fits:
         target = data.targets[fit.segment][fit.held_out]
-        rows, scatter = target.count, target.scatter.item()
-        varies = np.sqrt(scatter / rows) >= CONSTANT_BELOW
-        for learner, (absolute, squared) in zip(variants[fit.learner], errors[fit].tolist()):
-            score = FoldScore(rows, absolute / rows, 1 - squared / scatter if varies else 0.0)
-            scores[data.labels[fit.segment]][learner].append(score)
-    return scores
-
-
-def _score_held_out(data: TrainingSet, models: dict[Fit, Model], variants: dict) -> dict:
-    """The error sums of all the models, each on its own held-out fold, in one pass."""
-    by_fold = defaultdict(dict)
-    for fit, model in models.items():
-        by_fold[fit.segment, fit.held_out][fit] = model
-    shared = data.spark.sparkContext.broadcast(dict(by_fold))
-
-    def score(segment: int, fold: int, block: Block):
-        for fit, model in shared.value.get((segment, fold), {}).items():
-            predictions = fit.learner.predict_variants(model, variants[fit.learner], block.features)
-            yield fit, _error_sums(predictions, block.target)
-
-    errors = data.scan(score)
-    shared.destroy()
-    return errors
-
-
-def _error_sums(predictions: Sequence[np.ndarray], target: np.ndarray) -> np.ndarray:
-    """The sums of absolute and of squared errors, with one row per set of predictions."""
-    errors = np.array(predictions) - target
-    return np.column_stack([np.abs(errors).sum(axis=1), np.square(errors).sum(axis=1)])
+        for learner, total in zip(variants[type(fit.learner)][fit.learner], losses[fit].tolist()):
+            score = metric.score(total / target.count, target.scatter.item() / target.count)
+            scores[fit.segment, learner].append(FoldScore(target.count, score))
+    return {
+        label: {given: scores[segment, learner] for given, learner in own.items()}
+        for segment, label in enumerate(data.labels)
+    }

@@ -27,7 +27,6 @@ def summarise(frame: DataFrame, partial: Callable[[pa.RecordBatch], Summaries])
     ship_package(frame.sparkSession)
 
     def of_rows(batches):
-        _keep_freed_memory()
         return _encoded(pair for batch in batches if batch.num_rows for pair in partial(batch))
 
     def of_summaries(batches):
@@ -58,12 +57,6 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _keep_freed_memory() -> None:
-    # Until glibc has seen an array this large freed, it hands NumPy's temporaries back to the
-    # kernel and faults them in again, which can double the time of the arithmetic.
-    np.empty(30 << 20, np.uint8)
-
-
 def _added_by_key(summaries: Summaries) -> dict:
     totals = {}
     for key, summary in summaries:

@@ -1,28 +1,24 @@
-"""K-means for several cluster counts at once.
-
-Restarts are spent on finding good starting centres in a sample of bounded size (Bradley and Fayyad,
-1998). Lloyd's passes then run over all points until the centres stand still, with every cluster
-count sharing the same passes. MLlib's ``KMeans`` would take a series of jobs per count and restart,
-and its result changes with the partitioning.
-"""
+"""K-means on all points, by MLlib, with seeded restarts and a fixed numbering of the clusters."""
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml import clustering
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeloss.defaults import SEED
 from storeloss.functions.literals import array_literal
-from storeloss.functions.numbers import random_fraction
-from storeloss.operators.batches import summarise, to_matrix
-from storeloss.session import ship_package, task_slots
+from storeloss.session import concurrently
 
-_MAX_PASSES = 10_000
-_SETTLED_WITHIN = 1e-5
+_POINTS_PER_PARTITION = 25_000
+_SETTLED_WITHIN = 1e-9
+# Rounds of k-means|| seeding. More are tried only if fewer leave a cluster without points.
+_SEEDING_ROUNDS = (2, 8, 32)
 
 
 class KMeans:
@@ -33,76 +29,60 @@ class KMeans:
         points: DataFrame,
         key: str,
         seed: int = SEED,
-        restarts: int = 16,
-        seeding_points: int = 50_000,
+        restarts: int = 5,
+        max_passes: int = 10_000,
     ):
-        self.points = points
+        self.points = points.select(key, "point")
+        self.key = key
         self.seed = seed
         self.restarts = restarts
-        self.seeding_points = seeding_points
-        self._distinct = points.groupBy("point").agg(
-            F.count("*").alias("weight"), random_fraction(seed, F.min(key)).alias("draw")
-        )
+        self.max_passes = max_passes
 
-    @cached_property
+    @property
     def distinct_points(self) -> int:
         """The number of different points, and so the most clusters there can be."""
-        return self._distinct.count()
+        return self._counts[1]
 
     def fit(self, counts: Iterable[int], sort_axis: int = 0) -> dict[int, np.ndarray]:
         """The centres for each possible cluster count, in rising order along ``sort_axis``."""
-        counts = [count for count in counts if 0 < count <= self.distinct_points]
-        centres = self._starting_centres(counts) if counts else {}
-        moving = dict(centres)
-        for _ in range(_MAX_PASSES):
-            if not moving:
-                break
-            centres |= self._lloyd_pass(moving)
-            moving = {
-                count: centres[count]
-                for count, before in moving.items()
-                if np.abs(centres[count] - before).max() > _SETTLED_WITHIN
-            }
-        return {k: c[np.lexsort((*c.T[::-1], c[:, sort_axis]))] for k, c in sorted(centres.items())}
-
-    def _starting_centres(self, counts: list[int]) -> dict[int, np.ndarray]:
-        """The best of the restarts on the sample; each task takes a share of the restarts."""
-        spark, seed = self.points.sparkSession, self.seed
-        ship_package(spark)
-        runs = [(count, restart) for count in counts for restart in range(self.restarts)]
-        lanes = min(task_slots(spark), ceil(len(runs) / 4))
-
-        def run_lane(sample: pa.Table) -> pa.Table:
-            sample = sample.sort_by("draw")
-            points, weights = to_matrix(sample["point"]), sample["weight"].to_numpy()
-            results = []
-            for count, restart in runs[sample["lane"][0].as_py() :: lanes]:
-                rng = np.random.default_rng([seed, count, restart])
-                error, centres = _settle(points, weights, _spread_out(points, weights, count, rng))
-                results.append((count, error, restart, centres.tolist()))
-            return pa.table(list(map(list, zip(*results))), ["k", "error", "restart", "centres"])
-
-        results = (
-            self._distinct.where(F.col("draw") < self.seeding_points / self.distinct_points)
-            .withColumn("lane", F.explode(array_literal(range(lanes), "int")))
-            .repartitionById(lanes, "lane")
-            .groupBy("lane")
-            .applyInArrow(
-                run_lane, "k long, error double, restart long, centres array<array<double>>"
-            )
+        counts = sorted(count for count in counts if 0 < count <= self.distinct_points)
+        if not counts:
+            return {}
+        # MLlib's random draws follow the partitioning, so that is made to depend on the keys alone.
+        vectors = (
+            self.points.repartition(1 + ceil(self._counts[0] / _POINTS_PER_PARTITION), self.key)
+            .sortWithinPartitions(self.key)
+            .select(array_to_vector("point").alias("vector"))
+            .persist()
         )
-        worst_first = sorted(results.collect(), reverse=True)
-        return {result.k: np.array(result.centres) for result in worst_first}
-
-    def _lloyd_pass(self, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        def cluster_sums(batch):
-            points = to_matrix(batch["point"])
-            for count, current in centres.items():
-                labels = _squared_distances(points, current).argmin(axis=1)
-                yield count, _sums_and_sizes(points, np.ones(len(points)), labels, count)
+        seeds = range(self.seed, self.seed + self.restarts)
+        runs = [partial(self._run, vectors, k, seed) for k in counts if k > 1 for seed in seeds]
+        try:
+            results = concurrently(vectors.sparkSession, runs + [self._mean] * (1 in counts))
+        finally:
+            vectors.unpersist()
+        best = (min((r for r in results if len(r[1]) == k), key=itemgetter(0))[1] for k in counts)
+        return {len(c): c[np.lexsort((*c.T[::-1], c[:, sort_axis]))] for c in best}
 
-        sums = summarise(self.points.select("point"), cluster_sums)
-        return {count: _means(sums[count], current) for count, current in centres.items()}
+    @cached_property
+    def _counts(self) -> tuple[int, int]:
+        return self.points.agg(F.count("*"), F.count_distinct("point")).first()
+
+    def _run(self, vectors: DataFrame, count: int, seed: int) -> tuple[float, np.ndarray]:
+        """The squared error and the centres that Lloyd's passes reach from one seeding."""
+        settings = {"k": count, "seed": seed, "maxIter": self.max_passes, "tol": _SETTLED_WITHIN}
+        for rounds in _SEEDING_ROUNDS:
+            model = clustering.KMeans(initSteps=rounds, **settings).fit(vectors.toDF("features"))
+            if model.summary.numIter >= self.max_passes:
+                raise RuntimeError(f"{count} clusters did not settle in {self.max_passes} passes.")
+            if all(model.summary.clusterSizes):
+                return model.summary.trainingCost, np.array(model.clusterCenters())
+        raise RuntimeError(f"The points lie too close together for {count} clusters.")
+
+    def _mean(self) -> tuple[float, np.ndarray]:
+        """The centre of a single cluster, which MLlib does not offer."""
+        axes = self.points.select(F.posexplode("point")).groupBy("pos").avg("col").collect()
+        return 0.0, np.array([[mean for _, mean in sorted(axes)]])
 
 
 def nearest_centre(point: Column, centres: np.ndarray) -> Column:
@@ -114,44 +94,3 @@ def nearest_centre(point: Column, centres: np.ndarray) -> Column:
         return F.struct(squared.alias("squared_distance"), label.alias("label"))
 
     return F.array_min(F.transform(array_literal(centres.tolist(), "array<double>"), measure))
-
-
-def _spread_out(points, weights, count, rng) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    chosen = [rng.choice(len(points), p=weights / weights.sum())]
-    nearest = _squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < count:
-        pull = weights * nearest
-        offers = rng.choice(len(points), 2 + int(np.log(count)), p=pull / pull.sum())
-        after = np.minimum(nearest[:, None], _squared_distances(points, points[offers]))
-        best = (weights @ after).argmin()
-        chosen.append(offers[best])
-        nearest = after[:, best]
-    return points[chosen]
-
-
-def _settle(points, weights, centres) -> tuple[float, np.ndarray]:
-    """Lloyd's iterations until no centre moves; the squared error and the centres."""
-    for _ in range(_MAX_PASSES):
-        distances = _squared_distances(points, centres)
-        moved = _means(
-            _sums_and_sizes(points, weights, distances.argmin(axis=1), len(centres)), centres
-        )
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float(weights @ distances.min(axis=1)), centres
-
-
-def _squared_distances(points, centres) -> np.ndarray:
-    return sum(np.square(axis - own[:, None]) for axis, own in zip(points.T, centres.T)).T
-
-
-def _sums_and_sizes(points, weights, labels, count) -> np.ndarray:
-    columns = (*(points.T * weights), weights)
-    return np.stack([np.bincount(labels, column, count) for column in columns], axis=1)
-
-
-def _means(sums_and_sizes, fallback) -> np.ndarray:
-    sums, sizes = sums_and_sizes[:, :-1], sums_and_sizes[:, -1:]
-    return np.divide(sums, sizes, out=fallback.copy(), where=sizes > 0)

@@ -3,9 +3,12 @@
 Scored rows hold ``actual``, ``naive`` and ``predicted``, all in the target's own units.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeloss.operators.scaling import CONSTANT_BELOW
 from storeloss.operators.summaries import stack_levels
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded, local_table
 
@@ -32,6 +35,39 @@ def error_report(scored: DataFrame, segment: str) -> DataFrame:
     return stack_levels(segments, overall, segment, level="segment")
 
 
+def errors_against_baselines(scored: DataFrame, segment: str) -> DataFrame:
+    """Per segment, the rows of each ``split`` and three root mean squared errors on the test rows.
+
+    They are the model's, the naive forecast's, and that of the segment's mean training target.
+    """
+    train, test = "FILTER (WHERE split = 'train')", "FILTER (WHERE split = 'test')"
+    shift = f"avg(actual) {test} - avg(actual) {train}"
+    return scored.groupBy(segment).agg(
+        F.expr(f"count(*) {train} AS train_rows"),
+        F.expr(f"count(*) {test} AS test_rows"),
+        F.expr(f"sqrt(avg(pow(predicted - actual, 2)) {test}) AS model_rmse"),
+        F.expr(f"sqrt(avg(pow(naive - actual, 2)) {test}) AS naive_rmse"),
+        F.expr(f"sqrt(var_pop(actual) {test} + pow({shift}, 2)) AS mean_rmse"),
+    )
+
+
+def lag_skill(lagged: DataFrame, value: str, lags: Sequence[str]) -> DataFrame:
+    """Per ``depth``, the share of rows that have that lag and how well it foretells ``value``."""
+
+    def measures(depth: int, lag: str) -> str:
+        deviations = f"stddev_pop({lag})", f"stddev_pop({value}) FILTER (WHERE {lag} IS NOT NULL)"
+        return f"""struct(
+            {depth} AS depth,
+            count({lag}) AS covered_rows,
+            try_divide(count({lag}), count(*)) AS coverage,
+            sqrt(avg(pow({lag} - {value}, 2))) AS rmse,
+            if(least({", ".join(deviations)}) >= {CONSTANT_BELOW},
+                covar_pop({lag}, {value}) / ({" * ".join(deviations)}), NULL) AS correlation)"""
+
+    depths = F.array(*(F.expr(measures(*pair)) for pair in enumerate(lags, 1)))
+    return lagged.agg(depths.alias("depths")).select(F.inline("depths"))
+
+
 def with_errors(scored: DataFrame) -> DataFrame:
     """Add the absolute ``model_error`` and ``naive_error``."""
     return scored.selectExpr(

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeloss.columns import ITEM, PLAN_ID, STORE, VISIT, ZIP
@@ -104,6 +104,42 @@ def compare_flags(
     return compared.select(*stores.columns, outcome.alias("outcome"))
 
 
+def flags_by_band(stores: DataFrame, figures: Sequence[str], bands: int = 5) -> DataFrame:
+    """Flag rates and mean errors of the stores in equally large bands of each area figure.
+
+    A store has ``flagged`` and the summed ``error`` of so many ``tests``. Equal values share a band,
+    and band 0 holds the stores without one. The window runs over a figure's different values, which
+    are no more than the zips.
+    """
+    by_value = (
+        stores.unpivot(["flagged", "error", "tests"], list(figures), "figure", "value")
+        .groupBy("figure", "value")
+        .agg(
+            F.count("*").alias("stores"),
+            F.count_if("flagged").alias("flags"),
+            F.sum("error").alias("error"),
+            F.sum("tests").alias("tests"),
+        )
+    )
+    figure, known = Window.partitionBy("figure"), F.sum(F.expr("if(value IS NULL, 0, stores)"))
+    lower = known.over(figure.orderBy("value")) - F.col("stores")
+    band = F.when(F.isnull("value"), 0).otherwise(1 + F.floor(bands * lower / known.over(figure)))
+    overall = F.sum("flags").over(figure) / F.sum("stores").over(figure)
+    return (
+        by_value.withColumns({"band": band.cast("int"), "overall": overall})
+        .groupBy("figure", "band")
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.sum("stores").alias("stores"),
+            F.sum("flags").alias("flagged_stores"),
+            F.expr("sum(flags) / sum(stores) AS flag_rate"),
+            F.expr("try_divide(sum(flags) / sum(stores), max(overall)) AS rate_ratio"),
+            F.expr("try_divide(sum(error), sum(tests)) AS mean_error"),
+        )
+    )
+
+
 def total_by_region(stores: DataFrame, levels: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Subtotals of the values along ``levels``, widest first, down to the last and up to 'all'."""
     level = F.get(F.lit([*reversed(levels), "all"]), F.bit_count(F.grouping_id()))

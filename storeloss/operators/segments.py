@@ -1,19 +1,52 @@
 """Grouping stores that lose alike and lie in similar areas."""
 
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.columns import CLUSTER, STORE, STORE_MEASURES, VALUE_RATE
 from storeloss.defaults import CLUSTERS, SEED
 from storeloss.operators.clustering import KMeans, nearest_centre
 from storeloss.operators.scaling import Standardizer
-from storeloss.operators.silhouette import Silhouette
+from storeloss.operators.silhouette import ALLOWED_ERROR, Silhouette, probes_for
+from storeloss.sources import folders
 from storeloss.sources.local import local_table
-from storeloss.sources.storage import stage
+from storeloss.sources.storage import stage, write_table
+
+
+@dataclass(frozen=True)
+class Clusters:
+    """Stores with their ``cluster``, and the scaling and the means by which others are placed."""
+
+    stores: DataFrame
+    scaler: Standardizer
+    means: np.ndarray
+
+    def place(self, stores: DataFrame) -> DataFrame:
+        """Add ``cluster`` and ``new_store``: a known store keeps its own, others join the nearest."""
+        known = self.stores.select(STORE, CLUSTER, F.lit(False).alias("new_store"))
+        nearest = nearest_centre(self.scaler.vector(), self.means)["label"]
+        return stores.join(known, STORE, "left").withColumns(
+            {CLUSTER: F.coalesce(CLUSTER, nearest), "new_store": F.isnull("new_store")}
+        )
+
+    def save(self, path: str) -> Self:
+        """Write the stores as a table with the rest beside it, and return the written copy."""
+        written = write_table(self.stores, path)
+        rule = json.dumps({"scaler": asdict(self.scaler), "means": self.means.tolist()})
+        folders.write_bytes(written.sparkSession, f"{path}/_means.json", rule.encode())
+        return replace(self, stores=written)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        rule = json.loads(folders.read_bytes(spark, f"{path}/_means.json"))
+        return cls(spark.read.parquet(path), Standardizer(**rule["scaler"]), np.array(rule["means"]))
 
 
 @dataclass(frozen=True)
@@ -51,17 +84,19 @@ class StoreSpace:
         self, stores: DataFrame, measures: Sequence[str] = STORE_MEASURES, seed: int = SEED
     ):
         self.seed = seed
-        self.points = stores.withColumn("point", Standardizer.fit(stores, measures).vector())
+        self.scaler = Standardizer.fit(stores, measures)
+        self.points = stores.withColumn("point", self.scaler.vector())
         self.kmeans = KMeans(self.points, STORE, seed)
         self._sort_axis = list(measures).index(VALUE_RATE) if VALUE_RATE in measures else 0
 
-    def segment(self, clusters: int = CLUSTERS) -> DataFrame:
-        """The stores with their ``point`` and ``cluster``; equal points share a cluster."""
+    def segment(self, clusters: int = CLUSTERS) -> Clusters:
+        """Cluster the stores; equal points share a cluster."""
         count = min(clusters, self.kmeans.distinct_points)
         centres = self.kmeans.fit([count], self._sort_axis).get(count, np.empty((0, 0)))
-        return self.points.withColumn(CLUSTER, nearest_centre(F.col("point"), centres)["label"])
+        stores = self.points.withColumn(CLUSTER, nearest_centre(F.col("point"), centres)["label"])
+        return Clusters(stores.drop("point"), self.scaler, centres)
 
-    def sweep(self, counts: Iterable[int]) -> Sweep:
+    def sweep(self, counts: Iterable[int], silhouette_error: float = ALLOWED_ERROR) -> Sweep:
         """Cluster for every possible count; ``labels`` has one row per store and ``k``."""
         fitted = self.kmeans.fit(counts, self._sort_axis)
         if not fitted:
@@ -79,7 +114,8 @@ class StoreSpace:
         silhouettes = {}
         if split:
             labelled = wide.select(STORE, "point", *(F.col(k)["label"].alias(k) for k in split))
-            silhouettes = Silhouette(labelled, STORE, split).estimate_means(self.seed)
+            probes = probes_for(silhouette_error)
+            silhouettes = Silhouette(labelled, STORE, split).estimate_means(self.seed, probes)
         return Sweep(
             labels=long.drop("squared_distance"),
             stores=errors[0][2],

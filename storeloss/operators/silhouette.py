@@ -8,7 +8,7 @@ The estimates measure a random set of points of bounded size against all points,
 """
 
 from collections.abc import Sequence
-from math import ceil, isqrt, prod
+from math import ceil, isqrt, log, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -24,14 +24,26 @@ from storeloss.operators.summaries import by_group_and_overall
 from storeloss.session import ship_package, shuffle_width, task_slots
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
 
-# A silhouette lies from -1 to 1, so the mean of this many has a standard error below 0.008 on any
-# data, and about 0.002 at the usual spread.
-PROBES = 16_384
+ALLOWED_ERROR = 0.02
 
+_CHANCE_OF_MORE_ERROR = 0.01
 _BLOCK_POINTS = 8_192
 _DISTANCES_AT_ONCE = 1 << 16
 
 
+def probes_for(error: float) -> int:
+    """How many points to measure for a mean silhouette within ``error``, 99 times in 100.
+
+    This is Hoeffding's bound for values from -1 to 1, and so holds on any data.
+    """
+    if error <= 0:
+        raise ValueError("The allowed error must be above 0.")
+    return ceil(2 * log(2 / _CHANCE_OF_MORE_ERROR) / error**2)
+
+
+PROBES = probes_for(ALLOWED_ERROR)
+
+
 class _Group(NamedTuple):
     grouping: int
     label: str

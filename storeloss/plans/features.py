@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.columns import (
+    ACCOUNT_SHARES,
     CATEGORY,
     CLUSTER,
     FORECAST_MEASURES,
@@ -65,16 +66,12 @@ def forecast_input(
 ) -> DataFrame:
     """The visits that forecast models learn from: mean loss, two store lags, cadence and split.
 
-    They are published to ``forecast_input``. With ``reuse``, a table saved there is returned as is.
+    They are published to ``forecast_input``, together with each visit's account shares. With
+    ``reuse``, a table saved there is taken as it is.
     """
-
-    def compute() -> DataFrame:
-        stages = Stages(spark, data_dir, keep_visits=True)
-        rows = stages.forecast_rows(stages.stores, split_date=split_date)
-        return rows.select(STORE, VISIT, "split", VALUE_RATE, *FORECAST_MEASURES)
-
+    stages = Stages(spark, data_dir, keep_visits=True, account_shares=True)
     folder = output_folder(spark, output_dir, "forecast_input")
-    return load_or_compute(spark, f"{folder}/forecast_input", compute, reuse)
+    return stages.saved_forecast_input(folder, split_date, reuse).drop(ACCOUNT_SHARES)
 
 
 def standardize_features(
@@ -156,7 +153,7 @@ def split_dataset(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> Da
     Only the features and the target come with it, ready for a model from outside this package.
     """
     stages = Stages(spark, data_dir, keep_lines=True)
-    rows = stages.item_rows_by_cluster(stages.clustered_stores(), seed)
+    rows = stages.item_rows_by_cluster(stages.clusters().stores, seed)
     return splits.features_and_target(rows, _ITEM_FEATURES, UNIT_RATE, [ROW_ID, CLUSTER, "split"])
 
 

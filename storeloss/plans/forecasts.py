@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 from storeloss.columns import CLUSTER, FORECAST_CONTEXT, SITE_TYPE, STORE, VISIT, ZIP
 from storeloss.defaults import BACKTEST_HORIZONS, FORECAST_PERIODS, SPLIT_DATE
 from storeloss.functions.dates import add_days
+from storeloss.functions.postal import zip_to_int
 from storeloss.models import forecasting
 from storeloss.models.grids import PRESET_NETWORKS
 from storeloss.models.linear import Ridge
 from storeloss.models.perceptron import Perceptron
-from storeloss.models.segmented import SegmentModels
+from storeloss.models.segmented import Learners, SegmentModels
 from storeloss.models.tasks import STORE_LOSS
+from storeloss.models.valuation import VALUED, value_between
 from storeloss.operators import evaluation, flags
+from storeloss.operators.enrichment import area_figures, income_by_zip, join_by_zip
+from storeloss.operators.segments import Clusters
 from storeloss.operators.splits import held_out_rows, training_rows
 from storeloss.operators.stores import with_directory
 from storeloss.plans.stages import Stages
 from storeloss.sources.folders import output_folder
 from storeloss.sources.storage import stage, write_table
 
+_AUDITED_FIGURES = ("avg_income", "unemp_rate", "fd_ratio", "dens_sq_mile")
+_SCHEDULE = (STORE, "last_visit", "days_between_visits", "avg_upc_per_visit")
 _PLANNING_MONTH = flags.DateRange(datetime(2018, 5, 1), datetime(2018, 5, 31))
 _HELD_OUT_MONTH = flags.DateRange(datetime(2018, 2, 1), datetime(2018, 2, 28))
 
@@ -37,15 +43,20 @@ class Forecaster:
     rows: DataFrame
     models: SegmentModels
 
-    def forecast(self, periods: int = FORECAST_PERIODS) -> DataFrame:
-        return forecasting.forecast_stores(self.stores, self.rows, self.models, periods)
-
-    def publish_forecast(self, folder: str, periods: int) -> DataFrame:
-        """Write the stores' forecasts, nested and wide, and return a row per store and period."""
-        forecast = write_table(self.forecast(periods), f"{folder}/store_outlook")
+    def publish_forecast(self, folder: str, periods: int, *described_by: str) -> DataFrame:
+        """Return a row per store and period, and write all that valuing a date range needs."""
+        self.models.save(self.rows.sparkSession, f"{folder}/forecast_models")
+        state = write_table(forecasting.latest_state(self.rows), f"{folder}/forecast_state")
+        forecast = forecasting.forecast_stores(self.stores, state, self.models, periods)
+        forecast = write_table(forecast, f"{folder}/store_outlook")
         write_table(forecasting.outlook_as_columns(forecast, periods), f"{folder}/store_forecast")
-        rows = forecasting.outlook_as_rows(forecast)
-        return rows.select(STORE, "period", self.models.segment, "pred_date", "forecast")
+        keys = (STORE, "period", self.models.segment, *described_by)
+        return forecasting.outlook_as_rows(forecast).select(
+            *keys, "pred_date", "lag1", "lag2", "forecast"
+        )
+
+    def values(self, dates: flags.DateRange) -> DataFrame:
+        return value_between(self.stores, forecasting.latest_state(self.rows), self.models, dates)
 
     def one_step_errors(self) -> DataFrame:
         scored = STORE_LOSS.score(held_out_rows(self.rows), self.models)
@@ -93,7 +104,8 @@ def store_ridge_forecast(
     ``store_forecast`` gets the store profiles with a forecast and a date column per period.
     """
     folder = output_folder(spark, output_dir, "store_ridge_forecast")
-    return _site_type_ridge(spark, data_dir, split_date).publish_forecast(folder, periods)
+    forecaster = _site_type_ridge(spark, data_dir, split_date)
+    return forecaster.publish_forecast(folder, periods).drop("lag1", "lag2")
 
 
 def one_step_error_report(
@@ -143,16 +155,40 @@ def forecast_store_loss(
 ) -> DataFrame:
     """Forecast each store's next visits with a network per store cluster.
 
-    With ``presets``, each cluster gets its own hand-picked network. Writes ``store_forecast`` and
-    ``forecast_models``.
+    With ``presets``, each cluster gets its own hand-picked network. Writes ``store_forecast``,
+    ``store_clusters`` and ``forecast_models``.
     """
-    stores, rows = _cluster_rows(spark, data_dir, split_date, hide_held_out=False)
-    models = STORE_LOSS.fit(
-        training_rows(rows), CLUSTER, PRESET_NETWORKS if presets else Perceptron()
-    )
     folder = output_folder(spark, output_dir, "forecast_store_loss")
-    models.save(spark, f"{folder}/forecast_models")
-    return Forecaster(stores, rows, models).publish_forecast(folder, periods)
+    learners = dict(enumerate(PRESET_NETWORKS)) if presets else Perceptron()
+    forecaster = _cluster_models(_visit_stages(spark, data_dir), learners, split_date, folder)
+    return forecaster.publish_forecast(folder, periods)
+
+
+def forecast_from_saved_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    periods: int = FORECAST_PERIODS,
+    split_date: datetime = SPLIT_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Refresh every store's forecast from saved clusters and models, without training again.
+
+    ``model_dir`` is the output folder of a job that fitted forecast models per cluster. Without
+    one, such a job first runs on the visits before ``split_date``. A store that it did not know is
+    a ``new_store``, and joins the cluster with the nearest mean. Writes ``store_forecast``.
+    """
+    stages = _visit_stages(spark, data_dir)
+    folder = output_folder(spark, output_dir, "forecast_from_saved_models")
+    if model_dir is None:
+        model_dir = f"{folder}/first_run"
+        first_run = _cluster_models(stages.until(split_date), Perceptron(), split_date, model_dir)
+        first_run.models.save(spark, f"{model_dir}/forecast_models")
+    models = SegmentModels.load(spark, f"{model_dir}/forecast_models")
+    stores = stage(Clusters.load(spark, f"{model_dir}/store_clusters").place(stages.stores))
+    forecaster = Forecaster(stores, stages.forecast_rows(stores, CLUSTER), models)
+    return forecaster.publish_forecast(folder, periods, "new_store")
 
 
 def backtest_store_forecast(
@@ -168,7 +204,8 @@ def backtest_store_forecast(
     The held-out months have no say in the clusters either. Writes ``backtest``, the errors per
     cluster as ``horizon_errors``, and their weighted decrease as ``horizon_improvement``.
     """
-    stores, rows = _cluster_rows(spark, data_dir, split_date, hide_held_out=True)
+    stages = _visit_stages(spark, data_dir)
+    stores, rows = labelled_by(stages, stages.clusters(before=split_date), split_date)
     models = STORE_LOSS.fit(training_rows(rows), CLUSTER, Perceptron())
     folder = output_folder(spark, output_dir, "backtest_store_forecast")
     return Forecaster(stores, rows, models).publish_backtest(folder, horizons)
@@ -185,20 +222,22 @@ def window_value(
     """Put a dollar value on each store's forecast between two dates.
 
     ``item_value`` is for its average item and ``store_value`` for as many items as a visit counts.
-    Both are null if no forecast visit falls in the range. ``forecast_dir`` is the output folder of
-    any earlier forecast job; without one, the linear models per site type are fitted.
+    Every expected visit in the range counts, however far ahead; where the values are null,
+    ``status`` says why. ``forecast_dir`` is the output folder of any earlier forecast job; without
+    one, the linear models per site type are fitted.
     """
+    dates = flags.DateRange(start, end)
     if forecast_dir is None:
-        stores = _site_type_ridge(spark, data_dir, SPLIT_DATE).forecast()
+        values = _site_type_ridge(spark, data_dir, SPLIT_DATE).values(dates)
     else:
-        saved = spark.read.parquet(f"{forecast_dir}/store_outlook")
-        saved = saved.select(STORE, "avg_upc_per_visit", "outlook")
-        stores = with_directory(saved, Stages(spark, data_dir).directory)
-    outlook = forecasting.outlook_as_rows(stores)
-    total = flags.DateRange(start, end).total("forecast", "pred_date")
-    return outlook.groupBy(STORE, "state", "city", ZIP).agg(
-        total.alias("item_value"), (total * F.max("avg_upc_per_visit")).alias("store_value")
-    )
+        stores = spark.read.parquet(f"{forecast_dir}/store_outlook").select(*_SCHEDULE)
+        values = value_between(
+            with_directory(stores, Stages(spark, data_dir).directory),
+            spark.read.parquet(f"{forecast_dir}/forecast_state"),
+            SegmentModels.load(spark, f"{forecast_dir}/forecast_models"),
+            dates,
+        )
+    return values.select(STORE, "state", "city", ZIP, "status", "item_value", "store_value")
 
 
 def flag_stores(
@@ -259,6 +298,38 @@ def flag_backtest(
     return flags.compare_flags(stage(placed), "forecast_value", "actual_value", flags.FlagRule())
 
 
+def flag_bias_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = _PLANNING_MONTH.start,
+    end: datetime = _PLANNING_MONTH.end,
+) -> DataFrame:
+    """Check whether store flags and forecast errors fall unevenly on poorer or denser areas.
+
+    The valued stores with a zip form five bands by each of income, unemployment, food access and
+    density. ``mean_error`` is predicted less actual loss over their backtest visits.
+    """
+    forecaster, stages = _site_type_ridge(spark, data_dir, SPLIT_DATE), Stages(spark, data_dir)
+    values = forecaster.values(flags.DateRange(start, end)).where(F.col("status") == VALUED)
+    values = stage(values.where(F.isnotnull(ZIP)).select(STORE, ZIP, "item_value"))
+    flagged = flags.flag_outliers(values, "item_value", flags.FlagRule()).select(STORE, "flagged")
+    errors = forecaster.backtest().groupBy(STORE)
+    errors = errors.agg(F.expr("sum(predicted - actual) AS error"), F.count("predicted").alias("tests"))
+    stores = values.join(flagged, STORE, "left").join(errors, STORE, "left")
+    figures = area_figures(*stages.zip_sources, income_by_zip(stages.table("zip_income")))
+    placed = join_by_zip(stores.withColumn(ZIP, zip_to_int(ZIP)), figures)
+    return flags.flags_by_band(placed, _AUDITED_FIGURES)
+
+
+def labelled_by(
+    stages: Stages, clusters: Clusters, split_date: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """All profiles and forecast rows, stored, with a null cluster where ``clusters`` has none."""
+    stores = stage(stages.stores.join(clusters.stores.select(STORE, CLUSTER), STORE, "left"))
+    return stores, stage(stages.forecast_rows(stores, CLUSTER, split_date=split_date))
+
+
 def _site_type_ridge(spark: SparkSession, data_dir: str, split_date: datetime) -> Forecaster:
     stages = Stages(spark, data_dir, keep_visits=True)
     rows = stage(stages.forecast_rows(stages.listed_stores, SITE_TYPE, split_date=split_date))
@@ -266,9 +337,13 @@ def _site_type_ridge(spark: SparkSession, data_dir: str, split_date: datetime) -
     return Forecaster(stages.listed_stores, rows, models)
 
 
-def _cluster_rows(
-    spark: SparkSession, data_dir: str, split_date: datetime, hide_held_out: bool
-) -> tuple[DataFrame, DataFrame]:
-    stages = Stages(spark, data_dir, keep_visits=True, account_shares=True)
-    stores = stages.clustered_stores(before=split_date if hide_held_out else None)
-    return stores, stage(stages.forecast_rows(stores, CLUSTER, split_date=split_date))
+def _visit_stages(spark: SparkSession, data_dir: str) -> Stages:
+    return Stages(spark, data_dir, keep_visits=True, account_shares=True)
+
+
+def _cluster_models(
+    stages: Stages, learners: Learners, split_date: datetime, folder: str
+) -> Forecaster:
+    stores = stages.clusters().save(f"{folder}/store_clusters").stores
+    rows = stage(stages.forecast_rows(stores, CLUSTER, split_date=split_date))
+    return Forecaster(stores, rows, STORE_LOSS.fit(training_rows(rows), CLUSTER, learners))

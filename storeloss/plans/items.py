@@ -18,6 +18,7 @@ from storeloss.models.training import Learner
 from storeloss.operators.evaluation import error_report
 from storeloss.operators.flags import costliest_items
 from storeloss.operators.inputs import category_history, planned_rows
+from storeloss.operators.joins import attach
 from storeloss.operators.splits import held_out_rows, split_by_time, training_rows
 from storeloss.plans.stages import Stages
 from storeloss.session import concurrently
@@ -121,13 +122,15 @@ def score_planned_items(
     """
     stages = Stages(spark, data_dir, keep_lines=True)
     folder = output_folder(spark, output_dir, "score_planned_items")
-    history = category_history(stages.clean if model_dir else stages.lines)
+    history, figures = category_history(stages.clean if model_dir else stages.lines), stages.figures
+    steps = [lambda: planned_rows(stages.table("planned_items"), stage(history), figures)]
     if model_dir is None:
-        _fit_by_cluster(stages, Perceptron(), folder)
+        steps.append(lambda: _fit_by_cluster(stages, Perceptron(), folder))
+    planned, *_ = concurrently(spark, steps)
     clusters = spark.read.parquet(f"{model_dir or folder}/store_clusters").select(STORE, CLUSTER)
     models = SegmentModels.load(spark, f"{model_dir or folder}/item_models")
 
-    planned = planned_rows(stages.table("planned_items"), stage(history), stages.figures, clusters)
+    planned = attach(planned, clusters, [STORE], PLAN_ID, keys_from=stages.table("planned_items"))
     scored = models.transform(planned).select(
         PLAN_ID, STORE, "scorable", CLUSTER, F.col(ITEM_LOSS.naive).alias("naive"), "predicted"
     )
@@ -151,7 +154,7 @@ def _predict_by_cluster(
 def _fit_by_cluster(
     stages: Stages, learner: Learner, folder: str
 ) -> tuple[DataFrame, SegmentModels]:
-    stores = write_table(stages.clustered_stores(), f"{folder}/store_clusters")
+    stores = stages.clusters().save(f"{folder}/store_clusters").stores
     rows = stages.item_rows_by_cluster(stores)
     models = ITEM_LOSS.fit(training_rows(rows), CLUSTER, learner)
     models.save(stages.spark, f"{folder}/item_models")

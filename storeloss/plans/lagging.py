@@ -1,6 +1,9 @@
 """Jobs that give each line what was lost at earlier visits."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeloss.columns import (
     BY_CATEGORY,
@@ -11,8 +14,10 @@ from storeloss.columns import (
     RATES,
     STORE,
     VALUE_RATE,
+    lag_names,
 )
 from storeloss.operators import lags
+from storeloss.operators.evaluation import lag_skill
 from storeloss.plans.stages import Stages
 
 _LEVELS = {"item": (STORE, CATEGORY, ITEM), "category": (STORE, CATEGORY), "store": (STORE,)}
@@ -51,6 +56,18 @@ def lag_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.lag_positional(lines, _LEVELS["category"], VALUE_RATE).drop(VALUE_RATE)
 
 
+def lag_depth_screen(spark: SparkSession, data_dir: str, *, depths: int = 3) -> DataFrame:
+    """Weigh how well each lag level and depth foretells a line's loss against the lines it covers."""
+    lines = Stages(spark, data_dir).stored_lines(CATEGORY, ITEM, VALUE_RATE)
+
+    def screen(level: str) -> DataFrame:
+        lagged = lags.lag_by_visit(lines, _LEVELS[level], [VALUE_RATE], depths)
+        skill = lag_skill(lagged, VALUE_RATE, lag_names([VALUE_RATE], depths))
+        return skill.select(F.lit(level).alias("level"), "*")
+
+    return reduce(DataFrame.union, map(screen, _LEVELS))
+
+
 def _lagged(stages: Stages, level: str, periods: int, suffix: str) -> DataFrame:
     keys = _LEVELS[level]
     return lags.lag_by_visit(stages.stored_lines(*keys, *RATES), keys, RATES, periods, suffix)

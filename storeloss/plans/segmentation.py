@@ -19,12 +19,12 @@ from storeloss.models.linear import Lasso
 from storeloss.operators.moments import vector_moments, with_principal_components
 from storeloss.operators.scaling import Standardizer
 from storeloss.operators.segments import StoreSpace
-from storeloss.operators.silhouette import Silhouette
+from storeloss.operators.silhouette import ALLOWED_ERROR, Silhouette, probes_for
 from storeloss.operators.stores import cadence_stats, profile_segments
 from storeloss.plans.stages import Stages
 from storeloss.sources.folders import output_folder
 from storeloss.sources.local import local_table
-from storeloss.sources.storage import load_or_compute, write_table
+from storeloss.sources.storage import write_table
 
 _LASSO_ALPHAS = (0.001, 0.01, 0.1, 1.0)
 _SELECTED_FROM = 1e-6
@@ -53,14 +53,13 @@ def segment_stores(
 
     The profiles are published to ``stores``. With ``reuse``, a table saved there is returned as is.
     """
-    table = f"{output_folder(spark, output_dir, 'segment_stores')}/stores"
-    stages = Stages(spark, data_dir)
-    return load_or_compute(spark, table, lambda: stages.clustered_stores(clusters), reuse)
+    folder = output_folder(spark, output_dir, "segment_stores")
+    return Stages(spark, data_dir).saved_stores(folder, clusters, reuse)
 
 
 def segment_profile(spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS) -> DataFrame:
     """Describe each cluster by its share of the stores and their mean measures."""
-    stores = Stages(spark, data_dir).clustered_stores(clusters)
+    stores = Stages(spark, data_dir).clusters(clusters).stores
     return profile_segments(stores, CLUSTER, [*STORE_MEASURES, *CADENCE_MEASURES])
 
 
@@ -69,13 +68,16 @@ def segment_count_sweep(
     data_dir: str,
     *,
     most_clusters: int = _MOST_CLUSTERS,
+    silhouette_error: float = ALLOWED_ERROR,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Report squared error and mean silhouette for each number of clusters, to choose one.
 
-    Every store's cluster for each ``k`` goes to ``labels``.
+    Every store's cluster for each ``k`` goes to ``labels``. Silhouettes are averaged over as many
+    stores as ``silhouette_error`` needs, each measured against all the others.
     """
-    sweep = StoreSpace(Stages(spark, data_dir).stores).sweep(range(1, most_clusters + 1))
+    space = StoreSpace(Stages(spark, data_dir).stores)
+    sweep = space.sweep(range(1, most_clusters + 1), silhouette_error)
     write_table(sweep.labels, f"{output_folder(spark, output_dir, 'segment_count_sweep')}/labels")
     return sweep.report()
 
@@ -87,17 +89,20 @@ def site_type_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.select(STORE, site_type, "own_distance", "other_distance", "silhouette")
 
 
-def approx_silhouette(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+def approx_silhouette(
+    spark: SparkSession, data_dir: str, *, silhouette_error: float = ALLOWED_ERROR, seed: int = SEED
+) -> DataFrame:
     """Estimate each site type's mean silhouette, at a cost linear in the number of stores."""
-    return _silhouette_by_site_type(Stages(spark, data_dir)).estimate_by_group(seed)
+    silhouette = _silhouette_by_site_type(Stages(spark, data_dir))
+    return silhouette.estimate_by_group(seed, probes_for(silhouette_error))
 
 
 def store_principal_components(
     spark: SparkSession, data_dir: str, *, clusters: int = CLUSTERS
 ) -> DataFrame:
     """Place every store in two dimensions, with its cluster, to show how the clusters lie."""
-    stores = StoreSpace(Stages(spark, data_dir).stores).segment(clusters)
-    points = stores.select(STORE, CLUSTER, "point")
+    found = Stages(spark, data_dir).clusters(clusters)
+    points = found.stores.select(STORE, CLUSTER, found.scaler.vector().alias("point"))
     return with_principal_components(points, "point", len(STORE_MEASURES)).drop("point")
 
 
@@ -114,7 +119,12 @@ def lasso_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_on_selected_features(
-    spark: SparkSession, data_dir: str, *, alpha: float = 0.1, most_clusters: int = _MOST_CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    alpha: float = 0.1,
+    most_clusters: int = _MOST_CLUSTERS,
+    silhouette_error: float = ALLOWED_ERROR,
 ) -> DataFrame:
     """Cluster the stores on loss and the features that explain it, with the best-fitting count."""
     stores = Stages(spark, data_dir).stores
@@ -122,7 +132,8 @@ def segment_on_selected_features(
     features = sorted([VALUE_RATE, *selected])
 
     space = StoreSpace(stores, features)
-    sweep = space.sweep(range(2, min(most_clusters + 1, space.kmeans.distinct_points)))
+    counts = range(2, min(most_clusters + 1, space.kmeans.distinct_points))
+    sweep = space.sweep(counts, silhouette_error)
     if sweep.best is None:
         labels = stores.selectExpr(STORE, "1 AS k", f"0 AS {CLUSTER}")
     else:

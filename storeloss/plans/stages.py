@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 from storeloss.columns import (
     ACCOUNT,
+    ACCOUNT_SHARES,
     CADENCE_MEASURES,
     CATEGORY,
     CLUSTER,
+    FORECAST_MEASURES,
     RACK_MEASURES,
     RATES,
     ROW_ID,
     SITE_TYPE,
     STORE,
+    VALUE_RATE,
     VISIT,
     ZIP,
 )
@@ -24,10 +27,10 @@ from storeloss.functions.dates import timestamp_literal
 from storeloss.operators.cleaning import clean_lines
 from storeloss.operators.enrichment import area_figures
 from storeloss.operators.inputs import forecast_rows, item_rows
-from storeloss.operators.segments import StoreSpace
+from storeloss.operators.segments import Clusters, StoreSpace
 from storeloss.operators.splits import split_by_time, split_stratified
 from storeloss.operators.stores import profile_stores, roll_up_visits, with_directory
-from storeloss.sources.storage import stage
+from storeloss.sources.storage import load_or_compute, stage
 from storeloss.sources.tables import read_table
 
 
@@ -111,18 +114,17 @@ class Stages:
         """The profiles with their directory entries, stored."""
         return stage(with_directory(profile_stores(self.visits), self.directory))
 
-    def clustered_stores(
-        self, clusters: int = CLUSTERS, before: datetime | None = None
-    ) -> DataFrame:
-        """The profiles with their ``cluster``.
-
-        With ``before``, only earlier visits decide the clusters, and a later store has none.
-        """
+    def clusters(self, count: int = CLUSTERS, before: datetime | None = None) -> Clusters:
+        """The clustered profiles; with ``before``, those that the earlier visits alone give."""
         if before is None:
-            return StoreSpace(self.stores).segment(clusters).drop("point")
-        known = stage(profile_stores(self.visits.where(F.col(VISIT) < timestamp_literal(before))))
-        labels = StoreSpace(known).segment(clusters).select(STORE, CLUSTER)
-        return stage(profile_stores(self.visits).join(labels, STORE, "left"))
+            return StoreSpace(self.stores).segment(count)
+        return self.until(before).clusters(count)
+
+    def until(self, moment: datetime) -> "Stages":
+        """The store-level tables as they were before ``moment``, built from these visits."""
+        earlier = Stages(self.spark, self.data_dir)
+        earlier.visits = self.visits.where(F.col(VISIT) < timestamp_literal(moment))
+        return earlier
 
     def item_rows(self, segments: DataFrame | None = None) -> DataFrame:
         """The item models' rows, with the columns of ``segments`` by store; not stored."""
@@ -139,3 +141,19 @@ class Stages:
         """The forecast models' rows, with the cadence and segment of ``stores``; not stored."""
         rows = forecast_rows(self.visits, stores.select(STORE, *CADENCE_MEASURES, *segment))
         return split_by_time(rows, split_date)
+
+    def saved_stores(self, folder: str, clusters: int = CLUSTERS, reuse: bool = True) -> DataFrame:
+        """The clustered profiles published in ``folder``; they are built only if need be."""
+        table = f"{folder}/stores"
+        return load_or_compute(self.spark, table, lambda: self.clusters(clusters).stores, reuse)
+
+    def saved_forecast_input(
+        self, folder: str, split_date: datetime = SPLIT_DATE, reuse: bool = True
+    ) -> DataFrame:
+        """The forecast rows published in ``folder``. Building them needs ``account_shares``."""
+
+        def build() -> DataFrame:
+            rows = self.forecast_rows(self.stores, split_date=split_date)
+            return rows.select(STORE, VISIT, "split", VALUE_RATE, *FORECAST_MEASURES, ACCOUNT_SHARES)
+
+        return load_or_compute(self.spark, f"{folder}/forecast_input", build, reuse)

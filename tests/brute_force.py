@@ -1,5 +1,7 @@
 """Slow, direct versions of the model jobs, on the rows that the SQL statements give."""
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 
@@ -111,18 +113,21 @@ class StoreRidge:
         terms = (model[m] * (row[m] - self.mean[m]) / self.deviation[m] for m in FORECAST_MEASURES)
         return model["intercept"] + sum(terms)
 
-    def forecast(self):
+    def forecast(self, until=None):
+        """Five visits per store, and as many more as it takes to pass ``until``."""
         newest = {row["address1"]: row for row in self.rows.to_dict("records")}
         result = []
         for store in self.stores.itertuples():
             row = newest.get(store.address1, {"site_type": None, VALUE_RATE: None, LAG1: None})
             lag1, lag2 = row[VALUE_RATE], row[LAG1]
             span = (store.last_visit - store.first_visit).days * 86_400
-            for period in range(1, 6):
+            for period in count(1):
                 lag1, lag2 = self.predict(row | {LAG1: lag1, LAG2: lag2}), lag1
                 seconds = (2 * period * span + store.visits) // (2 * store.visits)
                 date = store.last_visit + pd.Timedelta(seconds=seconds)
                 result.append((store.address1, period, store.site_type, date, lag1))
+                if period >= 5 and not (until and span and date < until):
+                    break
         return pd.DataFrame(
             result, columns=["address1", "period", "site_type", "pred_date", "forecast"]
         )
@@ -188,11 +193,11 @@ def silhouettes(points, labels):
     return np.array(result)
 
 
-def assert_settled(points, labels, count):
+def assert_settled(points, labels, clusters):
     """Check that all labels occur and each point is nearest its own mean; return the SSE."""
     points, labels = np.asarray(points), np.asarray(labels)
-    assert sorted(set(labels)) == list(range(count))
-    means = np.array([points[labels == label].mean(axis=0) for label in range(count)])
+    assert sorted(set(labels)) == list(range(clusters))
+    means = np.array([points[labels == label].mean(axis=0) for label in range(clusters)])
     squared = np.square(points[:, None] - means).sum(axis=2)
     own = squared[np.arange(len(points)), labels]
     assert (own <= squared.min(axis=1) + 1e-9).all()

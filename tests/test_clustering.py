@@ -23,14 +23,26 @@ def blobs(spark):
     return points, labels, frame(spark, row_id=np.arange(3000), point=points.tolist(), blob=labels)
 
 
-def test_centres_seeded_on_a_sample_settle_on_all_the_points(blobs):
+def test_centres_settle_on_all_the_points(blobs):
     points, _, rows = blobs
-    centres = KMeans(rows, "row_id", seeding_points=200).fit([4])[4]
+    centres = KMeans(rows, "row_id").fit([4])[4]
     labelled = rows.withColumn("label", nearest_centre(F.col("point"), centres)["label"])
     brute_force.assert_settled(points, values(labelled, "label"), 4)
     np.testing.assert_allclose(centres, CENTRES, atol=0.35)
 
 
+def test_a_tiny_outlying_cluster_among_very_many_points_is_found(spark):
+    rows = spark.range(120_000).selectExpr(
+        "id", "array(if(id < 3, 900, id % 2 * 5) + sin(id), cos(id)) AS point"
+    )
+    np.testing.assert_allclose(KMeans(rows, "id").fit([3])[3][:, 0], [0, 5, 900], atol=1)
+
+
+def test_centres_that_have_not_settled_are_an_error(blobs):
+    with pytest.raises(RuntimeError, match="settle"):
+        KMeans(blobs[-1], "row_id", restarts=1, max_passes=1).fit([7])
+
+
 def test_clusters_do_not_depend_on_row_order(blobs):
     *_, rows = blobs
     shuffled = rows.repartition(5).sortWithinPartitions(F.desc("row_id"))

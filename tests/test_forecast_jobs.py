@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from storeloss.columns import VALUE_RATE
+from storeloss.columns import VALUE_LOSS, VALUE_RATE
+from storeloss.models.grids import SHORT_GRIDS
 from storeloss.plans import forecasts, items, retraining
 from tests import brute_force, datasets
 from tests.brute_force import LAG1, LAG2, rms
@@ -37,12 +38,20 @@ def is_flagged(stores, value):
 
 
 def may_values(ridge):
-    dated = ridge.forecast().query("'2018-05-01' <= pred_date <= '2018-05-31'")
+    forecast = ridge.forecast(until=datetime(2018, 6, 1))
+    dated = forecast.query("'2018-05-01' <= pred_date <= '2018-05-31'")
     stores = ridge.stores.join(
         30 * dated.groupby("address1").forecast.mean().rename("item_value"), on="address1"
     )
     stores["store_value"] = stores.item_value * stores.avg_upc_per_visit
-    return stores[["address1", "state", "city", "zip_code", "item_value", "store_value"]]
+    reasons = {
+        "no_history": ~stores.address1.isin(ridge.rows.address1),
+        "no_model": ~stores.site_type.isin(ridge.models),
+        "no_cadence": stores.days_between_visits == 0,
+        "no_visit": stores.item_value.isna(),
+    }
+    stores["status"] = np.select(list(reasons.values()), list(reasons), "valued")
+    return stores[["address1", "state", "city", "zip_code", "status", "item_value", "store_value"]]
 
 
 def test_forecast_feeds_predictions_back_and_writes_the_wide_table(
@@ -126,6 +135,23 @@ def test_region_totals_add_up_at_every_level(spark, data_dir, ridge):
     assert_same(forecasts.region_forecast(spark, data_dir), expected.reset_index())
 
 
+def test_bias_audit_bands_the_valued_stores_by_each_figure(spark, data_dir, ridge):
+    stores = may_values(ridge).dropna(subset=["zip_code", "item_value"])
+    stores["flagged"] = is_flagged(stores, "item_value")
+    stores = stores[["address1", "flagged"]].merge(stated(data_dir, "store_area_figures"))
+    errors, expected = ridge.backtest().eval("error = predicted - actual"), []
+    for figure in ("avg_income", "unemp_rate", "fd_ratio", "dens_sq_mile"):
+        bands = 1 + 5 * (stores[figure].rank(method="min") - 1) // stores[figure].count()
+        expected += [
+            (figure, int(band), own[figure].min(), own[figure].max(), len(own), own.flagged.sum())
+            + (own.flagged.mean(), own.flagged.mean() / stores.flagged.mean())
+            + (errors.error[errors.address1.isin(own.address1)].mean(),)
+            for band, own in stores.groupby(bands.fillna(0))
+        ]
+    result = forecasts.flag_bias_audit(spark, data_dir)
+    assert_same(result, pd.DataFrame(expected, columns=result.columns))
+
+
 def test_flag_backtest_compares_forecast_flags_with_real_ones(spark, data_dir, ridge):
     february = (
         ridge.backtest().query("'2018-02-01' <= visit_date <= '2018-02-28'").groupby("address1")
@@ -170,7 +196,8 @@ def test_cluster_backtest_chains_its_predictions_and_writes_their_errors(spark,
     assert spark.read.parquet(f"{tmp_path}/horizon_improvement").count() == 12
 
 
-def test_held_out_losses_change_no_cluster_and_no_backtest_prediction(spark, awkward, tmp_path):
+@pytest.mark.parametrize("job", [forecasts.backtest_store_forecast, retraining.tune_store_forecast])
+def test_held_out_losses_change_no_cluster_and_no_backtest_prediction(spark, awkward, tmp_path, job):
     tables = datasets.awkward_tables()
     late = set(stated(awkward, "clean_visits").query("visit_date >= '2017-12-01'").row_id)
     # The other stores start their backtest from a visit that is itself held out.
@@ -178,11 +205,11 @@ def test_held_out_losses_change_no_cluster_and_no_backtest_prediction(spark, awk
     first_late = first_late.groupby("address1", as_index=False).visit_date.min()
     steady = set(stated(awkward, "forecast_input").merge(first_late).address1)
     for row_id in late:
-        tables["visit_items"][row_id]["shrink_value"] *= 1 + row_id % 50
-    results = [
-        to_pandas(forecasts.backtest_store_forecast(spark, folder)).drop(columns="actual")
-        for folder in (awkward, datasets.write(tmp_path, **tables))
-    ]
+        tables["visit_items"][row_id][VALUE_LOSS] *= 1 + row_id % 50
+    results = []
+    for run, folder in enumerate((awkward, datasets.write(tmp_path, **tables))):
+        job(spark, folder, output_dir=f"{tmp_path}/{run}")
+        results.append(to_pandas(spark.read.parquet(f"{tmp_path}/{run}/backtest").drop("actual")))
     assert_same(*(result[result.address1.isin(steady)] for result in results), tolerance=1e-6)
 
 
@@ -218,5 +245,7 @@ def test_the_whole_study_leaves_what_the_other_jobs_need(spark, awkward, tmp_pat
     assert_same(flagged, forecasts.flag_stores(spark, awkward, forecast_dir=folder))
     for report in ("segment_profile", "item_errors", "one_step_errors", "horizon_improvement"):
         assert spark.read.parquet(f"{folder}/{report}").count() >= 2
+    for scores in ("item_scores", "forecast_scores"):
+        assert spark.read.parquet(f"{folder}/{scores}").count() == 2 * len(SHORT_GRIDS["forest"])
     scored = to_pandas(items.score_planned_items(spark, awkward, model_dir=folder))
     assert set(scored.dropna().cluster) == {0, 1}

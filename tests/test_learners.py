@@ -1,19 +1,24 @@
-"""The arithmetic that runs inside tasks."""
+"""Each learner against a direct statement of what it should fit."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from storeloss.models import deep_forest, linear
 from storeloss.models.boosting import Boosting
-from storeloss.models.forest import MAX_KEPT_LEAVES, Forest
-from storeloss.models.grids import FOREST_GRID, PERCEPTRON_GRID
-from storeloss.models.growing import TreeGrower
+from storeloss.models.deep_forest import DeepForest
+from storeloss.models.forest import Forest
+from storeloss.models.grids import FOREST_GRID, PERCEPTRON_GRID, SHORT_GRIDS, settings_of
 from storeloss.models.linear import Lasso
+from storeloss.models.metrics import MAE
 from storeloss.models.perceptron import Perceptron
-from storeloss.models.training import Block
+from storeloss.models.subtrees import SubtreeGrower
+from storeloss.models.tasks import Task
+from storeloss.models.training import Block, Fit
 from storeloss.models.trees import LEAF
 from storeloss.operators.moments import Moments
+from tests.support import frame, to_pandas
 
 
 @pytest.fixture
@@ -24,6 +29,27 @@ def block():
     return Block(features, target, np.zeros(300, int))
 
 
+@pytest.fixture
+def data(spark, block):
+    columns = dict(zip("abc", block.features.T))
+    rows = frame(spark, row_id=np.arange(len(block)), y=block.target, **columns)
+    with Task("y", "a", tuple(columns), (), ("row_id",)).folded(rows, None) as data:
+        yield data
+
+
+def fitted(data, *learners, held_out=None):
+    fits = [Fit(learner, 0, held_out) for learner in learners]
+    return list(map(type(learners[0]).fit_all(data, fits).get, fits))
+
+
+def rows_and_bootstraps(data, fit):
+    """The encoded rows, and how often each tree of a deep forest draws each of them."""
+    members = to_pandas(deep_forest._members(data, [fit], deep_forest._bin_edges(data)))
+    rows = data.rows.toArrow()
+    weights = members.pivot(index="tree", columns="draw", values="weight")
+    return Block.of(rows), weights.reindex(columns=rows["draw"].to_numpy()).fillna(0).to_numpy()
+
+
 def grown_by_trying_every_cut(block, weights, max_depth, min_leaf_rows, max_leaves):
     def error(rows):
         return (
@@ -57,62 +83,81 @@ def grown_by_trying_every_cut(block, weights, max_depth, min_leaf_rows, max_leav
 
 
 @pytest.mark.parametrize(
-    ("depth", "leaf_rows", "leaves"), [(0, 1, 0), (4, 1, 0), (0, 10, 0), (0, 5, 9), (3, 5, 6)]
+    ("depth", "leaf_rows", "leaves", "block_rows"),
+    [(0, 1, 0, 300), (4, 1, 0, 300), (0, 10, 0, 300), (0, 5, 9, 300), (3, 5, 6, 300), (0, 5, 9, 90)],
 )
-def test_trees_match_a_search_of_every_cut(block, depth, leaf_rows, leaves):
-    rng = np.random.default_rng(0)
-    weights = rng.poisson(1, (2, len(block)))
-    trees = TreeGrower(block.features, rng).grow(block.target, weights, 3, 0, leaf_rows)
-    trees = trees.cut_back(trees.splits_within(depth, leaves))
-    for found, own in zip(trees.value[trees.leaves(block.features)], weights):
+def test_deep_trees_have_exactly_their_setting_at_any_block_size(
+    data, depth, leaf_rows, leaves, block_rows
+):
+    data.block_rows, forest = block_rows, DeepForest(2, 3, depth, leaf_rows, leaves)
+    (trees,), (block, weights) = fitted(data, forest), rows_and_bootstraps(data, Fit(forest, 0))
+    assert len(trees) == 2 and 0.55 < (weights > 0).mean() < 0.71
+    for found, own in zip(trees.offset + trees.value[trees.leaves(block.features)], weights):
         expected = grown_by_trying_every_cut(
             block, own, depth or np.inf, leaf_rows, leaves or np.inf
         )
-        np.testing.assert_allclose(found[own > 0], expected[own > 0])
+        np.testing.assert_allclose(found[own > 0], expected[own > 0], atol=1e-5)
+
+
+def test_a_scored_deep_forest_is_the_one_fitted_on_both_other_folds(data, monkeypatch):
+    monkeypatch.setattr(deep_forest, "_MEMBERS_PER_PARTITION", 1000)
+    variants = [DeepForest(n, 2, 0, 2, leaves) for n in (5, 30) for leaves in (0, 4)]
+    ((largest, _),) = DeepForest.share_fits(variants).items()
+    fit = Fit(largest, 0, held_out=1)
+    block, weights = rows_and_bootstraps(data, fit)
+    assert (weights.any(axis=0) == (block.fold != 1)).all()
+
+    unseen, (model,) = block[block.fold == 1], fitted(data, largest, held_out=1)
+    predicted = model.offset + np.array(largest.predict_variants(model, variants, unseen.features))
+    losses = DeepForest.held_out_losses(data, [fit], {largest: variants}, MAE.loss)
+    np.testing.assert_allclose(losses[fit], np.abs(predicted - unseen.target).sum(axis=1))
+
+
+def test_forests_beyond_their_limits_are_refused_and_never_altered(data, monkeypatch):
+    monkeypatch.setattr(deep_forest, "MAX_NODES", 100)
+    with pytest.raises(ValueError, match="nodes"):
+        fitted(data, DeepForest(min_leaf_rows=1))
+    with pytest.raises(ValueError, match="max_depth"):
+        fitted(data, Forest(max_depth=0))
 
 
 def test_a_node_that_draws_only_constant_features_still_splits(block):
-    padded = np.column_stack([np.zeros((len(block), 20)), block.features[:, :1]])
-    forest = Forest(trees=20, max_features=1, max_depth=1).fit_block(
-        replace(block, features=padded)
-    )
-    assert set(forest.feature[:20]) == {20}
-    assert forest.importances(21).tolist() == [0] * 20 + [1]
+    bins = np.column_stack([np.zeros((len(block), 20)), block.features[:, 0]]).astype(np.uint8)
+    grower, ones = SubtreeGrower(bins, np.random.default_rng(0)), np.ones(20, int)
+    _, _, feature, *_ = grower.grow(block.target, ones.repeat(15), 15 * ones, 0 * ones, (1, 1, 1))
+    assert set(feature[:20]) == {20}
 
 
-def test_one_large_forest_predicts_for_its_smaller_variants(block):
+def test_one_large_forest_predicts_for_its_smaller_variants(data):
     variants = [
         Forest(trees, 2, depth, 2, leaves)
         for trees in (2, 6)
-        for depth in (0, 3)
+        for depth in (9, 3)
         for leaves in (0, 5)
     ]
     ((largest, members),) = Forest.share_fits(variants).items()
-    assert (largest, members) == (Forest(6, 2, 0, 2, 0), variants)
-    model = largest.fit_block(block)
-    for variant, found in zip(variants, largest.predict_variants(model, variants, block.features)):
+    assert (largest, members) == (Forest(6, 2, 9, 2, 0), variants)
+    (model, small), features = fitted(data, largest, variants[-1]), Block.of(data.rows.toArrow()).features
+    for variant, found in zip(variants, largest.predict_variants(model, variants, features)):
         cut = model.cut_back(model.splits_within(variant.max_depth, variant.max_leaves))
-        np.testing.assert_allclose(
-            found, cut.value[cut.leaves(block.features)][: variant.trees].mean(axis=0)
-        )
-    assert (variants[-1].fit_block(block).feature == LEAF).sum() == 6 * 5
+        expected = cut.value[cut.leaves(features)][: variant.trees].mean(axis=0)
+        np.testing.assert_allclose(found, expected)
+    assert (small.feature == LEAF).sum() == 6 * 5
 
 
-def test_a_long_boosting_run_predicts_for_the_shorter_ones(block):
-    variants = [Boosting(trees=3), Boosting(trees=9)]
-    ((longest, _),) = Boosting.share_fits(variants).items()
-    found = longest.predict_variants(longest.fit_block(block), variants, block.features)
-    np.testing.assert_allclose(
-        found, [v.fit_block(block).predict(block.features) for v in variants]
-    )
+def test_a_long_boosting_run_predicts_for_the_shorter_ones(data):
+    variants, features = [Boosting(trees=3), Boosting(trees=9)], Block.of(data.rows.toArrow()).features
+    assert list(Boosting.share_fits(variants)) == variants[-1:]
+    models = fitted(data, *variants)
+    found = variants[-1].predict_variants(models[-1], variants, features)
+    np.testing.assert_allclose(found, [model.predict(features) for model in models])
 
 
-def test_only_a_forest_that_could_outgrow_the_limit_gets_larger_leaves():
-    unlimited = Forest(trees=300, max_depth=0, min_leaf_rows=1)
-    assert 300 * 63_200 / unlimited.kept_small(100_000).min_leaf_rows <= MAX_KEPT_LEAVES
-    assert unlimited.kept_small(10_000) == unlimited
-    for limited in (replace(unlimited, max_depth=10), replace(unlimited, max_leaves=100)):
-        assert limited.kept_small(100_000) == limited
+@pytest.mark.parametrize("full", [False, True])
+@pytest.mark.parametrize("family", SHORT_GRIDS)
+def test_every_grid_varies_at_least_two_settings(family, full):
+    columns = zip(*(vars(learner).values() for learner in settings_of(family, full)))
+    assert sum(len(set(column)) > 1 for column in columns) >= 2
 
 
 def test_full_grids_have_all_their_points_and_forests_share_fifteen_fits():
@@ -152,3 +197,9 @@ def test_lasso_is_optimal_with_repeated_and_constant_features(block):
     assert active.any() and not active[-1]
     np.testing.assert_allclose(pull[active], 2 * np.sign(model.coefficients[active]))
     assert (np.abs(pull) <= 2 + 1e-9).all()
+
+
+def test_a_lasso_that_has_not_converged_is_an_error(block, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 1)
+    with pytest.raises(RuntimeError, match="converge"):
+        Lasso(0.01).solve(Moments.of(np.column_stack([block.features, block.target])))
