@@ -145,7 +145,8 @@ class _TreeBuilder(HTMLParser):
         # Inside an article, a header holds the headline and not the site's masthead.
         declared = tag in _FURNITURE_TAGS and not (tag == "header" and node.in_content)
         node.furniture = declared or role in _FURNITURE_ROLES
-        node.suspect = tag == "form"
+        # An article inside another is, by the standard, a comment on it or the like.
+        node.suspect = tag == "form" or (tag == "article" and bool(self.depths.get(tag)))
         if attrs and tag not in _FORMATTING and tag not in HEADINGS:
             names = _DESCRIBING.sub("", f"{node.classes} {attrs.get('id', '')}")
             words = {word.lower() for word in _CLASS_WORD.findall(names)}

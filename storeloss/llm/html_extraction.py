@@ -20,11 +20,14 @@ from storeloss.llm import frames
 from storeloss.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse_page
 from storeloss.session import ship_package
 
-# Density sums count this many times inside an element that the page declares as its content.
+# Density sums count this many times inside an element that the page declares as its content, and
+# again in the element that holds the first paragraph under a headline.
 _CONTENT_FACTOR = 4.0
 # Paragraphs elsewhere continue the article if their density sum is this share of the greatest.
 _CONTINUATION_SHARE = 0.25
 _LINK_LIST_SHARE = 0.6
+# Shorter lines are labels, such as a name or a date.
+_LABEL_CHARS = 40
 
 _FURNITURE_HEADING = re.compile(
     r"\W*\d*\s*((readers?'? |user )?comments?|replies|responses|leave a (reply|comment)"
@@ -96,6 +99,8 @@ class _Densities:
             factor = _CONTENT_FACTOR if node.parent.in_content else 1
             self.sums[node.parent.index] += factor * self.density[node.index]
             self.paragraphs[node.parent.index] += node.tag == "p"
+        for container in set(self._lead_containers()):
+            self.sums[container.index] *= _CONTENT_FACTOR
 
     def content(self) -> Iterator[Node]:
         """The text nodes of the article, in page order."""
@@ -132,14 +137,30 @@ class _Densities:
             self.chars[parent.index] += chars
             if node.tag in ("h1", "main") or node in holds_headline:
                 holds_headline.update((node, parent))
-            if parent.tag in HEADINGS and chars < 40 and _FURNITURE_HEADING.fullmatch(node.text.strip()):
-                parent.parent.suspect |= parent.index - parent.parent.index <= 2
+            if parent.tag in HEADINGS - {"h1"} and chars < _LABEL_CHARS:
+                opens = parent.index - parent.parent.index <= 2
+                parent.parent.suspect |= opens and bool(_FURNITURE_HEADING.match(node.text.strip()))
             # Whatever its name, an element around the headline and most of the text is the page.
-            most = 0.5 if node in holds_headline else 0.9 if node.tag == "form" and page > 500 else 1
-            node.furniture |= node.suspect and chars <= most * page
+            around_page = node in holds_headline and chars > 0.5 * page
+            around_page |= node.tag in ("form", "article") and chars > max(0.9 * page, 500)
+            node.furniture |= node.suspect and not around_page
         for node in self.nodes[1:]:
             node.furniture |= node.parent.furniture
 
+    def _lead_containers(self) -> Iterator[Node]:
+        """The container of the first paragraph after each headline."""
+        after = len(self.nodes)
+        for node in self.nodes:
+            if self.density[node.index] == 0:
+                continue
+            if node.tag == "h1":
+                after = node.end
+            elif node.index >= after and (node.tag == "p" or len(node.text) > _LABEL_CHARS):
+                after = len(self.nodes)
+                while node.tag not in CONTAINERS:
+                    node = node.parent
+                yield node
+
     def _is_link_list(self, node: Node) -> bool:
         at = node.index
         mostly_links = self.link_chars[at] > _LINK_LIST_SHARE * self.chars[at]

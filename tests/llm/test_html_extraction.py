@@ -25,6 +25,8 @@ PAGES = {
     "table": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{NOISE}</table>", TOLD),
     "long comments": (f"<div>{STORY}</div><div id='userComments'>{f'<p>{C}' * 9}</div>", TOLD),
     "unnamed comments": (f"{LINKS}<div>{STORY}</div><div>{REMARK * 3}</div>", TOLD),
+    "more comment than article": (f"<div>{STORY}</div><div>{REMARK * 12}</div>{LINKS}", TOLD),
+    "nested articles": (f"<article>{STORY}{f'<article><p>{C}</article>' * 3}</article>", TOLD),
     "headed comments": (f"<div>{STORY}<div><h3>2 Comments</h3><p>{C}<p>{D}</div></div>", TOLD),
     "links inside": (f"<div>{STORY}{LINKS}<div class='ad-slot'>{NOISE}</div></div>", TOLD),
     "form inside": (f"<div>{STORY}<form><label>Mail</label><input><p>{NOISE}</form></div>", TOLD),
