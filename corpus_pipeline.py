@@ -14,10 +14,14 @@ from storeloss.llm.packing import pack_documents
 from storeloss.llm.quality import QualityClassifier
 from storeloss.llm.substring_dedup import SubstringDedup
 
+# Fifty rather short words.
+PASSAGE_BYTES = 280
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted on the folder's labels, rejects; null and blank texts too."""
-    model = QualityClassifier().fit(docs, jobs.training_labels(spark, sf_dir))
+    """Drop what a classifier of the folder's labelled documents rejects; blank texts go too."""
+    labelled = jobs.read(spark, sf_dir, "documents"), jobs.training_labels(spark, sf_dir)
+    model = QualityClassifier().fit(*labelled)
     return model.filter(docs, jobs.LEAST_QUALITY)
 
 
@@ -27,11 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes or more but its first occurrence.
+    """Cut every repeated passage of about fifty words or more but its first occurrence.
 
     ``n_chars`` is counted anew, and a document whose text is then null or blank goes.
     """
-    rest = SubstringDedup().deduplicate(docs).where(F.col("text").rlike(r"\S"))
+    rest = SubstringDedup(PASSAGE_BYTES).deduplicate(docs).where(F.col("text").rlike(r"\S"))
     return rest.withColumn("n_chars", F.length("text").cast("long"))
 
 
