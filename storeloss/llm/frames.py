@@ -43,7 +43,9 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def settle(
+    frame: DataFrame, folder: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``frame`` into the shared folder, and let Spark drop the shuffle files behind it.
 
     The table outlives any executor, and the disks hold one step's shuffle at a time.
@@ -53,7 +55,7 @@ def settle(frame: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(path, compression="zstd")
+        frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
 from itertools import pairwise
-from math import log2
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from storeloss.llm import arrays, frames
 from storeloss.llm.frames import Batches, settle
 from storeloss.operators.batches import to_matrix, to_vectors
 from storeloss.operators.joins import attach
+from storeloss.session import shuffle_width
 from storeloss.sources.local import local_table
 
 _WORD_BITS = 64
@@ -78,8 +79,10 @@ def nearest_codes(
     place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     rows = settle(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"))
     size = rows.count()
-    layout = _Layout.of(size, words)
-    index, cells = _index(rows, layout, cell_rows)
+    tasks = shuffle_width(rows.sparkSession)
+    layout = _Layout.of(size, words, tasks)
+    fair_share = ceil(size * len(layout.segments) / tasks) + 1
+    index, cells = _index(rows, layout, min(cell_rows, fair_share))
 
     nothing = F.array().cast("array<struct<distance: int, id: long>>")
     searching, radius = queries.select("code", nothing.alias("found")).distinct(), 0
@@ -107,12 +110,13 @@ class _Layout:
     low_bits: int
 
     @classmethod
-    def of(cls, rows: int, words: int) -> "_Layout":
-        """Segments of about log2(rows) bits, between 8 and 32, so that a key has about one row."""
+    def of(cls, rows: int, words: int, tasks: int) -> "_Layout":
+        """Segments of about log2(rows) bits, between 8 and 32, and a cell or more for each task."""
         per_word = max(2, round(_WORD_BITS / log2(max(rows, 256))))
         cuts = list(pairwise(_WORD_BITS * at // per_word for at in range(per_word + 1)))
         segments = tuple((word, low, high - low) for word in range(words) for low, high in cuts)
-        return cls(words * _WORD_BITS, segments, min(_MOST_LOW_BITS, _WORD_BITS // per_word - 2))
+        low_bits = _WORD_BITS // per_word - ceil(tasks / len(segments)).bit_length()
+        return cls(words * _WORD_BITS, segments, min(max(low_bits, 0), _MOST_LOW_BITS))
 
     def cells(self) -> Column:
         """Generates, for each ``segment`` of ``code``, its high bits as ``cell``."""

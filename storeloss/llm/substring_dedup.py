@@ -86,48 +86,54 @@ class SubstringDedup:
         rows = docs.select(frames.row_key(self.id_column, self.text_column), frames.whole_row())
         rows = rows.select("key.*", "row")
         text = F.coalesce(F.col("row")[self.text_column].cast("binary"), F.lit(b"")).alias("text")
-        spans = _removed_spans(rows.select(*_DOCUMENT, text), self)
-        found = F.coalesce("spans", F.array()).alias("spans")
-        return rows.join(spans, _DOCUMENT, "left").select("row", text, found)
+        shared = _shared_stretches(rows.select(*_DOCUMENT, text), self.min_bytes)
+        # The one shuffle of all texts. Those that share nothing are set aside and move no further.
+        marked = rows.join(shared, _DOCUMENT, "left").withColumn("shares", F.isnotnull("stretches"))
+        marked = settle(marked, partition_by="shares").withColumn("text", text)
+        sharing = marked.where("shares")
+        cut = sharing.join(_removed_spans(sharing, self), _DOCUMENT, "left")
+        rows = cut.unionByName(marked.where("NOT shares"), allowMissingColumns=True)
+        return rows.select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 
-@frames.settled
-def _removed_spans(texts: DataFrame, dedup: SubstringDedup) -> DataFrame:
-    reach = max(1, 2 * dedup.min_bytes // 3)
-    pending, repeats = settle(_shared_stretches(texts, dedup.min_bytes, reach)), []
-    while not (repeats and pending.isEmpty()):
-        reach = max(1, reach // _NARROWING)
-        judged = settle(_judged(pending, dedup, reach))
-        repeats.append(judged.where("bucket IS NULL"))
-        pending = judged.where("bucket IS NOT NULL")
-    return _merged(reduce(DataFrame.union, repeats), dedup.min_bytes)
+def _widest_reach(depth: int) -> int:
+    return max(1, 2 * depth // 3)
 
 
-def _shared_stretches(texts: DataFrame, depth: int, reach: int) -> DataFrame:
-    """The stretches, with their text, that may hold a suffix equal to another on ``depth`` bytes."""
+@frames.settled
+def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
+    """Per document, the ``stretches`` that may hold a suffix equal to another on ``depth`` bytes."""
 
     def list_stretches(batches: Batches) -> Batches:
         for docs in arrays.text_slices(batches, _BYTES_IN_CACHE):
-            found = bucket_suffixes(*arrays.flat_bytes(docs["text"]), depth, reach)._asdict()
+            data, offsets = arrays.flat_bytes(docs["text"])
+            found = bucket_suffixes(data, offsets, depth, _widest_reach(depth))._asdict()
             rows = found.pop("text")
             yield pa.record_batch({name: docs[name].take(rows) for name in _DOCUMENT} | found)
 
     schema = "id long, hash long, start long, count long, bucket long, visits long"
     listed = settle(frames.map_batches(texts, list_stretches, schema))
     shared = listed.groupBy("bucket").agg(F.sum("visits").alias("visits")).where("visits > 1")
-    wanted = settle(
+    return (
         attach(listed, settle(shared.select("bucket")), ["bucket"], "id", "inner")
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "count", "bucket")).alias("stretches"))
-    )
-    text = F.substring("text", F.col("start") + 1, F.col("count") + depth - 1)
-    return (
-        texts.join(wanted, _DOCUMENT)
-        .select(*_DOCUMENT, F.inline(F.sort_array("stretches")), "text")
-        .withColumn("text", text)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "count", "bucket"))).alias("stretches"))
     )
 
 
+@frames.settled
+def _removed_spans(docs: DataFrame, dedup: SubstringDedup) -> DataFrame:
+    text = F.substring("text", F.col("start") + 1, F.col("count") + dedup.min_bytes - 1)
+    pending = docs.select(*_DOCUMENT, F.inline("stretches"), "text").withColumn("text", text)
+    reach, repeats = _widest_reach(dedup.min_bytes), []
+    while not (repeats and pending.isEmpty()):
+        reach = max(1, reach // _NARROWING)
+        judged = settle(_judged(pending, dedup, reach))
+        repeats.append(judged.where("bucket IS NULL"))
+        pending = judged.where("bucket IS NOT NULL")
+    return _merged(reduce(DataFrame.union, repeats), dedup.min_bytes)
+
+
 def _judged(stretches: DataFrame, dedup: SubstringDedup, finer_reach: int) -> DataFrame:
     """The repeats of the buckets that fit a task, and finer stretches in place of the others."""
     parts = F.ceil(F.sum("count") / dedup.bucket_suffixes).alias("parts")

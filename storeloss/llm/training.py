@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.llm import arrays, frames
-from storeloss.session import ship_package
+from storeloss.session import ship_package, task_slots
 
 
 @dataclass(frozen=True)
@@ -53,19 +53,20 @@ def labelled_sample(
         .withColumn("size", F.octet_length("text"))
         .where(F.col("size") <= bound.text_bytes // 2)
     )
-    by_label = Window.partitionBy("label")
-    totals = known.groupBy("label").agg(F.count("*").alias("total"))
-    fitting = (
-        drawn.select("label", "draw", "size")
-        .withColumn("size", F.sum("size").over(by_label.orderBy("draw")))
-        .withColumn("place", F.row_number().over(by_label.orderBy("draw")))
-        .where((F.col("size") <= bound.text_bytes // 2) & (F.col("place") <= bound.rows // 2))
-        .join(F.broadcast(totals), "label")
-        .withColumn("weight", F.col("total") / F.count("*").over(by_label))
-        .select("label", "draw", F.expr("weight / avg(weight) OVER () AS weight"))
-    )
-    sample = drawn.drop("size").join(F.broadcast(fitting), ["label", "draw"])
-    return frames.settle(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "draw"))
+    totals, taken = dict(known.groupBy("label").count().collect()), {}
+    for label in totals:
+        own = drawn.where(F.col("label") == label).select("draw", "size")
+        listed = own.orderBy("draw").limit(bound.rows // 2).toArrow()
+        if draws := listed["draw"].filter(np.cumsum(listed["size"]) <= bound.text_bytes // 2):
+            taken[label] = draws.to_pylist()
+
+    weight = F.when(F.lit(False), 0.0)
+    for label, draws in taken.items():
+        share = totals[label] / sum(map(totals.get, taken))
+        chosen = (F.col("label") == label) & (F.col("draw") <= draws[-1])
+        weight = weight.when(chosen, share * sum(map(len, taken.values())) / len(draws))
+    sample = drawn.drop("size").withColumn("weight", weight).where("weight IS NOT NULL")
+    return frames.settle(sample.repartition(task_slots(docs.sparkSession), "draw"))
 
 
 def scoring_column(score: Callable[[pa.Array], np.ndarray], text_column: str) -> Column:
