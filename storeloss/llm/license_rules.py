@@ -4,22 +4,27 @@ Patterns apply to normalised sentences: lower-case words and numbers with one sp
 that "Version 2.0" reads " version 2 0 ". Licences go by their SPDX identifiers.
 """
 
-# Words of which every known sentence has at least one.
+# Parts of words, of which every known or suspect sentence has at least one.
 KEYWORDS = (
-    "licen[cs]|copyright|rights|permission|redistribution|warrant|liable|public\\W+domain|commons"
-    "|gpl|apache|\\bcc\\W?(by|0)|endorse|advertising|under\\W+(the\\W+)?(mit|bsd|isc|mpl|epl)|©"
-)
+    "licens licenc copyright © rights permission redistribut warrant liable domain endorse"
+    " advertising under subject governed covered"
+).split()
 
 # Words that make an unknown sentence worth a person's look.
 SUSPECT = " (licens(e|ed|es|ing)|copyrighted|redistribut\\w+|public domain) "
 
-_GRANTED = (
+# How a one-sentence grant leads up to the name of its licence.
+GRANTED = (
     "(?<! not)(?<! never)(?<! longer)"
     " (?:(?:licensed|released|distributed|published|available|provided|offered|modify it) under"
     "|(?:subject to|governed by|covered by)|spdx license identifier)"
     "(?: the terms(?: and conditions)? of)?(?: the| a| an)?"
 )
-_LATER = "(?= (?:.* )?or (?:at your option )?(?:any )?later )"
+
+# Free wording within a known sentence, such as the names of the copyright holders. Its length is
+# limited so that matching takes linear time even in a text without full stops.
+_GAP = "(?:.{0,300} )?"
+_LATER = f"(?= {_GAP}or (?:at your option )?(?:any )?later )"
 
 _GNU_FAMILIES = {
     "AGPL": ("(?:affero general public|agpl)", ("3.0",)),
@@ -39,7 +44,8 @@ _COMMONS_VERSIONS = ("1.0", "2.5", "2.0", "3.0", "4.0")
 
 def _version(number: str) -> str:
     major, minor = number.split(".")
-    return f"(?: license)?(?: version)? {major}" + ("(?: 0|(?! \\d ))" if minor == "0" else f" {minor}")
+    ending = "(?: 0|(?! \\d ))" if minor == "0" else f" {minor}"
+    return f"(?: license)?(?: version)? {major}{ending}"
 
 
 def _gnu_names() -> dict[str, str]:
@@ -86,10 +92,10 @@ _NAMES = {
 }
 
 # Sentence identifiers and the wording that each stands for. The first that fits a sentence holds.
-SENTENCES = {
-    **{f"Grant:{license}": f"{_GRANTED} {name} " for license, name in _NAMES.items()},
+GRANTS = {f"Grant:{license}": f"{GRANTED} {name} " for license, name in _NAMES.items()}
+CLAUSES = {
     "MitPermission": " permission is hereby granted free of charge to any person obtaining a copy ",
-    "MitNotice": " the above copyright notice and this permission notice (?:.* )?shall be included ",
+    "MitNotice": f" the above copyright notice and this permission notice {_GAP}shall be included ",
     "IscPermission": " permission to use copy modify and (?:or )?distribute this software for any"
     " purpose with or without fee is hereby granted provided that ",
     "BsdPermission": " redistribution and use in source and binary forms with or without"
@@ -106,8 +112,8 @@ SENTENCES = {
     "GnuCopy": " you should have received a copy of the gnu (?:\\w+ )?general public license ",
     "Unencumbered": " this is free and unencumbered software released into the public domain ",
     "PublicDomain": "(?<! not) (?:is|released|placed|dedicated) (?:in|into|to) the public domain ",
-    "AsIs": " is provided (?:by .* )?as is (?:.* )?warrant",
-    "NoLiability": " in no event shall .* be liable for ",
+    "AsIs": f" is provided (?:by {_GAP})?as is {_GAP}warrant",
+    "NoLiability": f" in no event shall {_GAP}be liable for ",
     "AllRightsReserved": " all rights reserved ",
     "Copyright": " copyright (?:c |copyright )?\\d{4} ",
 }

@@ -5,7 +5,9 @@ and the sequence of identifiers is matched against ordered rules. It all happens
 one scan without a shuffle.
 """
 
+from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ _LIST_MARK = r"^\W*+\w{0,2}\W*+$"
 # Notices are often wrapped, so a lone line break ends a sentence only before a typical opening.
 _SENTENCE_END = (
     r"[.!?][\"')]*\s+|(?<=met|conditions):\s+|\n[ \t\r]*\n"
-    r"|\n(?=[ \t]*(?:Copyright|©|SPDX|Licen[cs]ed|Released|Permission|Redistribution|All [Rr]|This ))"
+    r"|\n(?=[ \t]*(?:Copyright|©|SPDX|Licen[cs]ed|Released|Permission|Redistribution"
+    r"|All [Rr]|This ))"
 )
 _SPELLINGS = (
     ("©", " copyright "),
@@ -40,10 +43,10 @@ def scan_licenses(
     """Per row: the id, ``licenses``, ``category``, ``sentence_ids`` and ``n_unknown``.
 
     ``licenses`` lists each licence stated anywhere in the text once, in order of appearance, and
-    ``category`` is that of the strictest. ``sentence_ids`` is the evidence. ``n_unknown`` counts the
-    sentences that speak of licensing in words that are not known. A text with such evidence but no
-    licence has the category "unknown"; any other, null and empty included, has "none". Every row is
-    scanned on its own, whatever its id.
+    ``category`` is that of the strictest. ``sentence_ids`` is the evidence. ``n_unknown`` counts
+    the sentences that speak of licensing in words that are not known. A text with such evidence but
+    no licence has the category "unknown"; any other, null and empty included, has "none". Every row
+    is scanned whole and on its own, even if its id is null or repeated.
     """
     text = F.col(text_column)
     identifiers = F.when(_has_keyword(text), F.transform(_sentences(text), _identifier))
@@ -65,7 +68,11 @@ def scan_licenses(
 
 
 def _has_keyword(text: Column) -> Column:
-    return text.rlike(f"(?i){known.KEYWORDS}")
+    def has_any(lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, known.KEYWORDS))
+
+    # As the one element of an array, the text is lowered once and not once per keyword.
+    return F.exists(F.array(F.lower(text)), has_any)
 
 
 def _sentences(text: Column) -> Column:
@@ -73,8 +80,9 @@ def _sentences(text: Column) -> Column:
     plain = F.regexp_replace(F.regexp_replace(text, _COMMENT_MARK, ""), _ABBREVIATION, "$1")
 
     def normalised(sentence: Column) -> Column:
-        padded = F.concat(F.lit(" "), F.lower(sentence), F.lit(" "))
-        spelled = reduce(lambda so_far, change: F.regexp_replace(so_far, *change), _SPELLINGS, padded)
+        spelled = F.concat(F.lit(" "), F.lower(sentence), F.lit(" "))
+        for pattern, replacement in _SPELLINGS:
+            spelled = F.regexp_replace(spelled, pattern, replacement)
         return F.when(_has_keyword(sentence), spelled)
 
     worded = F.filter(F.split(plain, _SENTENCE_END), lambda sentence: ~sentence.rlike(_LIST_MARK))
@@ -82,10 +90,15 @@ def _sentences(text: Column) -> Column:
 
 
 def _identifier(sentence: Column) -> Column:
-    cases = F.when(sentence.isNull(), _OTHER)
-    for name, pattern in (*known.SENTENCES.items(), (UNKNOWN, known.SUSPECT)):
-        cases = cases.when(sentence.rlike(pattern), name)
-    return cases.otherwise(_OTHER)
+    def first_fitting(wordings: Mapping[str, str]) -> Column:
+        return F.coalesce(*(F.when(sentence.rlike(text), name) for name, text in wordings.items()))
+
+    return F.coalesce(
+        F.when(sentence.isNull(), _OTHER),
+        F.when(sentence.rlike(known.GRANTED), first_fitting(known.GRANTS)),
+        first_fitting({**known.CLAUSES, UNKNOWN: known.SUSPECT}),
+        F.lit(_OTHER),
+    )
 
 
 def _licenses(identifiers: Column) -> Column:

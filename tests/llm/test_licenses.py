@@ -33,9 +33,11 @@ CASES = {
     BSD.format(SOURCE + "You owe us a fee. " + BINARY): (["All-Rights-Reserved"], "proprietary"),
     MIT: (["MIT"], "permissive"),
     GPL: (["GPL-2.0-or-later"], "copyleft"),
-    "Distributed under the GNU Lesser General Public Licence v2.1.": (["LGPL-2.1-only"], "copyleft"),
+    "Offered under the GNU Lesser General Public Licence v2.1.": (["LGPL-2.1-only"], "copyleft"),
     "LICENSED UNDER AGPLv3+": (["AGPL-3.0-or-later"], "copyleft"),
     "Released under the GPL.": (["GPL"], "copyleft"),
+    "Published under the GFDL 1.3.": (["GFDL-1.3-only"], "copyleft"),
+    "Use of this code is governed by the EPL 2.0.": (["EPL-2.0"], "copyleft"),
     "// SPDX-License-Identifier: Apache-2.0": (["Apache-2.0"], "permissive"),
     "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
     "no full stop |\nLicensed under CC BY-NC-SA 3.0\nmore": (["CC-BY-NC-SA-3.0"], "restricted"),
@@ -86,7 +88,8 @@ def test_supplied_documents_agree_with_a_plain_search(spark, supplied, documents
 
 def test_odd_rows(spark):
     buried = f"{prose(100_000, 1)}. {MIT} {prose(100_000, 2)}"
-    rows = [(1, None), (2, ""), (3, buried), (4, "is provided by " * 50_000), *[(None, GPL)] * 2]
+    endless = "warranty " + "is provided by " * 50_000
+    rows = [(1, None), (2, ""), (3, buried), (4, endless), *[(None, GPL)] * 2]
     found = scan_licenses(with_clashing_columns(table(spark, rows))).select("doc_id", "category")
     assert Counter(map(tuple, found.collect())) == Counter(
         [(1, "none"), (2, "none"), (3, "permissive"), (4, "none"), *[(None, "copyleft")] * 2]
