@@ -1,9 +1,9 @@
-"""Exact nearest neighbours of binary codes by incremental multi-index hashing (Norouzi et al. 2012).
+"""Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
-Codes are cut into ``m`` segments, each the key of its own hash table. Two codes that differ in fewer
-than ``m * (r + 1)`` bits differ in at most ``r`` bits of some segment. The search therefore probes
-all tables at radius 0, 1, 2 and so on, verifies what it finds on the full codes, and lets a query go
-once its kth distance lies below that bound.
+Codes are cut into ``m`` segments, each the key of its own hash table (Norouzi et al. 2012). Two
+codes that differ in fewer than ``m * (r + 1)`` bits differ in at most ``r`` bits of some segment.
+The search therefore probes all tables at radius 0, 1, 2 and so on, verifies what it finds on the
+full codes, and lets a query go once its kth distance lies below that bound.
 
 Each table is spread over the cluster in *cells*, by the high bits of its key. A query is sent only
 to the cells within the radius, and spends the rest of the radius there on the low bits.
@@ -60,19 +60,20 @@ def nearest_codes(
     code_column: str = "code",
     cell_rows: int = 1 << 18,
 ) -> DataFrame:
-    """The ``k`` rows nearest to each query: ``query_id``, ``rank``, ``neighbor_id``, ``distance``.
+    """The ``k`` rows nearest each query: ``query_id``, ``rank``, ``neighbor_id``, ``distance``.
 
     Both tables hold an id and a code, an array of longs; shorter codes are filled up with zeros.
-    Ties go to the smaller id, and a query that is among the rows finds itself. With fewer than ``k``
-    rows, all are returned. Rows and queries with a null id or code are left out, and repeated ones
-    count once. A cell of more than ``cell_rows`` is split, which has no effect on the result.
+    Ties go to the smaller id, and a query that is among the rows finds itself. With fewer than
+    ``k`` rows all are returned, and so none for an empty table. Rows and queries with a null id or
+    code are left out, and repeated ones count once. A cell of more than ``cell_rows`` is split,
+    which has no effect on the result.
     """
     if k < 1:
         raise ValueError("k must be 1 or more.")
     columns = F.col(id_column).cast("long").alias("id"), F.col(code_column).alias("code")
     rows, queries = (settle(side.select(*columns).dropna().distinct()) for side in (rows, queries))
     words = rows.union(queries).agg(F.max(F.size("code"))).first()[0] or 1
-    filled = F.array(*(F.coalesce(F.get("code", at), F.lit(0)).cast("long") for at in range(words)))
+    filled = F.array(*(F.coalesce(F.get("code", n), F.lit(0)).cast("long") for n in range(words)))
     rows, queries = (side.withColumn("code", filled) for side in (rows, queries))
 
     # Of rows with one code, only the k least ids can be anyone's neighbours.
@@ -134,7 +135,7 @@ class _Layout:
 
 
 def _index(rows: DataFrame, layout: _Layout, cell_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The entries of all tables by cell and ``piece``, and the number of ``pieces`` of each cell."""
+    """The entries of all tables by cell and ``piece``, and each cell's number of ``pieces``."""
     entries = rows.select("id", "code", layout.cells())
     pieces = F.ceil(F.count("*") / cell_rows).alias("pieces")
     cells = settle(entries.groupBy("segment", "cell").agg(pieces))
@@ -142,7 +143,9 @@ def _index(rows: DataFrame, layout: _Layout, cell_rows: int) -> tuple[DataFrame,
     return placed.withColumn("piece", F.pmod(F.xxhash64("id"), "pieces")).drop("pieces"), cells
 
 
-def _probes(queries: DataFrame, cells: DataFrame, layout: _Layout, radius: int, k: int) -> DataFrame:
+def _probes(
+    queries: DataFrame, cells: DataFrame, layout: _Layout, radius: int, k: int
+) -> DataFrame:
     """Each query in every cell within the radius, with the ``flips`` left for the low bits."""
     steps = [
         (segment, int(mask), radius - spent)
@@ -151,11 +154,11 @@ def _probes(queries: DataFrame, cells: DataFrame, layout: _Layout, radius: int,
         for mask in _masks(bits - layout.low_bits, spent)
     ]
     # A segment has 16 high bits at most, and so 65,536 steps.
-    steps = F.broadcast(local_table(queries.sparkSession, steps, "segment int, mask long, flips int"))
+    steps = local_table(queries.sparkSession, steps, "segment int, mask long, flips int")
     bound = F.coalesce(F.get("found", k - 1)["distance"], F.lit(layout.bits)).alias("bound")
     moved = (
         queries.select("code", bound, layout.cells())
-        .join(steps, "segment")
+        .join(F.broadcast(steps), "segment")
         .withColumn("cell", F.col("cell").bitwiseXOR(F.col("mask")))
     )
     return (
@@ -166,7 +169,7 @@ def _probes(queries: DataFrame, cells: DataFrame, layout: _Layout, radius: int,
 
 
 def _verified(index: DataFrame, probes: DataFrame, layout: _Layout, k: int) -> DataFrame:
-    """Each cell's best finds for each query. A cell's entries come first; its probes stream by."""
+    """Each cell's best finds per query. A cell's entries come first; its probes stream by."""
     keys = ["segment", "cell", "piece"]
     both = index.withColumn("flips", F.lit(-1)).unionByName(probes, allowMissingColumns=True)
 
@@ -186,11 +189,15 @@ def _verified(index: DataFrame, probes: DataFrame, layout: _Layout, k: int) -> D
 
 
 def _best(queries: DataFrame, finds: DataFrame, k: int) -> DataFrame:
-    """The queries, each with the best ``k`` of its old and new finds."""
+    """The queries, each with the best ``k`` of its old and new finds.
+
+    Spark applies the limit on the rank in every task, before the finds are shuffled.
+    """
     old = queries.select("code", F.explode_outer("found").alias("find"))
     new = finds.select("code", F.struct("distance", "id").alias("find"))
-    best = F.slice(F.sort_array(F.collect_set("find")), 1, k).alias("found")
-    return old.union(new).groupBy("code").agg(best)
+    rank = F.dense_rank().over(Window.partitionBy("code").orderBy(F.asc_nulls_last("find")))
+    best = old.union(new).withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.groupBy("code").agg(F.sort_array(F.collect_set("find")).alias("found"))
 
 
 class _CellTable:
@@ -206,7 +213,7 @@ class _CellTable:
         self.starts = arrays.offsets_of(self.counts)
 
     def search(self, queries: pa.RecordBatch, flips: int, k: int) -> Batches:
-        """The ``k`` best entries within each query's bound, among those ``flips`` low bits away."""
+        """The ``k`` best entries within each query's bound that are ``flips`` low bits away."""
         codes, bounds = to_matrix(queries["code"]), queries["bound"].to_numpy()
         for asking, entries in self._candidates(self.layout.low_keys(codes, self.segment), flips):
             differing = (codes[asking] ^ self.codes[entries]).view(np.uint64)
