@@ -17,6 +17,7 @@ from storeloss.defaults import SEED
 from storeloss.llm import frames
 from storeloss.llm.frames import settle
 from storeloss.operators.joins import attach
+from storeloss.operators.ordering import with_index
 from storeloss.session import shuffle_width
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,13 +27,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 class SourceMix:
     """Shares ``volume`` times the corpus's words among its sources in proportion to ``weights``.
 
-    ``weights`` maps sources to numbers, and an unlisted source gets nothing. A plain list is instead
-    dealt out, over and over, to the sources in code point order. No source gets more than
+    ``weights`` maps sources to numbers, and an unlisted source gets nothing. A plain list is
+    instead dealt out, over and over, to the sources in code point order. No source gets more than
     ``max_epochs`` times its size; the others share the excess, and if none can, the mix is smaller.
     Documents are taken whole, so a source misses its target by half a document at most.
 
-    The null source is a source like any other, and comes last. A null text has no words. Rows equal
-    in id and text each count, and are drawn together. The result does not depend on partitioning.
+    The null source is a source like any other, and comes last. A null or blank text has no words.
+    Rows equal in id and text each count, and are drawn together as if they were one document. An
+    empty table gives an empty mix. The result does not depend on partitioning.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -75,35 +77,32 @@ class SourceMix:
     def targets(self, sources: DataFrame) -> DataFrame:
         """Add the ``target`` to a table with one row per ``source`` and its ``source_size``.
 
-        Sources reach their caps in the order of cap over weight. Each step clamps one more of them
-        and shares what is left by the weights of the rest. The words per unit of weight rise until
-        the first feasible step and fall after it, so the highest level is the final one.
+        Each step clamps the sources whose share is above their cap, and shares what is left by the
+        weights of the others, until no share is above. A step is one aggregate that yields the
+        words per unit of weight, so there may be any number of sources.
         """
-        weighted = sources.withColumns(
-            {"weight": self._weight(), "cap": F.col("source_size") * float(self.max_epochs)}
-        )
-        order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-        clamped = order.rowsBetween(Window.unboundedPreceding, -1)
-        everything = Window.partitionBy()
-
-        def left_of(total: Column, name: str) -> Column:
-            return total - F.coalesce(F.sum(name).over(clamped), F.lit(0))
-
-        words = left_of(F.sum("source_size").over(everything) * self.volume, "cap")
-        weights = left_of(F.sum("weight").over(everything), "weight")
-        level = F.when(F.col("weight") > 0, F.try_divide(words, weights)).otherwise(0)
-        target = F.least("cap", F.max("level").over(everything) * F.col("weight"))
-        return weighted.withColumn("level", level).select(*sources.columns, target.alias("target"))
-
-    def _weight(self) -> Column:
+        weighted, size = self._weighted(settle(sources)), F.col("source_size")
+        cap, level = size * float(self.max_epochs), 0.0
+        while True:
+            share = F.col("weight") * level
+            words = F.sum(size) * self.volume - F.sum(F.when(share > cap, cap).otherwise(0))
+            weights = F.sum(F.when(share <= cap, F.col("weight")))
+            raised = weighted.agg(F.try_divide(words, weights)).first()[0]
+            if raised is None or raised <= level:
+                return weighted.select(*sources.columns, F.least(cap, share).alias("target"))
+            level = raised
+
+    def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
             listed = (
                 F.when(F.col("source").eqNullSafe(source), float(weight))
                 for source, weight in self.weights.items()
             )
-            return F.coalesce(*listed, F.lit(0.0))
-        place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-        return F.get(F.lit([float(weight) for weight in self.weights]), place % len(self.weights))
+            return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
+        cycle = F.lit([float(weight) for weight in self.weights])
+        numbered = with_index(sources, [F.col("source").asc_nulls_last()], "place")
+        turn = (F.col("place") % len(self.weights)).cast("int")
+        return numbered.withColumn("weight", F.get(cycle, turn))
 
     def _pool_and_draw(self) -> tuple[Column, Column]:
         """The source as a join key that is never null, and the row's place in the random order."""
@@ -128,7 +127,7 @@ def _copies() -> Column:
 
 @frames.settled
 def _rules(sizes: DataFrame, mix: SourceMix) -> DataFrame:
-    """Per source, its ``whole`` epochs; draws below ``cutoff`` and the ``filler`` come once more."""
+    """Per source, its ``whole`` epochs; draws below ``cutoff`` and the ``filler`` get one more."""
     sources = sizes.groupBy("pool", "source").agg(F.sum("size").alias("source_size"))
     targets = settle(
         mix.targets(sources)
@@ -139,7 +138,7 @@ def _rules(sizes: DataFrame, mix: SourceMix) -> DataFrame:
 
     # The range of draws in which a source's share runs out is found first, so only that is sorted.
     range_bits = shuffle_width(sizes.sparkSession).bit_length() + 4
-    draws = sizes.select("pool", "draw", "size", F.shiftright("draw", 64 - range_bits).alias("range"))
+    draws = sizes.withColumn("range", F.shiftright("draw", 64 - range_bits)).drop("id", "source")
     ranges = _running_out(draws, targets.where("wanted > 0"), ["pool"], "range")
     cutoffs = _running_out(draws, ranges, ["pool", "range"], "draw")
     cutoffs = cutoffs.withColumnRenamed("draw", "cutoff")
@@ -157,7 +156,7 @@ def _rules(sizes: DataFrame, mix: SourceMix) -> DataFrame:
 
 
 def _running_out(draws: DataFrame, quotas: DataFrame, keys: list[str], step: str) -> DataFrame:
-    """Per source, the first ``step`` that exceeds its quota, and the words still ``wanted`` there."""
+    """Per source, the first ``step`` past its quota, and the words still ``wanted`` there."""
     steps = (
         attach(draws, quotas.select(*keys, "wanted"), keys, "draw", "inner")
         .groupBy("pool", step, "wanted")

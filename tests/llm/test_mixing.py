@@ -1,6 +1,7 @@
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 
 from storeloss.llm import jobs
@@ -29,6 +30,16 @@ def test_targets_of_worked_cases(spark, weights, volume, expected):
     assert [row.target for row in targets] == pytest.approx(expected)
 
 
+def test_very_many_sources_are_filled_to_one_level(spark):
+    sources = spark.range(50_000).selectExpr("string(id) AS source", "id % 997 AS source_size")
+    found = to_pandas(SourceMix((3, 1, 2), 1.5).targets(sources)).sort_values("source")
+    level = found.target / np.resize([3, 1, 2], len(found))
+    below_cap = found.target < 2 * found.source_size
+    assert found.target.sum() == pytest.approx(1.5 * found.source_size.sum())
+    assert (found.target <= 2 * found.source_size).all() and 0.2 < below_cap.mean() < 0.8
+    assert np.allclose(level[below_cap], level.max())
+
+
 def test_supplied_sources_come_close_to_the_targets_that_sql_states(spark, supplied):
     plan = to_pandas(jobs.mix_sources(spark, supplied))
     with duckdb.connect() as database:
