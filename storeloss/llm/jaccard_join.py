@@ -4,9 +4,13 @@ Documents whose signatures agree on a whole band are candidates (Broder 1997; In
 1998). Only ids are shuffled on the band hashes. Candidates are then dealt into blocks that keep
 neighbours together, so a text travels once per block it has candidates in, not once per band or
 partner, and every candidate pair is verified on its full n-gram sets in exactly one tile.
+
+Exact copies are compared once, however many they are. Counting the links among near copies takes
+arithmetic that grows with the square of their number; deduplicating them does not.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from math import ceil, log, log1p
 
@@ -19,12 +23,10 @@ from xxhash import xxh3_128_digest
 
 from storeloss.defaults import SEED
 from storeloss.llm import arrays, frames, linking
-from storeloss.llm.components import neighbourhoods
+from storeloss.llm.blocking import Blocking
 from storeloss.llm.frames import Batches, settle
 from storeloss.operators.batches import to_matrix, to_vectors
-from storeloss.operators.joins import attach
 
-_DOCUMENTS_PER_BLOCK = 1024
 _COLUMNS_PER_PRODUCT = 2048
 _NGRAMS_IN_CACHE = 1 << 16
 
@@ -66,28 +68,40 @@ class JaccardJoin:
         ``n_links`` counts the other rows linked directly, ``component_id`` is the least id that
         links lead to, and ``kept`` marks the row with that id.
         """
-        classes = _classes(docs, self)
+        classes = _classes(docs, self, count_links=True)
         return classes.select(frames.id_of("key").alias(self.id_column), *classes.columns[1:])
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with one row of each component, the one with the least id."""
+        """``docs`` with one row of each component of :meth:`link`, the one with the least id.
+
+        A large group of near copies is first connected by a few comparisons per text. After that,
+        only the candidates that could join two components are verified.
+        """
         rows = docs.select(frames.row_key(self.id_column, self.text_column), frames.whole_row())
-        dropped = _classes(docs, self).where("NOT kept")
+        dropped = _classes(docs, self, count_links=False).where("NOT kept")
         return rows.join(dropped, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 @frames.settled
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classes(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
     key = frames.row_key(join.id_column, join.text_column)
     texts = docs.select(key, frames.text_of(join.text_column))
     members = settle(_sketches(texts, join))
     variants = settle(linking.distinct_variants(members, "size", "bands"))
-    candidates = variants.join(_blocks(variants, join.block_ngrams), "node").select(
-        F.col("first").alias("key"), "node", "copies", "bands", "block", "partners"
-    )
-    with_text = texts.join(settle(candidates), "key").dropDuplicates(["key"]).drop("key")
-    findings = settle(_verified(linking.into_tiles(with_text), join))
-    return linking.link_classes(members, variants, findings)
+
+    def compared(meetings: DataFrame) -> DataFrame:
+        described = variants.select(F.col("first").alias("key"), "node", "copies", "bands")
+        candidates = settle(described.join(meetings, "node"))
+        with_text = texts.join(candidates, "key").dropDuplicates(["key"]).drop("key")
+        return settle(_verified(linking.into_tiles(with_text), join))
+
+    blocking, findings = Blocking.of(variants, join.block_ngrams), []
+    if not count_links and blocking.is_crowded():
+        findings.append(compared(blocking.spanning_meetings()))
+        blocking = blocking.knowing(findings[0].select("node", "other"))
+    findings.append(compared(blocking.all_meetings()))
+    classes = linking.link_classes(members, variants, reduce(DataFrame.union, findings))
+    return classes if count_links else classes.drop("n_links")
 
 
 def _sketches(texts: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -114,33 +128,6 @@ def _sketches(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     return frames.map_batches(texts, sketch, schema)
 
 
-def _blocks(variants: DataFrame, block_ngrams: int) -> DataFrame:
-    """The ``block`` of each ``node`` with a candidate, and the ``partners`` blocks that hold them."""
-    least_weight = F.lit(block_ngrams // _DOCUMENTS_PER_BLOCK)
-    entries = variants.select("node", F.explode("bands").alias("band"))
-    buckets = entries.groupBy("band").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    buckets = settle(buckets.where("size > 1").drop("size"))
-    shared = settle(attach(entries, buckets, ["band"], "node", "inner"))
-
-    homes = settle(
-        variants.join(shared, "node", "left_semi")
-        .join(neighbourhoods(shared.where("other < node")), "node", "left")
-        .select(
-            "node",
-            F.coalesce("root", "node").alias("root"),
-            F.greatest("size", least_weight).alias("weight"),
-        )
-    )
-    crowded = homes.groupBy("root").agg(F.ceil(F.sum("weight") / block_ngrams).alias("pieces"))
-    piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
-    blocks = attach(homes, settle(crowded.where("pieces > 1")), ["root"], "node")
-    placed = settle(shared.join(blocks.select("node", F.xxhash64("root", piece).alias("block")), "node"))
-
-    reached = settle(placed.groupBy("band").agg(F.collect_set("block").alias("partners")))
-    partners = F.array_distinct(F.flatten(F.collect_set("partners"))).alias("partners")
-    return attach(placed, reached, ["band"], "node").groupBy("node", "block").agg(partners)
-
-
 def _verified(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         for (low, high), tile in frames.groups(batches, ["low", "high"]):
@@ -148,6 +135,8 @@ def _verified(tiles: DataFrame, join: JaccardJoin) -> DataFrame:
             bands = to_matrix(tile["bands"])
             candidates = (bands[left, None] == bands[right]).any(axis=2)
             first, second = np.nonzero(np.triu(candidates, 1) if low == high else candidates)
+            if not len(first):
+                continue
 
             parts = arrays.text_slices([tile])
             sets = [ngrams for part in parts for ngrams in ngram_sets(part["text"], join.ngram)]
@@ -179,7 +168,7 @@ def ngram_sets(texts: pa.Array, ngram: int) -> list[np.ndarray]:
 
 
 def _signatures(sets: list[np.ndarray], sizes: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """Each set's least member under every permutation; an odd multiplier permutes 32-bit values."""
+    """Each set's least member under every permutation: an odd multiplier of 32-bit values."""
     signatures = np.zeros((len(sets), len(multipliers)), np.uint32)
     filled = np.flatnonzero(sizes)
     for part in arrays.chunks(sizes[filled], _NGRAMS_IN_CACHE):

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from storeloss.llm import jobs
+from storeloss.llm import jobs, linking
 from storeloss.llm.jaccard_join import JaccardJoin
 from tests.llm.corpus import by_id, classes, prose, table, with_clashing_columns
 
@@ -60,6 +60,26 @@ def test_large_group_split_into_blocks_loses_no_link(spark, without_broadcasts):
     assert by_id(found) == brute_force(texts)
 
 
+def test_deduplicating_many_near_copies_skips_most_tiles_and_loses_no_link(spark, monkeypatch):
+    base, tail = prose(200, 1), prose(40, 2)
+    texts = [edited(base, 1, number) for number in range(400)]
+    # The first of these is a near copy, the second is near the first alone, the third is near none.
+    texts += [f"{base} {tail[:100]}", f"{base} {tail} {prose(25, 3)}", f"{base} {prose(60, 4)}"]
+    texts = dict(enumerate(random.Random(0).sample(texts, len(texts))))
+    travelled, into_tiles = [], linking.into_tiles
+
+    def counted(variants):
+        travelled.append(into_tiles(variants).count())
+        return into_tiles(variants)
+
+    monkeypatch.setattr(linking, "into_tiles", counted)
+    kept = JaccardJoin(block_ngrams=2048).deduplicate(table(spark, texts.items()))
+    expected = {doc_id for doc_id, (_, _, own) in brute_force(texts).items() if own}
+    assert by_id(kept).keys() == expected and len(expected) == 2
+    # Comparing all 39 blocks with one another would send each text to 39 tiles.
+    assert sum(travelled) < 6 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     words = [f"w{number}" for number in range(104)]
     texts = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
