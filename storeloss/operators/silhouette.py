@@ -2,13 +2,13 @@
 
 MLlib offers only the squared-distance silhouette, which has a closed form. The plain one needs each
 point's distance to every other. Points are therefore hashed into blocks, and a task turns two
-blocks into one sum per point and group: no pair ever becomes a row, and a large group is spread
-like any other. The exact result still takes arithmetic that grows with the square of the points.
+blocks into one sum per point and group, on both sides: no pair ever becomes a row, and a large
+group is spread like any other. The exact result's arithmetic grows with the square of the points.
 The estimates measure a random set of points of bounded size against all points, at linear cost.
 """
 
 from collections.abc import Sequence
-from math import ceil, isqrt, log, prod
+from math import ceil, isqrt, log
 from typing import NamedTuple
 
 import numpy as np
@@ -80,11 +80,11 @@ class Silhouette:
         ``own_distance`` is null for a point that is alone, ``other_distance`` if there is no other
         group; the silhouette is then 0.
         """
-        return self._measure(self._members, self.size)
+        return self._measure(F.lit(True), self.size)
 
     def estimate_means(self, seed: int = SEED, probes: int = PROBES) -> dict[str, float]:
         """The mean silhouette under each grouping; exact for up to ``probes`` points."""
-        chosen = self._members.where(random_fraction(seed, self.key) * self.size < probes)
+        chosen = random_fraction(seed, self.key) * self.size < probes
         values = self._measure(chosen, min(probes, self.size))
         return dict(values.groupBy("grouping").agg(F.avg("silhouette")).collect())
 
@@ -94,7 +94,7 @@ class Silhouette:
         Each group is sampled on its own, so a small one is as well covered as a large one.
         """
         name, size = self.groupings[0], self._group(F.col("groups")[0])["size"]
-        chosen = self._members.where(random_fraction(seed, self.key) * size < probes)
+        chosen = random_fraction(seed, self.key) * size < probes
         expected = sum(min(probes, group.size) for group in self._groups if group.grouping == 0)
         means = (
             self._measure(chosen, expected)
@@ -108,8 +108,8 @@ class Silhouette:
         ]
         return by_group_and_overall(means, name, "segment", aggregates)
 
-    def _measure(self, probes: DataFrame, probe_count: int) -> DataFrame:
-        sums = self._distance_sums(probes, probe_count)
+    def _measure(self, chosen: Column, expected: int) -> DataFrame:
+        sums = self._distance_sums(chosen, expected)
         measured = self._group(F.col("pos"))
         totals = (
             sums.select(self.key, "groups", F.posexplode("sums"))
@@ -133,41 +133,39 @@ class Silhouette:
             F.expr(f"coalesce({ratio}, 0) AS silhouette"),
         )
 
-    def _distance_sums(self, probes: DataFrame, probe_count: int) -> DataFrame:
-        """Per probe and block of members, the sums of its distances to each group's points."""
-        spark, key, group_count = probes.sparkSession, self.key, len(self._groups)
+    def _distance_sums(self, chosen: Column, expected: int) -> DataFrame:
+        """Per chosen point and tile, the sums of its distances to each group's points.
+
+        The chosen points fill the leading blocks. A tile pairs one of those with itself or with a
+        later block, so two blocks meet only once.
+        """
+        spark, key, group_count = self._members.sparkSession, self.key, len(self._groups)
         ship_package(spark)
-        least = isqrt(task_slots(spark))
-        blocks = {
-            "probe_block": max(ceil(probe_count / _BLOCK_POINTS), task_slots(spark) // least),
-            "member_block": max(ceil(self.size / _BLOCK_POINTS), least),
-        }
-        tasks = min(prod(blocks.values()), max(shuffle_width(spark), task_slots(spark)))
-
-        def into_tiles(points: DataFrame, along: str, across: str):
-            """Each point has one block along its own side, and goes to all blocks across."""
-            block = F.pmod(F.xxhash64(key), F.lit(blocks[along])).alias(along)
-            tiled = points.select(
-                "*", block, F.expr(f"explode(sequence(0L, {blocks[across] - 1})) AS {across}")
-            )
-            task = F.expr(f"int((probe_block * {blocks['member_block']} + member_block) % {tasks})")
-            dealt = tiled.withColumn("task", task).repartitionById(tasks, "task")
-            return dealt.groupBy("task", *blocks)
-
-        def sum_tile(asked: pa.Table, members: pa.Table) -> pa.Table:
-            sums = np.zeros((len(asked), group_count))
-            if len(asked) and len(members):
-                membership = np.zeros((len(members), group_count))
-                np.put_along_axis(membership, to_matrix(members["groups"]), 1.0, axis=1)
-                sums = _summed_distances(
-                    to_matrix(asked["point"]), to_matrix(members["point"]), membership
-                )
-            return asked.select([key, "groups"]).append_column("sums", to_vectors(sums))
-
-        schema = f"{key} {dict(probes.dtypes)[key]}, groups array<int>, sums array<double>"
-        asked = into_tiles(probes, "probe_block", "member_block")
-        members = into_tiles(self._members, "member_block", "probe_block")
-        return asked.cogroup(members).applyInArrow(sum_tile, schema)
+        leading = max(ceil(expected / _BLOCK_POINTS), isqrt(2 * task_slots(spark)))
+        others = max(ceil((self.size - expected) / _BLOCK_POINTS), 1)
+        tasks = min(leading * (leading + others), max(shuffle_width(spark), task_slots(spark)))
+
+        draw = F.xxhash64(key)
+        block = F.when(chosen, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, others))
+        partners = F.when(chosen, leading + others).otherwise(leading)
+        tiles = (
+            self._members.withColumn("block", block)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+            .withColumn("task", F.expr(f"int((high * (high + 1) DIV 2 + low) % {tasks})"))
+        )
+
+        def sum_tile(tile: tuple, points: pa.Table) -> pa.Table:
+            blocks, membership = points["block"].to_numpy(), np.zeros((len(points), group_count))
+            np.put_along_axis(membership, to_matrix(points["groups"]), 1.0, axis=1)
+            sides = (np.flatnonzero(blocks == number.as_py()) for number in tile[1:])
+            sums = to_vectors(_summed_distances(to_matrix(points["point"]), membership, *sides))
+            measured = points.select([key, "groups"]).append_column("sums", sums)
+            return measured.filter(blocks < leading)
+
+        schema = f"{key} {dict(tiles.dtypes)[key]}, groups array<int>, sums array<double>"
+        dealt = tiles.repartitionById(tasks, "task")
+        return dealt.groupBy("task", "low", "high").applyInArrow(sum_tile, schema)
 
     def _group(self, number: Column) -> Column:
         groups = [group._asdict() for group in self._groups]
@@ -177,10 +175,16 @@ class Silhouette:
 
 
 def _summed_distances(
-    probes: np.ndarray, members: np.ndarray, membership: np.ndarray
+    points: np.ndarray, membership: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    # Differences, not expanded squares, so that equal points are exactly 0 apart.
-    axes = np.ascontiguousarray(members.T)
-    pieces = np.array_split(probes, ceil(len(probes) * len(members) / _DISTANCES_AT_ONCE))
-    squared = (sum(np.square(own[:, None] - axis) for own, axis in zip(p.T, axes)) for p in pieces)
-    return np.vstack([np.sqrt(block) @ membership for block in squared])
+    """For the points on either side, the sums of their distances to the other side, by group."""
+    sums, of_right = np.zeros_like(membership), np.zeros_like(membership[right])
+    axes, right_groups = np.ascontiguousarray(points[right].T), membership[right]
+    for rows in np.array_split(left, 1 + len(left) * len(right) // _DISTANCES_AT_ONCE):
+        # Differences, not expanded squares, so that equal points are exactly 0 apart.
+        offsets = (own[:, None] - axis for own, axis in zip(points[rows].T, axes))
+        distances = np.sqrt(sum(map(np.square, offsets)))
+        sums[rows] = distances @ right_groups
+        of_right += distances.T @ membership[rows]
+    sums[right] = of_right
+    return sums
