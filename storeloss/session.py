@@ -5,6 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from importlib import resources
 from threading import Lock
 from typing import TypeVar
@@ -49,9 +50,13 @@ def estimated_bytes(frame: DataFrame) -> int:
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], T]], threads: int = 10
 ) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    They run under the caller's job group and scratch scope.
+    """
+    targets = (inheritable_thread_target(spark)(action) for action in actions)
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]
 
 

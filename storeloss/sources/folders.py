@@ -45,9 +45,9 @@ def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the scratch folders that this thread made inside.
+    """Remove, on leaving, the scratch folders that were made inside.
 
-    For applications that do not end, such as streams. DataFrames on those folders become invalid.
+    For streams, and for sessions that run many jobs. DataFrames on those folders become invalid.
     """
     made = []
     token = _made_in_scope.set(made)

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from storeloss.session import concurrently
 from storeloss.sources import folders, storage
 from storeloss.sources.local import collect_bounded
 from storeloss.sources.tables import SchemaError, conform
@@ -32,9 +33,9 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     before = folders.scratch_folder(spark)
     with folders.scratch_scope():
         inside, lasting = folders.scratch_folder(spark), folders.scratch_folder(spark, scoped=False)
-    assert [
-        folders.exists(spark, made) for made in (before, inside, lasting)
-    ] == [True, False, True]
+        (by_thread,) = concurrently(spark, [lambda: folders.scratch_folder(spark)])
+    left = [made for made in (before, inside, lasting, by_thread) if folders.exists(spark, made)]
+    assert left == [before, lasting]
 
 
 def test_a_cluster_must_name_its_shared_folder():
