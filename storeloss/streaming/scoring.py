@@ -1,10 +1,11 @@
 """Scoring the lines of upcoming visits as they are scheduled."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storeloss.columns import PLAN_ID, STORE, VISIT
@@ -16,6 +17,7 @@ from storeloss.sources.storage import stage, write_table
 from storeloss.streaming.sink import publish_batches
 
 _TABLES = ("history", "figures", "segments")
+_STORES_IN_A_FILTER = 500
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,10 @@ class PlannedLineScorer:
     models: SegmentModels
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the tables and the models to a new folder."""
-        writes = [partial(write_table, getattr(self, name), f"{path}/{name}") for name in _TABLES]
+        """Write the tables and the models to a new folder, the history in the order of stores."""
+        history = self.history.repartitionByRange(STORE, VISIT).sortWithinPartitions(STORE)
+        laid_out = replace(self, history=history)
+        writes = [partial(write_table, getattr(laid_out, t), f"{path}/{t}") for t in _TABLES]
         concurrently(spark, [*writes, partial(self.models.save, spark, f"{path}/item_models")])
 
     @classmethod
@@ -43,12 +47,17 @@ class PlannedLineScorer:
 
     def score(self, planned: DataFrame) -> DataFrame:
         """One row per stored raw planned line; ``predicted`` is null where it cannot be scored."""
-        # A batch names few stores, so only their part of the history is sorted.
-        stores = planned.select(STORE).distinct()
-        history = attach(self.history, stores, [STORE], spread_by=VISIT, how="left_semi")
+        history = self.history_of(planned.select(STORE).dropna().distinct())
         rows = self.models.transform(planned_rows(planned, history, self.figures, self.segments))
         return rows.select(PLAN_ID, STORE, VISIT, self.models.segment, "scorable", "predicted")
 
+    def history_of(self, stores: DataFrame) -> DataFrame:
+        """The visits of these stores. A few are named in the scan, which then skips all others."""
+        named = [store for (store,) in stores.limit(_STORES_IN_A_FILTER + 1).collect()]
+        if len(named) <= _STORES_IN_A_FILTER:
+            return self.history.where(F.col(STORE).isin(named))
+        return attach(self.history, stores, [STORE], spread_by=VISIT, how="left_semi")
+
     def score_stream(
         self, planned: DataFrame, table: str, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:

@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 
 from storeloss.models.tasks import Task
 from storeloss.plans import streams
-from storeloss.sources.storage import publish, version_path, versions
+from storeloss.sources.storage import publish, stage, version_path, versions
 from storeloss.sources.tables import stream_table
-from storeloss.streaming import sink
+from storeloss.streaming import scoring, sink
 from storeloss.streaming.store_state import StoreStateTable
 from tests import brute_force
 from tests.support import assert_same, stated
@@ -96,3 +96,14 @@ def test_scoring_resumes_from_saved_models_without_doubling_a_row(
     expected = planned.assign(predicted=brute_force.ItemRidge(awkward).predict(planned))
     assert_same(result, expected[result.columns])
     assert spark.read.parquet(f"{tmp_path}/out/predictions").count() == len(planned)
+
+
+def test_a_few_stores_are_named_in_the_history_scan_and_many_are_joined(spark):
+    visits = spark.range(3000).selectExpr("string(id % 1000) AS address1", "id AS visit_date")
+    scorer = scoring.PlannedLineScorer(stage(visits), None, None, None)
+    few, many = (
+        scorer.history_of(spark.range(count).selectExpr("string(id) AS address1"))
+        for count in (3, 600)
+    )
+    assert (few.count(), many.count()) == (9, 1800)
+    assert "PushedFilters: [In(address1" in few._jdf.queryExecution().executedPlan().toString()
