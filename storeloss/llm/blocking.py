@@ -76,7 +76,7 @@ class Blocking:
         )
 
     def spanning_meetings(self) -> DataFrame:
-        """Let the pieces of very crowded neighbourhoods meet along a binary tree, at linear cost."""
+        """Let the pieces of a very crowded neighbourhood meet only along a binary tree."""
         piece = F.col("piece")
         family = F.array_distinct(F.array(piece, F.shiftright(piece, 1), 2 * piece, 2 * piece + 1))
         existing = F.filter(family, lambda other: other < F.col("pieces"))

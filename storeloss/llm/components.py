@@ -10,9 +10,9 @@ from storeloss.operators.joins import attach
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges (``node``, ``other``), each ``node`` with its component's least ``root``.
+    """For undirected edges (``node``, ``other``), each ``node`` with its component's ``root``.
 
-    Roots themselves are not listed.
+    The root is the component's least node, and is not listed itself.
     """
     forests = []
     edges = settle(_downward(edges))

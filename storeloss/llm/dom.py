@@ -40,10 +40,10 @@ _FURNITURE_ROLES = _names(
 )
 _FURNITURE_WORDS = _names(
     "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment"
-    " commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr login"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " recommended related replies reply respond share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar widget"
+    " commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr"
+    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo recommended related replies reply respond share sharing side sidebar signup social"
+    " sponsor sponsored subscribe toolbar topbar widget"
 )
 # Classes such as "has-sidebar" or "tag-cookies" say what an element has, not what it is.
 _DESCRIBING = re.compile(r"(?:^|\s)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
@@ -55,8 +55,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Node:
     """An element, or with an empty ``tag`` a run of ``text`` on the page's ``line``-th line.
 
-    A node's subtree is the nodes from ``index`` up to ``end``. ``furniture`` is set where the tag or
-    role declares it, and ``suspect`` where only a name suggests it.
+    A node's subtree is the nodes from ``index`` up to ``end``. ``furniture`` is set where the tag
+    or role declares it, and ``suspect`` where only a name suggests it.
     """
 
     tag: str

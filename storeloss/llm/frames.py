@@ -99,7 +99,7 @@ def clustered(frame: DataFrame, keys: Sequence[str], *then_by: str) -> DataFrame
 
 
 def runs(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Each batch cut wherever its numeric ``keys`` change, as pairs of their values and the rows."""
+    """Each batch cut wherever its numeric ``keys`` change, as pairs of their values and rows."""
     for batch in batches:
         columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
         for first, last in pairwise([*np.flatnonzero(changes(*columns)).tolist(), len(batch)]):

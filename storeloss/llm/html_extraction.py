@@ -130,7 +130,7 @@ class _Densities:
             at += 1
 
     def _mark_furniture(self) -> None:
-        """Sum up the characters, and settle which nodes are furniture. Their text counts as links."""
+        """Sum up the characters, and decide what is furniture, whose text counts as links."""
         page, holds_headline = sum(self.chars), set()
         for node in self.nodes[:0:-1]:
             chars, parent = self.chars[node.index], node.parent

@@ -78,7 +78,9 @@ def pack_sequences(
     docs = read(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), end_id=END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_binary_codes(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
-    """The ``k`` nearest of all embeddings to every fiftieth, by the Hamming distance of their signs."""
+    """The ``k`` embeddings nearest to every fiftieth, by the Hamming distance of their signs."""
     vectors = read(spark, data_dir, "embeddings")
     codes = vectors.select("vec_id", sign_code(F.col("embedding")).alias("code"))
     return nearest_codes(codes, codes.where(F.col("vec_id") % 50 == 0), k)
@@ -103,7 +105,8 @@ def search_binary_codes(spark: SparkSession, data_dir: str, *, k: int = 10) -> D
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the sentences that show it, joined by commas."""
     found = scan_licenses(read(spark, data_dir, "documents"))
-    return found.withColumns({name: F.array_join(name, ",") for name in ("licenses", "sentence_ids")})
+    lists = ("licenses", "sentence_ids")
+    return found.withColumns({name: F.array_join(name, ",") for name in lists})
 
 
 def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +115,7 @@ def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix of 150% of the corpus, in two epochs at most."""
+    """The words that each document gives to a mix of 150% of the corpus, in two epochs at most."""
     plan = MIX.plan(read(spark, data_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 

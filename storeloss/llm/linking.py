@@ -51,7 +51,7 @@ def tile_sides(tile: pa.RecordBatch, low: int, high: int) -> tuple[np.ndarray, n
 def tile_findings(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Sum up the links between rows ``left[i]`` and ``right[i]`` of a tile, each given once."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile))
     roots = _local_roots(len(tile), left, right)
     least = nodes.copy()
     np.minimum.at(least, roots, nodes)

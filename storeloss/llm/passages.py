@@ -55,7 +55,7 @@ def _word_classes(words: pa.Array) -> list[np.ndarray]:
 
 
 def _repetition(codes: np.ndarray, passage: np.ndarray) -> np.ndarray:
-    """0: new in its passage; 1: seen before; 2: so was the word before it; 3: said twice running."""
+    """0: new in its passage; 1: seen before; 2: so was the word before; 3: said twice running."""
     by_word = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes)))
     places = by_word & 0xFFFFFFFF
     seen = np.zeros(len(codes), np.int32)

@@ -128,7 +128,8 @@ class QualityClassifier:
             for batch in arrays.text_slices(batches):
                 features, sizes = describe_passages(batch["text"], self.passage_words)
                 passages = arrays.as_lists(features.ravel(), sizes * FEATURES)
-                yield batch.drop_columns("text").append_column("passages", passages).filter(sizes > 0)
+                bags = batch.drop_columns("text").append_column("passages", passages)
+                yield bags.filter(sizes > 0)
 
         columns = sample.select("draw", "label", "weight", "text")
         schema = "draw long, label int, weight double, passages array<float>"

@@ -76,7 +76,8 @@ class SubstringDedup:
         A character that a span covers only in part is kept, so the texts remain valid UTF-8.
         """
         original = F.col("row")[self.text_column]
-        spans = F.filter(F.transform("spans", _whole_characters), lambda span: span.start < span.end)
+        narrowed = F.transform("spans", _whole_characters)
+        spans = F.filter(narrowed, lambda span: span.start < span.end)
         rows = self._with_spans(docs).withColumn("spans", spans)
         text = F.when(F.size("spans") > 0, _without(F.col("spans"))).otherwise(original)
         rewritten = F.col("row").withField(f"`{self.text_column}`", text)
@@ -102,7 +103,7 @@ def _widest_reach(depth: int) -> int:
 
 @frames.settled
 def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
-    """Per document, the ``stretches`` that may hold a suffix equal to another on ``depth`` bytes."""
+    """Per document, the ``stretches`` in which a repeat of ``depth`` bytes may start."""
 
     def list_stretches(batches: Batches) -> Batches:
         for docs in arrays.text_slices(batches, _BYTES_IN_CACHE):

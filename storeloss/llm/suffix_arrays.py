@@ -62,10 +62,12 @@ def bucket_suffixes(data: np.ndarray, offsets: np.ndarray, depth: int, reach: in
     return Stretches(texts[run], starts - offsets[texts[run]], counts, buckets[run], visits[run])
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffix and LCP arrays of the suffixes at ``starts``, compared on ``depth`` bytes.
 
-    The suffix array holds places in ``starts``. ``lcp[i]`` belongs to its entries ``i - 1`` and ``i``.
+    The suffix array holds places in ``starts``; ``lcp[i]`` compares entries ``i - 1`` and ``i``.
     """
     prefixes = sliding_window_view(data, depth)[starts]
     order = np.argsort(prefixes.view(f"V{depth}").ravel(), kind="stable")

@@ -39,7 +39,8 @@ class TextEncoder:
         """The ids of each text, none of which is null, as bytes."""
         if not self._by_word:
             encoded = (self._tokenizer.encode(t.as_py(), add_special_tokens=False) for t in texts)
-            return pa.array([np.array(e.ids, ID_TYPE).tobytes() for e in encoded], pa.large_binary())
+            packed = [np.array(text.ids, ID_TYPE).tobytes() for text in encoded]
+            return pa.array(packed, pa.large_binary())
         data, offsets = arrays.flat_bytes(texts)
         cuts = _word_cuts(data, offsets)
         words = arrays.cut_bytes(data, cuts).dictionary_encode()

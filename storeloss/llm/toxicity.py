@@ -5,8 +5,8 @@ labelled sentence with an identity term is paired with copies that name another
 penalises any change of the logit within a pair. The evidence then has to come from other words.
 
 The model is a sparse logistic regression on the presence of words, word stems and word pairs. No
-weight is negative, so harmless words cannot cancel abuse. Evidence is damped a little in long texts,
-which meet more features by chance.
+weight is negative, so harmless words cannot cancel abuse. Evidence is damped a little in long
+texts, which meet more features by chance.
 """
 
 import re
@@ -54,7 +54,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text_column: str = "text") -> Column:
-        """The chance that a text, read whole, is toxic. A null or blank one gets the least score."""
+        """The chance that a text, read whole, is toxic; the least there is if null or blank."""
         return scoring_column(self.score_texts, text_column)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
@@ -240,8 +240,7 @@ def _screened(sample: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _log_likelihood(ones: Column, zeros: Column) -> Column:
     """Of so many ones and zeros, under the coin that fits them best."""
-    first, second = (F.when(n > 0, n * F.log(n / (ones + zeros))).otherwise(0) for n in (ones, zeros))
-    return first + second
+    return sum(F.when(n > 0, n * F.log(n / (ones + zeros))).otherwise(0) for n in (ones, zeros))
 
 
 def _encoded(texts: DataFrame, features: np.ndarray, *columns: str) -> pa.Table:

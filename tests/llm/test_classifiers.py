@@ -37,8 +37,8 @@ def spam(seed):
 @pytest.mark.parametrize("label", JOBS)
 def test_held_out_accuracy_on_supplied_documents(spark, supplied, label):
     data_dir = supplied.replace("sf0.01", "sf0.1")
-    scored = JOBS[label](spark, data_dir).join(jobs.read(spark, data_dir, "labels"), "doc_id", "left")
-    scored = to_pandas(scored)
+    labels = jobs.read(spark, data_dir, "labels")
+    scored = to_pandas(JOBS[label](spark, data_dir).join(labels, "doc_id", "left"))
     assert len(scored) == jobs.read(spark, data_dir, "documents").count()
     assert scored.score.between(0, 1).all()
     tested = scored[scored.held_out].dropna()
@@ -143,7 +143,7 @@ def test_pairing_penalty_clears_neutral_mentions_and_still_catches_abuse(spark):
         for n in range(150)
     ]
     examples += [(f"{prose(8, n)}.", 0) for n in range(1000, 1450)]
-    neutral = pa.array([f"my {term} neighbour {prose(4, n)}" for term in targets for n in range(20)])
+    neutral = pa.array([f"my {who} neighbour {prose(4, n)}" for who in targets for n in range(20)])
     abusive = pa.array([f"{term} {insult}" for term in (*targets, "all") for insult in insults])
 
     plain = fitted(spark, replace(CLASSIFIERS["toxic"], fairness=0), examples)

@@ -48,7 +48,8 @@ def test_planted_pairs_and_a_crowded_bucket_link_as_by_brute_force(
     matrix = random.permutation(np.vstack([units, 3 * near, apart, crowd, units[[5] * 20]]))
 
     vectors = table(spark, enumerate(matrix.tolist()), VECTORS)
-    assert by_id(EmbeddingDedup(recall=0.9999999, block_rows=32).link(vectors)) == brute_force(matrix)
+    found = EmbeddingDedup(recall=0.9999999, block_rows=32).link(vectors)
+    assert by_id(found) == brute_force(matrix)
 
 
 def test_supplied_embeddings_link_as_by_brute_force(spark, supplied):

@@ -52,6 +52,6 @@ def test_empty_sides(spark):
 
 def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0], [-1.0] * 63 + [1.0, 1.0], [], None, [None], [float("nan")]]
-    rows = table(spark, enumerate(vectors), "vec_id long, embedding array<double>").orderBy("vec_id")
+    rows = table(spark, enumerate(vectors), "vec_id long, embedding array<double>").sort("vec_id")
     codes = [row[0] for row in rows.select(sign_code(F.col("embedding"))).collect()]
     assert codes == [[9], [-(2**63), 1], None, None, None, None]

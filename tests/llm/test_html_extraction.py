@@ -20,8 +20,14 @@ TOLD = ["Title", A, "Short.", B]
 REMARK = f"<div><div><a href='/u'>Someone</a></div><div>Monday</div><p>{prose(40, 8)}</p></div>"
 
 PAGES = {
-    "declared": (f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{C}", TOLD),
-    "unnamed": (f"<div>{LINKS}</div><div>{NOISE}</div><div>{STORY}</div><div><p>{NOISE}</div>", TOLD),
+    "declared": (
+        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{C}",
+        TOLD,
+    ),
+    "unnamed": (
+        f"<div>{LINKS}</div><div>{NOISE}</div><div>{STORY}</div><div><p>{NOISE}</div>",
+        TOLD,
+    ),
     "table": (f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{NOISE}</table>", TOLD),
     "long comments": (f"<div>{STORY}</div><div id='userComments'>{f'<p>{C}' * 9}</div>", TOLD),
     "unnamed comments": (f"{LINKS}<div>{STORY}</div><div>{REMARK * 3}</div>", TOLD),
@@ -70,7 +76,8 @@ def test_density_falls_with_tags_and_with_links():
 
 
 TAGS = "a b p li td tr div form article nav h1 br svg script body".split()
-MARKUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"< > & x Comments <![ <!--".split()]
+MARKUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
+MARKUP += "< > & x Comments <![ <!--".split()
 
 
 @settings(deadline=None, max_examples=500)

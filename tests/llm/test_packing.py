@@ -79,8 +79,8 @@ def test_odd_rows_make_the_round_trip_through_sequences(spark, tokenizer):
     docs = with_clashing_columns(table(spark, rows, partitions=9))
     pieces = pack_documents(docs, jobs.tokenizer_file(), end_id=50256, window=100)
 
-    recovered = []
-    for sequence in assemble_sequences(pieces, pad_id=0, window=100).orderBy("sequence_id").collect():
+    sequences, recovered = assemble_sequences(pieces, pad_id=0, window=100), []
+    for sequence in sequences.orderBy("sequence_id").collect():
         for offset, length, doc_id, start in sequence.boundaries:
             if start == 0:
                 recovered.append((doc_id, []))

@@ -16,8 +16,9 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 @pytest.fixture(scope="module")
 def planted(spark, supplied):
     """New clean texts, made by reversing the word order of long, good supplied ones."""
-    docs = jobs.read(spark, supplied, "documents").join(jobs.read(spark, supplied, "labels"), "doc_id")
-    good = docs.where("quality = 1 AND n_chars > 3000").groupBy("lang").agg(F.min_by("text", "doc_id"))
+    docs, labels = (jobs.read(spark, supplied, name) for name in ("documents", "labels"))
+    good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 3000")
+    good = good.groupBy("lang").agg(F.min_by("text", "doc_id"))
     a, b, c, passage = (" ".join(text.split()[300::-1]) for _, text in sorted(good.collect()))
     spam = " ".join(f"{word.upper()}!!" for word in a.split())
     texts = [a, a, f"{a} more", f"{b}\n{passage}", f"{c}\n{passage}", spam, None, ""]
