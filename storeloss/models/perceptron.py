@@ -1,6 +1,6 @@
 """Multilayer perceptron regression, which MLlib lacks.
 
-Training is data-parallel, by local Adam (Kingma and Ba, 2015) with periodic averaging (Stich, 2019).
+Training is data-parallel, by local Adam (Kingma and Ba 2015) with periodic averaging (Stich 2019).
 The weights and the optimiser's state are broadcast, every block takes some mini-batch steps, and
 both are averaged by row count. Many fits share each such scan. A tenth of each block only checks
 progress, and the network that does best there is kept.
@@ -161,7 +161,8 @@ class _Descent:
         rng, batches = np.random.default_rng([learner.seed, block.number, self.steps]), []
         for step in range(1, steps + 1):
             if not batches:
-                batches = np.array_split(rng.permutation(len(block)), ceil(len(block) / _BATCH_ROWS))
+                shuffled = rng.permutation(len(block))
+                batches = np.array_split(shuffled, ceil(len(block) / _BATCH_ROWS))
             rows = batches.pop()
             gradient = network.gradient(block.features[rows], scores[rows], learner.alpha)
             # Both running means are kept as plain decaying sums; ``unbiased`` rescales them.
@@ -208,10 +209,12 @@ class _Run:
         idle_passes = (done - self.improved_at) / self.steps_per_pass
         if done >= learner.warm_up_steps and idle_passes >= learner.patience:
             return 0
-        return min(done + _FIRST_STEPS, _MOST_STEPS, learner.max_passes * self.steps_per_pass - done)
+        left = learner.max_passes * self.steps_per_pass - done
+        return min(done + _FIRST_STEPS, _MOST_STEPS, left)
 
     def advance(self, outcome: _Outcome) -> None:
-        steps, descent, error = self.next_steps(), self.descent, outcome.error / outcome.checked_rows
+        steps, descent = self.next_steps(), self.descent
+        error = outcome.error / outcome.checked_rows
         if error < self.lowest - self.learner.tolerance:
             self.improved_at = descent.steps
         if error < self.lowest:
@@ -223,7 +226,9 @@ class _Run:
             self.descent = _Descent(network, spread, descent.steps + steps)
 
 
-def _train_blocks(data: TrainingSet, orders: list[tuple[Fit, _Descent, int]]) -> dict[int, _Outcome]:
+def _train_blocks(
+    data: TrainingSet, orders: list[tuple[Fit, _Descent, int]]
+) -> dict[int, _Outcome]:
     """Check each fit's network on all of its blocks, and take so many steps on each."""
     shared = data.spark.sparkContext.broadcast(orders)
 

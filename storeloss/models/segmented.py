@@ -158,7 +158,7 @@ def in_turns(
     fits: Iterable[Fit],
     work: Callable[[type[Learner], Sequence[Fit]], dict[Fit, T]],
 ) -> dict[Fit, T]:
-    """Hand ``work`` as many fits at a time as their kind of learner can hold, a few turns at once."""
+    """Hand ``work`` as many fits as their kind of learner can hold, a few such turns at once."""
     kinds = defaultdict(list)
     for fit in fits:
         kinds[type(fit.learner)].append(fit)

@@ -232,11 +232,11 @@ class TrainingSet:
 
 
 def summed_losses(scored: DataFrame, fits: Sequence[Fit], loss: Loss) -> dict[Fit, np.ndarray]:
-    """Add up the losses of rows with a place in ``fits``, a ``target`` and an array ``predicted``."""
+    """Add up the losses of rows with a ``fit`` number, a ``target`` and an array ``predicted``."""
 
     def by_fit(batch):
         numbers, target = batch["fit"].to_numpy(), batch["target"].to_numpy()
-        losses = np.array([loss(predicted, target) for predicted in to_matrix(batch["predicted"]).T])
+        losses = np.array([loss(column, target) for column in to_matrix(batch["predicted"]).T])
         return ((n, losses[:, numbers == n].sum(axis=1)) for n in np.unique(numbers).tolist())
 
     sums = summarise(scored.select("fit", "target", "predicted"), by_fit)

@@ -107,9 +107,9 @@ def compare_flags(
 def flags_by_band(stores: DataFrame, figures: Sequence[str], bands: int = 5) -> DataFrame:
     """Flag rates and mean errors of the stores in equally large bands of each area figure.
 
-    A store has ``flagged`` and the summed ``error`` of so many ``tests``. Equal values share a band,
-    and band 0 holds the stores without one. The window runs over a figure's different values, which
-    are no more than the zips.
+    A store has ``flagged`` and the summed ``error`` of so many ``tests``. Equal values share a
+    band, and band 0 holds the stores without one. The window runs over a figure's different values,
+    which are no more than the zips.
     """
     by_value = (
         stores.unpivot(["flagged", "error", "tests"], list(figures), "figure", "value")

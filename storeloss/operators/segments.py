@@ -28,7 +28,7 @@ class Clusters:
     means: np.ndarray
 
     def place(self, stores: DataFrame) -> DataFrame:
-        """Add ``cluster`` and ``new_store``: a known store keeps its own, others join the nearest."""
+        """Add ``cluster`` and ``new_store``: known stores keep theirs, others join the nearest."""
         known = self.stores.select(STORE, CLUSTER, F.lit(False).alias("new_store"))
         nearest = nearest_centre(self.scaler.vector(), self.means)["label"]
         return stores.join(known, STORE, "left").withColumns(
@@ -46,7 +46,8 @@ class Clusters:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` wrote."""
         rule = json.loads(folders.read_bytes(spark, f"{path}/_means.json"))
-        return cls(spark.read.parquet(path), Standardizer(**rule["scaler"]), np.array(rule["means"]))
+        scaler, means = Standardizer(**rule["scaler"]), np.array(rule["means"])
+        return cls(spark.read.parquet(path), scaler, means)
 
 
 @dataclass(frozen=True)

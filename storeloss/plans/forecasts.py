@@ -314,8 +314,11 @@ def flag_bias_audit(
     values = forecaster.values(flags.DateRange(start, end)).where(F.col("status") == VALUED)
     values = stage(values.where(F.isnotnull(ZIP)).select(STORE, ZIP, "item_value"))
     flagged = flags.flag_outliers(values, "item_value", flags.FlagRule()).select(STORE, "flagged")
-    errors = forecaster.backtest().groupBy(STORE)
-    errors = errors.agg(F.expr("sum(predicted - actual) AS error"), F.count("predicted").alias("tests"))
+    errors = (
+        forecaster.backtest()
+        .groupBy(STORE)
+        .agg(F.expr("sum(predicted - actual) AS error"), F.count("predicted").alias("tests"))
+    )
     stores = values.join(flagged, STORE, "left").join(errors, STORE, "left")
     figures = area_figures(*stages.zip_sources, income_by_zip(stages.table("zip_income")))
     placed = join_by_zip(stores.withColumn(ZIP, zip_to_int(ZIP)), figures)

@@ -57,7 +57,7 @@ def lag_positional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_depth_screen(spark: SparkSession, data_dir: str, *, depths: int = 3) -> DataFrame:
-    """Weigh how well each lag level and depth foretells a line's loss against the lines it covers."""
+    """Weigh how well each lag level and depth foretells loss against the lines it covers."""
     lines = Stages(spark, data_dir).stored_lines(CATEGORY, ITEM, VALUE_RATE)
 
     def screen(level: str) -> DataFrame:

@@ -154,6 +154,7 @@ class Stages:
 
         def build() -> DataFrame:
             rows = self.forecast_rows(self.stores, split_date=split_date)
-            return rows.select(STORE, VISIT, "split", VALUE_RATE, *FORECAST_MEASURES, ACCOUNT_SHARES)
+            inputs = (*FORECAST_MEASURES, ACCOUNT_SHARES)
+            return rows.select(STORE, VISIT, "split", VALUE_RATE, *inputs)
 
         return load_or_compute(self.spark, f"{folder}/forecast_input", build, reuse)

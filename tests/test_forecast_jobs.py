@@ -197,7 +197,7 @@ def test_cluster_backtest_chains_its_predictions_and_writes_their_errors(spark,
 
 
 @pytest.mark.parametrize("job", [forecasts.backtest_store_forecast, retraining.tune_store_forecast])
-def test_held_out_losses_change_no_cluster_and_no_backtest_prediction(spark, awkward, tmp_path, job):
+def test_held_out_losses_change_no_cluster_or_backtest_prediction(spark, awkward, tmp_path, job):
     tables = datasets.awkward_tables()
     late = set(stated(awkward, "clean_visits").query("visit_date >= '2017-12-01'").row_id)
     # The other stores start their backtest from a visit that is itself held out.

@@ -84,7 +84,14 @@ def grown_by_trying_every_cut(block, weights, max_depth, min_leaf_rows, max_leav
 
 @pytest.mark.parametrize(
     ("depth", "leaf_rows", "leaves", "block_rows"),
-    [(0, 1, 0, 300), (4, 1, 0, 300), (0, 10, 0, 300), (0, 5, 9, 300), (3, 5, 6, 300), (0, 5, 9, 90)],
+    [
+        (0, 1, 0, 300),
+        (4, 1, 0, 300),
+        (0, 10, 0, 300),
+        (0, 5, 9, 300),
+        (3, 5, 6, 300),
+        (0, 5, 9, 90),
+    ],
 )
 def test_deep_trees_have_exactly_their_setting_at_any_block_size(
     data, depth, leaf_rows, leaves, block_rows
@@ -137,7 +144,8 @@ def test_one_large_forest_predicts_for_its_smaller_variants(data):
     ]
     ((largest, members),) = Forest.share_fits(variants).items()
     assert (largest, members) == (Forest(6, 2, 9, 2, 0), variants)
-    (model, small), features = fitted(data, largest, variants[-1]), Block.of(data.rows.toArrow()).features
+    model, small = fitted(data, largest, variants[-1])
+    features = Block.of(data.rows.toArrow()).features
     for variant, found in zip(variants, largest.predict_variants(model, variants, features)):
         cut = model.cut_back(model.splits_within(variant.max_depth, variant.max_leaves))
         expected = cut.value[cut.leaves(features)][: variant.trees].mean(axis=0)
@@ -146,7 +154,8 @@ def test_one_large_forest_predicts_for_its_smaller_variants(data):
 
 
 def test_a_long_boosting_run_predicts_for_the_shorter_ones(data):
-    variants, features = [Boosting(trees=3), Boosting(trees=9)], Block.of(data.rows.toArrow()).features
+    variants = [Boosting(trees=3), Boosting(trees=9)]
+    features = Block.of(data.rows.toArrow()).features
     assert list(Boosting.share_fits(variants)) == variants[-1:]
     models = fitted(data, *variants)
     found = variants[-1].predict_variants(models[-1], variants, features)

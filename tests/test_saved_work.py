@@ -52,7 +52,7 @@ def test_retraining_reads_only_the_saved_tables(spark, awkward, tmp_path):
     features.forecast_input(spark, awkward, output_dir=saved)
 
     def retrain(models):
-        return retraining.retrain_from_saved_stages(spark, "no such folder", models, saved_dir=saved)
+        return retraining.retrain_from_saved_stages(spark, "nowhere", models, saved_dir=saved)
 
     rows = stated(awkward, "forecast_input").merge(labels[["address1", "cluster"]])
     expected = []

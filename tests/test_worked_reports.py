@@ -56,11 +56,15 @@ EXPECTED = {
         ("zip_income", 3, 1, 1, 1, 0, 1, 5),
     ],
     "store_key_audit": [("A", 5, 3, 3, 2, 1, 1, True, False), ("B", 1, 1, 1, 1, 1, 1, False, None)],
-    "row_attrition": [("1", 5, 5, 5, 0, 2, 0.4), ("2", 1, 1, 1, 1, 0, 0), ("unknown", 1, 0, 0, 0, 0, 0)],
+    "row_attrition": [
+        ("1", 5, 5, 5, 0, 2, 0.4),
+        ("2", 1, 1, 1, 1, 0, 0),
+        ("unknown", 1, 0, 0, 0, 0, 0),
+    ],
     "covariate_screen": [
         # The losses have a scatter of 149/6, of which 361/30 lies between the two zips.
         ("pop2010", 6, 2, 1, -((361 / 30 / (149 / 6)) ** 0.5)),
-        *((name, 6, 2, 1, None) for name in ("lapop1_10", "fd_ratio", "unemp_rate", "dens_sq_mile")),
+        *((name, 6, 2, 1, None) for name in "lapop1_10 fd_ratio unemp_rate dens_sq_mile".split()),
         *((name, 1, 1, 1 / 6, None) for name in ("avg_income", "crime_rate")),
     ],
     "visit_cadence_stats": [
