@@ -1,49 +1,13 @@
 """Run a job from the command line: ``python -m storeloss JOB DATA_DIR [options]``."""
 
-import argparse
-import inspect
 from collections.abc import Sequence
-from datetime import datetime
-from typing import get_args
 
+from storeloss.command_line import run_command
 from storeloss.plans.catalog import all_jobs
-from storeloss.session import build_session
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with an option for each of its keyword settings."""
-    parser = argparse.ArgumentParser("storeloss", description="Inventory-loss analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder with the input tables, as NAME.parquet")
-        command.add_argument("--result", help="write the result here instead of showing its top")
-        for setting in inspect.signature(job).parameters.values():
-            if setting.kind is setting.KEYWORD_ONLY:
-                _add_option(command, setting)
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
-    name, result_path = settings.pop("job"), settings.pop("result")
-    result = all_jobs()[name](build_session(f"storeloss {name}"), **settings)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(50, truncate=40)
-
-
-def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
-    flag = "--" + setting.name.replace("_", "-")
-    kind = (get_args(setting.annotation) or [setting.annotation])[0]
-    if kind is bool:
-        command.add_argument(flag, action="store_true")
-    else:
-        parse = datetime.fromisoformat if kind is datetime else kind
-        command.add_argument(flag, type=parse, default=setting.default, help="default: %(default)s")
+    run_command("storeloss", all_jobs(), arguments)
 
 
 if __name__ == "__main__":

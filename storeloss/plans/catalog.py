@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,10 +34,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of a session and a data folder, in the order of the analysis."""
+    """The jobs of the loss analysis, in its order."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions of a session and a data folder."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -1,17 +1,18 @@
 from datetime import datetime
 
-from storeloss.__main__ import build_parser, main
+from storeloss.__main__ import main
+from storeloss.command_line import build_parser
 from storeloss.plans.catalog import all_jobs
 
 
 def test_help_lists_every_job():
-    text = build_parser().format_help()
+    text = build_parser("storeloss", all_jobs()).format_help()
     assert all(name in text for name in all_jobs())
 
 
 def test_a_jobs_settings_become_typed_options():
     options = "--start 2018-04-01 --times 2.5 --combine or".split()
-    parsed = build_parser().parse_args(["flag_stores", "tables", *options])
+    parsed = build_parser("storeloss", all_jobs()).parse_args(["flag_stores", "tables", *options])
     assert (parsed.start, parsed.times, parsed.amount, parsed.combine) == (
         datetime(2018, 4, 1),
         2.5,
@@ -21,6 +22,6 @@ def test_a_jobs_settings_become_typed_options():
 
 
 def test_the_result_is_written_where_asked(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr("storeloss.__main__.build_session", lambda _: spark)
+    monkeypatch.setattr("storeloss.command_line.build_session", lambda _: spark)
     main(["lag_by_store", awkward, "--periods", "1", "--result", f"{tmp_path}/lags"])
     assert spark.read.parquet(f"{tmp_path}/lags").columns[-1].endswith("_lag1_by_store")
