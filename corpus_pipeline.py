@@ -4,11 +4,13 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns they were given, whatever those are, and an empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.llm import jobs
-from storeloss.llm.frames import settle
+from storeloss.llm.frames import settled
 from storeloss.llm.jaccard_join import JaccardJoin
 from storeloss.llm.packing import pack_documents
 from storeloss.llm.quality import QualityClassifier
@@ -19,20 +21,27 @@ PASSAGE_BYTES = 280
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the folder's labelled documents rejects; blank texts go too."""
+    """Drop what a classifier of the folder's labelled documents rejects.
+
+    Each row is judged on its whole text alone, repeated or not. Null and blank texts go.
+    """
     labelled = jobs.read(spark, sf_dir, "documents"), jobs.training_labels(spark, sf_dir)
     model = QualityClassifier().fit(*labelled)
     return model.filter(docs, jobs.LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of each group of copies, near copies or repeated rows, the one with the least id."""
+    """Keep, of each group of copies, near copies or repeated rows, the one with the least id.
+
+    A null id comes after all others. Null and blank texts are near nothing, and stay.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every repeated passage of about fifty words or more but its first occurrence.
 
+    The first is the one with the least id, null last. Rows equal in id and text are cut alike.
     ``n_chars`` is counted anew, and a document whose text is then null or blank goes.
     """
     rest = SubstringDedup(PASSAGE_BYTES).deduplicate(docs).where(F.col("text").rlike(r"\S"))
@@ -42,13 +51,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that each source, null included, meets its target.
 
-    A repetition is a second row with the same ``doc_id``.
+    A repetition is a second row with the same ``doc_id``. Null and blank texts have no words.
     """
     return jobs.MIX.apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens of all rows into sequences of 2,048, and return the pieces with their ids."""
+    """Cut the tokens of all rows into sequences of 2,048, and return the pieces with their ids.
+
+    Every row is packed, even if its id is null or repeated. A null or empty text is its end token.
+    """
     pieces = pack_documents(docs, jobs.tokenizer_file(), end_id=jobs.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -63,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder."""
+    """Apply all stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, and read from there by the next stage.
+    The tables that a stage made on the way are removed as soon as it is done.
+    """
     docs = jobs.read(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+        docs = settled(partial(apply_stage, spark))(docs, sf_dir)
     return docs
