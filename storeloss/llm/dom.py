@@ -1,75 +1,68 @@
 """Reading a web page, however malformed, into a list of nodes in page order."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 
-def _names(names: str) -> frozenset[str]:
-    return frozenset(names.split())
+def names(listed: str) -> frozenset[str]:
+    """The names that a text lists between spaces."""
+    return frozenset(listed.split())
 
 
-HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-CONTAINERS = _names("body main article section div center td form")
-BLOCKS = HEADINGS | CONTAINERS | _names(
+HEADINGS = names("h1 h2 h3 h4 h5 h6")
+CONTAINERS = names("body main article section div center td form")
+BLOCKS = HEADINGS | CONTAINERS | names(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer"
     " header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead tr ul"
 )
-_FORMATTING = _names("b big code em font i mark s small span strong sub sup tt u")
-_VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_UNREAD = _names(
+FORMATTING = names("b big code em font i mark s small span strong sub sup tt u")
+_VOID = names("area base br col embed hr img input link meta param source track wbr")
+_UNREAD = names(
     "audio button canvas datalist iframe noscript object script select style svg template textarea"
     " title video"
 )
 
 # Which open elements a start tag closes, when it follows them without an end tag.
 _CLOSES = {
-    "li": _names("p li"),
-    **dict.fromkeys(("dt", "dd"), _names("p dt dd")),
-    **dict.fromkeys(("td", "th"), _names("p td th")),
-    "tr": _names("p td th tr"),
-    **dict.fromkeys(("tbody", "tfoot"), _names("p td th tr thead tbody caption")),
+    "li": names("p li"),
+    **dict.fromkeys(("dt", "dd"), names("p dt dd")),
+    **dict.fromkeys(("td", "th"), names("p td th")),
+    "tr": names("p td th tr"),
+    **dict.fromkeys(("tbody", "tfoot"), names("p td th tr thead tbody caption")),
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS | {"p"}),
     "br": frozenset(),
 }
 
-# Page furniture, as its markup declares it: by tag, by role, or by a word of its class or id.
-_FURNITURE_TAGS = _names("aside dialog footer header menu nav")
-_FURNITURE_ROLES = _names(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
-)
-_FURNITURE_WORDS = _names(
-    "ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment"
-    " commentlist comments consent cookie cookies copyright discussion disqus foot footer gdpr"
-    " login masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
-    " promo recommended related replies reply respond share sharing side sidebar signup social"
-    " sponsor sponsored subscribe toolbar topbar widget"
-)
-# Classes such as "has-sidebar" or "tag-cookies" say what an element has, not what it is.
-_DESCRIBING = re.compile(r"(?:^|\s)(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
-_CLASS_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element, or with an empty ``tag`` a run of ``text`` on the page's ``line``-th line.
+    """An element or, with an empty ``tag``, a run of ``text``.
 
-    A node's subtree is the nodes from ``index`` up to ``end``. ``furniture`` is set where the tag
-    or role declares it, and ``suspect`` where only a name suggests it.
+    A node's subtree is the nodes from ``index`` up to ``end``. It holds ``chars`` characters, on
+    the page's lines from ``line`` to ``last_line``. ``children`` lists only those with characters.
     """
 
     tag: str
     index: int
     parent: "Node | None"
-    end: int = 0
-    classes: str = ""
+    attributes: dict[str, str] = field(default_factory=dict)
+    children: list["Node"] = field(default_factory=list)
     text: str = ""
+    end: int = 0
+    chars: int = 0
     line: int = 0
+    last_line: int = 0
     in_link: bool = False
+    in_article: bool = False
     in_content: bool = False
     furniture: bool = False
-    suspect: bool = False
+
+    @property
+    def classes(self) -> str:
+        return self.attributes.get("class", "")
 
 
 def parse_page(html: str) -> list[Node]:
@@ -79,16 +72,20 @@ def parse_page(html: str) -> list[Node]:
     builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}").replace("<![", "<! ["))
     builder.close()
     for node in reversed(builder.nodes):
-        node.end = max(node.end, node.index + 1)
-        if node.parent:
-            node.parent.end = max(node.parent.end, node.end)
+        node.children.reverse()
+        if parent := node.parent:
+            parent.end = max(parent.end, node.end)
+        if parent and node.chars:
+            parent.children.append(node)
+            parent.chars += node.chars
+            parent.line, parent.last_line = node.line, max(parent.last_line, node.last_line)
     return builder.nodes
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.nodes = [Node("body", 0, None)]
+        self.nodes = [Node("body", 0, None, end=1)]
         # The open elements: tag, node (None if invisible), and the depth of the nearest block.
         self.stack = [("body", self.nodes[0], 0)]
         self.depths: dict[str, list[int]] = {}
@@ -114,13 +111,14 @@ class _TreeBuilder(HTMLParser):
         depths = self.depths.get(tag)
         if not depths:
             self.lines += tag in ("p", "br")
-        elif tag not in _FORMATTING or depths[-1] > self.stack[-1][2]:
+        elif tag not in FORMATTING or depths[-1] > self.stack[-1][2]:
             self._close_from(depths[-1])
 
     def handle_data(self, data):
         if parent := self.stack[-1][1]:
             node = self._append("", parent)
-            node.text, node.line = data, self.lines
+            node.text, node.chars = data, len(data.strip())
+            node.line = node.last_line = self.lines
 
     def _close_from(self, depth: int) -> None:
         while len(self.stack) > depth:
@@ -129,7 +127,7 @@ class _TreeBuilder(HTMLParser):
             self.lines += tag in BLOCKS and node is not None
 
     def _append(self, tag: str, parent: Node) -> Node:
-        node = Node(tag, len(self.nodes), parent)
+        node = Node(tag, len(self.nodes), parent, end=len(self.nodes) + 1)
         node.in_link, node.in_content = parent.in_link, parent.in_content
         self.nodes.append(node)
         return node
@@ -138,21 +136,11 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1][1]
         if parent is None or tag in _UNREAD or (attrs and _is_hidden(attrs)):
             return None
-        node, role = self._append(tag, parent), attrs.get("role")
-        node.classes = attrs.get("class", "")
+        node = self._append(tag, parent)
+        node.attributes = attrs
         node.in_link |= tag == "a" and "href" in attrs
-        node.in_content |= tag in ("article", "main") or role == "main"
-        # Inside an article, a header holds the headline and not the site's masthead.
-        declared = tag in _FURNITURE_TAGS and not (tag == "header" and node.in_content)
-        node.furniture = declared or role in _FURNITURE_ROLES
-        # An article inside another is, by the standard, a comment on it or the like.
-        node.suspect = tag == "form" or (tag == "article" and bool(self.depths.get(tag)))
-        if attrs and tag not in _FORMATTING and tag not in HEADINGS:
-            names = _DESCRIBING.sub("", f"{node.classes} {attrs.get('id', '')}")
-            words = {word.lower() for word in _CLASS_WORD.findall(names)}
-            node.suspect |= bool(words & _FURNITURE_WORDS) or (
-                "header" in words and not node.in_content
-            )
+        node.in_article = parent.in_article or tag == "article"
+        node.in_content |= tag in ("article", "main") or attrs.get("role") == "main"
         return node
 
 

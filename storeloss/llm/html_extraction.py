@@ -6,7 +6,6 @@ there to the body is the threshold, which further parts of the article must reac
 lists of links inside it are dropped.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import groupby
 from math import e, log
@@ -17,7 +16,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from storeloss.llm import frames
-from storeloss.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Node, parse_page
+from storeloss.llm.dom import BLOCKS, CONTAINERS, Node, parse_page
+from storeloss.llm.furniture import LABEL_CHARS, mark_furniture
 from storeloss.session import ship_package
 
 # Density sums count this many times inside an element that the page declares as its content, and
@@ -26,14 +26,7 @@ _CONTENT_FACTOR = 4.0
 # Paragraphs elsewhere continue the article if their density sum is this share of the greatest.
 _CONTINUATION_SHARE = 0.25
 _LINK_LIST_SHARE = 0.6
-# Shorter lines are labels, such as a name or a date.
-_LABEL_CHARS = 40
-
-_FURNITURE_HEADING = re.compile(
-    r"\W*\d*\s*((readers?'? |user )?comments?|replies|responses|leave a (reply|comment)"
-    r"|related (articles|posts|stories)|advertisement|sponsored)[\W\d]*",
-    re.IGNORECASE,
-)
+_LINKS_IN_A_BAR = 3
 
 
 def main_text(html_column: str = "html") -> Column:
@@ -41,7 +34,7 @@ def main_text(html_column: str = "html") -> Column:
 
     Each block is one line, with its white space reduced to single spaces. A page that is null,
     empty or all furniture gives an empty text. Pages are read whole, at any length or depth of
-    nesting, and each on its own.
+    nesting, and each on its own. Of parts with equal density sums, the first is the article.
     """
     ship_package(SparkSession.active())
 
@@ -54,7 +47,9 @@ def main_text(html_column: str = "html") -> Column:
 
 def page_text(html: str) -> str:
     """:func:`main_text` of one page."""
-    blocks = groupby(_Densities(parse_page(html)).content(), attrgetter("line"))
+    nodes = parse_page(html)
+    mark_furniture(nodes)
+    blocks = groupby(_Densities(nodes).content(), attrgetter("line"))
     lines = (" ".join("".join(node.text for node in block).split()) for _, block in blocks)
     return "\n".join(filter(None, lines))
 
@@ -73,32 +68,29 @@ def composite_density(
 
 
 class _Densities:
-    """The counts, density and density sum of each node of one page, listed by its index."""
+    """The link counts, density and density sum of each node of one page, listed by its index."""
 
     def __init__(self, nodes: list[Node]):
         self.nodes = nodes
-        self.chars = [len(node.text.strip()) for node in nodes]
-        self._mark_furniture()
         self.link_chars = [0] * len(nodes)
         self.links = [int(node.tag == "a") for node in nodes]
         # Tags that only format a run of text do not break it up, and are not counted.
-        self.tags = [int(node.tag == "a" or node.tag in BLOCKS) for node in nodes]
+        tags = [int(node.tag == "a" or node.tag in BLOCKS) for node in nodes]
         for node in nodes[:0:-1]:
             at, up = node.index, node.parent.index
             if node.in_link or node.furniture:
-                self.link_chars[at] = self.chars[at]
+                self.link_chars[at] = node.chars
             self.link_chars[up] += self.link_chars[at]
             self.links[up] += self.links[at]
-            self.tags[up] += self.tags[at]
+            tags[up] += tags[at]
 
-        share = self.link_chars[0] / max(self.chars[0], 1)
-        counts = zip(self.chars, self.tags, self.link_chars, self.links)
+        share = self.link_chars[0] / max(nodes[0].chars, 1)
+        counts = zip(map(attrgetter("chars"), nodes), tags, self.link_chars, self.links)
         self.density = [composite_density(*own, share) for own in counts]
-        self.sums, self.paragraphs = [0.0] * len(nodes), [0] * len(nodes)
+        self.sums = [0.0] * len(nodes)
         for node in nodes[1:]:
             factor = _CONTENT_FACTOR if node.parent.in_content else 1
             self.sums[node.parent.index] += factor * self.density[node.index]
-            self.paragraphs[node.parent.index] += node.tag == "p"
         for container in set(self._lead_containers()):
             self.sums[container.index] *= _CONTENT_FACTOR
 
@@ -112,7 +104,7 @@ class _Densities:
         # The greatest sum may be one long paragraph's, or one section's: take what it is part of.
         wholes = [node for node in path if node.tag == "article"]
         heart = (wholes or [node for node in path if node.tag in CONTAINERS])[0]
-        on_path = set(path)
+        on_path, parts = set(path), {heart, *self._under_the_same_headline(heart, threshold)}
 
         at = chosen_until = 0
         while at < len(self.nodes):
@@ -122,61 +114,58 @@ class _Densities:
                 at = node.end
                 continue
             if at >= chosen_until and node.tag:
-                beside = node not in on_path and self._continues(node, heart, peak, dense)
-                if node is heart or beside:
+                further = dense and node not in on_path and self._continues(node, heart, peak)
+                if node in parts or further:
                     chosen_until = node.end
             elif at < chosen_until and node.text:
                 yield node
             at += 1
 
-    def _mark_furniture(self) -> None:
-        """Sum up the characters, and decide what is furniture, whose text counts as links."""
-        page, holds_headline = sum(self.chars), set()
-        for node in self.nodes[:0:-1]:
-            chars, parent = self.chars[node.index], node.parent
-            self.chars[parent.index] += chars
-            if node.tag in ("h1", "main") or node in holds_headline:
-                holds_headline.update((node, parent))
-            if parent.tag in HEADINGS - {"h1"} and chars < _LABEL_CHARS:
-                opens = parent.index - parent.parent.index <= 2
-                parent.parent.suspect |= opens and bool(_FURNITURE_HEADING.match(node.text.strip()))
-            # Whatever its name, an element around the headline and most of the text is the page.
-            around_page = node in holds_headline and chars > 0.5 * page
-            around_page |= node.tag in ("form", "article") and chars > max(0.9 * page, 500)
-            node.furniture |= node.suspect and not around_page
-        for node in self.nodes[1:]:
-            node.furniture |= node.parent.furniture
-
     def _lead_containers(self) -> Iterator[Node]:
-        """The container of the first paragraph after each headline."""
+        """The container that the first paragraph after each headline shares with other lines."""
         after = len(self.nodes)
         for node in self.nodes:
             if self.density[node.index] == 0:
                 continue
             if node.tag == "h1":
                 after = node.end
-            elif node.index >= after and (node.tag == "p" or len(node.text) > _LABEL_CHARS):
+            elif node.index >= after and (node.tag == "p" or len(node.text) > LABEL_CHARS):
                 after = len(self.nodes)
-                while node.tag not in CONTAINERS:
+                while node.parent and (node.tag not in CONTAINERS or node.line == node.last_line):
                     node = node.parent
                 yield node
 
+    def _under_the_same_headline(self, heart: Node, threshold: float) -> Iterator[Node]:
+        """A headline beside the heart and, if their parent opens with it, the parts below it."""
+        if heart.tag in ("body", "article", "main"):
+            return
+        siblings = [node for node in heart.parent.children if not node.furniture]
+        before = (node for node in siblings[: siblings.index(heart)] if not self.links[node.index])
+        headlines = [node for node in before if "h1" in (n.tag for n in (node, *node.children))]
+        yield from headlines[-1:]
+        if headlines == siblings[:1] and heart.parent.tag != "body":
+            for node in siblings:
+                plain = not self.links[node.index] or self.density[node.index] >= threshold
+                if node.tag not in CONTAINERS or (plain and _named_alike(node, heart)):
+                    yield node
+
     def _is_link_list(self, node: Node) -> bool:
-        at = node.index
-        mostly_links = self.link_chars[at] > _LINK_LIST_SHARE * self.chars[at]
-        return node.tag in ("div", "section", "ul", "ol") and self.links[at] > 0 and mostly_links
+        links, share = self.links[node.index], self.link_chars[node.index] / max(node.chars, 1)
+        if node.tag in ("div", "section", "ul", "ol"):
+            return links > 0 and (share > _LINK_LIST_SHARE or node.parent.tag == "body")
+        return node.tag in ("p", "td") and links >= _LINKS_IN_A_BAR and share > _LINK_LIST_SHARE
 
-    def _continues(self, node: Node, heart: Node, peak: Node, dense: bool) -> bool:
-        """Whether an element outside the heart is another part of the same article."""
+    def _continues(self, node: Node, heart: Node, peak: Node) -> bool:
+        """Whether a dense element outside the heart is another part of the same article."""
         if heart.tag in ("article", "main") or node.in_content != heart.in_content:
             return False
-        beside = node.parent is heart.parent
-        if beside and node.tag == "h1" and node.index < heart.index:
-            return self.density[node.index] > 0
-        named_alike = (node.tag, node.classes) == (heart.tag, heart.classes)
         weighty = self.sums[node.index] >= _CONTINUATION_SHARE * self.sums[peak.index]
-        return dense and (
-            (named_alike and (bool(node.classes) or node.tag == "section"))
-            or (weighty and self.paragraphs[node.index] > 1)
-            or (beside and node.tag == "p" and node.parent.tag != "body")
+        return (
+            (_named_alike(node, heart) and (bool(node.classes) or node.tag == "section"))
+            or (weighty and sum(child.tag == "p" for child in node.children) > 1)
+            or (node.parent is heart.parent and node.tag == "p" and node.parent.tag != "body")
         )
+
+
+def _named_alike(node: Node, other: Node) -> bool:
+    return (node.tag, node.classes) == (other.tag, other.classes)

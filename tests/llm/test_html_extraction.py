@@ -15,6 +15,7 @@ from tests.llm.corpus import by_id, prose, table, with_clashing_columns
 A, B, C, D = (prose(60, seed) for seed in range(4))
 NOISE = prose(14, 9)
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a></li>" for n in range(8)) + "</ul>"
+BAR = " | ".join(f"<a href='/{n}'>Section {n}</a>" for n in range(4))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p>"
 TOLD = ["Title", A, "Short.", B]
 REMARK = f"<div><div><a href='/u'>Someone</a></div><div>Monday</div><p>{prose(40, 8)}</p></div>"
@@ -47,6 +48,30 @@ PAGES = {
         "<section><h2>End</h2><ul><li>one<li>two</ul></section><footer>Tags</footer></article>",
         ["Title", A, B, "End", "one", "two"],
     ),
+    "wrapped paragraphs": (
+        f"{LINKS}<div><h1>Title</h1>{''.join(f'<div><p>{line}</div>' for line in TOLD[1:])}</div>",
+        TOLD,
+    ),
+    "short last section": (
+        f"{LINKS}<main><h1>Title</h1><div><p>{A}<p>{B}</div><div><h2>End</h2><p>Short.</div>",
+        ["Title", A, B, "End", "Short."],
+    ),
+    "boxed headline": (
+        f"<div><div class='post-header'><h1>Title</h1></div><div><p>{A}<p>Short.<p>{B}</div></div>",
+        TOLD,
+    ),
+    "site name as h1": (
+        f"<div><h1>Site</h1>{LINKS}</div><div>{STORY.replace('h1', 'h2')}</div>",
+        TOLD,
+    ),
+    "no container": (f"<p>{BAR}</p>{STORY}<div>{NOISE} {BAR}</div>", TOLD),
+    "unnamed comments inside": (f"<article>{STORY}<section>{REMARK * 2}</section></article>", TOLD),
+    "comments after a heading": (f"<div>{STORY}<h2>Comments (2)</h2><p>{C}<p>{D}</div>", TOLD),
+    "commentary": (
+        f"<div>{STORY}<div><h2>Commentary</h2><p>{C}</div></div>",
+        [*TOLD, "Commentary", C],
+    ),
+    "labelled advert": (f"<div>{STORY}<div><small>Sponsored</small><p>{NOISE}</div></div>", TOLD),
     "unclosed": (f"<div><p><b>{A} {B}<br><p>Short.</p><p><i>{C}</div>", [f"{A} {B}", "Short.", C]),
     "inline": (
         "<p> a&amp;b&nbsp;&#233;\n un<b>believ</b>able <a href='/x'>link</a>. </p>",
