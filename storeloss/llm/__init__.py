@@ -1,6 +1,10 @@
 """Preparing text corpora for language-model training.
 
 Each operator is a function from DataFrames to a DataFrame, and ``jobs`` applies them to stored
-tables. Operators read only the columns they are told to, so other columns may have any name. Ids
-are integers. Nothing else in the library depends on this package.
+tables. Nothing else in the library depends on this package. These rules hold for all operators:
+
+- They read only the columns they are told to, so other columns may have any name.
+- Texts are read whole, however long. Ids are integers, and ties go to the smaller id.
+- An empty table gives an empty result with the usual columns.
+- What is read twice is first written to the shared folder, so a lost executor loses no result.
 """

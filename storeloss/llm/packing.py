@@ -37,7 +37,8 @@ def pack_documents(
     integers. Every sequence but the last is full. Documents follow the order of the partitions.
 
     Each row is a document, whether or not its id is null or repeated, and ends with ``end_id``. A
-    null or empty text is that one token, and a long one runs over as many sequences as it needs.
+    null or empty text is that one token, and a long one runs over as many sequences as it needs. An
+    empty table gives no sequence, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("The window must hold at least one token.")

@@ -41,11 +41,14 @@ class QualityModel:
     passage_words: int
 
     def score(self, text_column: str = "text") -> Column:
-        """The chance that a text, read whole, is of good quality; 0 if it is null or blank."""
+        """The chance that a text is of good quality; 0 if it is null or blank.
+
+        Every passage counts, however long the text is. Equal texts get equal scores.
+        """
         return scoring_column(self.score_texts, text_column)
 
     def filter(self, docs: DataFrame, least: float, text_column: str = "text") -> DataFrame:
-        """The rows of ``docs`` that score ``least`` or more, each judged on its own."""
+        """The rows of ``docs``, with all their columns, that each score ``least`` or more."""
         scored = docs.select(frames.whole_row(), self.score(text_column).alias("score"))
         return scored.where(F.col("score") >= least).select("row.*")
 

@@ -54,7 +54,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text_column: str = "text") -> Column:
-        """The chance that a text, read whole, is toxic; the least there is if null or blank."""
+        """The chance that a text is toxic. A null or blank one gets the least possible score.
+
+        Every word counts, however long the text is. Equal texts get equal scores.
+        """
         return scoring_column(self.score_texts, text_column)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:

@@ -65,6 +65,26 @@ def test_run_fills_all_sequences_but_the_last(spark, supplied):
     assert sorted(filled)[:-1] == [(number, 2048) for number in range(len(filled) - 1)]
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("quality_classifier", [3, 3, 4, None]),
+        ("ngram_jaccard_join", [1, 2, 3, 4]),
+        ("suffix_array_dedup", [3, 3, 4]),
+        ("source_mixing", [3, 3, 3, 3, 4, None, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_its_own_input(spark, supplied, planted, name, expected):
+    text, long_text = planted[9000], "\n".join([planted[9003]] * 100)
+    rows = [(1, None, None, "blank", None), (2, "", "en", "blank", 0), (4, long_text, "en", "a", 1)]
+    rows += [(doc_id, text, None, None, None) for doc_id in (3, 3, None)]
+    docs = with_clashing_columns(table(spark, rows, DOCS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, supplied)
+    once_per_row = result.where("start = 0") if name == "packing" else result
+    assert Counter(row.doc_id for row in once_per_row.collect()) == Counter(expected)
+
+
 def test_empty_table_stays_empty(spark, supplied):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, [], DOCS), supplied).count() == 0
