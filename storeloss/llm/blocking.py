@@ -23,6 +23,14 @@ _NO_COMPONENT = -1
 _FEW_PIECES = 8
 
 
+def shared_bands(variants: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``band`` that others have too, and as ``other`` the band's least."""
+    entries = variants.select("node", F.explode("bands").alias("band"))
+    buckets = entries.groupBy("band").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    buckets = settle(buckets.where("size > 1").drop("size"))
+    return settle(attach(entries, buckets, ["band"], "node", "inner"))
+
+
 @dataclass(frozen=True)
 class Blocking:
     """The ``shared`` bands of the nodes, and their ``homes``: neighbourhood, weight and component.
@@ -35,14 +43,10 @@ class Blocking:
     block_weight: int
 
     @classmethod
-    def of(cls, variants: DataFrame, block_weight: int) -> Self:
-        """For a settled table of ``node``, ``size`` and ``bands``. Only ids are shuffled."""
-        entries = variants.select("node", F.explode("bands").alias("band"))
-        buckets = entries.groupBy("band").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-        buckets = settle(buckets.where("n > 1").drop("n"))
-        shared = settle(attach(entries, buckets, ["band"], "node", "inner"))
+    def of(cls, sizes: DataFrame, shared: DataFrame, block_weight: int) -> Self:
+        """For each ``node``'s ``size``, and a settled table like that of :func:`shared_bands`."""
         homes = (
-            variants.join(shared, "node", "left_semi")
+            sizes.join(shared, "node", "left_semi")
             .join(neighbourhoods(shared.where("other < node")), "node", "left")
             .select(
                 "node",

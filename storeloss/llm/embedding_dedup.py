@@ -1,13 +1,15 @@
-"""Near-duplicate vectors by p-stable hashing (Datar et al. 2004) and exact cosine checks.
+"""Near-duplicate vectors by Euclidean p-stable hashing and exact cosine checks.
 
-On the unit sphere, cosine ``c`` is Euclidean distance ``sqrt(2 - 2c)``. A table buckets vectors by
-several Gaussian projections, each shifted at random and cut into slots of one width. The members of
-a bucket are compared by a matrix product, and a pair counts in the first table where it meets.
+On the unit sphere, cosine ``c`` is Euclidean distance ``sqrt(2 - 2c)``, so near vectors share a
+bucket in at least one of several hash tables. A large collection needs hundreds of tables, which is
+too many to shuffle whole vectors for. A vector therefore enters its buckets as an id and a 32-byte
+sketch, by which its unrelated bucket mates are ruled out. Only the remaining candidates are dealt
+into blocks with their vectors, and each pair of them is checked in exactly one tile.
 """
 
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, reduce
-from math import ceil, erf, exp, log, pi, sqrt
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,33 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeloss.defaults import SEED
-from storeloss.llm import arrays, frames, linking
+from storeloss.llm import frames, linking
+from storeloss.llm.blocking import Blocking
 from storeloss.llm.frames import Batches, settle
+from storeloss.llm.projections import HashTables, SignSketch
 from storeloss.operators.batches import to_matrix, to_vectors
 from storeloss.operators.joins import attach
 from storeloss.session import estimated_bytes
 
-# Slots this many times as wide as the distance sought need about the fewest tables.
-_RELATIVE_WIDTH = 4.0
+# The share of the allowed misses that is left to the sketches.
+_MISSED_BY_SKETCH = 0.1
+_HASHED_AT_ONCE = 512
 
-# Every table shuffles all vectors, so a job takes only as many tables as fit in this, or else two.
+# A job shuffles the entries of as many tables as fit in this, or in twice the vectors' own size.
 _BYTES_PER_JOB = 1 << 30
-
-
-@dataclass(frozen=True)
-class HashTables:
-    """``count`` tables, each keyed by ``projections`` slot numbers."""
-
-    count: int
-    projections: int
-    width: float
-    seed: int
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table."""
-        directions, shifts = _projections(self, units.shape[1])
-        slots = np.floor(_on_grid(units) @ directions / self.width + shifts).astype(np.int64)
-        return arrays.hash_tuples(slots.reshape(len(units), self.count, -1), seed=units.shape[1])
+_ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -51,12 +41,12 @@ class EmbeddingDedup:
 
     A pair right at the threshold is found with probability ``recall`` or more at every table size,
     a closer one more surely, and no pair below it is ever linked. Keys grow with the table so that
-    a vector meets about ``bucket_rows`` unrelated ones per bucket. A bucket of more than
-    ``block_rows`` is compared in several tiles, which has no effect on the result.
+    a vector meets about ``bucket_rows`` unrelated ones per bucket. A task compares two blocks of
+    about ``block_rows`` at a time; larger groups are cut into several, and lose no pair by that.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths. Repeated rows are copies of one another. A null id sorts
-    after all others.
+    after all others. An empty table gives no rows.
     """
 
     threshold: float = 0.9
@@ -67,16 +57,20 @@ class EmbeddingDedup:
     id_column: str = "vec_id"
     vector_column: str = "embedding"
 
-    def tables(self, vectors: int) -> HashTables:
-        """The tables for so many distinct vectors."""
+    def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("The threshold and the recall must lie between 0 and 1.")
-        distance = sqrt(2 - 2 * self.threshold)
-        width = _RELATIVE_WIDTH * distance
-        near, orthogonal = _same_slot(width / distance), _same_slot(width / sqrt(2))
-        projections = max(4, ceil(log(self.bucket_rows / max(vectors, 1), orthogonal)))
-        count = ceil(log(1 - self.recall, 1 - near**projections))
-        return HashTables(count, projections, width, self.seed)
+
+    def tables(self, vectors: int) -> HashTables:
+        """The tables for so many distinct vectors."""
+        missed = (1 - self.recall) * (1 - _MISSED_BY_SKETCH)
+        strangers = self.bucket_rows / max(vectors, 1)
+        return HashTables.reaching(self.threshold, missed, strangers, self.seed)
+
+    def sketch(self) -> SignSketch:
+        """The sketch that stands for a vector in its buckets."""
+        missed = (1 - self.recall) * _MISSED_BY_SKETCH
+        return SignSketch.reaching(self.threshold, missed, self.seed + 1)
 
     def link(self, vectors: DataFrame) -> DataFrame:
         """Per row: the id, ``n_links``, ``component_id`` and ``kept``.
@@ -98,15 +92,11 @@ def _classes(vectors: DataFrame, dedup: EmbeddingDedup) -> DataFrame:
         vector.alias("vector"),
     )
     variants = settle(linking.distinct_variants(members, "vector"))
-    tables = dedup.tables(variants.count())
-    hashed = settle(_hashed(variants.select("node", "copies", "vector"), tables))
-    at_once = max(2, _BYTES_PER_JOB // max(estimated_bytes(hashed), 1))
-    findings = [
-        settle(_verified(_tiles(hashed, first, at_once, dedup.block_rows), tables, dedup.threshold))
-        for first in range(0, tables.count, at_once)
-    ]
-    members = settle(members.drop("vector"))
-    return linking.link_classes(members, variants, reduce(DataFrame.union, findings))
+    sizes = variants.select("node", F.lit(1).alias("size"))
+    meetings = Blocking.of(sizes, _candidates(variants, dedup), dedup.block_rows).all_meetings()
+    tiles = linking.into_tiles(variants.select("node", "copies", "vector").join(meetings, "node"))
+    findings = settle(_verified(tiles, dedup.threshold))
+    return linking.link_classes(settle(members.drop("vector")), variants, findings)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -114,76 +104,94 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _hashed(variants: DataFrame, tables: HashTables) -> DataFrame:
+@frames.settled
+def _candidates(variants: DataFrame, dedup: EmbeddingDedup) -> DataFrame:
+    """Bucket mates that near sketches connect, as a ``band`` named after the least of them."""
+    count, sketch = variants.count(), dedup.sketch()
+    tables = dedup.tables(count)
+    hashed = settle(_hashed(variants.select("node", "vector"), tables, sketch))
+    allowed = max(_BYTES_PER_JOB, 2 * estimated_bytes(variants))
+    at_once = max(1, allowed // (_ENTRY_BYTES * max(count, 1)))
+    screened = (
+        settle(_screened(_bucket_tiles(hashed, first, at_once, dedup.block_rows), sketch))
+        for first in range(0, tables.count, at_once)
+    )
+    return reduce(DataFrame.union, screened).distinct().withColumn("band", F.col("other"))
+
+
+def _hashed(variants: DataFrame, tables: HashTables, sketch: SignSketch) -> DataFrame:
     def project(batches: Batches) -> Batches:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["vector"])
-            for length in lengths.unique():
-                alike = batch.filter(pc.equal(lengths, length))
-                buckets = tables.buckets(_units(alike["vector"]))
-                yield alike.append_column("buckets", to_vectors(buckets))
+        for rows in _of_one_length(batches):
+            units = _units(rows["vector"])
+            sketches, buckets = to_vectors(sketch.of(units)), to_vectors(tables.buckets(units))
+            yield pa.record_batch({"node": rows["node"], "sketch": sketches, "buckets": buckets})
 
-    return frames.map_batches(variants, project, f"{variants.schema.toDDL()}, buckets array<long>")
+    schema = "node long, sketch array<long>, buckets array<long>"
+    return frames.map_batches(variants, project, schema)
 
 
-def _tiles(hashed: DataFrame, first: int, count: int, block_rows: int) -> DataFrame:
+def _bucket_tiles(hashed: DataFrame, first: int, count: int, block_rows: int) -> DataFrame:
     """The tiles of all buckets in ``count`` tables from the ``first`` on."""
-    chosen = F.posexplode(F.slice("buckets", first + 1, count)).alias("table", "bucket")
-    entries = hashed.select("node", "copies", "vector", chosen)
+    chosen = F.explode(F.slice("buckets", first + 1, count)).alias("bucket")
+    entries = hashed.select("node", "sketch", chosen)
     crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
     placed = attach(entries, settle(crowded.where("blocks > 1")), ["bucket"], "node").withColumns(
-        {
-            "table": F.col("table") + first,
-            "block": F.pmod(F.xxhash64("node"), blocks),
-            "partners": F.sequence(F.lit(0), blocks - 1),
-        }
+        {"block": F.pmod(F.xxhash64("node"), blocks), "partners": F.sequence(F.lit(0), blocks - 1)}
     )
     return linking.into_tiles(placed.drop("blocks"))
 
 
-def _verified(tiles: DataFrame, tables: HashTables, threshold: float) -> DataFrame:
-    keys = ["table", "bucket", "low", "high"]
+def _screened(tiles: DataFrame, sketch: SignSketch) -> DataFrame:
+    keys = ["bucket", "low", "high"]
+
+    def near(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sketches = to_matrix(tile["sketch"])
+        return sketch.near(sketches[left], sketches[right])
+
+    def screen(batches: Batches) -> Batches:
+        return (linking.spanning_edges(*found) for found in _pairs(batches, keys, near))
+
+    return frames.map_batches(frames.clustered(tiles, keys), screen, "node long, other long")
+
+
+def _verified(tiles: DataFrame, threshold: float) -> DataFrame:
+    keys = ["low", "high"]
+
+    def similar(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        units = _units(tile["vector"])
+        return units[left] @ units[right].T >= threshold
 
     def verify(batches: Batches) -> Batches:
-        for (table, _, low, high), tile in frames.groups(batches, keys):
-            if len(tile) == 1:
-                continue
-            left, right = linking.tile_sides(tile, low, high)
-            units = _units(tile["vector"])
-            similar = units[left] @ units[right].T >= threshold
-            if low == high:
-                similar = np.triu(similar, 1)
-            if similar.any():
-                for earlier in tables.buckets(units).T[:table]:
-                    similar &= earlier[left, None] != earlier[right]
-                    if not similar.any():
-                        break
-                else:
-                    first, second = np.nonzero(similar)
-                    yield linking.tile_findings(tile, left[first], right[second])
+        return (linking.tile_findings(*found) for found in _pairs(batches, keys, similar))
 
     return frames.map_batches(frames.clustered(tiles, keys), verify, linking.FINDINGS)
 
 
+def _pairs(
+    batches: Batches, keys: Sequence[str], compare: Callable[..., np.ndarray]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each tile in which ``compare`` marks any pair, with the two rows of every such pair."""
+    for (*_, low, high), tile in frames.groups(batches, keys):
+        if len(tile) > 1:
+            left, right = linking.tile_sides(tile, low, high)
+            first, second = np.divmod(np.flatnonzero(compare(tile, left, right)), len(right))
+            once = (first < second) | (low != high)
+            if once.any():
+                yield tile, left[first[once]], right[second[once]]
+
+
+def _of_one_length(batches: Batches) -> Batches:
+    """The rows in small batches, in each of which all vectors are equally long."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"])
+        for length in lengths.unique():
+            rows = batch.filter(pc.equal(lengths, length))
+            yield from pa.table(rows).to_batches(_HASHED_AT_ONCE)
+
+
 def _units(vectors: pa.Array) -> np.ndarray:
     matrix = to_matrix(vectors).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _same_slot(ratio: float) -> float:
-    """The chance that two points share a slot that is ``ratio`` times their distance wide."""
-    return erf(ratio / sqrt(2)) - sqrt(2 / pi) / ratio * (1 - exp(-(ratio**2) / 2))
-
-
-@lru_cache(maxsize=8)
-def _projections(tables: HashTables, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    random, count = np.random.default_rng(tables.seed), tables.count * tables.projections
-    return _on_grid(random.standard_normal((dimensions, count))), random.random(count)
-
-
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    """Rounded so that sums of products are exact, and every machine finds the same slots."""
-    return np.rint(values * 2**20) / 2**20

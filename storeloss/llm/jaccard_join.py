@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from storeloss.defaults import SEED
 from storeloss.llm import arrays, frames, linking
-from storeloss.llm.blocking import Blocking
+from storeloss.llm.blocking import Blocking, shared_bands
 from storeloss.llm.frames import Batches, settle
 from storeloss.operators.batches import to_matrix, to_vectors
 
@@ -95,7 +95,7 @@ def _classes(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame
         with_text = texts.join(candidates, "key").dropDuplicates(["key"]).drop("key")
         return settle(_verified(linking.into_tiles(with_text), join))
 
-    blocking, findings = Blocking.of(variants, join.block_ngrams), []
+    blocking, findings = Blocking.of(variants, shared_bands(variants), join.block_ngrams), []
     if not count_links and blocking.is_crowded():
         findings.append(compared(blocking.spanning_meetings()))
         blocking = blocking.knowing(findings[0].select("node", "other"))

@@ -15,7 +15,7 @@ from storeloss.llm.components import connected_components
 from storeloss.llm.frames import id_of, settle
 from storeloss.operators.joins import attach
 
-FINDINGS = "node long, links long, other long"
+FINDINGS = "node long, other long, links long"
 
 
 def distinct_variants(members: DataFrame, *carried: str) -> DataFrame:
@@ -48,15 +48,23 @@ def tile_sides(tile: pa.RecordBatch, low: int, high: int) -> tuple[np.ndarray, n
     return np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
 
-def tile_findings(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Sum up the links between rows ``left[i]`` and ``right[i]`` of a tile, each given once."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile))
-    roots = _local_roots(len(tile), left, right)
+def spanning_edges(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """For links between rows ``left[i]`` and ``right[i]``: each ``node`` and its least ``other``.
+
+    That is the least node to which the tile's links lead. Rows without a link are left out.
+    """
+    nodes, roots = tile["node"].to_numpy(), _local_roots(len(tile), left, right)
     least = nodes.copy()
     np.minimum.at(least, roots, nodes)
-    found = {"node": nodes, "links": links.astype(np.int64), "other": least[roots]}
-    return pa.record_batch({name: column[links > 0] for name, column in found.items()})
+    linked = np.bincount(roots)[roots] > 1
+    return pa.record_batch({"node": nodes[linked], "other": least[roots[linked]]})
+
+
+def tile_findings(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The :func:`spanning_edges` of links that are each given once, with each node's ``links``."""
+    copies = tile["copies"].to_numpy()
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)]).astype(np.int64)
+    return spanning_edges(tile, left, right).append_column("links", pa.array(links[links > 0]))
 
 
 def link_classes(members: DataFrame, variants: DataFrame, findings: DataFrame) -> DataFrame:

@@ -37,10 +37,20 @@ def test_recall_at_the_threshold_holds_at_every_table_size(size):
     assert strangers.mean() <= max(400 / size, 1e-5)
 
 
+def test_sketches_keep_pairs_at_the_threshold_and_rule_out_distant_ones():
+    random, sketch = np.random.default_rng(0), EmbeddingDedup().sketch()
+    units = unit(random.standard_normal((2000, 64)))
+    near, distant = (
+        sketch.near(sketch.of(units), sketch.of(turned(units, cosine, random))).diagonal()
+        for cosine in (0.9, 0.5)
+    )
+    assert near.mean() >= 0.999 and distant.mean() <= 0.005
+
+
 def test_planted_pairs_and_a_crowded_bucket_link_as_by_brute_force(
     spark, without_broadcasts, monkeypatch
 ):
-    monkeypatch.setattr(embedding_dedup, "_BYTES_PER_JOB", 1 << 20)
+    monkeypatch.setattr(embedding_dedup, "_BYTES_PER_JOB", 1 << 19)
     random = np.random.default_rng(1)
     units = unit(random.standard_normal((100, 32)))
     crowd = turned(np.tile(units[0], (150, 1)), 0.96, random)
