@@ -89,14 +89,19 @@ class SubstringDedup:
         text = F.coalesce(F.col("row")[self.text_column].cast("binary"), F.lit(b"")).alias("text")
         shared = _shared_stretches(rows.select(*_DOCUMENT, text), self.min_bytes)
         # The one shuffle of all texts. Those that share nothing are set aside and move no further.
-        marked = rows.join(shared, _DOCUMENT, "left").withColumn("shares", F.isnotnull("stretches"))
+        marked = _annotated(rows, shared).withColumn("shares", F.isnotnull("stretches"))
         marked = settle(marked, partition_by="shares").withColumn("text", text)
         sharing = marked.where("shares")
-        cut = sharing.join(_removed_spans(sharing, self), _DOCUMENT, "left")
+        cut = _annotated(sharing, _removed_spans(sharing, self))
         rows = cut.unionByName(marked.where("NOT shares"), allowMissingColumns=True)
         return rows.select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _annotated(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Join by hashing the findings, which are far smaller than the texts, so none is sorted."""
+    return docs.join(findings.hint("shuffle_hash"), _DOCUMENT, "left")
+
+
 def _widest_reach(depth: int) -> int:
     return max(1, 2 * depth // 3)
 
