@@ -13,7 +13,7 @@ from storeloss.models.grids import FOREST_GRID, PERCEPTRON_GRID, SHORT_GRIDS, se
 from storeloss.models.linear import Lasso
 from storeloss.models.metrics import MAE
 from storeloss.models.perceptron import Perceptron
-from storeloss.models.subtrees import SubtreeGrower
+from storeloss.models.subtrees import BINS, SubtreeGrower
 from storeloss.models.tasks import Task
 from storeloss.models.training import Block, Fit
 from storeloss.models.trees import LEAF
@@ -130,7 +130,8 @@ def test_forests_beyond_their_limits_are_refused_and_never_altered(data, monkeyp
 
 def test_a_node_that_draws_only_constant_features_still_splits(block):
     bins = np.column_stack([np.zeros((len(block), 20)), block.features[:, 0]]).astype(np.uint8)
-    grower, ones = SubtreeGrower(bins, np.random.default_rng(0)), np.ones(20, int)
+    edges = np.tile(np.arange(BINS), (bins.shape[1], 1))
+    grower, ones = SubtreeGrower(bins, edges, np.random.default_rng(0)), np.ones(20, int)
     _, _, feature, *_ = grower.grow(block.target, ones.repeat(15), 15 * ones, 0 * ones, (1, 1, 1))
     assert set(feature[:20]) == {20}
 
