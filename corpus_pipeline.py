@@ -16,7 +16,8 @@ from storeloss.llm.packing import pack_documents
 from storeloss.llm.quality import QualityClassifier
 from storeloss.llm.substring_dedup import SubstringDedup
 
-# Fifty rather short words.
+# A passage is long enough by either measure. The bytes also serve scripts without spaces.
+PASSAGE_WORDS = 51
 PASSAGE_BYTES = 280
 
 
@@ -39,12 +40,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of about fifty words or more but its first occurrence.
+    """Cut every repeated passage of over fifty words, or of 280 bytes, but its first occurrence.
 
     The first is the one with the least id, null last. Rows equal in id and text are cut alike.
     ``n_chars`` is counted anew, and a document whose text is then null or blank goes.
     """
-    rest = SubstringDedup(PASSAGE_BYTES).deduplicate(docs).where(F.col("text").rlike(r"\S"))
+    dedup = SubstringDedup(PASSAGE_BYTES, min_words=PASSAGE_WORDS)
+    rest = dedup.deduplicate(docs).where(F.col("text").rlike(r"\S"))
     return rest.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -9,6 +9,9 @@ share a bucket, and each task sorts the suffixes of a few buckets:
 4. A bucket too large for that is salted. Its parts are cut into finer buckets, equal stretches are
    reduced to the first, and what remains goes back to step 3.
 
+Passages that have ``min_words`` in fewer than ``min_bytes`` are listed by the same scan. Their ends
+are known, so those that share a bucket need no sorting and are grouped by their text.
+
 Hashes only route suffixes. Whether two strings are equal is always decided on their bytes.
 """
 
@@ -22,7 +25,12 @@ from pyspark.sql import functions as F
 
 from storeloss.llm import arrays, frames
 from storeloss.llm.frames import Batches, settle
-from storeloss.llm.suffix_arrays import bucket_suffixes, longest_previous_factors, sort_suffixes
+from storeloss.llm.suffix_arrays import (
+    bucket_short_passages,
+    bucket_suffixes,
+    longest_previous_factors,
+    sort_suffixes,
+)
 from storeloss.operators.joins import attach
 
 # ``count`` suffixes of document (``id``, ``hash``) from byte ``start`` on. With a ``bucket`` they
@@ -44,6 +52,9 @@ class SubstringDedup:
     the first occurrence goes too. ``bucket_suffixes`` bounds a task's memory at about twice that
     many times ``min_bytes``, and has no effect on the result.
 
+    With ``min_words``, a repeated passage of so many whole words goes as well, however few bytes it
+    has. Words are separated by ASCII white space.
+
     A null text is empty. Rows equal in id and text are one document, and each gets its result. A
     null id sorts after all others.
     """
@@ -53,10 +64,13 @@ class SubstringDedup:
     bucket_suffixes: int = 1 << 17
     id_column: str = "doc_id"
     text_column: str = "text"
+    min_words: int | None = None
 
     def __post_init__(self):
         if self.min_bytes < 1 or self.bucket_suffixes < 16:
             raise ValueError("min_bytes must be 1 or more, and bucket_suffixes 16 or more.")
+        if self.min_words is not None and self.min_words < 1:
+            raise ValueError("min_words must be 1 or more.")
 
     def cut(self, docs: DataFrame) -> DataFrame:
         """Per row: the id, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
@@ -87,7 +101,7 @@ class SubstringDedup:
         rows = docs.select(frames.row_key(self.id_column, self.text_column), frames.whole_row())
         rows = rows.select("key.*", "row")
         text = F.coalesce(F.col("row")[self.text_column].cast("binary"), F.lit(b"")).alias("text")
-        shared = _shared_stretches(rows.select(*_DOCUMENT, text), self.min_bytes)
+        shared = _shared_stretches(rows.select(*_DOCUMENT, text), self.min_bytes, self.min_words)
         # The one shuffle of all texts. Those that share nothing are set aside and move no further.
         marked = _annotated(rows, shared).withColumn("shares", F.isnotnull("stretches"))
         marked = settle(marked, partition_by="shares").withColumn("text", text)
@@ -107,15 +121,19 @@ def _widest_reach(depth: int) -> int:
 
 
 @frames.settled
-def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
-    """Per document, the ``stretches`` in which a repeat of ``depth`` bytes may start."""
+def _shared_stretches(texts: DataFrame, depth: int, words: int | None) -> DataFrame:
+    """Per document, the ``stretches`` that may begin a repeat of ``depth`` bytes or ``words``."""
 
     def list_stretches(batches: Batches) -> Batches:
         for docs in arrays.text_slices(batches, _BYTES_IN_CACHE):
             data, offsets = arrays.flat_bytes(docs["text"])
-            found = bucket_suffixes(data, offsets, depth, _widest_reach(depth))._asdict()
-            rows = found.pop("text")
-            yield pa.record_batch({name: docs[name].take(rows) for name in _DOCUMENT} | found)
+            kinds = [bucket_suffixes(data, offsets, depth, _widest_reach(depth))]
+            if words:
+                kinds.append(bucket_short_passages(data, offsets, depth, words))
+            for stretches in kinds:
+                found = stretches._asdict()
+                rows = found.pop("text")
+                yield pa.record_batch({name: docs[name].take(rows) for name in _DOCUMENT} | found)
 
     schema = "id long, hash long, start long, count long, bucket long, visits long"
     listed = settle(frames.map_batches(texts, list_stretches, schema))
@@ -130,16 +148,30 @@ def _shared_stretches(texts: DataFrame, depth: int) -> DataFrame:
 @frames.settled
 def _removed_spans(docs: DataFrame, dedup: SubstringDedup) -> DataFrame:
     text = F.substring("text", F.col("start") + 1, F.col("count") + dedup.min_bytes - 1)
-    pending = docs.select(*_DOCUMENT, F.inline("stretches"), "text").withColumn("text", text)
+    stretches = docs.select(*_DOCUMENT, F.inline("stretches"), "text").withColumn("text", text)
+    pending = stretches.where("count > 0") if dedup.min_words else stretches
     reach, repeats = _widest_reach(dedup.min_bytes), []
     while not (repeats and pending.isEmpty()):
         reach = max(1, reach // _NARROWING)
         judged = settle(_judged(pending, dedup, reach))
         repeats.append(judged.where("bucket IS NULL"))
         pending = judged.where("bucket IS NOT NULL")
+    if dedup.min_words:
+        repeats.append(_repeated_passages(stretches.where("count < 1"), dedup.keep_first))
     return _merged(reduce(DataFrame.union, repeats), dedup.min_bytes)
 
 
+def _repeated_passages(passages: DataFrame, keep_first: bool) -> DataFrame:
+    """The short passages that are repeats. Joined by place, so a common one crowds no task."""
+    place = [*_DOCUMENT, "start"]
+    first, last = F.min(F.struct(*place)).alias("first"), F.max(F.struct(*place)).alias("last")
+    kept = passages.groupBy("text").agg(first, last)
+    if not keep_first:
+        kept = kept.where(F.col("first") == F.col("last"))
+    repeats = passages.join(kept.select("first.*"), place, "left_anti")
+    return repeats.withColumns({"bucket": F.lit(None), "text": F.lit(None)})
+
+
 def _judged(stretches: DataFrame, dedup: SubstringDedup, finer_reach: int) -> DataFrame:
     """The repeats of the buckets that fit a task, and finer stretches in place of the others."""
     parts = F.ceil(F.sum("count") / dedup.bucket_suffixes).alias("parts")

@@ -62,6 +62,31 @@ def bucket_suffixes(data: np.ndarray, offsets: np.ndarray, depth: int, reach: in
     return Stretches(texts[run], starts - offsets[texts[run]], counts, buckets[run], visits[run])
 
 
+def bucket_short_passages(
+    data: np.ndarray, offsets: np.ndarray, depth: int, words: int
+) -> Stretches:
+    """Bucket every passage of so many whole ``words`` that has fewer than ``depth`` bytes.
+
+    Each is a stretch of its own. A stretch spans ``count + depth - 1`` bytes, so these are the ones
+    with a ``count`` below 1. Equal passages share a bucket.
+    """
+    filled = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    in_word = np.zeros(len(data) + 1, bool)
+    in_word[1:-1] = filled[1:] & filled[:-1]
+    in_word[offsets] = False
+    ends = np.flatnonzero(filled & ~in_word[1:])[words - 1 :] + 1
+    starts = np.flatnonzero(filled & ~in_word[:-1])[: len(ends)]
+    texts = np.searchsorted(offsets, starts, "right") - 1
+    short = (ends - starts < depth) & (ends <= offsets[texts + 1])
+    starts, ends, texts = starts[short], ends[short], texts[short]
+
+    view = memoryview(data)
+    named = (xxh3_64_intdigest(view[at:end]) for at, end in zip(starts.tolist(), ends.tolist()))
+    buckets = np.fromiter(named, np.uint64, len(starts)).view(np.int64)
+    counts = ends - starts - depth + 1
+    return Stretches(texts, starts - offsets[texts], counts, buckets, np.ones_like(counts))
+
+
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:

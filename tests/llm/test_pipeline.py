@@ -88,3 +88,12 @@ def test_each_stage_takes_odd_rows_as_its_own_input(spark, supplied, planted, na
 def test_empty_table_stays_empty(spark, supplied):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, [], DOCS), supplied).count() == 0
+
+
+@pytest.mark.parametrize("words", [50, 51])
+def test_a_passage_of_short_words_is_cut_if_they_are_over_fifty(spark, words):
+    passage = " ".join(word[0] for word in prose(words, 1).split())
+    texts = {1: f"first {passage} one", 2: f"second\n{passage}\ntwo"}
+    docs = table(spark, [(doc_id, text, "en", "a", 0) for doc_id, text in texts.items()], DOCS)
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text")
+    assert dict(cut.collect()) == texts | ({2: "second\n\ntwo"} if words > 50 else {})

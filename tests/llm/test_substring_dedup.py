@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 from os.path import commonprefix
@@ -91,6 +92,33 @@ def test_common_passages_and_periodic_texts(spark, without_broadcasts, keep_firs
     assert by_id(found) == brute_force(texts, 40, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_repeats_go_by_words_or_by_bytes(spark, without_broadcasts, keep_first):
+    draw, words = random.Random(5), ["a ", "b ", "né\n", "ab \t", "abcdefgh "]
+    texts = ["".join(draw.choices(words, k=draw.randint(0, 30))).strip() for _ in range(150)]
+    texts = dict(enumerate([*texts, "x " * 300, " \n"]))
+    places = {}
+    for doc_id, text in texts.items():
+        data = text.encode()
+        found = list(re.finditer(rb"\S+", data))
+        by_words = [(first.start(), last.end()) for first, last in zip(found, found[4:])]
+        by_bytes = [(at, at + 24) for at in range(len(data) - 23)]
+        for start, end in sorted({*by_words, *by_bytes}):
+            places.setdefault(data[start:end], []).append((doc_id, start, end))
+    repeats = [span for spans in places.values() if spans[1:] for span in spans[keep_first:]]
+
+    cut = SubstringDedup(24, keep_first, min_words=5).cut(table(spark, texts.items())).collect()
+    assert {(row.doc_id, at) for row in cut for span in row.spans for at in range(*span)} == {
+        (doc_id, at) for doc_id, start, end in repeats for at in range(start, end)
+    }
+
+
+def test_overlapping_repeats_do_not_add_up_their_words(spark):
+    rows = [(1, "a b c d"), (2, "b c d e"), (3, "a b c d e"), (3, "a b c d e"), (4, None)]
+    kept = SubstringDedup(min_words=5).deduplicate(table(spark, [*rows, (None, "a b c d e f")]))
+    assert Counter(map(tuple, kept.collect())) == Counter([*rows, (None, " f")])
+
+
 def test_matches_never_cross_documents_and_need_the_full_length(spark):
     rows = [(1, "abcde"), (2, "fghij"), (3, "abcdefghij"), (4, "-bcdefghij"), (5, "+abcdefghij+")]
     kept = SubstringDedup(10).deduplicate(table(spark, rows, partitions=1))
