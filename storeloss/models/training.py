@@ -27,7 +27,7 @@ from storeloss.functions.literals import array_literal, index_in
 from storeloss.functions.numbers import random_draw
 from storeloss.models.features import FeatureSpace
 from storeloss.models.metrics import Loss
-from storeloss.operators.batches import Summaries, summarise, to_matrix
+from storeloss.operators.batches import Summaries, add_up, summarise, to_matrix
 from storeloss.operators.moments import Moments
 from storeloss.session import ship_package, shuffle_width
 from storeloss.sources.local import MAX_SEGMENTS, collect_bounded
@@ -212,13 +212,8 @@ class TrainingSet:
 
         A block's rows, and their random order, do not depend on how the input is partitioned.
         """
-
-        def unpacked(batch):
-            for segment, rows in zip(batch["segment"].to_pylist(), batch["rows"]):
-                yield from work(segment, pickle.loads(rows.as_buffer()))
-
-        blocks = self.cached("blocks", self._packed_blocks)
-        return summarise(blocks.where(F.col("segment").isin(segments)), unpacked)
+        blocks = self.cached("blocks", self._packed_blocks).where(F.col("segment").isin(segments))
+        return add_up(blocks.rdd.flatMap(lambda row: work(row.segment, pickle.loads(row.rows))))
 
     def _packed_blocks(self) -> DataFrame:
         ship_package(self.spark)

@@ -1,47 +1,48 @@
 """Matrix arithmetic on the Arrow batches of a DataFrame, merged up a tree."""
 
-import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from math import ceil
+from collections.abc import Callable, Hashable, Iterable
+from functools import reduce
+from math import ceil, log
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storeloss.session import ship_package
 
 Summaries = Iterable[tuple[Hashable, Any]]
 
-# No task, and not the application either, receives the summaries of more tasks than this.
+# Spark's aggregation tree gets another level, and so a shuffle, for each such factor of tasks.
 FAN_IN = 64
 
 
 def summarise(frame: DataFrame, partial: Callable[[pa.RecordBatch], Summaries]) -> dict:
-    """Add up, by key, the summaries that ``partial`` makes of each batch of rows.
+    """Add up, by key, the summaries that ``partial`` makes of each batch of rows."""
+
+    # An RDD gets each batch as one Arrow stream, which spares it a Python object for every value.
+    def as_streams(batches):
+        for batch in filter(len, batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch)
+            yield pa.record_batch({"stream": [sink.getvalue().to_pybytes()]})
 
-    A summary is anything with an associative ``+`` whose size does not grow with the rows, such as
-    an array of sums.
-    """
     ship_package(frame.sparkSession)
+    streams = frame.mapInArrow(as_streams, "stream binary").rdd
+    return add_up(streams.flatMap(lambda row: pa.ipc.open_stream(row.stream)).flatMap(partial))
 
-    def of_rows(batches):
-        return _encoded(pair for batch in batches if batch.num_rows for pair in partial(batch))
 
-    def of_summaries(batches):
-        return _encoded(
-            pickle.loads(cell.as_py()) for batch in batches for cell in batch["summary"]
-        )
+def add_up(summaries: RDD) -> dict:
+    """The totals, by key, of pairs of a key and a summary.
 
-    summaries = frame.mapInArrow(of_rows, "summary binary")
-    tasks = summaries.rdd.getNumPartitions()
-    while tasks > FAN_IN:
-        tasks = ceil(tasks / FAN_IN)
-        # By source task and not round robin, so that a retried task sends its rows the same way.
-        routed = summaries.withColumn("to", F.expr(f"int(spark_partition_id() DIV {FAN_IN})"))
-        summaries = routed.repartitionById(tasks, "to").mapInArrow(of_summaries, "summary binary")
-    return _added_by_key(pickle.loads(row.summary) for row in summaries.collect())
+    A summary is anything with an associative ``+`` whose size does not grow with the rows, such as
+    an array of sums.
+    """
+    if not (tasks := summaries.getNumPartitions()):
+        return {}
+    return summaries.treeAggregate({}, _added, _merged, depth=max(1, ceil(log(tasks, FAN_IN))))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,13 +58,11 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def _added_by_key(summaries: Summaries) -> dict:
-    totals = {}
-    for key, summary in summaries:
-        totals[key] = totals[key] + summary if key in totals else summary
+def _added(totals: dict, pair: tuple[Hashable, Any]) -> dict:
+    key, summary = pair
+    totals[key] = totals[key] + summary if key in totals else summary
     return totals
 
 
-def _encoded(summaries: Summaries) -> Iterator[pa.RecordBatch]:
-    cells = [pickle.dumps(pair) for pair in _added_by_key(summaries).items()]
-    yield pa.record_batch({"summary": pa.array(cells, pa.binary())})
+def _merged(totals: dict, others: dict) -> dict:
+    return reduce(_added, others.items(), totals)

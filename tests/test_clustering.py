@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from storeloss.operators.batches import FAN_IN, summarise
@@ -121,3 +122,22 @@ def test_summaries_of_many_tasks_are_merged_in_steps(spark):
     rows = spark.range(1000, numPartitions=FAN_IN + 1)
     totals = summarise(rows, lambda batch: ((n % 2, n) for n in batch["id"].to_pylist()))
     assert totals == {0: 249_500, 1: 250_000}
+
+
+@pytest.mark.parametrize(("tasks", "levels"), [(3, 1), (FAN_IN + 1, 2)])
+def test_summaries_are_merged_by_sparks_tree_aggregation(spark, monkeypatch, tasks, levels):
+    depths, aggregate = [], RDD.treeAggregate
+
+    def recorded(*arguments, depth):
+        depths.append(depth)
+        return aggregate(*arguments, depth=depth)
+
+    monkeypatch.setattr(RDD, "treeAggregate", recorded)
+    rows = spark.range(50, numPartitions=tasks)
+    assert summarise(rows, lambda batch: [("rows", len(batch))]) == {"rows": 50}
+    assert depths == [levels]
+
+
+def test_no_rows_have_no_summaries(spark):
+    for rows in (spark.range(0), spark.range(9).where("id > 9")):
+        assert summarise(rows, lambda batch: [("rows", len(batch))]) == {}
