@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from storeloss.models import deep_forest, linear
+from storeloss.models import deep_forest, linear, perceptron
 from storeloss.models.boosting import Boosting
 from storeloss.models.deep_forest import DeepForest
 from storeloss.models.forest import Forest
@@ -194,6 +194,17 @@ def test_network_gradient_matches_finite_differences(activation):
     np.testing.assert_allclose(network.gradient(features, scores, 0.3), slopes, atol=1e-6)
 
 
+def test_long_training_leaves_no_subnormal_numbers(block):
+    rows = replace(block, features=np.float32((block.features - 15) / 9))
+    learner = Perceptron((20, 20), alpha=1.0, learning_rate=0.01)
+    network = learner.untrained(3, Moments.of(rows.target[:, None]))
+    descent = perceptron._Descent(network, np.zeros_like(network.weights))
+    state = descent.continued(learner, rows, 6000)
+    assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).tiny
+    errors = replace(network, weights=state[0]).predict(rows.features) - rows.target
+    assert errors.std() < 0.4 * rows.target.std()
+
+
 def test_unknown_activation_is_refused():
     with pytest.raises(ValueError, match="activation"):
         Perceptron(activation="step")
