@@ -8,7 +8,7 @@ progress, and the network that does best there is kept.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from math import ceil, inf
 
@@ -23,7 +23,7 @@ _ACTIVATIONS = {
     "identity": (lambda x: x, lambda y: 1),
     "logistic": (lambda x: 0.5 + 0.5 * np.tanh(0.5 * x), lambda y: y - y * y),
     "tanh": (lambda x: np.tanh(x, out=x), lambda y: 1 - y * y),
-    "relu": (lambda x: np.maximum(x, 0, out=x), lambda y: y > 0),
+    "relu": (lambda x: np.maximum(x, _filled(x.shape, 0, x.dtype), out=x), lambda y: y > 0),
 }
 
 _BATCH_ROWS = 100
@@ -77,12 +77,19 @@ class Network:
         """The target as the last layer should give it."""
         return (target - self.target_mean) / (self.target_deviation or 1.0)
 
-    def gradient(self, features: np.ndarray, scores: np.ndarray, alpha: float) -> np.ndarray:
-        """Of (squared errors + ``alpha`` times squared matrix weights), over twice the rows."""
+    def gradient(
+        self, features: np.ndarray, scores: np.ndarray, alpha: float, out: "Network | None" = None
+    ) -> np.ndarray:
+        """Of (squared errors + ``alpha`` times squared matrix weights), over twice the rows.
+
+        It is written to the weights of ``out``, if given, so that many steps can share one array.
+        """
         _, slope = _ACTIVATIONS[self.activation]
         *inputs, output = self.signals(features)
-        error, ones = (output - scores[:, None]) / len(scores), np.ones_like(scores)
-        gradient = replace(self, weights=self.weights * (alpha / len(scores)))
+        error = (output - scores[:, None]) / len(scores)
+        ones = _filled(scores.shape, 1, scores.dtype)
+        gradient = out or replace(self, weights=np.empty_like(self.weights))
+        np.multiply(self.weights, alpha / len(scores), out=gradient.weights)
         layers = list(zip(inputs, self.layers, gradient.layers))
         for signal, (matrix, _), (of_matrix, of_bias) in reversed(layers):
             of_matrix += signal.T @ error
@@ -163,6 +170,7 @@ class _Descent:
         state = np.stack([self.network.weights, self.spread])
         weights, spread = state
         network, drift = replace(self.network, weights=weights), np.zeros_like(weights)
+        slopes = replace(network, weights=np.empty_like(weights))
         scores = network.z_scores(block.target).astype(np.float32)
         rng, batches = np.random.default_rng([learner.seed, block.number, self.steps]), []
         for step in range(1, steps + 1):
@@ -170,7 +178,8 @@ class _Descent:
                 shuffled = rng.permutation(len(block))
                 batches = np.array_split(shuffled, ceil(len(block) / _BATCH_ROWS))
             rows = batches.pop()
-            gradient = network.gradient(block.features[rows], scores[rows], learner.alpha)
+            features = block.features.take(rows, axis=0)
+            gradient = network.gradient(features, scores[rows], learner.alpha, out=slopes)
             # Both running means are kept as plain decaying sums; ``unbiased`` rescales them.
             drift *= 0.9
             drift += gradient
@@ -266,3 +275,9 @@ def _set_aside(block: Block) -> tuple[Block, Block]:
 def _squared_error(network: Network, block: Block) -> float:
     errors = network.signals(block.features)[-1][:, 0] - network.z_scores(block.target)
     return float(errors @ errors)
+
+
+@lru_cache(maxsize=16)
+def _filled(shape: tuple[int, ...], value: int, kind: np.dtype) -> np.ndarray:
+    """A constant array. NumPy takes the maximum with one much faster than with a number."""
+    return np.full(shape, value, kind)

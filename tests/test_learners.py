@@ -205,6 +205,15 @@ def test_long_training_leaves_no_subnormal_numbers(block):
     assert errors.std() < 0.4 * rows.target.std()
 
 
+def test_steps_share_one_gradient_array_without_carrying_anything_over(block):
+    network = Perceptron((4, 2)).untrained(3, Moments.of(block.target[:, None]))
+    network = replace(network, weights=np.random.default_rng(4).normal(size=len(network.weights)))
+    shared = replace(network, weights=np.full_like(network.weights, np.nan))
+    for rows in (block[:100], block[100:199]):
+        assert network.gradient(rows.features, rows.target, 0.3, out=shared) is shared.weights
+        assert (shared.weights == network.gradient(rows.features, rows.target, 0.3)).all()
+
+
 def test_unknown_activation_is_refused():
     with pytest.raises(ValueError, match="activation"):
         Perceptron(activation="step")
