@@ -117,8 +117,8 @@ def _vectors(data: TrainingSet, segment: int) -> DataFrame:
 
     def arrange() -> DataFrame:
         partitions = min(data.block_counts[segment], shuffle_width(data.spark))
-        rows = data.rows.where(f"segment = {segment}").repartition(partitions, "draw")
-        return _with_vector(rows.sortWithinPartitions("draw"), F.col("features")).drop("features")
+        rows = data.in_draw_order(segment, partitions)
+        return _with_vector(rows, F.col("features")).drop("features")
 
     return data.cached(f"vectors of {segment}", arrange)
 
