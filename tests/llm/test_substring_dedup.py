@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storeloss.llm import arrays, jobs
+from storeloss.llm import arrays, jobs, substring_dedup
 from storeloss.llm.substring_dedup import SubstringDedup
 from storeloss.llm.suffix_arrays import bucket_suffixes, longest_previous_factors, sort_suffixes
 from tests.llm.corpus import by_id, prose, table, with_clashing_columns
@@ -113,6 +113,21 @@ def test_repeats_go_by_words_or_by_bytes(spark, without_broadcasts, keep_first):
     }
 
 
+def test_a_common_text_of_short_words_costs_one_row_per_document(spark, monkeypatch):
+    merge, counted = substring_dedup._merged, []
+
+    def counting(repeats, depth):
+        counted.append(repeats.count())
+        return merge(repeats, depth)
+
+    monkeypatch.setattr(substring_dedup, "_merged", counting)
+    common = " ".join(f"w{number}" for number in range(60))
+    rows = [(number, f"a{number} {common} z{number}") for number in range(40)]
+    kept = SubstringDedup(min_words=5).deduplicate(table(spark, rows))
+    assert sorted(kept.collect()) == [rows[0], *((n, f"a{n}  z{n}") for n in range(1, 40))]
+    assert counted == [39]
+
+
 def test_overlapping_repeats_do_not_add_up_their_words(spark):
     rows = [(1, "a b c d"), (2, "b c d e"), (3, "a b c d e"), (3, "a b c d e"), (4, None)]
     kept = SubstringDedup(min_words=5).deduplicate(table(spark, [*rows, (None, "a b c d e f")]))
