@@ -3,6 +3,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from storeloss.operators import clustering
 from storeloss.operators.batches import FAN_IN, summarise
 from storeloss.operators.clustering import KMeans, nearest_centre
 from storeloss.operators.moments import Moments, column_distances
@@ -44,6 +45,22 @@ def test_centres_that_have_not_settled_are_an_error(blobs):
         KMeans(blobs[-1], "row_id", restarts=1, max_passes=1).fit([7])
 
 
+def test_slow_runs_share_their_passes_and_end_where_mllib_does(spark, blobs, monkeypatch):
+    def centres_and_jobs(group):
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            centres = KMeans(blobs[-1], "row_id").fit([10])[10]
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return centres, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    shared, few_jobs = centres_and_jobs("shared passes")
+    monkeypatch.setattr(clustering, "_SEPARATE_PASSES", 10_000)
+    separate, many_jobs = centres_and_jobs("separate passes")
+    np.testing.assert_allclose(shared, separate, atol=1e-12)
+    assert few_jobs < 0.9 * many_jobs
+
+
 def test_clusters_do_not_depend_on_row_order(blobs):
     *_, rows = blobs
     shuffled = rows.repartition(5).sortWithinPartitions(F.desc("row_id"))
