@@ -128,6 +128,21 @@ def test_a_common_text_of_short_words_costs_one_row_per_document(spark, monkeypa
     assert counted == [39]
 
 
+def test_a_crowded_bucket_gives_one_repeat_per_stretch_at_most(spark, monkeypatch):
+    judge, counted = substring_dedup._judged, []
+
+    def counting(stretches, *settings):
+        judged = judge(stretches, *settings)
+        counted.append((stretches.count(), judged.where("bucket IS NULL").count()))
+        return judged
+
+    monkeypatch.setattr(substring_dedup, "_judged", counting)
+    texts = dict.fromkeys(range(60), prose(120, 0))
+    found = SubstringDedup(280, bucket_suffixes=2000).cut(table(spark, texts.items()))
+    assert by_id(found) == brute_force(texts, 280, True)
+    assert len(counted) > 1 and all(repeats <= stretches for stretches, repeats in counted)
+
+
 def test_overlapping_repeats_do_not_add_up_their_words(spark):
     rows = [(1, "a b c d"), (2, "b c d e"), (3, "a b c d e"), (3, "a b c d e"), (4, None)]
     kept = SubstringDedup(min_words=5).deduplicate(table(spark, [*rows, (None, "a b c d e f")]))
