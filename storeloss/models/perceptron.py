@@ -8,7 +8,7 @@ progress, and the network that does best there is kept.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 from math import ceil, inf
 
@@ -18,14 +18,29 @@ from storeloss.defaults import SEED
 from storeloss.models.training import Block, Fit, Learner, TrainingSet
 from storeloss.operators.moments import Moments
 
-# Each unit as a function that may overwrite its input, and its slope in terms of its output.
+
+def _logistic(x: np.ndarray) -> np.ndarray:
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
+
+
+# Each unit as a function that overwrites its input, and its slope in terms of its output, which is
+# written to a spare array. A slope that is always 1 needs no function.
 _ACTIVATIONS = {
-    "identity": (lambda x: x, lambda y: 1),
-    "logistic": (lambda x: 0.5 + 0.5 * np.tanh(0.5 * x), lambda y: y - y * y),
-    "tanh": (lambda x: np.tanh(x, out=x), lambda y: 1 - y * y),
-    "relu": (lambda x: np.maximum(x, _filled(x.shape, 0, x.dtype), out=x), lambda y: y > 0),
+    "identity": (lambda x: x, None),
+    "logistic": (_logistic, lambda y, spare: np.subtract(y, np.square(y, spare), spare)),
+    "tanh": (lambda x: np.tanh(x, x), lambda y, spare: np.subtract(1, np.square(y, spare), spare)),
+    "relu": (
+        lambda x: np.maximum(x, _filled(x.shape, 0, x.dtype), out=x),
+        lambda y, spare: np.copyto(spare, np.greater(y, _filled((), 0, y.dtype)).view(np.uint8)),
+    ),
 }
 
+_CACHE_LINE_BYTES = 64
+
 _BATCH_ROWS = 100
 _CHECKED_SHARE = 0.1
 # Blocks are averaged often while the weights move fast: the steps in between double, up to a limit.
@@ -84,20 +99,55 @@ class Network:
 
         It is written to the weights of ``out``, if given, so that many steps can share one array.
         """
-        _, slope = _ACTIVATIONS[self.activation]
-        *inputs, output = self.signals(features)
-        error = (output - scores[:, None]) / len(scores)
-        ones = _filled(scores.shape, 1, scores.dtype)
-        gradient = out or replace(self, weights=np.empty_like(self.weights))
-        np.multiply(self.weights, alpha / len(scores), out=gradient.weights)
-        layers = list(zip(inputs, self.layers, gradient.layers))
-        for signal, (matrix, _), (of_matrix, of_bias) in reversed(layers):
-            of_matrix += signal.T @ error
-            np.dot(ones, error, out=of_bias)
-            if signal is not features:
-                error = np.dot(error, matrix.T)
-                error *= slope(signal)
-        return gradient.weights
+        out = out or replace(self, weights=np.empty_like(self.weights))
+        return _Backpropagation(self, len(scores), alpha, out).gradient(features, scores)
+
+
+class _Backpropagation:
+    """:meth:`Network.gradient` for many batches of so many ``rows``, as the weights change.
+
+    A batch is so small that making its arrays and their views would take a third of the time. They
+    are made here, once.
+    """
+
+    def __init__(self, network: Network, rows: int, alpha: float, out: Network):
+        kind, self.network, self.out = network.weights.dtype, network, out
+        self.activate, self.slope = _ACTIVATIONS[network.activation]
+        self.ones, self.rows = _filled((rows,), 1, kind), _filled((), rows, kind)
+        empty = [np.zeros((rows, width), kind) for width in network.widths[1:]]
+        self.signals, self.errors = list(map(_aligned, empty)), list(map(_aligned, empty))
+        spares = {array.shape: _aligned(array) for array in empty}
+        rates = replace(network, weights=_aligned(np.zeros_like(network.weights)))
+        for matrix, _ in rates.layers:
+            matrix[:] = alpha / rows
+        self.rates, self.penalty = rates.weights, _aligned(rates.weights)
+        self.forward = [(*layer, signal) for layer, signal in zip(network.layers, self.signals)]
+        later = zip(self.signals, self.errors, network.layers[1:], out.layers[1:])
+        self.backward = [
+            (signal, signal.T, spares[signal.shape], error, matrix.T, *slopes)
+            for signal, error, (matrix, _), slopes in reversed(list(later))
+        ]
+
+    def gradient(self, features: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        signal, output, error = features, self.signals[-1], self.errors[-1]
+        for matrix, bias, summed in self.forward:
+            signal.dot(matrix, summed)
+            summed += bias
+            signal = summed if summed is output else self.activate(summed)
+        np.subtract(output, scores[:, None], error)
+        error /= self.rows
+        for signal, by_unit, spare, earlier, backwards, of_matrix, of_bias in self.backward:
+            by_unit.dot(error, of_matrix)
+            self.ones.dot(error, of_bias)
+            error = error.dot(backwards, earlier)
+            if self.slope:
+                self.slope(signal, spare)
+                error *= spare
+        of_matrix, of_bias = self.out.layers[0]
+        features.T.dot(error, of_matrix)
+        self.ones.dot(error, of_bias)
+        np.multiply(self.network.weights, self.rates, self.penalty)
+        return np.add(self.out.weights, self.penalty, self.out.weights)
 
 
 @dataclass(frozen=True)
@@ -167,10 +217,12 @@ class _Descent:
 
     def continued(self, learner: Perceptron, block: Block, steps: int) -> np.ndarray:
         """The weights and the spread after more steps on shuffled batches of the block."""
-        state = np.stack([self.network.weights, self.spread])
-        weights, spread = state
-        network, drift = replace(self.network, weights=weights), np.zeros_like(weights)
-        slopes = replace(network, weights=np.empty_like(weights))
+        weights, spread = _aligned(self.network.weights), _aligned(self.spread)
+        network, drift = replace(self.network, weights=weights), _aligned(np.zeros_like(weights))
+        slopes = replace(network, weights=_aligned(drift))
+        of_size = cache(lambda rows: _Backpropagation(network, rows, learner.alpha, slopes))
+        # NumPy would turn a plain number into such an array at every use.
+        drift_decay, spread_decay, floor = (np.array(n, weights.dtype) for n in (0.9, 0.999, 1e-7))
         scores = network.z_scores(block.target).astype(np.float32)
         rng, batches = np.random.default_rng([learner.seed, block.number, self.steps]), []
         for step in range(1, steps + 1):
@@ -178,24 +230,23 @@ class _Descent:
                 shuffled = rng.permutation(len(block))
                 batches = np.array_split(shuffled, ceil(len(block) / _BATCH_ROWS))
             rows = batches.pop()
-            features = block.features.take(rows, axis=0)
-            gradient = network.gradient(features, scores[rows], learner.alpha, out=slopes)
+            gradient = of_size(len(rows)).gradient(block.features.take(rows, axis=0), scores[rows])
             # Both running means are kept as plain decaying sums; ``unbiased`` rescales them.
-            drift *= 0.9
+            drift *= drift_decay
             drift += gradient
-            spread *= 0.999
-            spread += np.square(gradient, out=gradient)
+            spread *= spread_decay
+            spread += np.square(gradient, gradient)
             unbiased = (10 * (1 - 0.999 ** (self.steps + step))) ** 0.5 / (1 - 0.9**step)
-            change = np.sqrt(spread, out=gradient)
-            change += 1e-7
-            np.divide(drift, change, out=change)
+            change = np.sqrt(spread, gradient)
+            change += floor
+            np.divide(drift, change, change)
             change *= learner.learning_rate * unbiased
             weights -= change
             if step % _STEPS_PER_CLEARING == 0:
                 weights *= np.abs(weights) >= _LEAST_WEIGHT
                 drift *= np.abs(drift) >= _LEAST_DRIFT
                 spread *= spread >= _LEAST_SPREAD
-        return state
+        return np.stack([weights, spread])
 
 
 @dataclass(frozen=True, eq=False)
@@ -280,4 +331,12 @@ def _squared_error(network: Network, block: Block) -> float:
 @lru_cache(maxsize=16)
 def _filled(shape: tuple[int, ...], value: int, kind: np.dtype) -> np.ndarray:
     """A constant array. NumPy takes the maximum with one much faster than with a number."""
-    return np.full(shape, value, kind)
+    return _aligned(np.full(shape, value, kind))
+
+
+def _aligned(array: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that no vector instruction has to touch two."""
+    memory = np.empty(array.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(array.shape, array.dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+    copy[...] = array
+    return copy

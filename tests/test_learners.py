@@ -1,5 +1,6 @@
 """Each learner against a direct statement of what it should fit."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -214,6 +215,23 @@ def test_steps_share_one_gradient_array_without_carrying_anything_over(block):
         assert (shared.weights == network.gradient(rows.features, rows.target, 0.3)).all()
 
 
+@pytest.mark.parametrize("activation", ["identity", "logistic", "tanh", "relu"])
+def test_batches_reuse_their_arrays_as_the_weights_change(block, activation):
+    rng = np.random.default_rng(4)
+    network = Perceptron((400, 400), activation).untrained(3, Moments.of(block.target[:, None]))
+    network, slopes = (replace(network, weights=np.float64(network.weights)) for _ in range(2))
+    batches = perceptron._Backpropagation(network, 100, 0.3, slopes)
+    batches.gradient(block[:100].features, block[:100].target)
+    for rows in (block[100:200], block[200:]):
+        network.weights[:] = rng.normal(size=len(network.weights))
+        tracemalloc.start()
+        found = batches.gradient(rows.features, rows.target)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert peak < batches.signals[0].nbytes / 2
+        assert (found == network.gradient(rows.features, rows.target, 0.3)).all()
+
+
 def test_unknown_activation_is_refused():
     with pytest.raises(ValueError, match="activation"):
         Perceptron(activation="step")
