@@ -7,6 +7,7 @@ arrays, which can also run inside a forecast that feeds its predictions back in.
 have no use for it.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storeloss.models.linear import LinearModel
 from storeloss.models.metrics import Loss
-from storeloss.models.training import Fit, Learner, Model, TrainingSet, summed_losses
+from storeloss.models.training import Block, Fit, Learner, Model, TrainingSet, summed_losses
 from storeloss.models.trees import LEAF, Trees
 from storeloss.session import concurrently, shuffle_width
 from storeloss.sources import folders
@@ -46,6 +47,22 @@ class Regressor(Learner):
     def fit_all(cls, data: TrainingSet, fits: Sequence[Fit]) -> dict[Fit, Model]:
         return fit_with_mllib(data, {fit: fit.learner.estimator for fit in fits})
 
+    @classmethod
+    def share_fits(cls, learners: Sequence[Self]) -> dict[Self, list[Self]]:
+        """A single tree is the top of the deepest one that has its other settings."""
+        from pyspark.ml.regression import DecisionTreeRegressor
+
+        shared, kinds = {}, defaultdict(list)
+        for learner in learners:
+            if type(learner.estimator) is DecisionTreeRegressor:
+                chosen = {p.name: value for p, value in learner.estimator.extractParamMap().items()}
+                kinds[frozenset((chosen | {"maxDepth": None}).items())].append(learner)
+            else:
+                shared[learner] = [learner]
+        for trees in kinds.values():
+            shared[max(trees, key=lambda tree: tree.estimator.getMaxDepth())] = trees
+        return shared
+
     @classmethod
     def held_out_losses(
         cls, data: TrainingSet, fits: Sequence[Fit], variants: Mapping, loss: Loss
@@ -55,8 +72,13 @@ class Regressor(Learner):
             scored = _fitted(data, fit, fit.learner.estimator).transform(unseen)
             return scored.selectExpr(f"{number} AS fit", "array(predicted) AS predicted", "target")
 
-        scored = concurrently(data.spark, [partial(predictions, *pair) for pair in enumerate(fits)])
-        return summed_losses(reduce(DataFrame.union, scored), fits, loss)
+        losses = {}
+        if shared := [fit for fit in fits if len(variants[fit.learner]) > 1]:
+            losses |= _losses_by_depth(data, cls.fit_all(data, shared), variants, loss)
+        if alone := [fit for fit in fits if fit not in shared]:
+            scored = concurrently(data.spark, [partial(predictions, *p) for p in enumerate(alone)])
+            losses |= summed_losses(reduce(DataFrame.union, scored), alone, loss)
+        return losses
 
     def __repr__(self) -> str:
         chosen = filter(self.estimator.isSet, self.estimator.params)
@@ -104,6 +126,29 @@ def fit_with_mllib(data: TrainingSet, estimators: Mapping[Fit, "Estimator"]) ->
     return dict(zip(estimators, concurrently(data.spark, [partial(run, f) for f in estimators])))
 
 
+def _losses_by_depth(
+    data: TrainingSet, trees: Mapping[Fit, Trees], variants: Mapping, loss: Loss
+) -> dict[Fit, np.ndarray]:
+    """The held-out losses of single trees, each cut to the depths of its variants, in one scan."""
+    # Tasks know a fit by its number, since its estimator lives in the JVM and cannot be sent.
+    fits, by_fold = list(trees), defaultdict(list)
+    for number, fit in enumerate(fits):
+        depths = [variant.estimator.getMaxDepth() for variant in variants[fit.learner]]
+        by_fold[fit.segment, fit.held_out].append((number, trees[fit], depths))
+    shared = data.spark.sparkContext.broadcast(dict(by_fold))
+
+    def score(segment: int, fold: int, rows: Block):
+        for number, tree, depths in shared.value.get((segment, fold), []):
+            (leaves,) = tree.leaves(rows.features)
+            # To MLlib, a depth of 0 is a bare root.
+            values = (tree.values_under(tree.splits_within(d, 0) & (d > 0)) for d in depths)
+            yield number, np.array([loss(own[leaves], rows.target).sum() for own in values])
+
+    losses = data.scan(score)
+    shared.destroy()
+    return {fits[number]: total for number, total in losses.items()}
+
+
 def _fitted(data: TrainingSet, fit: Fit, estimator: "Estimator") -> "Transformer":
     # Boosting cuts its growing lineage in the checkpoint folder.
     if not data.spark.sparkContext.getCheckpointDir():
