@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
+from math import ceil
 from typing import TYPE_CHECKING, Self
 
 import numpy as np
@@ -30,6 +31,11 @@ if TYPE_CHECKING:
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "target", "predictionCol": "predicted"}
 
+# Each level of each tree is a shuffle from all partitions to as many others. Beyond a few, more
+# partitions pay only if each has enough rows to outweigh that.
+_FEW_TASKS = 12
+_ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True, eq=False)
 class Regressor(Learner):
@@ -162,7 +168,8 @@ def _vectors(data: TrainingSet, segment: int) -> DataFrame:
     """A segment's rows in a fixed order, since MLlib's random draws follow the partitioning."""
 
     def arrange() -> DataFrame:
-        partitions = min(data.block_counts[segment], shuffle_width(data.spark))
+        worthwhile = max(_FEW_TASKS, ceil(data.sizes[segment] / _ROWS_PER_TASK))
+        partitions = min(data.block_counts[segment], shuffle_width(data.spark), worthwhile)
         rows = data.in_draw_order(segment, partitions)
         return _with_vector(rows, F.col("features")).drop("features")
 
