@@ -17,3 +17,16 @@ def test_scans_deal_all_blocks_evenly_to_few_tasks(spark, monkeypatch, block_row
     with Task("y", "x", ("x",), (), ("id",)).folded(rows, None) as data:
         blocks, sizes = np.transpose(list(data.map_blocks({0}, count).values()))
     assert (blocks.tolist(), sizes.sum()) == (shares, 4000)
+
+
+def test_rows_are_shuffled_into_blocks_before_indicators_widen_them(spark):
+    rows = spark.range(600).selectExpr("id", "sin(id) AS x", "double(id) AS y", "string(id % 7) k")
+    with Task("y", "x", ("x",), ("k",), ("id",)).folded(rows, None) as data:
+        plan = data._packed_blocks()._jdf.queryExecution().executedPlan().toString()
+        blocks = data.map_blocks({0}, lambda _, block: [("blocks", [block])])["blocks"]
+        encoded = training.Block.of(data.rows.orderBy("target").toArrow(), np.float32)
+    assert plan.count("Exchange") == 2 and "features" not in plan.rpartition("Exchange")[2]
+    assert sorted(np.concatenate([block.target for block in blocks])) == list(range(600))
+    for block in blocks:
+        expected = encoded[block.target.astype(int)]
+        assert (block.features == expected.features).all() and (block.fold == expected.fold).all()
